@@ -51,6 +51,12 @@ _TASK_METRICS = {
     ("Input Metrics",): ["Bytes Read", "Records Read"],
     ("Output Metrics",): ["Bytes Written", "Records Written"],
 }
+MEASURE_PATHS = {
+    name.lower().replace(" ", "_"): ("Task Metrics", *holder, name)
+    for holder, names in _TASK_METRICS.items()
+    for name in names
+}
+MEASURES = tuple(MEASURE_PATHS)
 
 
 class _Field(NamedTuple):
@@ -63,13 +69,6 @@ class _Field(NamedTuple):
     paths: list[tuple[str, ...]]
 
 
-_MEASURE_FIELDS = {
-    name.lower().replace(" ", "_"): _Field("bigint", [("Task Metrics", *holder, name)])
-    for holder, names in _TASK_METRICS.items()
-    for name in names
-}
-MEASURES = tuple(_MEASURE_FIELDS)
-
 _FIELDS = {
     "event": _Field("string", [("Event",)]),
     "stage_id": _Field("bigint", [("Stage Info", "Stage ID"), ("Stage ID",)]),
@@ -93,7 +92,7 @@ _FIELDS = {
     "launch_time": _Field("bigint", [("Task Info", "Launch Time")]),
     "finish_time": _Field("bigint", [("Task Info", "Finish Time")]),
     "has_metrics": _Field(None, [("Task Metrics",)]),
-    **_MEASURE_FIELDS,
+    **{name: _Field("bigint", [path]) for name, path in MEASURE_PATHS.items()},
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
