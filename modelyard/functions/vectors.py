@@ -52,6 +52,10 @@ def vector_width(vector: Column | str) -> Column:
     return F.coalesce(parts["size"], F.array_size(parts["values"]))
 
 
+def is_nonzero(vector: Column | str) -> Column:
+    return F.exists(vector_values(vector), lambda value: value != 0)
+
+
 def nonzero_slots(rows: DataFrame, vector: str, *keep: str) -> DataFrame:
     """One row per non-zero entry of a vector column: the `keep` columns and the entry's `slot`."""
     entries = F.arrays_zip(vector_slots(vector).alias("slot"), vector_values(vector).alias("_value"))

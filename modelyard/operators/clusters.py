@@ -1,4 +1,4 @@
-"""Per-row figures that MLlib's clustering models do not give: distances, cluster sizes and mixture densities."""
+"""Clustering by direction, and per-row figures that MLlib's models do not give: distances, sizes and densities."""
 
 from __future__ import annotations
 
@@ -6,14 +6,55 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import GaussianMixtureModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import GaussianMixtureModel, KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import literal_array
-from modelyard.functions.vectors import array_total
+from modelyard.functions.vectors import array_total, column_width, is_nonzero, sparse_vector
+from modelyard.operators.columns import ColumnSelector
+from modelyard.params import DEFAULT_SEED, Learner, Setting, Stage, integer, positive_integer, text
+
+_DIRECTION = "_direction"
+
+
+class SphericalKMeans(Learner):
+    """K-means with centres of unit length. For unit vectors, the nearest by angle is also the nearest by distance.
+
+    On sparse text a free centre shrinks towards the origin as its cluster grows and then attracts nearly every row,
+    leaving the others with one member each. MLlib's cosine k-means avoids that but fails on all-zero vectors. Those
+    are equally far from every centre, so here they sit out the fit and all join one cluster.
+    """
+
+    k = Setting("the most clusters to find", positive_integer)
+    featuresCol = Setting("the vectors", text, "features")
+    predictionCol = Setting("each row's cluster, from 0", text, "prediction")
+    maxIter = Setting("the most passes over the rows", positive_integer, 20)
+    seed = Setting("decides the starting centres", integer, DEFAULT_SEED)
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        settings = self.settings
+        directed = DirectionFiller(inputCol=settings.featuresCol, size=column_width(dataset, settings.featuresCol))
+        kmeans = KMeans(**vars(settings) | {"featuresCol": _DIRECTION, "distanceMeasure": "cosine"})
+        nonzero = dataset.where(is_nonzero(settings.featuresCol))
+        model = kmeans.fit(directed.transform(dataset if nonzero.isEmpty() else nonzero))
+        return PipelineModel([directed, model, ColumnSelector(columns=[f"* EXCEPT ({_DIRECTION})"])])
+
+
+class DirectionFiller(Stage):
+    """Copies a vector column, giving all-zero vectors the direction of the first axis."""
+
+    inputCol = Setting("the vectors", text)
+    size = Setting("their length", positive_integer)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        settings = self.settings
+        first_axis = sparse_vector(settings.size, F.lit([0]), F.lit([1.0]))
+        direction = F.when(is_nonzero(settings.inputCol), F.col(settings.inputCol)).otherwise(first_axis)
+        return dataset.withColumn(_DIRECTION, direction)
 
 
 def squared_distance(centres: Sequence[Sequence[float]], features: str, cluster: str) -> Column:

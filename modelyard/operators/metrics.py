@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import literal_array
-from modelyard.functions.vectors import vector_values
+from modelyard.functions.vectors import is_nonzero
 from modelyard.operators.ordering import running_totals
 
 
@@ -131,7 +131,7 @@ def silhouette(
     Mean distances come from per-cluster sums, never from pairs. Cosine distance leaves out all-zero vectors.
     """
     if distance == "cosine":
-        rows = rows.where(F.exists(vector_values(features), lambda value: value != 0))
+        rows = rows.where(is_nonzero(features))
     used, several = rows.agg(F.count("*"), F.min(cluster) < F.max(cluster)).first()
     evaluator = ClusteringEvaluator(featuresCol=features, predictionCol=cluster, distanceMeasure=distance)
     return used, evaluator.evaluate(rows) if several else None

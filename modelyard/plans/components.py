@@ -10,6 +10,7 @@ from pyspark.ml.param.shared import HasSeed
 from pyspark.ml.wrapper import JavaParams
 
 from modelyard.operators import categories, columns, counting_models, evaluators, scaling, sparse, splitters
+from modelyard.operators.clusters import SphericalKMeans
 from modelyard.operators.formula import FormulaEncoder
 from modelyard.operators.projection import SignedPCA
 from modelyard.operators.terms import BagVectorizer
@@ -38,6 +39,7 @@ _BUILT_IN_CLASSES = (
     scaling.Standardizer,
     scaling.GapFiller,
     SignedPCA,
+    SphericalKMeans,
     WordTokenizer,
     BagVectorizer,
     sparse.SlotCompactor,
