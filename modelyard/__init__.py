@@ -1,5 +1,9 @@
 """Run, evaluate and profile machine-learning experiments on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from modelyard.errors import ExperimentError, OutputExistsError, SourceError, SpecError
 from modelyard.operators.evaluators import AggregateEvaluator
 from modelyard.operators.splitters import Splitter
@@ -9,6 +13,9 @@ from modelyard.plans.series import Series
 from modelyard.plans.spec import Spec, load_spec
 from modelyard.sources.base import Reader, Writer
 
+# The few functions that run in Python workers travel with their tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "AggregateEvaluator",
     "ExperimentError",

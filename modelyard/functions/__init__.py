@@ -1 +1 @@
-"""Column expressions. All of them run in the JVM."""
+"""Column expressions, and helpers for the few steps that run on Arrow batches."""

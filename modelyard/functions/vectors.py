@@ -52,14 +52,23 @@ def vector_width(vector: Column | str) -> Column:
     return F.coalesce(parts["size"], F.array_size(parts["values"]))
 
 
+def sparse_columns(vector: str) -> list[Column]:
+    """A vector as plain columns that any format can hold: `width`, `slots` and `slot_values`."""
+    return [
+        vector_width(vector).alias("width"),
+        vector_slots(vector).alias("slots"),
+        vector_values(vector).alias("slot_values"),
+    ]
+
+
 def is_nonzero(vector: Column | str) -> Column:
     return F.exists(vector_values(vector), lambda value: value != 0)
 
 
-def nonzero_slots(rows: DataFrame, vector: str, *keep: str) -> DataFrame:
-    """One row per non-zero entry of a vector column: the `keep` columns and the entry's `slot`."""
-    entries = F.arrays_zip(vector_slots(vector).alias("slot"), vector_values(vector).alias("_value"))
-    return rows.select(*keep, F.inline(entries)).where("_value != 0").drop("_value")
+def nonzero_slots(vector: Column | str) -> Column:
+    slots, values = vector_slots(vector), vector_values(vector)
+    # Sparse vectors seldom store a zero, and the test for one is much cheaper than the filter.
+    return F.when(F.array_contains(values, 0.0), F.filter(slots, lambda _, at: values[at] != 0)).otherwise(slots)
 
 
 def vector_element(vector: str, slot: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.vectors import vector_slots, vector_values, vector_width
+from modelyard.functions.vectors import sparse_columns, vector_slots, vector_width
 from modelyard.jobs.datasets import distinct_reviews, holdout, side, table
 from modelyard.jobs.running import bundled_spec, lazy_sides, run_bundled
 from modelyard.operators.categories import FrequencyIndexer, IndicatorEncoder
@@ -60,10 +60,5 @@ def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formula_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build features for a review's rating from its votes, its condition and their interaction, by formula."""
-    return lazy_sides(spark, bundled_spec("rating_formula", data=data_dir)).test.select(
-        "review_id",
-        "label",
-        vector_width("features").alias("width"),
-        vector_slots("features").alias("slots"),
-        vector_values("features").alias("slot_values"),
-    )
+    examples = lazy_sides(spark, bundled_spec("rating_formula", data=data_dir)).test
+    return examples.select("review_id", "label", *sparse_columns("features"))

@@ -94,7 +94,7 @@ def segment_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_reviews(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """`review_id` and `columns`, once per review. Only those columns are shuffled to drop the copies."""
-    return table(spark, data_dir, "drug_reviews").select("review_id", *columns).distinct()
+    return table(spark, data_dir, "drug_reviews").select("review_id", *columns).dropDuplicates(["review_id"])
 
 
 def review_tokens(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -25,8 +25,8 @@ def _tree(depth: int) -> dict:
 
 CLASSIFIERS = {
     "tree": _tree(10),
-    "svm": _mllib("classification.LinearSVC", regParam=0.001, maxIter=30),
-    "logistic": _mllib("classification.LogisticRegression", regParam=0.001),
+    "svm": _mllib("classification.LinearSVC", regParam=0.001, maxIter=15),
+    "logistic": _mllib("classification.LogisticRegression", regParam=0.001, tol=1e-4),
     "forest": _mllib("classification.RandomForestClassifier", numTrees=20, maxDepth=5),
 }
 _QUALITY = {

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import (
     AFTSurvivalRegression,
     DecisionTreeRegressor,
@@ -19,7 +18,7 @@ from modelyard.functions.numeric import is_finite
 from modelyard.functions.vectors import vector_element
 from modelyard.jobs.datasets import MEASURES, collision_vectors, distinct_reviews, features, holdout, table
 from modelyard.jobs.running import score_holdout, train
-from modelyard.operators.categories import FrequencyIndexer
+from modelyard.operators.factorization import RatingFactorizer
 from modelyard.params import DEFAULT_SEED
 from modelyard.runtime.caching import cached
 from modelyard.runtime.scratch import store
@@ -113,9 +112,7 @@ def survival_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict how a drug is rated for a condition from ten learned factors of each. Unseen ones are left out."""
-    reviews = distinct_reviews(spark, data_dir, "condition_name", "drug_name", "rating").dropna().where(is_finite("rating"))
-    stages = [
-        FrequencyIndexer(inputCols=["condition_name", "drug_name"], outputCols=["user", "item"], handleInvalid="skip"),
-        ALS(rank=10, regParam=0.5, seed=DEFAULT_SEED),
-    ]
-    return score_holdout(stages, reviews, "review_id").select("review_id", "rating", F.col("prediction").cast("double"))
+    reviews = distinct_reviews(spark, data_dir, "condition_name", "drug_name", "rating").where(is_finite("rating"))
+    training, test = holdout("review_id").split(reviews)
+    factorizer = RatingFactorizer(userCol="condition_name", itemCol="drug_name", rank=10, regParam=0.3, maxIter=3)
+    return factorizer.fit(training).transform(test).select("review_id", "rating", "prediction").dropna()

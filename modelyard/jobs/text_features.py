@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, NGram, StopWordsRemover, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, NGram, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.vectors import vector_slots, vector_values
 from modelyard.jobs.datasets import abstract_bags, review_tokens, table
 from modelyard.jobs.running import output_folder
+from modelyard.operators.embeddings import ContextEmbedder
 from modelyard.operators.terms import minhash, unit_norms, weigh_terms
 from modelyard.params import DEFAULT_SEED
 from modelyard.runtime import files
@@ -38,25 +38,12 @@ def hash_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn a vector for each word that is used at least five times, and write every review's mean vector.
-
-    In the mean, a word without a vector counts as zeros.
-    """
-    folder = output_folder(spark, output_dir)
+    """Learn a vector for each word that is used at least five times, and write every review's mean vector."""
+    writer = SparkWriter(format="parquet", location=files.join(output_folder(spark, output_dir), "reviews"))
     with cached(review_tokens(spark, data_dir)) as reviews:
-        model = Word2Vec(
-            inputCol="tokens",
-            outputCol="embedding",
-            vectorSize=100,
-            minCount=5,
-            numPartitions=spark.sparkContext.defaultParallelism,
-            seed=DEFAULT_SEED,
-        ).fit(reviews)
-        uses = reviews.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
-        words = uses.join(model.getVectors().select("word", vector_to_array(F.col("vector")).alias("embedding")), "word")
-        SparkWriter(format="parquet", location=files.join(folder, "words")).write(words)
-        SparkWriter(format="parquet", location=files.join(folder, "reviews")).write(model.transform(reviews).drop("tokens"))
-    return spark.read.parquet(files.join(folder, "words"))
+        model = ContextEmbedder(idCol="review_id", vectorSize=100, minCount=5).fit(reviews)
+        writer.write(model.transform(reviews).drop("tokens"))
+    return model.words()
 
 
 def normalize_rows(spark: SparkSession, data_dir: str) -> DataFrame:

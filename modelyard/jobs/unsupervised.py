@@ -31,15 +31,16 @@ def kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
 def bisecting_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Group collisions by their masses from the top down, halving clusters until there are `k`."""
     with cached(collision_vectors(spark, data_dir, MASSES)) as collisions:
-        model = BisectingKMeans(k=k, predictionCol="cluster", seed=DEFAULT_SEED).fit(collisions)
+        model = BisectingKMeans(k=k, maxIter=10, predictionCol="cluster", seed=DEFAULT_SEED).fit(collisions)
         described = with_cluster_spread(model.transform(collisions), k, "features", "cluster")
     return described.select("collision_id", "cluster", "cluster_size", "squared_distance")
 
 
 def gaussian_mixture(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Soft-cluster collisions by three masses with a mixture of `k` normal distributions."""
-    collisions = collision_vectors(spark, data_dir, ["m_bb", "m_wbb", "m_wwbb"])
-    (model,) = train([GaussianMixture(k=k, seed=DEFAULT_SEED)], collisions).stages
+    with cached(collision_vectors(spark, data_dir, ["m_bb", "m_wbb", "m_wwbb"])) as collisions:
+        # MLlib's tolerance applies to the summed log-likelihood, which on a large table would never settle.
+        model = GaussianMixture(k=k, tol=3e-4 * collisions.count(), seed=DEFAULT_SEED).fit(collisions)
     return with_mixture_posterior(collisions, model).drop("features")
 
 
@@ -48,7 +49,7 @@ def topic_model(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     vectorizer = BagVectorizer(documentCol="abstract_id", termCol="word_id", countCol="occurrences")
     _, counts = fit_and_apply([vectorizer], table(spark, data_dir, "abstract_words"))
     abstracts = spread(store(counts, "abstracts"))
-    lda = LDA(k=k, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, seed=DEFAULT_SEED)
+    lda = LDA(k=k, maxIter=6, subsamplingRate=1.0, learningOffset=1.0, seed=DEFAULT_SEED)
     mixes = train([lda], abstracts).transform(abstracts).select(
         "abstract_id",
         array_total(vector_values("features")).cast("bigint").alias("tokens"),

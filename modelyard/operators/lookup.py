@@ -46,6 +46,18 @@ class Lookup:
         entries, total_uses, entry_bytes = measures.first()
         return cls(stored, keys, uses, entries, total_uses or 0, entry_bytes or FIELD_BYTES)
 
+    def fits_broadcast(self) -> bool:
+        return self.entries <= self._capacity()
+
+    def broadcast_part(self) -> DataFrame:
+        """As much of the table as is sure to fit the broadcast budget: all of it, or else its busiest keys."""
+        if self.fits_broadcast():
+            return self.table
+        return self.table.where(f"{quoted(self.uses)} > {self.total_uses // self._capacity()}")
+
+    def _capacity(self) -> int:
+        return max(1, broadcast_budget(self.table.sparkSession) // self.entry_bytes)
+
     def attach(self, rows: DataFrame, values: Mapping[str, str], on: Sequence[Column] | None = None) -> DataFrame:
         """Add columns to `rows`. `values` maps each new name to a column of the table.
 
@@ -61,13 +73,11 @@ class Lookup:
                 *(f"{quoted(source)} AS {quoted(prefix + name)}" for name, source in values.items()),
             )
 
-        capacity = max(1, broadcast_budget(rows.sparkSession) // self.entry_bytes)
-        if self.entries <= capacity:
+        if self.fits_broadcast():
             whole = F.broadcast(entries(self.table, ""))
             return keyed.join(whole, keys, "left").selectExpr(*kept, *map(quoted, values))
 
-        busiest = self.table.where(F.col(quoted(self.uses)) > self.total_uses // capacity)
-        hot = entries(busiest, "_hot_").withColumn("_hot", F.lit(True))
+        hot = entries(self.broadcast_part(), "_hot_").withColumn("_hot", F.lit(True))
         cold = entries(self.table, "_cold_").withColumn("_route", F.xxhash64(*keys))
         # Rows that need nothing from the shuffle are salted by input partition, which a retried task repeats exactly.
         settled = F.expr(" OR ".join(["_hot", *(f"{key} IS NULL" for key in keys)]))

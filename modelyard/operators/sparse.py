@@ -10,13 +10,8 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.vectors import (
-    nonzero_slots,
-    sparse_vector,
-    vector_slots,
-    vector_values,
-    width_metadata,
-)
+from modelyard.functions.arrow import owners, sparse_vectors
+from modelyard.functions.vectors import nonzero_slots, sparse_vector, vector_slots, vector_values, width_metadata
 from modelyard.params import Learner, Setting, positive_integer, text
 from modelyard.runtime.frames import require_absent
 from modelyard.runtime.scratch import store
@@ -38,7 +33,8 @@ class SlotCompactor(Learner):
 
     def _fit(self, dataset: DataFrame) -> Transformer:
         settings = self.settings
-        used = nonzero_slots(dataset, settings.featuresCol).distinct().limit(settings.maxSlots + 1).toArrow()
+        slots = dataset.select(F.explode(nonzero_slots(settings.featuresCol)).alias("slot"))
+        used = slots.distinct().limit(settings.maxSlots + 1).toArrow()
         if not 0 < len(used) <= settings.maxSlots:
             return PipelineModel([])
         return SlotCompactorModel(settings.featuresCol, np.sort(used["slot"].to_numpy()))
@@ -53,22 +49,13 @@ class SlotCompactorModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         shared = dataset.sparkSession.sparkContext.broadcast(self.slots)
 
-        # Defined here so that it travels by value, and executors need not have this package.
         @F.arrow_udf(VectorUDT())
         def compact(slots: pa.Array, values: pa.Array) -> pa.Array:
-            kept = shared.value
-            old = slots.flatten().to_numpy()
+            kept, old = shared.value, slots.flatten().to_numpy()
             new = np.searchsorted(kept, old).clip(max=len(kept) - 1)
             known = kept[new] == old
-            ends = slots.offsets.to_numpy()
-            offsets = pa.array(np.concatenate([[0], known.cumsum()])[ends - ends[0]], pa.int32())
-            parts = {
-                "type": pa.array(np.zeros(len(slots), np.int8)),
-                "size": pa.array(np.full(len(slots), len(kept), np.int32)),
-                "indices": pa.ListArray.from_arrays(offsets, pa.array(new[known], pa.int32())),
-                "values": pa.ListArray.from_arrays(offsets, values.flatten().filter(known)),
-            }
-            return pa.StructArray.from_arrays(list(parts.values()), list(parts))
+            amounts = values.flatten().to_numpy()
+            return sparse_vectors(len(kept), new[known], amounts[known], owners(slots)[known], len(slots))
 
         narrow = compact(vector_slots(self.column), vector_values(self.column))
         return dataset.withColumn(self.column, narrow).withMetadata(self.column, width_metadata(len(self.slots)))
@@ -81,10 +68,9 @@ def presence_chi_square(rows: DataFrame, features: str = "features", label: str
     follows the non-zero entries, where MLlib's test visits every slot of every row.
     """
     everywhere = -1
-    listed = F.filter(vector_slots(features), lambda _, at: vector_values(features)[at] != 0)
     # An extra slot that every row has yields the table's margins from the same pass.
     counts = store(
-        rows.select(label, F.explode(F.array_append(listed, everywhere)).alias("slot"))
+        rows.select(label, F.explode(F.array_append(nonzero_slots(features), everywhere)).alias("slot"))
         .groupBy("slot")
         .agg(F.count("*").alias("present"), F.count_if(F.col(label) == 1).alias("positive")),
         "presence",

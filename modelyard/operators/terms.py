@@ -12,6 +12,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.expressions import quoted
 from modelyard.functions.vectors import sparse_vector, width_metadata
 from modelyard.operators.categories import Categories
 from modelyard.operators.lookup import Lookup
@@ -88,13 +89,12 @@ def minhash(bags: Bags, length: int, seed: int = DEFAULT_SEED) -> DataFrame:
     The share of places at which two signatures agree estimates the Jaccard similarity of the two term sets.
     Minima combine before the shuffle, so no set is ever gathered.
     """
-    members = bags.listed().select(bags.document, bags.term).distinct()
-    minima = ", ".join(f"min(xxhash64({seed}L, {place}, _hash))" for place in range(length))
-    return (
-        members.withColumn("_hash", F.xxhash64(bags.term))
-        .groupBy(bags.document)
-        .agg(F.count("*").cast("int").alias("set_size"), F.expr(f"array({minima})").alias("signature"))
-    )
+    listed = bags.listed()
+    minima = ", ".join(f"min(xxhash64({seed * length + place}L, {quoted(bags.term)}))" for place in range(length))
+    # Repeats cannot change a minimum, so only the narrow count has to be shuffled by term.
+    sizes = listed.groupBy(bags.document).agg(F.count_distinct(bags.term).cast("int").alias("set_size"))
+    signatures = listed.groupBy(bags.document).agg(F.expr(f"array({minima})").alias("signature"))
+    return sizes.join(signatures, bags.document)
 
 
 class BagVectorizer(Learner):

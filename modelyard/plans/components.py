@@ -11,6 +11,8 @@ from pyspark.ml.wrapper import JavaParams
 
 from modelyard.operators import categories, columns, counting_models, evaluators, scaling, sparse, splitters
 from modelyard.operators.clusters import SphericalKMeans
+from modelyard.operators.embeddings import ContextEmbedder
+from modelyard.operators.factorization import RatingFactorizer
 from modelyard.operators.formula import FormulaEncoder
 from modelyard.operators.projection import SignedPCA
 from modelyard.operators.terms import BagVectorizer
@@ -42,6 +44,8 @@ _BUILT_IN_CLASSES = (
     SphericalKMeans,
     WordTokenizer,
     BagVectorizer,
+    ContextEmbedder,
+    RatingFactorizer,
     sparse.SlotCompactor,
     sparse.PresenceSelector,
     counting_models.TokenNaiveBayes,

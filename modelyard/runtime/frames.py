@@ -56,4 +56,4 @@ def spread(scan: DataFrame) -> DataFrame:
     if size >= cores * _SPLIT_BYTES:
         return scan
     tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
-    return scan.repartition(tasks) if tasks > max(1, len(scan.inputFiles())) else scan
+    return scan.repartition(tasks) if tasks >= 2 * max(1, len(scan.inputFiles())) else scan

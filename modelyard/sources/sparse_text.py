@@ -6,63 +6,82 @@ the job goes on.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from modelyard.functions.expressions import evaluated_once
-from modelyard.functions.text import DECIMAL_PATTERN, matches
-from modelyard.functions.vectors import sparse_vector, vector_slots, vector_values, width_metadata
+from modelyard.functions.arrow import owners, sparse_vectors
+from modelyard.functions.expressions import quoted
+from modelyard.functions.vectors import vector_slots, vector_values, width_metadata
 from modelyard.params import Setting, Stage, positive_integer, text
 from modelyard.runtime.frames import require_absent, require_columns
 from modelyard.sources.base import Reader
 from modelyard.sources.quarantine import RAW, REASON, accepted, quarantine
 from modelyard.sources.tables import SparkReader
 
-_PARSED_COLUMNS = ("label", "slots", "slot_values", "features", REASON, RAW)
+_PARSED = StructType().add("label", "double").add("features", VectorUDT()).add(REASON, "string")
+
+_POSITIVE = r"^ *\+?1( |$)"
+_NEGATIVE = r"^ *-1( |$)"
+_LABEL_AND_PAIRS = r"^ *[^ ]+( +\d+:[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)* *$"
 
 
 def parse_sparse_lines(lines: DataFrame, width: int, column: str = "line") -> DataFrame:
-    """Replace a column of binary-labelled lines by `label`, `slots`, `slot_values` and the vector `features`.
+    """Replace a column of binary-labelled lines by `label` and the sparse vector `features`.
 
     Labels `+1` and `1` become 1 and `-1` becomes 0. Slots count from 0, and written zeros are left out. Blank
     lines and `#` comments give no row. Any other invalid line keeps its row, with a `reason` and its `raw` text.
     """
-    require_columns(lines, [column])
-    require_absent(lines, _PARSED_COLUMNS)
-    line = F.col(column)
-    label_text = F.substring_index(F.ltrim(line), " ", 1)
-    pieces = F.struct(
-        F.when(label_text.isin("+1", "1"), 1.0).when(label_text == "-1", 0.0).alias("label"),
-        matches(line, rf" *+[^ ]++(?: ++\d++:{DECIMAL_PATTERN})*+ *+").alias("_well_formed"),
-        F.regexp_extract_all(line, F.lit(r" (\d++):"), 1).try_cast("array<int>").alias("_indexes"),
-        F.regexp_extract_all(line, F.lit(r":([^ ]++)"), 1).try_cast("array<double>").alias("_values"),
-    )
-    split = lines.where(~line.rlike(r"\A\s*+(?:#|\z)")).select("*", F.inline_outer(F.array(pieces)))
-    checked = split.withColumn(REASON, evaluated_once(_reason(width)))
-    parsed = checked.withColumns(
-        {
-            RAW: F.when(F.col(REASON).isNotNull(), line),
-            "slots": F.expr("transform(filter(_indexes, (index, at) -> get(_values, at) != 0), index -> index - 1)"),
-            "slot_values": F.expr("array_remove(_values, 0D)"),
-        }
-    )
-    features = F.when(F.col(REASON).isNull(), sparse_vector(width, F.col("slots"), F.col("slot_values")))
-    return parsed.select("*", features.alias("features", metadata=width_metadata(width))).drop(
-        column, "_well_formed", "_indexes", "_values"
+    (column,) = require_columns(lines, [column])
+    require_absent(lines, [*_PARSED.names, RAW])
+    line = F.col(quoted(column))
+
+    # Whole batches in Arrow take a fifth of the time of Spark's regular expressions and array functions.
+    @F.arrow_udf(_PARSED)
+    def parse(batch: pa.Array) -> pa.Array:
+        return _parse_batch(batch, width)
+
+    return (
+        lines.where(~line.rlike(r"\A\s*+(?:#|\z)"))
+        .select("*", F.inline_outer(F.array(parse(line))))
+        .withColumn(RAW, F.when(F.col(REASON).isNotNull(), line))
+        .withMetadata("features", width_metadata(width))
+        .drop(column)
     )
 
 
-def _reason(width: int) -> Column:
-    # An index too large for an int was cast to null, and array_contains answers null for an array that holds one.
-    return F.expr(
-        f"""CASE
-            WHEN label IS NULL THEN 'unknown label'
-            WHEN NOT _well_formed THEN 'malformed pair'
-            WHEN array_contains(_indexes, 0) IS NOT FALSE OR array_max(_indexes) > {width} THEN 'index out of range'
-            WHEN _indexes != sort_array(array_distinct(_indexes)) THEN 'indexes do not rise'
-            WHEN greatest(array_max(_values), -array_min(_values)) = double('Infinity') THEN 'value is not finite'
-        END"""
+def _parse_batch(lines: pa.Array, width: int) -> pa.Array:
+    positive, negative, well_formed = (
+        pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
+        for pattern in (_POSITIVE, _NEGATIVE, _LABEL_AND_PAIRS)
     )
+    labelled = positive | negative
+    readable = pc.ascii_trim(pc.if_else(labelled & well_formed, lines, "1"), " ")
+    numbers = pc.list_slice(pc.ascii_split_whitespace(pc.replace_substring(readable, ":", " ")), 1)
+    indexes, values = numbers.flatten().cast(pa.float64()).to_numpy().reshape(-1, 2).T
+    rows = owners(numbers)[::2]
+
+    def in_any_pair(flawed: np.ndarray) -> np.ndarray:
+        return np.bincount(rows[flawed], minlength=len(lines)) > 0
+
+    follows_in_line = np.diff(rows, prepend=-1) == 0
+    flaws = {
+        "unknown label": ~labelled,
+        "malformed pair": ~well_formed,
+        "index out of range": in_any_pair((indexes < 1) | (indexes > width)),
+        "indexes do not rise": in_any_pair(follows_in_line & (indexes <= np.roll(indexes, 1))),
+        "value is not finite": in_any_pair(~np.isfinite(values)),
+    }
+    found = np.array(list(flaws.values()))
+    valid = ~found.any(axis=0)
+    reasons = pa.array(list(flaws)).take(pa.array(found.argmax(axis=0), mask=valid))
+    kept = valid[rows] & (values != 0)
+    features = sparse_vectors(width, indexes[kept] - 1, values[kept], rows[kept], len(lines))
+    return pa.StructArray.from_arrays([positive.astype(float), features, reasons], _PARSED.names)
 
 
 def format_sparse_line(label: str, features: str) -> Column:
@@ -84,7 +103,7 @@ class SparseLineParser(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         settings = self.settings
-        parsed = parse_sparse_lines(dataset, settings.numFeatures, settings.inputCol).drop("slots", "slot_values")
+        parsed = parse_sparse_lines(dataset, settings.numFeatures, settings.inputCol)
         if settings.quarantine is None:
             return accepted(parsed)
         return quarantine(parsed, dataset.drop(settings.inputCol).columns, settings.quarantine)

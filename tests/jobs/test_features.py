@@ -115,8 +115,8 @@ def test_word_vectors_put_related_words_close_and_average_into_reviews(spark, sm
     means = dict(spark.read.parquet(f"{tmp_path}/reviews").collect())
     assert means.keys() == set(tokens.index)
     for review, listed in tokens.items():
-        total = sum((embeddings[token] for token in listed if token in embeddings), np.zeros(100))
-        np.testing.assert_allclose(means[review].toArray(), total / max(len(listed), 1), atol=1e-6)
+        known = [embeddings[token] for token in listed if token in embeddings] or [np.zeros(100)]
+        np.testing.assert_allclose(means[review].toArray(), np.mean(known, axis=0), atol=1e-9)
 
 
 def test_minhash_agreement_estimates_jaccard_similarity(spark, data_dir):
