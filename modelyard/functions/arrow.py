@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from modelyard.functions.vectors import SPARSE
+
 
 def owners(lists: pa.Array) -> np.ndarray:
     """The row of each element in `lists.flatten()`."""
@@ -21,10 +23,19 @@ def matrix_rows(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.astype(float).ravel())
 
 
+def vector_entries(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slots, values and rows of all that is stored in a batch of MLlib vectors, dense or sparse."""
+    rows = owners(vectors.field("values"))
+    slots = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(vectors)))[rows]
+    is_sparse = vectors.field("type").to_numpy() == SPARSE
+    slots[is_sparse[rows]] = vectors.field("indices").flatten().to_numpy()
+    return slots, vectors.field("values").flatten().to_numpy(), rows
+
+
 def sparse_vectors(width: int, slots: np.ndarray, values: np.ndarray, rows: np.ndarray, row_count: int) -> pa.Array:
     """One sparse MLlib vector per row, in the struct form that Spark stores it in."""
     parts = {
-        "type": np.zeros(row_count, np.int8),
+        "type": np.full(row_count, SPARSE, np.int8),
         "size": np.full(row_count, width, np.int32),
         "indices": regroup(slots.astype(np.int32), rows, row_count),
         "values": regroup(values, rows, row_count),

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from modelyard.functions.expressions import quoted
 
-_SPARSE = 0
+# Spark stores a vector as a struct of type, size, indices and values. This is the type of sparse ones.
+SPARSE = 0
 _VECTOR_HOLDER = StructType([StructField("vector", VectorUDT())])
 
 
@@ -31,7 +32,7 @@ def sparse_vector(width: int, slots: Column, values: Column) -> Column:
     Spark has no expression that builds one, but its JSON reader does, and that spares a trip through Python.
     """
     parts = F.struct(
-        F.lit(_SPARSE).alias("type"), F.lit(width).alias("size"), slots.alias("indices"), values.alias("values")
+        F.lit(SPARSE).alias("type"), F.lit(width).alias("size"), slots.alias("indices"), values.alias("values")
     )
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), _VECTOR_HOLDER, {"mode": "FAILFAST"})["vector"]
 

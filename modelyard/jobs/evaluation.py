@@ -9,6 +9,7 @@ from modelyard.jobs.datasets import segment_vectors, table
 from modelyard.jobs.running import bundled_spec, lazy_sides
 from modelyard.operators import metrics
 from modelyard.operators.evaluators import evaluate_groups
+from modelyard.operators.silhouette import silhouette
 from modelyard.runtime.caching import cached
 from modelyard.runtime.frames import literal_table
 from modelyard.runtime.session import map_concurrently
@@ -53,7 +54,7 @@ def eval_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     with cached(segment_vectors(spark, data_dir).select("y", "features").where("y IS NOT NULL")) as segments:
 
         def measure(name: str) -> tuple:
-            return name, *metrics.silhouette(segments, cluster="y", distance=distances[name])
+            return name, *silhouette(segments, cluster="y", distance=distances[name])
 
         rows = map_concurrently(spark, measure, distances, len(distances))
     return literal_table(spark, rows, "distance string, segments bigint, silhouette double")

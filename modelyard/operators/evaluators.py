@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.expressions import quoted
 from modelyard.functions.vectors import vector_element
 from modelyard.operators import metrics
+from modelyard.operators.silhouette import silhouette
 from modelyard.params import Configurable, Setting, one_of, text
 from modelyard.runtime.frames import stack
 
@@ -108,7 +109,7 @@ class Silhouette(Configurable, Evaluator):
 
     def _evaluate(self, dataset: DataFrame) -> float | None:
         settings = self.settings
-        return metrics.silhouette(dataset, settings.featuresCol, settings.predictionCol, settings.distanceMeasure)[1]
+        return silhouette(dataset, settings.featuresCol, settings.predictionCol, settings.distanceMeasure)[1]
 
 
 def _batch_tables(rows: DataFrame, evaluators: Mapping[str, Evaluator], keys: Sequence[str]) -> Iterator[DataFrame]:

@@ -8,12 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import literal_array
-from modelyard.functions.vectors import is_nonzero
 from modelyard.operators.ordering import running_totals
 
 
@@ -121,17 +119,3 @@ def approximate_roc_area(
 
     wins = f"({rank_sum(1)} + {rank_sum(-1)}) / 2 - {steps * (steps - 1) // 2}"
     return sketched.select(*keys, "positives", "negatives", F.expr(f"({wins}) / {steps * steps} AS roc_area"))
-
-
-def silhouette(
-    rows: DataFrame, features: str = "features", cluster: str = "prediction", distance: str = "squaredEuclidean"
-) -> tuple[int, float | None]:
-    """The number of rows used and their mean silhouette, which is None with fewer than two clusters.
-
-    Mean distances come from per-cluster sums, never from pairs. Cosine distance leaves out all-zero vectors.
-    """
-    if distance == "cosine":
-        rows = rows.where(is_nonzero(features))
-    used, several = rows.agg(F.count("*"), F.min(cluster) < F.max(cluster)).first()
-    evaluator = ClusteringEvaluator(featuresCol=features, predictionCol=cluster, distanceMeasure=distance)
-    return used, evaluator.evaluate(rows) if several else None

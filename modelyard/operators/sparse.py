@@ -10,8 +10,8 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrow import owners, sparse_vectors
-from modelyard.functions.vectors import nonzero_slots, sparse_vector, vector_slots, vector_values, width_metadata
+from modelyard.functions.arrow import sparse_vectors, vector_entries
+from modelyard.functions.vectors import nonzero_slots, sparse_vector, width_metadata
 from modelyard.params import Learner, Setting, positive_integer, text
 from modelyard.runtime.frames import require_absent
 from modelyard.runtime.scratch import store
@@ -50,14 +50,14 @@ class SlotCompactorModel(Model):
         shared = dataset.sparkSession.sparkContext.broadcast(self.slots)
 
         @F.arrow_udf(VectorUDT())
-        def compact(slots: pa.Array, values: pa.Array) -> pa.Array:
-            kept, old = shared.value, slots.flatten().to_numpy()
+        def compact(vectors: pa.Array) -> pa.Array:
+            kept = shared.value
+            old, values, rows = vector_entries(vectors)
             new = np.searchsorted(kept, old).clip(max=len(kept) - 1)
             known = kept[new] == old
-            amounts = values.flatten().to_numpy()
-            return sparse_vectors(len(kept), new[known], amounts[known], owners(slots)[known], len(slots))
+            return sparse_vectors(len(kept), new[known], values[known], rows[known], len(vectors))
 
-        narrow = compact(vector_slots(self.column), vector_values(self.column))
+        narrow = compact(F.unwrap_udt(self.column))
         return dataset.withColumn(self.column, narrow).withMetadata(self.column, width_metadata(len(self.slots)))
 
 

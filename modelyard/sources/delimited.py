@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from modelyard.functions.expressions import evaluated_once, quoted
-from modelyard.functions.text import parse_as
+from modelyard.functions.text import matches, parse_as
 from modelyard.sources.quarantine import RAW, REASON
 from modelyard.sources.tables import SparkReader, SparkWriter
 
@@ -23,8 +23,11 @@ _MISSHAPEN = "_misshapen"
 def _dialect(separator: str) -> dict[str, object]:
     return {
         "sep": separator,
+        "lineSep": "\n",
+        "header": True,
         "quote": '"',
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }
@@ -32,14 +35,14 @@ def _dialect(separator: str) -> dict[str, object]:
 
 def write_options(separator: str = ",") -> dict[str, object]:
     """CSV options that keep all text intact: null is an empty field and empty text is `""`."""
-    return {**_dialect(separator), "header": True, "lineSep": "\n", "nullValue": "", "emptyValue": '""'}
+    return {**_dialect(separator), "nullValue": "", "emptyValue": '""'}
 
 
 def read_options(separator: str = ",") -> dict[str, object]:
     """CSV options that read back exactly what `write_options` wrote."""
     # Spark puts `nullValue` into unquoted empty fields and then drops it wherever it appears. A marker that no
     # text can equal keeps null apart from "" and from every other value.
-    return {**_dialect(separator), "header": True, "lineSep": "\n", "multiLine": True, "nullValue": uuid.uuid4().hex}
+    return {**_dialect(separator), "multiLine": True, "nullValue": uuid.uuid4().hex}
 
 
 def write_delimited(rows: DataFrame, location: str, separator: str = ",", max_files: int | None = None) -> DataFrame:
@@ -55,8 +58,9 @@ def read_records(spark: SparkSession, location: str, schema: StructType, separat
     Fields are named by position, so a blank or misspelt header does no harm. The result has `file_name`, the
     typed fields, and for a bad record a `reason` and its `raw` text; see `modelyard.sources.quarantine`.
     """
-    options = {**_record_options(separator), "header": True, "lineSep": "\n", "multiLine": True}
-    scan = SparkReader(format="csv", location=location, options=options, schema=_text_schema(schema)).read(spark)
+    options = {**read_options(separator), "nullValue": "", "columnNameOfCorruptRecord": _MISSHAPEN}
+    as_text = ", ".join(f"{quoted(name)} string" for name in [*schema.names, _MISSHAPEN])
+    scan = SparkReader(format="csv", location=location, options=options, schema=as_text).read(spark)
     # Spark counts a record's fields only if it is asked for all of them, so they travel as one struct.
     records = scan.select("_metadata.file_name", F.struct(*map(quoted, scan.columns)).alias("_fields"))
     return _typed(records, schema, separator)
@@ -68,26 +72,28 @@ def parse_records(bodies: DataFrame, body: str, schema: StructType, separator: s
     The other columns are kept, and `record_no` gives each record's place in its file.
     """
     # Possessive quantifiers: nothing backtracks, so a field of any length takes linear time and no stack.
-    rest = rf"[^\Q{separator}\E\n]*+"
-    field = rf'(?:(?:"[^"]*+"?+)++)?+{rest}'
-    record = rf"(?=[^\n]){field}(?:\Q{separator}\E{field})*+"
+    between = rf"\Q{separator}\E"
+    field = rf'(?:"[^"]*+"?+)*+[^{between}\n]*+'
+    record = rf"(?=[^\n]){field}(?:{between}{field})*+"
     texts = F.posexplode(F.regexp_extract_all(body, F.lit(record), 0)).alias("record_no", "_record")
-    options = {key: str(value) for key, value in _record_options(separator).items()}
+    written = F.regexp_extract_all(F.concat(F.lit(separator), "_record"), F.lit(f"{between}({field})"), 1)
+    fields = F.struct(
+        *(F.get("_texts", place).alias(name) for place, name in enumerate(schema.names)),
+        F.when(F.array_size("_texts") != len(schema), F.col("_record")).alias(_MISSHAPEN),
+    )
     records = (
         bodies.select("*", texts)
         .where("record_no > 0")
-        .withColumn("_fields", evaluated_once(F.from_csv("_record", _text_schema(schema), options)))
-        .drop(body, "_record")
+        .withColumn("_texts", evaluated_once(F.transform(written, _unquoted)))
+        .withColumn("_fields", fields)
+        .drop(body, "_record", "_texts")
     )
     return _typed(records, schema, separator)
 
 
-def _record_options(separator: str) -> dict[str, object]:
-    return {**_dialect(separator), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISSHAPEN}
-
-
-def _text_schema(schema: StructType) -> str:
-    return ", ".join(f"{quoted(name)} string" for name in [*schema.names, _MISSHAPEN])
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(matches(field, '(?:"[^"]*+")++'), inside).otherwise(field)
 
 
 def _typed(records: DataFrame, schema: StructType, separator: str) -> DataFrame:

@@ -112,13 +112,14 @@ def parse_events(
     are decoded, and copies are dropped after that, so the raw text is never shuffled. Works on streams too.
     """
     fields = {name: _FIELDS[name] for name in ("event", *columns)}
-    # Inside brackets, anything after the object's end is an error. At the top level Spark would overlook it.
-    objects = F.from_json(F.expr("concat('[', line, ']')"), f"array<{_json_schema(fields.values())}>", _STRICT_JSON)
+    # Spark overlooks whatever follows a JSON value. Parsed as the first of two list items, the line must end with it.
+    listed = F.expr("concat('[', line, ',null]')")
+    objects = F.from_json(listed, f"array<{_json_schema(fields.values())}>", _STRICT_JSON)
     # A cheap test that spares the parser the long lines of other events. A name could hide behind \u escapes.
     mentions = " OR ".join(f"contains(line, r'{needle}')" for needle in (*kinds, r"\u00"))
     return (
         log.select("app_id", "line_no", evaluated_once(F.when(F.expr(mentions), objects)).alias("objects"))
-        .where("array_size(objects) = 1")
+        .where("array_size(objects) = 2 AND get(objects, 1) IS NULL")
         .selectExpr("app_id", "line_no", *(f"{_value(field)} AS {name}" for name, field in fields.items()))
         .where(F.col("event").isin(*kinds))
         .transform(_drop_copies)

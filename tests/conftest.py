@@ -41,6 +41,13 @@ def tiny_broadcasts(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def many_partitions(spark) -> Iterator[None]:
+    """Stops Spark from merging the small partitions of a shuffle, so that results cross block borders."""
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(params=["usual", "odd"])
 def data_dir(request) -> str:
     if request.param == "usual":

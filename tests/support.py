@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from modelyard.runtime.session import start_session
+from modelyard.runtime.session import job_property, start_session
 
 
 def start_test_session(shared: Path) -> SparkSession:
@@ -95,6 +97,16 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the ids of the Spark jobs that the block started."""
+    group, jobs = uuid.uuid4().hex, []
+    with job_property(spark, "spark.jobGroup.id", group):
+        yield jobs
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
 def assert_near_rank(values: pd.Series, found: float, quantile: float, error: float) -> None:
     """`found` is one of the values, at a position within `error` of the quantile's. Ties may take any of theirs."""
     first, last = (values < found).sum() + 1, (values <= found).sum()
