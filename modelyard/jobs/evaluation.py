@@ -32,6 +32,11 @@ def eval_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_metrics(classified(table(spark, data_dir, "scored_examples")), _MODEL)
 
 
+def eval_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of every class of each classifier, which show the rare classes that averages hide."""
+    return metrics.class_metrics(classified(table(spark, data_dir, "scored_examples")), _MODEL)
+
+
 def eval_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact areas under the ROC and precision-recall curves of each binary model."""
     return metrics.curve_areas(_binary_scores(spark, data_dir), _MODEL)

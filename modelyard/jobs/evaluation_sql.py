@@ -14,6 +14,16 @@ SELECT model_id, sum(a)::BIGINT AS examples, sum(c) / sum(a) AS accuracy,
 FROM actual LEFT JOIN predicted USING (model_id, class) GROUP BY model_id
 """
 
+CLASS_QUALITY = f"""
+WITH actual AS (
+    SELECT model_id, label AS class, count(*) AS a, count(*) FILTER (label = prediction) AS c
+    FROM {CLASSIFIED_EXAMPLES} GROUP BY ALL
+), predicted AS (SELECT model_id, prediction AS class, count(*) AS p FROM {CLASSIFIED_EXAMPLES} GROUP BY ALL)
+SELECT model_id, class, coalesce(a, 0) AS actual, coalesce(p, 0) AS predicted, coalesce(c, 0) AS correct,
+       coalesce(c / p, 0) AS precision, coalesce(c / a, 0) AS recall, coalesce(2 * c / (a + p), 0) AS f1
+FROM actual FULL JOIN predicted USING (model_id, class)
+"""
+
 CURVE_AREAS = """
 WITH points AS (
     SELECT model_id, score, sum(sum(label)) OVER above AS tp, sum(sum(1 - label)) OVER above AS fp

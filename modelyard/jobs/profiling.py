@@ -74,3 +74,13 @@ def task_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of each run's task durations, which show skew and stragglers."""
     quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     return execution_metrics.duration_quantiles(_run_logs(spark, data_dir), quantiles)
+
+
+def executor_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each executor's share of a run, to tell a slow or failing machine from a slow model."""
+    return execution_metrics.executor_usage(_run_logs(spark, data_dir))
+
+
+def stage_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly each stage's work fell on its tasks, which shows where more executors would not help."""
+    return execution_metrics.stage_skew(_run_logs(spark, data_dir))

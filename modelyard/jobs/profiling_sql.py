@@ -93,3 +93,19 @@ SELECT app_id, stage_id, stage_attempt_id, bool_or(is_task IS NULL) AS completed
        {_total("peak_execution_memory", "peak_bytes")}
 FROM lines WHERE stage_id IS NOT NULL AND stage_attempt_id IS NOT NULL GROUP BY ALL
 """
+
+EXECUTOR_USAGE = f"""
+SELECT app_id, executor_id, host, count(*) AS task_attempts, count(*) FILTER (lost) AS lost_attempts,
+       {_total("duration_ms", "busy_ms")}, {_total("if(lost, duration_ms, 0)", "lost_ms")},
+       sum(executor_cpu_time) / 1e6 / nullif(sum(executor_run_time), 0) AS cpu_share,
+       sum(jvm_gc_time) / nullif(sum(executor_run_time), 0) AS gc_share
+FROM (SELECT *, end_reason IS DISTINCT FROM 'Success' AS lost FROM ({TASK_ATTEMPTS})) GROUP BY ALL
+"""
+
+STAGE_SKEW = f"""
+SELECT app_id, stage_id, stage_attempt_id, count(*) AS tasks, max(executor_run_time) AS max_run_ms,
+       max(executor_run_time) / nullif(avg(executor_run_time), 0) AS time_skew,
+       max(records) / nullif(avg(records), 0) AS record_skew
+FROM (SELECT *, coalesce(records_read, 0) + coalesce(total_records_read, 0) AS records FROM ({TASK_ATTEMPTS}))
+WHERE end_reason = 'Success' AND stage_id IS NOT NULL AND stage_attempt_id IS NOT NULL GROUP BY ALL
+"""

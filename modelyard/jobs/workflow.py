@@ -51,6 +51,12 @@ def split_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(part.withColumn("part_no", F.lit(number)) for number, part in enumerate(parts))
 
 
+def split_none(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and score a line on the same collisions, as a spec without a splitter does, and list its residuals."""
+    results = run_bundled(spark, "in_sample_fit", data=data_dir).results
+    return results.selectExpr("collision_id", "m_wwbb", "prediction", "m_wwbb - prediction AS residual")
+
+
 def custom_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split reviews by date with a plugged-in splitter. The rows that it leaves out are listed as `undated`."""
     sides = lazy_sides(spark, bundled_spec("review_date_split", data=data_dir))

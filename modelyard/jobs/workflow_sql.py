@@ -27,6 +27,13 @@ SELECT segment_id, recording, CASE WHEN position < 0.8 THEN 0 WHEN position < 0.
 FROM positions
 """
 
+IN_SAMPLE_RESIDUALS = f"""
+SELECT collision_id, m_wwbb,
+       regr_intercept(m_wwbb, m_wbb) OVER () + regr_slope(m_wwbb, m_wbb) OVER () * m_wbb AS prediction,
+       m_wwbb - prediction AS residual
+FROM collisions WHERE {finite("m_wbb", "m_wwbb")}
+"""
+
 SIDES_BY_DATE = r"""
 WITH dated AS (
     SELECT review_id, if(

@@ -108,7 +108,7 @@ def phase_costs(log: DataFrame) -> DataFrame:
             F.expr(f"count_if({_IS_TASK}) AS task_attempts"),
             *(_total(measure, name) for name, measure in costs.items()),
             F.expr(f"count_if({_IS_LOST}) AS lost_attempts"),
-            F.expr(f"coalesce(sum(finish_time - launch_time) FILTER (WHERE {_IS_LOST}), 0) AS lost_ms"),
+            _total(f"if({_IS_LOST}, finish_time - launch_time, 0)", "lost_ms"),
         )
     )
     summed = ["task_attempts", *costs, "lost_attempts", "lost_ms"]
@@ -131,6 +131,41 @@ def duration_quantiles(log: DataFrame, quantiles: Mapping[str, float], rank_erro
     )
 
 
+def executor_usage(log: DataFrame) -> DataFrame:
+    """Per application and executor: its attempts, its busy and lost time, and the shares spent on CPU and on GC."""
+    needed = ["executor_id", "host", "end_reason", "launch_time", "finish_time"]
+    tasks = parse_events(log, [TASK_END], [*needed, "executor_run_time", "executor_cpu_time", "jvm_gc_time"])
+    return tasks.groupBy("app_id", "executor_id", "host").agg(
+        F.expr("count(*) AS task_attempts"),
+        F.expr(f"count_if({_IS_LOST}) AS lost_attempts"),
+        _total("finish_time - launch_time", "busy_ms"),
+        _total(f"if({_IS_LOST}, finish_time - launch_time, 0)", "lost_ms"),
+        F.expr("try_divide(sum(executor_cpu_time / 1e6), sum(executor_run_time)) AS cpu_share"),
+        F.expr("try_divide(sum(jvm_gc_time), sum(executor_run_time)) AS gc_share"),
+    )
+
+
+def stage_skew(log: DataFrame) -> DataFrame:
+    """Per stage attempt, how far its largest successful task exceeds the mean, in run time and in records read.
+
+    If both ratios are high the data is skewed. If only `time_skew` is, a task was slow for some other reason.
+    """
+    needed = ["stage_id", "stage_attempt_id", "end_reason", "executor_run_time", "records_read", "total_records_read"]
+    return (
+        parse_events(log, [TASK_END], needed)
+        .where("end_reason = 'Success'")
+        .dropna(subset=list(STAGE_ATTEMPT))
+        .withColumn("records", F.expr("nvl(records_read, 0) + nvl(total_records_read, 0)"))
+        .groupBy(*STAGE_ATTEMPT)
+        .agg(
+            F.expr("count(*) AS tasks"),
+            F.expr("max(executor_run_time) AS max_run_ms"),
+            F.expr("try_divide(max(executor_run_time), avg(executor_run_time)) AS time_skew"),
+            F.expr("try_divide(max(records), avg(records)) AS record_skew"),
+        )
+    )
+
+
 def stage_progress(log: DataFrame) -> DataFrame:
     """Totals per stage attempt, finished or not. `log` may be a stream."""
     measures = {"run_ms": "executor_run_time", "shuffle_bytes": "shuffle_bytes_written", "peak_bytes": "peak_execution_memory"}

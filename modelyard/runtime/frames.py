@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_MIN_TASK_BYTES = 256 * 1024
+_MIN_TASK_BYTES = 512 * 1024
 _SPLIT_BYTES = 128 * 1024 * 1024
 
 

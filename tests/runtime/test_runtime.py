@@ -78,7 +78,7 @@ def test_threads_inherit_job_properties_without_sharing_them(spark):
 
 def test_only_small_inputs_of_few_files_are_spread(spark, tmp_path):
     for count in (1, 8):
-        spark.range(200_000).selectExpr("rand()").repartition(count).write.parquet(f"{tmp_path}/{count}")
+        spark.range(400_000).selectExpr("rand()").repartition(count).write.parquet(f"{tmp_path}/{count}")
     one_file, many_files, huge = spark.read.parquet(f"{tmp_path}/1"), spark.read.parquet(f"{tmp_path}/8"), spark.range(10**13)
     assert spread(one_file).rdd.getNumPartitions() == min(7, spark.sparkContext.defaultParallelism)
     assert spread(many_files) is many_files and spread(huge) is huge
