@@ -25,6 +25,9 @@ from modelyard.runtime.scratch import store
 from modelyard.runtime.session import map_concurrently
 from modelyard.sources.event_log import TASK_END, parse_events
 
+# Counting years from here changes no prediction and keeps the normal equations well conditioned.
+_BASE_YEAR = 2020
+
 
 def _total_mass_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collisions with all measures finite: the total mass `m_wwbb`, and the other 27 as `features`."""
@@ -70,7 +73,7 @@ def poisson_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model a review's votes as Poisson counts whose log mean is linear in its rating and year."""
     reviews = (
         distinct_reviews(spark, data_dir, "rating", "useful_count", "review_date")
-        .withColumn("year", F.regexp_extract("review_date", r"(\d{4})\z", 1).try_cast("int"))
+        .withColumn("year", F.regexp_extract("review_date", r"(\d{4})\z", 1).try_cast("int") - _BASE_YEAR)
         .where(is_finite("rating", "year") & (F.col("useful_count") >= 0))
     )
     training, test = holdout("review_id").split(reviews)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, BisectingKMeans, GaussianMixture, KMeans
+from pyspark.ml.clustering import LDA, BisectingKMeans, KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.vectors import array_total, vector_values
 from modelyard.jobs.datasets import MASSES, abstract_bags, collision_vectors, table
 from modelyard.jobs.running import train
-from modelyard.operators.clusters import squared_distance, with_cluster_spread, with_mixture_posterior
+from modelyard.operators.clusters import fit_mixture, squared_distance, with_cluster_spread, with_mixture_posterior
 from modelyard.operators.rules import suggest_terms
 from modelyard.operators.terms import BagVectorizer
 from modelyard.params import DEFAULT_SEED
@@ -38,10 +38,8 @@ def bisecting_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFr
 
 def gaussian_mixture(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Soft-cluster collisions by three masses with a mixture of `k` normal distributions."""
-    with cached(collision_vectors(spark, data_dir, ["m_bb", "m_wbb", "m_wwbb"])) as collisions:
-        # MLlib's tolerance applies to the summed log-likelihood, which on a large table would never settle.
-        model = GaussianMixture(k=k, tol=3e-4 * collisions.count(), seed=DEFAULT_SEED).fit(collisions)
-    return with_mixture_posterior(collisions, model).drop("features")
+    collisions = collision_vectors(spark, data_dir, ["m_bb", "m_wbb", "m_wwbb"])
+    return with_mixture_posterior(collisions, fit_mixture(collisions, k, "collision_id")).drop("features")
 
 
 def topic_model(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -18,21 +18,24 @@ from modelyard.operators.splitters import KeyedSplitter, RandomSplitter
 from modelyard.plans.experiment import prepare_sides
 from modelyard.runtime.frames import literal_table, stack
 
-# Drugs and vote counts are aggregated first and joined back, because a window would put all reviews of the commonest
-# condition into one task. Null-safe joins shuffle both sides afresh, which lets adaptive execution split hot keys.
+# A window over the reviews would put all those of the commonest drug or condition into one task. So each review gets
+# a salt, the windows run over aggregates per salt, and the joins back are spread over the salts.
 REVIEW_CONTEXT_STATEMENT = """
 WITH reviews AS (
-    SELECT DISTINCT review_id, drug_name, condition_name, rating, useful_count FROM __THIS__
+    SELECT DISTINCT review_id, drug_name, condition_name, rating, useful_count, pmod(hash(review_id), 32) AS salt
+    FROM __THIS__
 ), drugs AS (
-    SELECT drug_name, count(*) AS drug_total, sum(rating) AS rating_total FROM reviews GROUP BY drug_name
+    SELECT drug_name, salt, sum(count(*)) OVER drug AS drug_total, sum(sum(rating)) OVER drug AS rating_total
+    FROM reviews GROUP BY drug_name, salt
+    WINDOW drug AS (PARTITION BY drug_name)
 ), ranks AS (
     SELECT *, dense_rank() OVER (PARTITION BY condition_name ORDER BY useful_count DESC) AS useful_rank
-    FROM (SELECT DISTINCT condition_name, useful_count FROM __THIS__ WHERE useful_count IS NOT NULL)
+    FROM (SELECT DISTINCT condition_name, useful_count, salt FROM reviews WHERE useful_count IS NOT NULL)
 )
 SELECT review_id, drug_total, try_divide(rating_total - rating, drug_total - 1) AS others_mean, useful_rank
-FROM reviews
-LEFT JOIN drugs ON reviews.drug_name <=> drugs.drug_name
-LEFT JOIN ranks ON reviews.condition_name <=> ranks.condition_name AND reviews.useful_count = ranks.useful_count
+FROM reviews AS r
+LEFT JOIN drugs AS d ON r.drug_name <=> d.drug_name AND r.salt = d.salt
+LEFT JOIN ranks AS k ON r.condition_name <=> k.condition_name AND r.useful_count = k.useful_count AND r.salt = k.salt
 """
 
 

@@ -8,15 +8,16 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import GaussianMixtureModel, KMeans
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.expressions import literal_array
+from modelyard.functions.expressions import literal_array, quoted
 from modelyard.functions.vectors import array_total, column_width, is_nonzero, sparse_vector
 from modelyard.operators.columns import ColumnSelector
 from modelyard.params import DEFAULT_SEED, Learner, Setting, Stage, integer, positive_integer, text
+from modelyard.runtime.caching import cached
 
 _DIRECTION = "_direction"
 
@@ -77,6 +78,22 @@ def with_cluster_spread(assigned: DataFrame, k: int, features: str, cluster: str
     )
 
 
+def fit_mixture(
+    rows: DataFrame, k: int, key: str, min_deviation: float = 1e-3, tolerance: float = 3e-4, seed: int = DEFAULT_SEED
+) -> GaussianMixtureModel:
+    """Fit `k` normal distributions to `features`, until the mean log-likelihood gains less than `tolerance`.
+
+    A component that settles on a much-repeated vector would shrink until its covariance is singular. Blurring each
+    row by noise drawn from its unique `key` keeps every component at least `min_deviation` wide.
+    """
+    noise = f"xxhash64({seed}L, slot, {quoted(key)}) * {math.sqrt(3) * min_deviation / 2**63}D"
+    blurred = rows.select(key, vector_to_array(F.col("features")).alias("_x")).select(
+        array_to_vector(F.expr(f"transform(_x, (value, slot) -> value + {noise})")).alias("features")
+    )
+    with cached(blurred):
+        return GaussianMixture(k=k, tol=tolerance * blurred.count(), seed=seed).fit(blurred)
+
+
 def with_mixture_posterior(rows: DataFrame, model: GaussianMixtureModel) -> DataFrame:
     """Add the likeliest `component`, its posterior `probability` and the mixture's `log_density`.
 

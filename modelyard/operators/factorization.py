@@ -79,14 +79,13 @@ class RatingFactorizer(Learner):
             _sums(products).alias("products"),
             _sums([f"total * known[{i}]" for i in range(rank)]).alias("targets"),
             F.expr("sum(n) AS ratings"),
-            F.expr("count(*) AS cells"),
         )
-        return equations.select(side, "cells", solve("products", "targets", "ratings").alias("factors"))
+        return equations.select(side, "ratings", solve("products", "targets", "ratings").alias("factors"))
 
 
 def _stored(factors: DataFrame, side: str, like: Lookup | None) -> Lookup:
     """Store a step's factors, which cuts the lineage. Their size never changes, so it is measured only once."""
-    return replace(like, table=store(factors, "factors")) if like else Lookup.build(factors, [side], "cells")
+    return replace(like, table=store(factors, "factors")) if like else Lookup.build(factors, [side], "ratings")
 
 
 def _sums(terms: Sequence[str]) -> Column:
