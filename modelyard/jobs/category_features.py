@@ -16,7 +16,7 @@ from modelyard.plans.experiment import fit_and_apply, fit_stages
 
 
 def index_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number drugs and conditions by their frequency in the training rows. Null and unseen ones share the last number."""
+    """Number drugs and conditions by their training frequency. Null and unseen ones share one extra number."""
     reviews = table(spark, data_dir, "drug_reviews")
     training, _ = holdout("review_id").split(reviews)
     numbers = ["drug_index", "condition_index"]

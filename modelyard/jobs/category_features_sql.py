@@ -36,7 +36,8 @@ WITH training AS (SELECT * FROM {DISTINCT_REVIEWS} WHERE {trains("review_id")}),
 {_numberings(["drug_name", "condition_name"], "training")}
 SELECT review_id, ((SELECT count(*) FROM condition_names) + (SELECT count(*) FROM drug_names))::INTEGER AS width,
        [
-           slot::INTEGER FOR slot IN [condition_names.number, drug_names.number + (SELECT count(*) FROM condition_names)]
+           slot::INTEGER
+           FOR slot IN [condition_names.number, drug_names.number + (SELECT count(*) FROM condition_names)]
            IF slot IS NOT NULL
        ] AS ones
 FROM {DISTINCT_REVIEWS} {_joins(["drug_name", "condition_name"])}

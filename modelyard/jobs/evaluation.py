@@ -66,6 +66,6 @@ def eval_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_evaluator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log loss and Brier score of each binary model, by plugged-in evaluators under the names that a spec gives them."""
+    """Log loss and Brier score of each binary model, from plugged-in evaluators that a spec names."""
     spec = bundled_spec("probability_quality", data=data_dir)
     return evaluate_groups(lazy_sides(spark, spec).test, spec.evaluators, _MODEL)

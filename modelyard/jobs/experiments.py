@@ -32,7 +32,6 @@ CLASSIFIERS = {
 _QUALITY = {
     name: {"classname": "ClassificationQuality", "parameters": {"metricName": name}} for name in ("accuracy", "f1")
 }
-_QUALITY_COLUMNS = ("bigint(trainCount) AS train_count", "bigint(testCount) AS test_count", "accuracy", "f1")
 
 
 def _quality_row(outcome: Outcome, *metrics: str) -> DataFrame:
@@ -51,8 +50,14 @@ def _repeatable_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _collision_run(data_dir: str, estimator: dict, **changes: object) -> dict:
     """The variables for one run of the spec `collision_model`."""
-    usual = {"data": data_dir, "estimator": estimator, "evaluators": _QUALITY, "storage": "MEMORY_AND_DISK", "lazily": False}
-    return COLUMN_LISTS | usual | changes
+    usual = {"evaluators": _QUALITY, "storage": "MEMORY_AND_DISK", "lazily": False}
+    return {**COLUMN_LISTS, **usual, **changes, "data": data_dir, "estimator": estimator}
+
+
+def _series_quality(spark: SparkSession, series: Series, key: str) -> DataFrame:
+    """One row per run, from its written report. `key` is an SQL expression over the `run`'s name."""
+    summary = series.summary(spark, ["trainCount", "testCount", *_QUALITY])
+    return summary.selectExpr(key, "bigint(trainCount) AS train_count", "bigint(testCount) AS test_count", *_QUALITY)
 
 
 def seizure_tree_experiment(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -151,16 +156,17 @@ def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None
     runs = {model: _collision_run(data_dir, stage) for model, stage in CLASSIFIERS.items()}
     series = Series(spec_text("collision_model"), runs, output_folder(spark, output_dir))
     series.run(spark, parallelism=len(runs))
-    quality = series.summary(spark, ["trainCount", "testCount", *_QUALITY]).selectExpr("run AS model", *_QUALITY_COLUMNS)
+    quality = _series_quality(spark, series, "run AS model")
     best = quality.orderBy(F.desc("f1"), "model").first().model
     return quality.withColumn("is_best", F.col("model") == best)
 
 
-def tree_depth_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 2) -> DataFrame:
+def tree_depth_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 2
+) -> DataFrame:
     """Train trees of five depths in two sittings, the second continuing where the first stopped."""
     runs = {f"depth-{depth}": _collision_run(data_dir, _tree(depth)) for depth in (2, 4, 6, 8, 10)}
     series = Series(spec_text("collision_model"), runs, output_folder(spark, output_dir))
     series.run(spark, max_runs=stop_after, parallelism=len(runs))
     series.run(spark, parallelism=len(runs))
-    quality = series.summary(spark, ["trainCount", "testCount", *_QUALITY])
-    return quality.selectExpr("int(split_part(run, '-', 2)) AS max_depth", *_QUALITY_COLUMNS)
+    return _series_quality(spark, series, "int(split_part(run, '-', 2)) AS max_depth")

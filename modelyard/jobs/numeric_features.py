@@ -99,9 +99,11 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the fourth jet's missing momentum with its approximate training median, which outliers do not move."""
-    collisions = table(spark, data_dir, "collisions").select("collision_id", finite_or_null("jet4_pt").alias("observed"))
+    observed = finite_or_null("jet4_pt").alias("observed")
+    collisions = table(spark, data_dir, "collisions").select("collision_id", observed)
     training, _ = holdout("collision_id").split(collisions)
-    return GapFiller(inputCols=["observed"], outputCols=["filled"], strategy="median").fit(training).transform(collisions)
+    filler = GapFiller(inputCols=["observed"], outputCols=["filled"], strategy="median")
+    return filler.fit(training).transform(collisions)
 
 
 def bucketize(spark: SparkSession, data_dir: str, edges: tuple[float, ...] = (1, 5, 20, 100)) -> DataFrame:

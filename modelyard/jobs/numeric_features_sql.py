@@ -39,7 +39,8 @@ FROM cells JOIN learned USING (slot) GROUP BY segment_id
 RESCALED_MEASURES = f"""
 WITH cells AS {_cells(FINITE_COLLISIONS)},
 learned AS (
-    SELECT slot, min(amount) AS low, max(amount) AS high, max(abs(amount)) AS reach FROM cells WHERE trains GROUP BY slot
+    SELECT slot, min(amount) AS low, max(amount) AS high, max(abs(amount)) AS reach
+    FROM cells WHERE trains GROUP BY slot
 )
 SELECT collision_id, {side("collision_id")},
        list(if(low = high, 0.5, (amount - low) / (high - low)) ORDER BY slot) AS by_range,
@@ -92,7 +93,8 @@ MOST_TELLING_FEATURES = f"""
 WITH lines AS {VALID_URL_LINES},
 margins AS (SELECT count(*) AS n, sum(label) AS harmful FROM lines),
 present AS (
-    SELECT slot, sum(label) AS a, sum(1 - label) AS b FROM (SELECT label, unnest(slots) AS slot FROM lines) GROUP BY slot
+    SELECT slot, sum(label) AS a, sum(1 - label) AS b
+    FROM (SELECT label, unnest(slots) AS slot FROM lines) GROUP BY slot
 ), cells AS (SELECT *, harmful - a AS c, n - harmful - b AS d FROM present, margins WHERE harmful BETWEEN 1 AND n - 1)
 SELECT slot + 1 AS feature_index, (a + b)::BIGINT AS line_count,
        n * (a * d - b * c) ** 2 / ((a + b) * (c + d) * (a + c) * (b + d)) AS chi_square

@@ -30,7 +30,8 @@ class AbstractReader(Reader):
             F.expr("sort_array(collect_list(struct(word_id, word, occurrences))) AS entries"),
             F.expr("sum(occurrences) AS total"),
         )
-        return abstracts.selectExpr("abstract_id", "entries.word AS words", "entries.occurrences AS word_counts", "total")
+        lists = ["entries.word AS words", "entries.occurrences AS word_counts"]
+        return abstracts.selectExpr("abstract_id", *lists, "total")
 
 
 class SparseTextWriter(Writer):

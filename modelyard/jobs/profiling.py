@@ -38,7 +38,9 @@ def stage_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _export(parse_events(_run_logs(spark, data_dir), [STAGE_COMPLETED, TASK_END]), "stage", output_dir)
 
 
-def log_folder_metrics(spark: SparkSession, log_dir: str, output_dir: str | None = None, level: str = "task") -> DataFrame:
+def log_folder_metrics(
+    spark: SparkSession, log_dir: str, output_dir: str | None = None, level: str = "task"
+) -> DataFrame:
     """Like `task_metrics` or `stage_metrics`, straight from a folder of log files such as `spark.eventLog.dir`."""
     check_level(level)
     return _export(parse_events(read_event_logs(spark, log_dir), [STAGE_COMPLETED, TASK_END]), level, output_dir)

@@ -32,7 +32,8 @@ def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each review's words in 2^18 hashed slots, which needs no vocabulary."""
-    hashed = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=2**18).transform(review_tokens(spark, data_dir))
+    hasher = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=2**18)
+    hashed = hasher.transform(review_tokens(spark, data_dir))
     counts = vector_values("counts").cast("array<int>")
     return hashed.select("review_id", vector_slots("counts").alias("slots"), counts.alias("slot_counts"))
 

@@ -5,7 +5,8 @@ from modelyard.jobs.text_features import STOP_WORDS
 
 REVIEW_WORDS = f"""
 WITH kept AS (
-    SELECT review_id, len(tokens)::INTEGER AS token_count, [token FOR token IN tokens IF token NOT IN {STOP_WORDS}] AS words
+    SELECT review_id, len(tokens)::INTEGER AS token_count,
+           [token FOR token IN tokens IF token NOT IN {STOP_WORDS}] AS words
     FROM {REVIEW_TOKENS}
 )
 SELECT *, [pair[1] || ' ' || pair[2] FOR pair IN list_zip(words, words[2:], true)] AS word_pairs FROM kept

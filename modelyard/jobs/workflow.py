@@ -63,7 +63,8 @@ def split_none(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split reviews by date with a plugged-in splitter. The rows that it leaves out are listed as `undated`."""
     sides = lazy_sides(spark, bundled_spec("review_date_split", data=data_dir))
-    undated = sides.preparation.transform(sides.source).where("reviewed_on IS NULL").withColumn("side", F.lit("undated"))
+    reviews = sides.preparation.transform(sides.source)
+    undated = reviews.where("reviewed_on IS NULL").withColumn("side", F.lit("undated"))
     return stack([sides.together(), undated]).select("review_id", "reviewed_on", "side")
 
 
@@ -115,7 +116,8 @@ def fit_estimators(spark: SparkSession, data_dir: str) -> DataFrame:
         VectorAssembler(inputCols=["first_guess", "m_jlv"], outputCol="features"),
         LinearRegression(labelCol="m_wwbb", solver="normal"),
     ]
-    return score_holdout(chain, collisions, "collision_id").select("collision_id", "m_wwbb", "first_guess", "prediction")
+    scored = score_holdout(chain, collisions, "collision_id")
+    return scored.select("collision_id", "m_wwbb", "first_guess", "prediction")
 
 
 def postprocess_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

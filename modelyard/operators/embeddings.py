@@ -20,7 +20,7 @@ from modelyard.functions.expressions import quoted
 from modelyard.functions.vectors import width_metadata
 from modelyard.operators.lookup import Lookup
 from modelyard.params import DEFAULT_SEED, Learner, Setting, integer, positive_integer, text
-from modelyard.runtime.frames import require_absent, require_columns
+from modelyard.runtime.frames import require_absent, require_columns, spread
 from modelyard.runtime.scratch import store
 
 # A neighbour adds to this many slots. The number is odd, so its signs cannot cancel out.
@@ -53,7 +53,7 @@ class ContextEmbedder(Learner):
         words = Lookup.build(margins.where(F.col("occurrences") >= settings.minCount), ["word"], "partners")
         (all_meetings,) = words.table.agg(F.sum("company")).first()
 
-        described = words.attach(pairs, {"company": "company"})
+        described = words.attach(spread(pairs, task_bytes=64 * 1024), {"company": "company"})
         described = words.attach(described, {"neighbour_company": "company"}, on=[F.col("neighbour")]).dropna()
         pmi = f"ln(try_divide(meetings * {all_meetings or 0}D, double(company) * neighbour_company))"
         # PMI overrates pairs that met only a few times, so it is weighted by the evidence for it.
@@ -114,7 +114,8 @@ def _sum_vectors(tokens: str, vectors: DataFrame, size: int) -> Column:
     table = vectors.select("word", "embedding").toArrow()
     matrix = pc.list_flatten(table["embedding"]).to_numpy().reshape(len(table), size)
     by_slot = np.vstack([matrix.T, np.ones(len(table), matrix.dtype)])
-    shared = vectors.sparkSession.sparkContext.broadcast((table["word"].combine_chunks(), np.ascontiguousarray(by_slot)))
+    context = vectors.sparkSession.sparkContext
+    shared = context.broadcast((table["word"].combine_chunks(), np.ascontiguousarray(by_slot)))
 
     @F.arrow_udf("_sums array<double>, _others array<string>")
     def add_up(lists: pa.Array) -> pa.Array:

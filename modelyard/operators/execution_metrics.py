@@ -168,7 +168,11 @@ def stage_skew(log: DataFrame) -> DataFrame:
 
 def stage_progress(log: DataFrame) -> DataFrame:
     """Totals per stage attempt, finished or not. `log` may be a stream."""
-    measures = {"run_ms": "executor_run_time", "shuffle_bytes": "shuffle_bytes_written", "peak_bytes": "peak_execution_memory"}
+    measures = {
+        "run_ms": "executor_run_time",
+        "shuffle_bytes": "shuffle_bytes_written",
+        "peak_bytes": "peak_execution_memory",
+    }
     needed = ["stage_id", "stage_attempt_id", "end_reason", *measures.values()]
     return (
         parse_events(log, [STAGE_COMPLETED, TASK_END], needed)

@@ -36,7 +36,8 @@ class StandardizerModel(Stage):
         settings = self.settings
         require_absent(dataset, [settings.outputCol])
         centred = F.col(quoted(settings.inputCol)) - settings.mean
-        return dataset.withColumn(settings.outputCol, centred / settings.deviation if settings.deviation else F.lit(0.0))
+        scaled = centred / settings.deviation if settings.deviation else F.lit(0.0)
+        return dataset.withColumn(settings.outputCol, scaled)
 
 
 class GapMarker(Stage):

@@ -43,7 +43,7 @@ def silhouette(
     sizes = [size for size, _, _ in clusters.values()]
     if len(clusters) < 2:
         return sum(sizes), None
-    described = {name: (size, mean.toArray(), norms.dot(norms) / size) for name, (size, mean, norms) in clusters.items()}
+    described = {name: (size, mean.toArray(), norm.dot(norm) / size) for name, (size, mean, norm) in clusters.items()}
     shared = rows.sparkSession.sparkContext.broadcast(described)
 
     @F.arrow_udf("double")

@@ -113,4 +113,5 @@ class PresenceSelectorModel(Model):
         slots = sorted(self.chosen["slot"].to_pylist())
         if not slots:
             return dataset.withColumn(settings.outputCol, sparse_vector(0, F.array(), F.array()))
-        return VectorSlicer(inputCol=settings.featuresCol, outputCol=settings.outputCol, indices=slots).transform(dataset)
+        slicer = VectorSlicer(inputCol=settings.featuresCol, outputCol=settings.outputCol, indices=slots)
+        return slicer.transform(dataset)

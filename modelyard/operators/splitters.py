@@ -15,6 +15,7 @@ from modelyard.params import DEFAULT_SEED, Configurable, Setting, integer, numbe
 from modelyard.runtime.scratch import store
 
 _HASH_DIGITS = 8
+_ABOVE_ALL_DIGESTS = "g"
 
 
 class Splitter(Configurable):
@@ -83,7 +84,8 @@ class KeyedSplitter(Splitter):
         digest = F.expr(f"md5(concat_ws(':', '{settings.seed}', {key}))")
         # The digest's first hex digits are the row's position, and hex text sorts as the numbers do.
         limits = [math.ceil(bound * 16**_HASH_DIGITS) for bound in _upper_bounds(settings.weights)]
-        return _part_number(digest, [f"{limit:0{_HASH_DIGITS}x}" if limit < 16**_HASH_DIGITS else "g" for limit in limits])
+        bounds = [f"{limit:0{_HASH_DIGITS}x}" if limit < 16**_HASH_DIGITS else _ABOVE_ALL_DIGESTS for limit in limits]
+        return _part_number(digest, bounds)
 
     def split(self, rows: DataFrame) -> list[DataFrame]:
         part = self.part_number()

@@ -85,7 +85,7 @@ def run_experiment(
 
 @contextmanager
 def prepare_sides(spark: SparkSession, spec: Spec) -> Iterator[Sides]:
-    """The first half of a run. Inside the block the spec's settings apply and, unless it is lazy, the sides are stored."""
+    """The first half of a run. In the block the spec's settings apply and, unless it is lazy, the sides are cached."""
     with scoped_settings(spark, spec.settings), ExitStack() as caches:
         with _phase(spark, PREPARE):
             source = spec.reader.read(spark)

@@ -8,12 +8,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.operators.execution_metrics import in_phases
 from modelyard.runtime import files
 from modelyard.runtime.scratch import scratch_path, store
 from modelyard.runtime.session import job_property
-from modelyard.sources.event_log import RUN_PROPERTY, parse_events, read_event_logs
+from modelyard.sources.event_log import RUN_PROPERTY, parse_events
 
 _DRAIN_TIMEOUT_MS = 300_000
 
@@ -28,8 +29,12 @@ class Recording:
 
     def events(self, phases: Sequence[str]) -> DataFrame:
         """The recording thread's task and stage events in `phases`, without the session's other work."""
-        events = store(parse_events(read_event_logs(self.spark, self.folder)), "events")
-        return in_phases(events, phases, self.run_id)
+        log = self.spark.read.text(self.folder).select(
+            F.lit(self.spark.sparkContext.applicationId).alias("app_id"),
+            (F.monotonically_increasing_id() + 1).alias("line_no"),
+            F.col("value").alias("line"),
+        )
+        return in_phases(store(parse_events(log), "events"), phases, self.run_id)
 
 
 @contextmanager

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_MIN_TASK_BYTES = 512 * 1024
 _SPLIT_BYTES = 128 * 1024 * 1024
 
 
@@ -46,14 +45,15 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, task_bytes: int = 512 * 1024) -> DataFrame:
     """Deal a file scan out over the cores if it has too few files to keep them busy.
 
-    Use it ahead of work that is heavy per row. An input with a full split for every core is never shuffled.
+    Use it ahead of work that is heavy per row; `task_bytes` is how much of the files is worth a task of its own. An
+    input with a full split for every core is never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     if size >= cores * _SPLIT_BYTES:
         return scan
-    tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
+    tasks = min(cores, math.ceil(size / task_bytes))
     return scan.repartition(tasks) if tasks >= 2 * max(1, len(scan.inputFiles())) else scan

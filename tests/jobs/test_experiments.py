@@ -20,7 +20,8 @@ from tests.support import database, fetch, folder_content, indexed, pairwise_sil
 
 def expected_counts(data_dir, table, usable, key):
     sides = f"count(*) FILTER ({trains(key)}), count(*) FILTER (NOT {trains(key)})"
-    return database(data_dir).sql(f"SELECT {sides}, (SELECT count(*) FROM {table}) - count(*) FROM {usable}").fetchall()[0]
+    rejected = f"(SELECT count(*) FROM {table}) - count(*)"
+    return database(data_dir).sql(f"SELECT {sides}, {rejected} FROM {usable}").fetchall()[0]
 
 
 def collision_counts(data_dir):

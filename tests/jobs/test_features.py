@@ -34,7 +34,7 @@ def murmur3(data: bytes, seed: int) -> int:
 
 
 def test_median_fills_the_gaps_and_nothing_else(spark, data_dir):
-    sql = f"SELECT collision_id, if(isfinite(jet4_pt), jet4_pt, NULL) AS pt, {trains('collision_id')} AS trains FROM collisions"
+    sql = f"SELECT *, if(isfinite(jet4_pt), jet4_pt, NULL) AS pt, {trains('collision_id')} AS trains FROM collisions"
     source = fetch(data_dir, sql, "collision_id")
     found = indexed(numeric_features.impute_median(spark, data_dir), "collision_id")
     (median,) = found.filled[source.pt.isna()].unique()
@@ -85,7 +85,8 @@ def test_projection_signatures_bucket_unit_directions_and_follow_the_seed(spark,
 
 def test_selected_features_are_written_in_index_order(spark, odd_dir, tmp_path):
     chosen = sorted(numeric_features.select_features(spark, odd_dir, tmp_path).toPandas().feature_index - 1)
-    written = {row.line_id: list(row.selected.toArray()) for row in spark.read.parquet(f"{tmp_path}/selected").collect()}
+    reduced = spark.read.parquet(f"{tmp_path}/selected").collect()
+    written = {row.line_id: list(row.selected.toArray()) for row in reduced}
     lines = fetch(odd_dir, f"FROM {VALID_URL_LINES}", "line_id")
     entries = {line.Index: dict(zip(line.slots, line.slot_values)) for line in lines.itertuples()}
     assert written == {line: [values.get(slot, 0) for slot in chosen] for line, values in entries.items()}
@@ -108,7 +109,8 @@ def test_word_vectors_put_related_words_close_and_average_into_reviews(spark, sm
     assert words.occurrences.to_dict() == {word: count for word, count in uses.items() if count >= 5}
 
     unit = words.embedding.map(lambda vector: vector / np.linalg.norm(vector))
-    for word, near, far in [("great", "excellent", "doctor"), ("weeks", "months", "nausea"), ("nurse", "doctor", "weeks")]:
+    triples = [("great", "excellent", "doctor"), ("weeks", "months", "nausea"), ("nurse", "doctor", "weeks")]
+    for word, near, far in triples:
         assert unit[word] @ unit[near] > unit[word] @ unit[far]
 
     embeddings = words.embedding.to_dict()
@@ -130,4 +132,5 @@ def test_minhash_agreement_estimates_jaccard_similarity(spark, data_dir):
         for (a, first), (b, second) in combinations(zip(sets, signatures), 2)
     ]
     assert np.quantile(errors, 0.99) <= 0.25 and np.mean(errors) < 0.04
-    assert (signatures == matrix(indexed(text_features.minhash_signatures(spark, data_dir), "abstract_id").signature)).all()
+    again = indexed(text_features.minhash_signatures(spark, data_dir), "abstract_id")
+    assert (signatures == matrix(again.signature)).all()

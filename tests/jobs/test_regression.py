@@ -40,7 +40,8 @@ def test_tree_regressors_explain_most_of_the_variance(spark, large_dir):
 
 
 def test_isotonic_regression_equals_pooling_adjacent_violators(spark, data_dir):
-    sql = f"SELECT m_wbb, count(*) AS n, sum(m_wwbb) AS total FROM collisions WHERE {finite('m_wbb', 'm_wwbb')} GROUP BY 1"
+    sql = f"""SELECT m_wbb, count(*) AS n, sum(m_wwbb) AS total
+              FROM collisions WHERE {finite("m_wbb", "m_wwbb")} GROUP BY m_wbb"""
     points = fetch(data_dir, sql, "m_wbb")
     pools = []
     for n, total in zip(points.n, points.total):
@@ -53,7 +54,7 @@ def test_isotonic_regression_equals_pooling_adjacent_violators(spark, data_dir):
 
 
 def test_poisson_regression_maximises_the_likelihood_of_single_reviews(spark, data_dir):
-    sql = rf"""SELECT review_id, rating, useful_count, review_date[-4:]::INTEGER AS year, {trains("review_id")} AS trains
+    sql = rf"""SELECT *, review_date[-4:]::INTEGER AS year, {trains("review_id")} AS trains
                FROM {DISTINCT_REVIEWS}
                WHERE isfinite(rating) AND useful_count >= 0 AND regexp_matches(review_date, '\d{{4}}$')"""
     source = fetch(data_dir, sql, "review_id")
@@ -70,7 +71,8 @@ def test_poisson_regression_maximises_the_likelihood_of_single_reviews(spark, da
 
 def test_survival_regression_maximises_the_censored_likelihood(spark, data_dir):
     sql = f"""SELECT app_id, line_no, duration_ms, end_reason IS DISTINCT FROM 'Success' AS censored,
-                     ln(1 + greatest(bytes_read, 0) + greatest(remote_bytes_read, 0) + greatest(local_bytes_read, 0)) AS x
+                     ln(1 + greatest(bytes_read, 0) + greatest(remote_bytes_read, 0)
+                          + greatest(local_bytes_read, 0)) AS x
               FROM ({TASK_ATTEMPTS}) WHERE executor_run_time IS NOT NULL AND duration_ms > 0"""
     source = fetch(data_dir, sql, ["app_id", "line_no"])
     # In terms of (a/s, b/s, 1/s) the log-likelihood is concave, so damped Newton steps find its maximum.

@@ -55,7 +55,8 @@ def test_bad_review_records_are_quarantined_once(spark, odd_dir, tmp_path):
 def test_scoring_keeps_its_first_model_and_scores_every_row_once(spark, odd_dir, tmp_path):
     arrived, work, inputs = tmp_path / "arrived", tmp_path / "work", ["m_wbb", "m_jlv", "lepton_pt", "jet1_pt"]
     deliver(odd_dir, arrived, "collisions", 0)
-    seen = fetch(str(arrived), f"FROM collisions WHERE {finite('m_wwbb', *inputs)} AND {trains('collision_id')}", "collision_id")
+    sql = f"FROM collisions WHERE {finite('m_wwbb', *inputs)} AND {trains('collision_id')}"
+    seen = fetch(str(arrived), sql, "collision_id")
     weights, *_ = np.linalg.lstsq(seen[inputs].assign(intercept=1), seen.m_wwbb)
     streams.stream_scoring(spark, str(arrived), work)
     deliver(odd_dir, arrived, "collisions", 1)

@@ -11,7 +11,7 @@ from tests.support import assert_rows, fetch, indexed, matrix
 
 
 def masses(data_dir, names=MASSES):
-    return fetch(data_dir, f"SELECT collision_id, {', '.join(names)} FROM collisions WHERE {finite(*names)}", "collision_id")
+    return fetch(data_dir, f"FROM collisions WHERE {finite(*names)}", "collision_id")[names]
 
 
 def total_spread(points):
@@ -88,7 +88,7 @@ def test_suggestions_equal_those_of_an_exhaustive_search(spark, data_dir):
     while level:
         frequent |= level
         grown = {words | word: held & also for words, held in level.items() for word, also in singles.items()}
-        level = {words: held for words, held in grown.items() if 8 * len(held) >= len(baskets) and words not in frequent}
+        level = {words: grown[words] for words in grown.keys() - frequent if 8 * len(grown[words]) >= len(baskets)}
 
     confidences = defaultdict(list)
     for words, held in frequent.items():

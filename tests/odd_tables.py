@@ -58,7 +58,8 @@ def _review_files(rows: list[dict]) -> list[dict]:
         "",
         _HEADER,
         _HEADER + '1\tnull\t""\t"a\tb\r\n""c""\\"\t1e1\t x \t-2\n\n2\t\t\t\t\t\t\n1\tlater\t\t\t\t\t',
-        _HEADER + "1\tbad\t\t\tten\t\t\n\tno id\t\t\t\t\t\n2\tshort\n3\t\t\t\t\t\t\t\n4\t\t\t\t\t\t2.5\n5\t\t\t\t.5\t\t+1\n",
+        f"{_HEADER}1\tbad\t\t\tten\t\t\n\tno id\t\t\t\t\t\n2\tshort\n"
+        "3\t\t\t\t\t\t\t\n4\t\t\t\t\t\t2.5\n5\t\t\t\t.5\t\t+1\n",
     ]
     return [{"file_id": 900 + number, "arrived_at": _SKIPPED_TIME, "body": body} for number, body in enumerate(bodies)]
 
@@ -74,7 +75,7 @@ def _url_lines(rows: list[dict]) -> list[dict]:
 
 
 def _abstract_words(rows: list[dict]) -> list[dict]:
-    triples = [(-1, 5, None), (-1, 6, 0), (-1, 7, -4), (-2, 2**40, 3), (-3, 5, 2**31 - 1), (-3, 5, 2**31 - 1), (-3, 5, -1)]
+    triples = [(-1, 5, None), (-1, 6, 0), (-1, 7, -4), (-2, 2**40, 3), (-3, 5, -1), *[(-3, 5, 2**31 - 1)] * 2]
     triples += [(-4, word, 1 + word % 3) for word in range(1, 700)]
     return [dict(zip(rows[0], triple)) for triple in triples] + rows[:30]
 
@@ -85,7 +86,8 @@ def _run_logs(rows: list[dict]) -> list[dict]:
         *(job_start([1, 2]), job_start([2, 3, 3, 9], "fit"), job_start([3, 4], "score"), job_start([5], "Fit")),
         *(whole, task_end(2, 2, None, "ExecutorLostFailure"), task_end(3, 3, 7, None), task_end(None, 4, 5)),
         *(task_end(3, 5, 8, attempt=1), task_end(5, 6, 9), task_end(6, 7, 9)),
-        *(stage_completed(3, "first", failure="lost"), stage_completed(3, ""), stage_completed(4), stage_completed(None)),
+        *(stage_completed(3, "first", failure="lost"), stage_completed(3, "")),
+        *(stage_completed(4), stage_completed(None)),
         *(whole[:-1], whole[:70], whole + whole, whole + " x", f"[{whole}]", "", "null", "{}", whole.replace('"', "'")),
         *(task_end(2, 100 + number, number * number % 977) for number in range(120)),
     ]

@@ -54,7 +54,9 @@ def test_trees_see_categories_only_on_request(spark, limit, as_categories):
 
 @pytest.mark.parametrize("formula", ["y ~ x + kind + kind:x", "y ~ kind:size + x:y"])
 def test_formula_features_equal_mllibs(spark, formula):
-    rows = spark.range(30).selectExpr("id / 2 AS y", "id % 4 AS x", "string(int(sqrt(id))) AS kind", "string(id < 9) AS size")
+    rows = spark.range(30).selectExpr(
+        "id / 2 AS y", "id % 4 AS x", "string(int(sqrt(id))) AS kind", "string(id < 9) AS size"
+    )
     ours, theirs = (stage(formula=formula).fit(rows).transform(rows) for stage in (FormulaEncoder, RFormula))
     assert dict(ours.select("label", "features").collect()) == dict(theirs.select("label", "features").collect())
 

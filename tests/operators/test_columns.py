@@ -49,5 +49,6 @@ def test_the_filter_drops_every_kind_of_missing_number(spark):
 
 
 def test_stages_can_be_saved_and_loaded(spark, tmp_path):
-    PipelineModel([RowFilter(condition="id > 1"), ColumnRenamer(existingName="id", newName="n")]).save(f"{tmp_path}/model")
+    stages = [RowFilter(condition="id > 1"), ColumnRenamer(existingName="id", newName="n")]
+    PipelineModel(stages).save(f"{tmp_path}/model")
     assert PipelineModel.load(f"{tmp_path}/model").transform(spark.range(3)).first().n == 2

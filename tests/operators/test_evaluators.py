@@ -17,7 +17,10 @@ from tests.support import assert_rows, jobs_started, tuples
 @pytest.fixture
 def scored(spark):
     return spark.range(400).selectExpr(
-        "id % 2 AS model", "double(id % 3 = 0) AS label", "double(id % 7 % 3) AS prediction", "id % 11 - id % 3 + 0D AS score"
+        "id % 2 AS model",
+        "double(id % 3 = 0) AS label",
+        "double(id % 7 % 3) AS prediction",
+        "double(id % 11 - id % 3) AS score",
     )
 
 
@@ -61,9 +64,9 @@ def test_regression_metrics_ignore_a_large_offset(scored):
     assert_rows(regression_metrics(shifted), tuples(regression_metrics(scored)))
 
 
-@pytest.mark.parametrize("score", ["noise", "exp(40 * noise)", "1e6 + noise / 1e6", "if(id % 3 = 0, 0.5, noise)", "int(noise)"])
+@pytest.mark.parametrize("score", ["x", "exp(40 * x)", "1e6 + x / 1e6", "if(id % 3 = 0, 0.5, x)", "int(x)"])
 def test_the_approximate_area_holds_for_any_scale_and_ties(spark, score):
-    rows = spark.range(0, 60_000, numPartitions=30).selectExpr("id", "int(id % 5 = 0) AS label", "randn(1) + label AS noise")
+    rows = spark.range(0, 60_000, 1, 30).selectExpr("id", "int(id % 5 = 0) AS label", "randn(1) + label AS x")
     rows = rows.selectExpr("label", f"double({score}) AS score")
     assert approximate_roc_area(rows).first().roc_area == pytest.approx(curve_areas(rows).first().roc_area, abs=0.005)
 
@@ -77,5 +80,6 @@ def test_the_approximate_area_holds_for_any_scale_and_ties(spark, score):
     ],
 )
 def test_silhouette_of_single_clusters_single_members_and_equal_points(spark, points, expected):
-    rows = spark.createDataFrame([(cluster, Vectors.dense(x, 0.7)) for cluster, x in points], ["prediction", "features"])
+    vectors = [(cluster, Vectors.dense(x, 0.7)) for cluster, x in points]
+    rows = spark.createDataFrame(vectors, ["prediction", "features"])
     assert Silhouette().evaluate(rows) == pytest.approx(expected)

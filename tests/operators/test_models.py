@@ -30,13 +30,15 @@ def vectors_by_id(rows, column):
 def texts(spark):
     draw = random.Random(1)
     rows = [(number, number % 3, draw.choices("aaaaaaaabcdefgh"[number % 3 :], k=number % 9)) for number in range(60)]
-    return literal_table(spark, [*rows, (60, 0, ["once"]), (61, 1, ["a", "new"])], "id int, label int, tokens array<string>")
+    rows += [(60, 0, ["once"]), (61, 1, ["a", "new"])]
+    return literal_table(spark, rows, "id int, label int, tokens array<string>")
 
 
 @pytest.fixture
 def wide(spark):
     draw = random.Random(2)
-    rows = [(n, n % 2, Vectors.sparse(500, {draw.randrange(20) * 7 + n % 2: 1.0, 300 + n: 2.0, 499: 0.0})) for n in range(80)]
+    entries = [{draw.randrange(20) * 7 + n % 2: 1.0, 300 + n: 2.0, 499: 0.0} for n in range(80)]
+    rows = [(n, n % 2, Vectors.sparse(500, filled)) for n, filled in enumerate(entries)]
     return spark.createDataFrame(rows, ["id", "label", "features"]).coalesce(1)
 
 
@@ -96,7 +98,8 @@ def test_a_word_without_neighbours_gets_a_unit_vector_and_rare_words_get_none(sp
 
 def test_factors_weigh_every_rating_and_solve_their_normal_equations(spark):
     draw = random.Random(3)
-    ratings = [(f"u{draw.randrange(6)}", "item", float(draw.randint(1, 10))) for _ in range(50)] + [("u0", "other", 3.0)]
+    ratings = [(f"u{draw.randrange(6)}", "item", float(draw.randint(1, 10))) for _ in range(50)]
+    ratings.append(("u0", "other", 3.0))
     rows = literal_table(spark, ratings, "user string, item string, rating double")
     model = RatingFactorizer(rank=3, regParam=0.2, maxIter=2).fit(rows)
     users = {bytes(row.user).decode(): row.factors for row in model.users.table.collect()}

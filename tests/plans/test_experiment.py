@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard import ExperimentError, OutputExistsError, load_spec, prepare_sides, run_experiment
+from modelyard import ExperimentError, OutputExistsError, Stage, load_spec, prepare_sides, run_experiment
 from modelyard.__main__ import main
 from modelyard.operators.execution_metrics import stage_table
 from modelyard.plans.recorder import record_events
@@ -74,7 +74,8 @@ def test_lazy_and_eager_runs_agree(spark):
 @pytest.mark.parametrize("lazily", [False, True])
 def test_sides_are_stored_in_full_unless_the_spec_is_lazy(spark, lazily):
     def stored_partitions():
-        return sum(rdd.numCachedPartitions() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo() if rdd.diskSize())
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return sum(rdd.numCachedPartitions() for rdd in stored if rdd.diskSize())
 
     spec = replace(load_spec(tree_spec()), lazily=lazily, storage=STORAGE_LEVELS["DISK_ONLY"])
     with prepare_sides(spark, spec) as sides:
@@ -96,13 +97,17 @@ def test_a_split_needs_two_parts_and_test_rows(spark, weights, complaint, lazily
 
 
 def test_settings_apply_during_the_run_only(spark):
-    spec = tree_spec(postprocessors=[component("ColumnSelector", columns=["current_timezone() AS zone"])], evaluators={})
-    outcome = run_experiment(spark, {**spec, "spark": {"spark.sql.session.timeZone": "Asia/Tokyo"}})
-    assert outcome.metrics["resultsFirstRowSize"] == 1
-    with prepare_sides(spark, load_spec({**spec, "spark": {"spark.sql.shuffle.partitions": 3}})):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    seen = []
+
+    class Witness(Stage):
+        def _transform(self, dataset):
+            seen.append(dataset.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            return dataset
+
+    spec = tree_spec(preprocessors=[component("witness")], postprocessors=[component("witness")])
+    run_experiment(spark, spec | {"spark": {"spark.sql.shuffle.partitions": 3}}, components={"witness": Witness})
+    assert seen == ["3", "3", "3"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert spark.conf.get("spark.sql.session.timeZone") != "Asia/Tokyo"
 
 
 def test_a_recording_holds_only_its_own_threads_work_in_the_chosen_phases(spark):

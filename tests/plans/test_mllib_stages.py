@@ -71,7 +71,11 @@ STAGES = {
 class MixedReader(Reader):
     def read(self, spark):
         rows = spark.range(0, 30, numPartitions=1).selectExpr(
-            "id", "double(id % 7) AS x", "double(id % 2) AS label", "1D + id % 5 AS rating", "concat('a b', id % 3) AS text"
+            "id",
+            "double(id % 7) AS x",
+            "double(id % 2) AS label",
+            "double(1 + id % 5) AS rating",
+            "concat('a b', id % 3) AS text",
         )
         assembler = VectorAssembler(inputCols=["x", "rating"], outputCol="features")
         return assembler.transform(rows.withColumn("items", F.split("text", " ")))

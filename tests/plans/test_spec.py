@@ -52,7 +52,8 @@ def test_a_spec_can_be_a_mapping_json_or_a_file(tmp_path):
 
 def test_placeholders_fill_texts_and_whole_values(tmp_path):
     reader = component("SparkReader", format="csv", location="${folder}/a.csv")
-    spec = load_spec(tree_spec(reader=reader, estimators=[component(TREE, maxDepth="${n}")]), {"folder": tmp_path, "n": 3})
+    template = tree_spec(reader=reader, estimators=[component(TREE, maxDepth="${n}")])
+    spec = load_spec(template, {"folder": tmp_path, "n": 3})
     assert (spec.reader.settings.location, spec.estimators[0].getMaxDepth()) == (f"{tmp_path}/a.csv", 3)
 
 

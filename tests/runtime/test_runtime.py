@@ -44,7 +44,8 @@ def test_write_once_ignores_and_keeps_a_crashed_attempt(spark, tmp_path):
 
 
 def test_settings_are_restored_even_after_an_error(spark, caplog):
-    settings = {"spark.sql.shuffle.partitions": "3", "own.key": "1", "spark.executor.memory": "9g", "spark.master": "yarn"}
+    fixed = {"spark.executor.memory": "9g", "spark.master": "yarn"}
+    settings = {"spark.sql.shuffle.partitions": "3", "own.key": "1", **fixed}
     with pytest.raises(KeyError), scoped_settings(spark, settings):
         assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("own.key")) == ("3", "1")
         raise KeyError
@@ -79,7 +80,8 @@ def test_threads_inherit_job_properties_without_sharing_them(spark):
 def test_only_small_inputs_of_few_files_are_spread(spark, tmp_path):
     for count in (1, 8):
         spark.range(400_000).selectExpr("rand()").repartition(count).write.parquet(f"{tmp_path}/{count}")
-    one_file, many_files, huge = spark.read.parquet(f"{tmp_path}/1"), spark.read.parquet(f"{tmp_path}/8"), spark.range(10**13)
+    one_file, many_files = spark.read.parquet(f"{tmp_path}/1"), spark.read.parquet(f"{tmp_path}/8")
+    huge = spark.range(10**13)
     assert spread(one_file).rdd.getNumPartitions() == min(7, spark.sparkContext.defaultParallelism)
     assert spread(many_files) is many_files and spread(huge) is huge
 

@@ -10,8 +10,9 @@ from tests.support import assert_rows, final_plan
 def test_only_whole_objects_count_and_copies_count_once(spark):
     whole = task_end(stage=1, task=7, run_ms=5)
     # Cut and glued on purpose for the test.
-    lines = [whole, whole[:-1], whole + whole, f"{whole},{whole}", f"[{whole}]", f"{whole}] [", job_start([1]), f" {whole} "]
-    log = literal_table(spark, [("app", *line) for line in enumerate(lines)] * 2, "app_id string, line_no bigint, line string")
+    broken = [whole[:-1], whole + whole, f"{whole},{whole}", f"[{whole}]", f"{whole}] ["]
+    lines = [("app", *line) for line in enumerate([whole, *broken, job_start([1]), f" {whole} "])]
+    log = literal_table(spark, lines * 2, "app_id string, line_no bigint, line string")
     events = parse_events(log, [TASK_END], ["task_id", "bytes_written"])
     assert_rows(events, [("app", 0, TASK_END, 7, None), ("app", 7, TASK_END, 7, None)])
 
