@@ -90,6 +90,11 @@ def width_metadata(width: int) -> dict:
     return {"ml_attr": {"num_attrs": width}}
 
 
+def nominal_metadata(values: int) -> dict:
+    """Column metadata that tells MLlib that a number is one of so many categories or classes."""
+    return {"ml_attr": {"type": "nominal", "num_vals": values}}
+
+
 def column_width(rows: DataFrame, vector: str) -> int:
     """The length of the vectors in a column, from its metadata or else from its first row."""
     declared = rows.schema[vector].metadata.get("ml_attr", {}).get("num_attrs")

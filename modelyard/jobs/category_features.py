@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.vectors import sparse_columns, vector_slots, vector_width
 from modelyard.jobs.datasets import distinct_reviews, holdout, side, table
-from modelyard.jobs.running import bundled_spec, lazy_sides, run_bundled
+from modelyard.jobs.running import bundled_spec, lazy_results, lazy_sides
 from modelyard.operators.categories import FrequencyIndexer, IndicatorEncoder
 from modelyard.operators.columns import ColumnRenamer, RowFilter
-from modelyard.plans.experiment import fit_and_apply, fit_stages
+from modelyard.operators.fitting import fit_and_apply, fit_stages
 
 
 def index_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess each test review's condition from its drug, learning on numbers and answering in text."""
-    return run_bundled(spark, "condition_from_drug", data=data_dir).results.selectExpr(
+    return lazy_results(spark, bundled_spec("condition_from_drug", data=data_dir)).selectExpr(
         "review_id", "condition_name", "int(prediction) AS predicted_index", "predicted_condition"
     )
 

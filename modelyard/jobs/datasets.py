@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.vectors import dense_vector, width_metadata
+from modelyard.functions.vectors import dense_vector, nominal_metadata, width_metadata
 from modelyard.operators.columns import keep_finite
 from modelyard.operators.splitters import KeyedSplitter
 from modelyard.operators.terms import Bags
@@ -83,7 +83,8 @@ def collision_vectors(spark: SparkSession, data_dir: str, names: Sequence[str],
 
 def labelled_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collisions that are fit for classification: a `label` of 0 or 1 and all measures, as `features`, finite."""
-    return collision_vectors(spark, data_dir, MEASURES, "label").where("label IN (0, 1)")
+    labelled = collision_vectors(spark, data_dir, MEASURES, "label").where("label IN (0, 1)")
+    return labelled.withMetadata("label", nominal_metadata(2))
 
 
 def segment_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

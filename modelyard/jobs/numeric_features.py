@@ -39,11 +39,11 @@ from modelyard.jobs.datasets import (
 )
 from modelyard.jobs.running import output_folder
 from modelyard.operators.columns import WideTableAssembler, keep_finite
+from modelyard.operators.fitting import fit_and_apply, fit_stages
 from modelyard.operators.projection import SignedPCA
 from modelyard.operators.scaling import GapFiller
 from modelyard.operators.sparse import PresenceSelector
 from modelyard.params import DEFAULT_SEED
-from modelyard.plans.experiment import fit_and_apply, fit_stages
 from modelyard.runtime import files
 from modelyard.runtime.caching import cached
 from modelyard.sources.tables import SparkWriter

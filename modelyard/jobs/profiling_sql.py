@@ -18,7 +18,7 @@ def _events(kind: str) -> str:
     )"""
 
 
-def _total(measure: str, name: str = "") -> str:
+def total(measure: str, name: str = "") -> str:
     return f"coalesce({'max' if measure.startswith('peak') else 'sum'}({measure}), 0)::BIGINT AS {name or measure}"
 
 
@@ -34,7 +34,7 @@ SELECT app_id, line_no, {_field("Stage ID")} AS stage_id, {_field("Stage Attempt
 FROM {_events("SparkListenerTaskEnd")}
 """
 
-_COMPLETIONS = f"""
+STAGE_COMPLETIONS = f"""
 SELECT app_id, line_no, {_field("Stage Info", "Stage ID")} AS stage_id,
        {_field("Stage Info", "Stage Attempt ID")}::INTEGER AS stage_attempt_id,
        {_text("Stage Info", "Stage Name")} AS stage_name,
@@ -53,22 +53,22 @@ FROM {_events("SparkListenerJobStart")}
 
 STAGE_ATTEMPTS = f"""
 WITH stages AS (
-    SELECT * EXCLUDE (line_no) FROM ({_COMPLETIONS}) WHERE stage_id IS NOT NULL AND stage_attempt_id IS NOT NULL
+    SELECT * EXCLUDE (line_no) FROM ({STAGE_COMPLETIONS}) WHERE stage_id IS NOT NULL AND stage_attempt_id IS NOT NULL
     QUALIFY line_no = max(line_no) OVER (PARTITION BY app_id, stage_id, stage_attempt_id)
 )
-SELECT stages.*, count(line_no) AS task_attempts, {", ".join(map(_total, MEASURE_PATHS))}
+SELECT stages.*, count(line_no) AS task_attempts, {", ".join(map(total, MEASURE_PATHS))}
 FROM stages LEFT JOIN ({TASK_ATTEMPTS}) USING (app_id, stage_id, stage_attempt_id) GROUP BY ALL
 """
 
 FIT_AND_SCORE_LINES = f"""
-WITH tasks AS ({TASK_ATTEMPTS}), stages AS ({_COMPLETIONS}),
+WITH tasks AS ({TASK_ATTEMPTS}), stages AS ({STAGE_COMPLETIONS}),
 lines AS (
     SELECT app_id, line_no, 'task' AS metrics_level, stage_id, stage_attempt_id, task_id, duration_ms,
            coalesce(executor_run_time, 0) AS run_ms
     FROM tasks
     UNION ALL
     SELECT app_id, stages.line_no, 'stage', stage_id, stage_attempt_id, NULL, stages.duration_ms,
-           {_total("executor_run_time")}
+           {total("executor_run_time")}
     FROM stages LEFT JOIN tasks USING (app_id, stage_id, stage_attempt_id) GROUP BY ALL
 )
 SELECT * FROM lines SEMI JOIN (SELECT * FROM ({_LISTINGS}) WHERE phase IN ('fit', 'score')) USING (app_id, stage_id)
@@ -78,25 +78,16 @@ PHASE_COSTS = f"""
 WITH phases AS (SELECT app_id, stage_id, first(phase ORDER BY line_no) AS listed FROM ({_LISTINGS}) GROUP BY ALL),
 tasks AS (SELECT *, end_reason IS DISTINCT FROM 'Success' AS lost FROM ({TASK_ATTEMPTS}))
 SELECT app_id, coalesce(listed, '(none)') AS phase, count(*) AS task_attempts,
-       {_total("executor_run_time", "run_ms")}, {_total("executor_cpu_time", "cpu_ns")},
-       {_total("jvm_gc_time", "gc_ms")}, {_total("shuffle_bytes_written", "shuffle_bytes")},
-       {_total("disk_bytes_spilled", "spill_bytes")}, count(*) FILTER (lost) AS lost_attempts,
-       {_total("if(lost, duration_ms, 0)", "lost_ms")}
+       {total("executor_run_time", "run_ms")}, {total("executor_cpu_time", "cpu_ns")},
+       {total("jvm_gc_time", "gc_ms")}, {total("shuffle_bytes_written", "shuffle_bytes")},
+       {total("disk_bytes_spilled", "spill_bytes")}, count(*) FILTER (lost) AS lost_attempts,
+       {total("if(lost, duration_ms, 0)", "lost_ms")}
 FROM tasks LEFT JOIN phases USING (app_id, stage_id) GROUP BY ALL
 """
 
-STAGE_PROGRESS = f"""
-WITH lines AS (SELECT *, true AS is_task FROM ({TASK_ATTEMPTS}) UNION ALL BY NAME {_COMPLETIONS})
-SELECT app_id, stage_id, stage_attempt_id, bool_or(is_task IS NULL) AS completed, count(is_task) AS task_attempts,
-       count(is_task) FILTER (end_reason IS DISTINCT FROM 'Success') AS lost_attempts,
-       {_total("executor_run_time", "run_ms")}, {_total("shuffle_bytes_written", "shuffle_bytes")},
-       {_total("peak_execution_memory", "peak_bytes")}
-FROM lines WHERE stage_id IS NOT NULL AND stage_attempt_id IS NOT NULL GROUP BY ALL
-"""
-
 EXECUTOR_USAGE = f"""
 SELECT app_id, executor_id, host, count(*) AS task_attempts, count(*) FILTER (lost) AS lost_attempts,
-       {_total("duration_ms", "busy_ms")}, {_total("if(lost, duration_ms, 0)", "lost_ms")},
+       {total("duration_ms", "busy_ms")}, {total("if(lost, duration_ms, 0)", "lost_ms")},
        sum(executor_cpu_time) / 1e6 / nullif(sum(executor_run_time), 0) AS cpu_share,
        sum(jvm_gc_time) / nullif(sum(executor_run_time), 0) AS gc_share
 FROM (SELECT *, end_reason IS DISTINCT FROM 'Success' AS lost FROM ({TASK_ATTEMPTS})) GROUP BY ALL

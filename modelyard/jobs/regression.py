@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.regression import (
     AFTSurvivalRegression,
     DecisionTreeRegressor,
@@ -19,6 +21,7 @@ from modelyard.functions.vectors import vector_element
 from modelyard.jobs.datasets import MEASURES, collision_vectors, distinct_reviews, features, holdout, table
 from modelyard.jobs.running import score_holdout, train
 from modelyard.operators.factorization import RatingFactorizer
+from modelyard.operators.fitting import fit_stage
 from modelyard.params import DEFAULT_SEED
 from modelyard.runtime.caching import cached
 from modelyard.runtime.scratch import store
@@ -53,7 +56,7 @@ def tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     training, scored = holdout("collision_id").split(_total_mass_examples(spark, data_dir))
     with cached(training):
-        for model in map_concurrently(spark, lambda learner: learner.fit(training), learners, len(learners)):
+        for model in map_concurrently(spark, partial(fit_stage, rows=training), learners, len(learners)):
             scored = model.transform(scored)
     names = [learner.getPredictionCol() for learner in learners]
     predictions = scored.unpivot(["collision_id", "m_wwbb"], names, "model", "prediction")
@@ -75,11 +78,16 @@ def poisson_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct_reviews(spark, data_dir, "rating", "useful_count", "review_date")
         .withColumn("year", F.regexp_extract("review_date", r"(\d{4})\z", 1).try_cast("int") - _BASE_YEAR)
         .where(is_finite("rating", "year") & (F.col("useful_count") >= 0))
+        .withColumn("reviews", F.lit(1))
     )
     training, test = holdout("review_id").split(reviews)
     # The likelihood depends only on each combination's size and mean, so the solver never sees single reviews.
-    cells = training.groupBy("rating", "year").agg(F.count("*").alias("reviews"), F.avg("useful_count").alias("label"))
-    glm = GeneralizedLinearRegression(family="poisson", weightCol="reviews", predictionCol="expected_votes", tol=1e-9)
+    cells = training.groupBy("rating", "year").agg(
+        F.sum("reviews").alias("reviews"), F.avg("useful_count").alias("useful_count")
+    )
+    glm = GeneralizedLinearRegression(
+        family="poisson", labelCol="useful_count", weightCol="reviews", predictionCol="expected_votes", tol=1e-9
+    )
     model = train([glm], cells.select("*", features(["rating", "year"])))
     scored = model.transform(test.select("*", features(["rating", "year"])))
     return scored.select("review_id", "useful_count", "expected_votes")
@@ -104,7 +112,7 @@ def survival_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     weibull = AFTSurvivalRegression(
         labelCol="duration_ms", censorCol="finished", quantileProbabilities=[0.5], quantilesCol="median", tol=1e-13
     )
-    return weibull.fit(examples).transform(examples).select(
+    return fit_stage(weibull, examples).transform(examples).select(
         "app_id",
         "line_no",
         "duration_ms",

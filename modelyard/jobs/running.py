@@ -10,8 +10,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.jobs.datasets import MEASURES, SAMPLES, holdout
-from modelyard.plans.experiment import Outcome, Sides, fit_stages, prepare_sides, run_experiment
-from modelyard.plans.spec import PipelineStage, Spec, load_spec
+from modelyard.operators.fitting import PipelineStage, fit_and_apply, fit_stages
+from modelyard.plans.experiment import Outcome, Sides, prepare_sides, run_experiment
+from modelyard.plans.spec import Spec, load_spec
 from modelyard.runtime.caching import cached
 from modelyard.runtime.scratch import scratch_path
 
@@ -42,6 +43,14 @@ def lazy_sides(spark: SparkSession, spec: Spec) -> Sides:
         return sides
 
 
+def lazy_results(spark: SparkSession, spec: Spec) -> DataFrame:
+    """The result rows of a lazy spec, without the passes that a report would take."""
+    with prepare_sides(spark, spec) as sides:
+        scored = fit_stages(spec.estimators, sides.train).transform(sides.test)
+        _, results = fit_and_apply(spec.postprocessors, scored)
+        return results
+
+
 def train(stages: Sequence[PipelineStage], rows: DataFrame) -> PipelineModel:
     """Fit stages that read their input many times."""
     with cached(rows):

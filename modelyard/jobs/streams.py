@@ -6,7 +6,7 @@ whether the last call finished or was cut off.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,6 @@ from modelyard.jobs.datasets import REVIEW_SCHEMA, SCHEMAS, holdout, table, tabl
 from modelyard.jobs.evaluation import classified
 from modelyard.jobs.running import output_folder
 from modelyard.operators.execution_metrics import STAGE_ATTEMPT, stage_progress
-from modelyard.plans.experiment import fit_stages
 from modelyard.runtime import files
 from modelyard.sources.delimited import parse_records
 from modelyard.streaming.aggregates import maintain_aggregate
@@ -40,7 +39,7 @@ def stream_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = No
         usable = table(spark, data_dir, "collisions").where(is_finite("m_wwbb", *inputs))
         training, _ = holdout("collision_id").split(usable)
         assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-        return fit_stages([assembler, LinearRegression(labelCol="m_wwbb", solver="normal")], training)
+        return Pipeline(stages=[assembler, LinearRegression(labelCol="m_wwbb", solver="normal")]).fit(training)
 
     scored = fit_once(spark, files.join(folder, "model"), fit).transform(_stream(spark, data_dir, "collisions"))
     prediction = F.when(is_finite(*inputs), F.col("prediction"))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from modelyard.functions.vectors import array_total, vector_values
 from modelyard.jobs.datasets import MASSES, abstract_bags, collision_vectors, table
 from modelyard.jobs.running import train
-from modelyard.operators.clusters import fit_mixture, squared_distance, with_cluster_spread, with_mixture_posterior
+from modelyard.operators.clusters import with_centre_distance, with_cluster_spread
+from modelyard.operators.fitting import fit_and_apply
+from modelyard.operators.mixtures import fit_mixture, with_mixture_posterior
 from modelyard.operators.rules import suggest_terms
 from modelyard.operators.terms import BagVectorizer
 from modelyard.params import DEFAULT_SEED
-from modelyard.plans.experiment import fit_and_apply
 from modelyard.runtime.caching import cached
 from modelyard.runtime.frames import spread
 from modelyard.runtime.scratch import store
@@ -23,17 +24,17 @@ from modelyard.runtime.scratch import store
 def kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Group collisions by their masses around `k` centres, and give each its distance from its own."""
     collisions = collision_vectors(spark, data_dir, MASSES)
-    (model,) = train([KMeans(k=k, predictionCol="cluster", seed=DEFAULT_SEED)], collisions).stages
-    distance = squared_distance(model.clusterCenters(), "features", "cluster")
-    return model.transform(collisions).select("collision_id", "cluster", distance.alias("squared_distance"))
+    # MLlib's other solver fails if there are fewer than `k` distinct vectors.
+    (model,) = train([KMeans(k=k, solver="row", predictionCol="cluster", seed=DEFAULT_SEED)], collisions).stages
+    return with_centre_distance(model.transform(collisions), model, "features", "cluster").drop("features")
 
 
 def bisecting_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Group collisions by their masses from the top down, halving clusters until there are `k`."""
     with cached(collision_vectors(spark, data_dir, MASSES)) as collisions:
-        model = BisectingKMeans(k=k, maxIter=10, predictionCol="cluster", seed=DEFAULT_SEED).fit(collisions)
-        described = with_cluster_spread(model.transform(collisions), k, "features", "cluster")
-    return described.select("collision_id", "cluster", "cluster_size", "squared_distance")
+        halving = BisectingKMeans(k=k, maxIter=10, predictionCol="cluster", seed=DEFAULT_SEED)
+        _, assigned = fit_and_apply([halving], collisions)
+        return with_cluster_spread(assigned, k, "features", "cluster").drop("features")
 
 
 def gaussian_mixture(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.vectors import array_total, vector_values
 from modelyard.jobs.datasets import table
-from modelyard.jobs.running import bundled_spec, lazy_sides, run_bundled, score_holdout
+from modelyard.jobs.running import bundled_spec, lazy_results, lazy_sides, run_bundled, score_holdout
 from modelyard.operators.columns import keep_finite
 from modelyard.operators.splitters import KeyedSplitter, RandomSplitter
 from modelyard.plans.experiment import prepare_sides
@@ -56,7 +56,7 @@ def split_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_none(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and score a line on the same collisions, as a spec without a splitter does, and list its residuals."""
-    results = run_bundled(spark, "in_sample_fit", data=data_dir).results
+    results = lazy_results(spark, bundled_spec("in_sample_fit", data=data_dir))
     return results.selectExpr("collision_id", "m_wwbb", "prediction", "m_wwbb - prediction AS residual")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import quoted
 from modelyard.functions.text import DIGEST_BYTES, compact_key
-from modelyard.functions.vectors import sparse_vector, width_metadata
+from modelyard.functions.vectors import nominal_metadata, sparse_vector, width_metadata
 from modelyard.operators.lookup import FIELD_BYTES, Lookup
 from modelyard.operators.ordering import Numbering, number_rows
 from modelyard.params import Learner, Setting, Stage, integer, one_of, text, texts
@@ -117,7 +117,7 @@ class FrequencyIndexerModel(Model):
 
     def _metadata(self, categories: Categories) -> dict:
         numbers = categories.size + (self.settings.handleInvalid == "keep")
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": numbers}} if numbers <= self.settings.maxNominal else {}
+        nominal = nominal_metadata(numbers) if numbers <= self.settings.maxNominal else {}
         return {**categories.metadata, **nominal}
 
 

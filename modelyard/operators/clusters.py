@@ -1,23 +1,21 @@
-"""Clustering by direction, and per-row figures that MLlib's models do not give: distances, sizes and densities."""
+"""Clustering by direction, and per-row figures that MLlib's models do not give: distances and cluster sizes."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import GaussianMixtureModel, KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.expressions import literal_array, quoted
+from modelyard.functions.expressions import literal_array
 from modelyard.functions.vectors import array_total, column_width, is_nonzero, sparse_vector
 from modelyard.operators.columns import ColumnSelector
+from modelyard.operators.fitting import Unfitted
 from modelyard.params import DEFAULT_SEED, Learner, Setting, Stage, integer, positive_integer, text
-from modelyard.runtime.caching import cached
 
 _DIRECTION = "_direction"
 
@@ -39,7 +37,7 @@ class SphericalKMeans(Learner):
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         settings = self.settings
         directed = DirectionFiller(inputCol=settings.featuresCol, size=column_width(dataset, settings.featuresCol))
-        kmeans = KMeans(**vars(settings) | {"featuresCol": _DIRECTION, "distanceMeasure": "cosine"})
+        kmeans = KMeans(**vars(settings) | {"featuresCol": _DIRECTION, "distanceMeasure": "cosine", "solver": "row"})
         nonzero = dataset.where(is_nonzero(settings.featuresCol))
         model = kmeans.fit(directed.transform(dataset if nonzero.isEmpty() else nonzero))
         return PipelineModel([directed, model, ColumnSelector(columns=[f"* EXCEPT ({_DIRECTION})"])])
@@ -58,12 +56,17 @@ class DirectionFiller(Stage):
         return dataset.withColumn(_DIRECTION, direction)
 
 
-def squared_distance(centres: Sequence[Sequence[float]], features: str, cluster: str) -> Column:
-    """The squared Euclidean distance from each row's dense vector to the centre of its cluster."""
+def _squared_distance(centres: Sequence[Sequence[float]], features: str, cluster: str) -> Column:
     centre = F.array(*(literal_array(centre, "double") for centre in centres))[F.col(cluster)]
     return array_total(F.zip_with(vector_to_array(F.col(features)), centre, lambda x, c: (x - c) * (x - c)))
 
 
+def with_centre_distance(assigned: DataFrame, model: KMeansModel | Unfitted, features: str, cluster: str) -> DataFrame:
+    """Add the `squared_distance` from each row's dense vector to the model's centre of its cluster."""
+    centres = [()] if isinstance(model, Unfitted) else model.clusterCenters()
+    return assigned.withColumn("squared_distance", _squared_distance(centres, features, cluster))
+
+
 def with_cluster_spread(assigned: DataFrame, k: int, features: str, cluster: str) -> DataFrame:
     """Add `cluster_size` and `squared_distance` to the cluster's mean, for clusters numbered from 0 to `k` - 1."""
     summaries = assigned.groupBy(cluster).agg(F.count("*"), Summarizer.mean(F.col(features))).collect()
@@ -73,56 +76,6 @@ def with_cluster_spread(assigned: DataFrame, k: int, features: str, cluster: str
     return assigned.withColumns(
         {
             "cluster_size": literal_array(sizes, "bigint")[F.col(cluster)],
-            "squared_distance": squared_distance(means, features, cluster),
+            "squared_distance": _squared_distance(means, features, cluster),
         }
     )
-
-
-def fit_mixture(
-    rows: DataFrame, k: int, key: str, min_deviation: float = 1e-3, tolerance: float = 3e-4, seed: int = DEFAULT_SEED
-) -> GaussianMixtureModel:
-    """Fit `k` normal distributions to `features`, until the mean log-likelihood gains less than `tolerance`.
-
-    A component that settles on a much-repeated vector would shrink until its covariance is singular. Blurring each
-    row by noise drawn from its unique `key` keeps every component at least `min_deviation` wide.
-    """
-    noise = f"xxhash64({seed}L, slot, {quoted(key)}) * {math.sqrt(3) * min_deviation / 2**63}D"
-    blurred = rows.select(key, vector_to_array(F.col("features")).alias("_x")).select(
-        array_to_vector(F.expr(f"transform(_x, (value, slot) -> value + {noise})")).alias("features")
-    )
-    with cached(blurred):
-        return GaussianMixture(k=k, tol=tolerance * blurred.count(), seed=seed).fit(blurred)
-
-
-def with_mixture_posterior(rows: DataFrame, model: GaussianMixtureModel) -> DataFrame:
-    """Add the likeliest `component`, its posterior `probability` and the mixture's `log_density`.
-
-    Everything is computed from logarithms. MLlib's own posterior underflows for outliers and comes out uniform.
-    """
-    parts = [
-        _weighted_log_density(weight, gaussian.mean.toArray(), gaussian.cov.toArray())
-        for weight, gaussian in zip(model.weights, model.gaussians)
-    ]
-    return (
-        rows.withColumn("_x", vector_to_array(F.col(model.getFeaturesCol())))
-        .selectExpr("*", f"array({', '.join(parts)}) AS _logs")
-        .selectExpr("*", "array_max(_logs) AS _top")
-        .selectExpr("*", "aggregate(_logs, 0D, (total, part) -> total + exp(part - _top)) AS _ratio")
-        .selectExpr(
-            "* EXCEPT (_x, _logs, _top, _ratio)",
-            "int(array_position(_logs, _top) - 1) AS component",
-            "1 / _ratio AS probability",
-            "_top + ln(_ratio) AS log_density",
-        )
-    )
-
-
-def _weighted_log_density(weight: float, mean: np.ndarray, covariance: np.ndarray) -> str:
-    """SQL for the log of one component's weighted density at `_x`. Directions without variance are left out."""
-    variances, directions = np.linalg.eigh(covariance)
-    spanned = variances > np.finfo(float).eps * len(mean) * max(variances.max(), 0.0)
-    whitening = (directions[:, spanned] / np.sqrt(variances[spanned])).T
-    constant = math.log(weight) - 0.5 * np.log(2 * math.pi * variances[spanned]).sum()
-    offsets = [f"(_x[{slot}] - {centre}D)" for slot, centre in enumerate(mean)]
-    squares = [f"pow({' + '.join(f'{w}D * {offset}' for w, offset in zip(axis, offsets))}, 2)" for axis in whitening]
-    return f"{constant}D - 0.5D * ({' + '.join(squares) or '0D'})"

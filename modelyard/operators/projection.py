@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import PCA, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
 from modelyard.operators.columns import ColumnSelector
+from modelyard.operators.fitting import Unfitted, fit_stage
 from modelyard.params import Learner, Setting, positive_integer, text
 
 
@@ -19,10 +20,12 @@ class SignedPCA(Learner):
     inputCol = Setting("the vectors", text, "features")
     outputCol = Setting("their projections, largest variance first", text, "components")
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
+    def _fit(self, dataset: DataFrame) -> Transformer:
         settings = self.settings
-        projection = PCA(k=settings.k, inputCol=settings.inputCol, outputCol="_unsigned").fit(dataset)
-        axes = projection.pc.toArray()
+        projection = fit_stage(PCA(**vars(settings)), dataset)
+        if isinstance(projection, Unfitted):
+            return projection
+        axes = projection.setOutputCol("_unsigned").pc.toArray()
         signs = np.sign(axes[np.abs(axes).argmax(axis=0), range(settings.k)])
         turn = ElementwiseProduct(scalingVec=Vectors.dense(signs), inputCol="_unsigned", outputCol=settings.outputCol)
         return PipelineModel([projection, turn, ColumnSelector(columns=["* EXCEPT (_unsigned)"])])

@@ -8,16 +8,17 @@ from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.errors import ExperimentError
 from modelyard.operators.evaluators import evaluate_named
 from modelyard.operators.execution_metrics import level_table
+from modelyard.operators.fitting import fit_and_apply, fit_stages
 from modelyard.plans.recorder import record_events
 from modelyard.plans.reports import report_table
-from modelyard.plans.spec import PipelineStage, Spec, SpecSource, load_spec
+from modelyard.plans.spec import Spec, SpecSource, load_spec
 from modelyard.runtime.caching import cached
 from modelyard.runtime.session import job_property, scoped_settings
 from modelyard.sources.event_log import PHASE_PROPERTY
@@ -139,20 +140,6 @@ def train_and_report(spec: Spec, sides: Sides) -> Outcome:
     return outcome
 
 
-def fit_stages(stages: Sequence[PipelineStage], rows: DataFrame) -> PipelineModel:
-    """Fit a chain of stages, each on the output of those before it."""
-    return Pipeline(stages=list(stages)).fit(rows)
-
-
-def fit_and_apply(stages: Sequence[PipelineStage], rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Fit a chain and return its output on the same rows. Each stage is applied once, which matters if it writes."""
-    fitted = []
-    for stage in stages:
-        fitted.append(stage.fit(rows) if isinstance(stage, Estimator) else stage)
-        rows = fitted[-1].transform(rows)
-    return PipelineModel(fitted), rows
-
-
 def _split(spec: Spec, rows: DataFrame) -> Sequence[DataFrame]:
     if spec.splitter is None:
         return rows, rows

@@ -15,11 +15,11 @@ from typing import Any
 
 from pyspark import StorageLevel
 from pyspark.errors import IllegalArgumentException
-from pyspark.ml import Estimator, Transformer
 from pyspark.ml.evaluation import Evaluator
 
 from modelyard.errors import SpecError
 from modelyard.operators.execution_metrics import LEVELS
+from modelyard.operators.fitting import PipelineStage
 from modelyard.operators.splitters import Splitter
 from modelyard.params import text_options
 from modelyard.plans.components import configure, find_class
@@ -27,7 +27,6 @@ from modelyard.runtime.caching import STORAGE_LEVELS
 from modelyard.sources.base import Reader, Writer
 
 SpecSource = Mapping[str, Any] | str | os.PathLike
-PipelineStage = Estimator | Transformer
 
 BUILT_IN_METRICS = ("fitTime", "transformTime", "trainCount", "testCount", "resultsFirstRowSize")
 STAGE_LISTS = ("transformers", "preprocessors", "estimators", "postprocessors")

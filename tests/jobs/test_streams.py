@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from modelyard.jobs import profiling_sql, streams, streams_sql
+from modelyard.jobs import streams, streams_sql
 from modelyard.jobs.datasets_sql import finite, trains
 from tests.support import assert_matches_sql, fetch, indexed
 
@@ -29,7 +29,7 @@ def forget_last_commit(work_dir: Path) -> None:
     [
         (streams.stream_evaluation, "scored_examples", streams_sql.DAILY_ACCURACY),
         (streams.stream_review_files, "review_files", streams_sql.LATEST_REVIEWS),
-        (streams.stream_stage_metrics, "run_logs", profiling_sql.STAGE_PROGRESS),
+        (streams.stream_stage_metrics, "run_logs", streams_sql.STAGE_PROGRESS),
     ],
     ids=["evaluation", "reviews", "stages"],
 )

@@ -7,15 +7,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
-from pyspark.ml.clustering import GaussianMixture
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.linalg import Vectors
 
 from modelyard.functions.vectors import dense_vector
-from modelyard.operators.clusters import SphericalKMeans, with_mixture_posterior
+from modelyard.operators.clusters import SphericalKMeans
 from modelyard.operators.counting_models import MajorityClassifier, TokenNaiveBayes
 from modelyard.operators.embeddings import ContextEmbedder
 from modelyard.operators.factorization import RatingFactorizer
+from modelyard.operators.mixtures import fit_mixture, with_mixture_posterior
 from modelyard.operators.scaling import GapFiller, Standardizer
 from modelyard.operators.sparse import PresenceSelector, SlotCompactor
 from modelyard.runtime.frames import literal_table
@@ -117,14 +117,23 @@ def test_spherical_kmeans_groups_by_direction_and_accepts_zero_vectors(spark):
     assert clusters[0] == clusters[1] != clusters[2] == clusters[3] and clusters[4] in (0, 1)
 
 
-def test_mixture_densities_add_up_to_mllibs_likelihood(spark):
-    rows = spark.range(0, 200, numPartitions=1).selectExpr("randn(1) + 3 * (id % 2) AS x", "x + randn(2) AS y")
-    rows = rows.select(dense_vector(["x", "y"]).alias("features"))
-    model = GaussianMixture(k=2, maxIter=5, seed=1).fit(rows)
-    ours, theirs = with_mixture_posterior(rows, model).toPandas(), model.transform(rows).toPandas()
-    assert ours.log_density.sum() == pytest.approx(model.summary.logLikelihood, rel=0.01)
-    np.testing.assert_allclose(ours.probability, theirs.probability.map(max), rtol=1e-6)
-    assert ours.component.equals(theirs.prediction)
+def test_a_mixture_gives_a_repeated_vector_a_narrow_component_and_true_densities(spark):
+    rows = spark.range(300).selectExpr("id", "if(id < 100, 8, randn(1)) AS x", "x + if(x = 8, 0, randn(2)) AS y")
+    rows = rows.select("*", dense_vector(["x", "y"]).alias("features"))
+    components = fit_mixture(rows, 2, "id")
+    narrow = min(components, key=lambda component: component.weight)
+    assert narrow.weight == pytest.approx(1 / 3)
+    np.testing.assert_allclose(narrow.covariance.diagonal(), 1e-6, rtol=0.3)
+
+    found = with_mixture_posterior(rows, components).toPandas()
+    densities = []
+    for weight, mean, covariance in components:
+        offsets = found[["x", "y"]].to_numpy() - mean
+        exponent = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
+        densities.append(weight * np.exp(-exponent / 2) / np.sqrt(np.linalg.det(2 * np.pi * covariance)))
+    np.testing.assert_allclose(found.log_density, np.log(np.sum(densities, axis=0)))
+    np.testing.assert_allclose(found.probability, np.max(densities, axis=0) / np.sum(densities, axis=0))
+    assert list(found.component) == list(np.argmax(densities, axis=0))
 
 
 @pytest.mark.parametrize("seen", [[], [3.0], [0.1] * 7])
