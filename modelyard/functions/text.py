@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
+from modelyard.functions.expressions import quoted
+
 INTEGER_PATTERN = r"[+-]?+\d++"
 DECIMAL_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
@@ -35,6 +37,7 @@ def parse_long_date(value: Column) -> Column:
     return F.when(matches(value, _LONG_DATE_PATTERN), F.try_to_date(value, "MMMM d, yyyy"))
 
 
-def compact_key(value: Column) -> Column:
-    """A join key of at most 32 bytes that stands for a whole text: short texts as they are, others by SHA-256."""
-    return F.when(F.octet_length(value) < DIGEST_BYTES, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
+def compact_key(name: str) -> Column:
+    """A join key of at most 32 bytes for a column's whole value as text: short ones as they are, others by SHA-256."""
+    value = f"string({quoted(name)})"
+    return F.expr(f"if(octet_length({value}) < {DIGEST_BYTES}, binary({value}), unhex(sha2({value}, 256)))")

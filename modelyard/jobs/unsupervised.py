@@ -48,7 +48,7 @@ def topic_model(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     vectorizer = BagVectorizer(documentCol="abstract_id", termCol="word_id", countCol="occurrences")
     _, counts = fit_and_apply([vectorizer], table(spark, data_dir, "abstract_words"))
     abstracts = spread(store(counts, "abstracts"), task_bytes=64 * 1024)
-    lda = LDA(k=k, maxIter=6, subsamplingRate=1.0, learningOffset=1.0, seed=DEFAULT_SEED)
+    lda = LDA(k=k, maxIter=6, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[1.0], seed=DEFAULT_SEED)
     mixes = train([lda], abstracts).transform(abstracts).select(
         "abstract_id",
         array_total(vector_values("features")).cast("bigint").alias("tokens"),

@@ -15,6 +15,7 @@ from modelyard.jobs.datasets import table
 from modelyard.jobs.running import bundled_spec, lazy_results, lazy_sides, run_bundled, score_holdout
 from modelyard.operators.columns import keep_finite
 from modelyard.operators.splitters import KeyedSplitter, RandomSplitter
+from modelyard.params import DEFAULT_SEED
 from modelyard.plans.experiment import prepare_sides
 from modelyard.runtime.frames import literal_table, stack
 
@@ -39,7 +40,7 @@ LEFT JOIN ranks AS k ON r.condition_name <=> k.condition_name AND r.useful_count
 """
 
 
-def split_random(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
+def split_random(spark: SparkSession, data_dir: str, seed: int | None = DEFAULT_SEED) -> DataFrame:
     """Put each collision on the training or the test side at random, eight to two."""
     collisions = table(spark, data_dir, "collisions").select("collision_id", "label")
     parts = RandomSplitter(weights=[8, 2], seed=seed).split(collisions)

@@ -39,7 +39,7 @@ class Categories:
             .where("value IS NOT NULL")
             .groupBy("source", "value")
             .agg(F.count("*").alias("frequency"))
-            .withColumn("key", compact_key(F.col("value")))
+            .withColumn("key", compact_key("value"))
         )
         order = [F.desc("frequency"), F.asc("value")]
         return [cls(numbering) for numbering in number_rows(counts, order, "source", len(columns), "frequency")]
@@ -61,11 +61,11 @@ class Categories:
     def metadata(self) -> dict:
         return {_METADATA_KEY: asdict(self.numbering)}
 
-    def encode(self, rows: DataFrame, value: Column, output: str) -> DataFrame:
-        """Add each value's number, or null if it has none. Long texts are joined by digest and never shuffled."""
+    def encode(self, rows: DataFrame, key: Column, output: str) -> DataFrame:
+        """Add each value's number, or null if it has none. `key` is the value's `compact_key`."""
         table = self.numbering.rows(rows.sparkSession)
         lookup = Lookup(table, ["key"], "frequency", self.size, self.numbering.weight, DIGEST_BYTES + 2 * FIELD_BYTES)
-        return lookup.attach(rows, {output: "number"}, on=[compact_key(value.cast("string"))])
+        return lookup.attach(rows, {output: "number"}, on=[key])
 
     def decode(self, rows: DataFrame, number: Column, output: str) -> DataFrame:
         """Add each number's text, or null if it has none."""
@@ -105,15 +105,18 @@ class FrequencyIndexerModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         settings = self.settings
         require_absent(dataset, settings.outputCols)
-        for source, output, categories in zip(settings.inputCols, settings.outputCols, self.categories):
-            dataset = categories.encode(dataset, F.col(quoted(source)), output)
-            if settings.handleInvalid == "skip":
-                dataset = dataset.where(f"{quoted(output)} IS NOT NULL")
+        # All keys are made ahead of the first join, so that a text which is not kept never enters a shuffle.
+        keys = {f"_key_of_{output}": compact_key(name) for name, output in zip(settings.inputCols, settings.outputCols)}
+        rows, numbers = dataset.withColumns(keys), []
+        for source, key, output, categories in zip(settings.inputCols, keys, settings.outputCols, self.categories):
+            rows = categories.encode(rows, F.col(quoted(key)), output)
             fails = settings.handleInvalid == "error"
             otherwise = F.raise_error(f"null or unseen value in column {source}") if fails else F.lit(categories.size)
             number = F.coalesce(quoted(output), otherwise).cast("double")
-            dataset = dataset.withColumn(output, number).withMetadata(output, self._metadata(categories))
-        return dataset
+            numbers.append(number.alias(output, metadata=self._metadata(categories)))
+        if settings.handleInvalid == "skip":
+            rows = rows.dropna(subset=[quoted(output) for output in settings.outputCols])
+        return rows.select(*map(quoted, dataset.columns), *numbers)
 
     def _metadata(self, categories: Categories) -> dict:
         numbers = categories.size + (self.settings.handleInvalid == "keep")

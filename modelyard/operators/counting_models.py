@@ -43,7 +43,7 @@ class TokenNaiveBayes(Learner):
         if total != sum(rows_by_class):
             raise ValueError(f"labels must be whole numbers from 0 to {settings.numClasses - 1}")
         uses = dataset.select(settings.labelCol, F.explode(settings.tokensCol).alias("token"))
-        counts = uses.groupBy(compact_key(F.col("token")).alias("key")).agg(F.count("*").alias("uses"), *by_class)
+        counts = uses.groupBy(compact_key("token").alias("key")).agg(F.count("*").alias("uses"), *by_class)
         tokens = Lookup.build(counts, ["key"], "uses")
         uses_by_class = tokens.table.agg(*map(F.sum, classes)).first()
 
@@ -66,7 +66,7 @@ class TokenNaiveBayesModel(Model):
         require_absent(dataset, ["rawPrediction", "prediction"])
         classes = [f"class{label}" for label in range(settings.numClasses)]
         uses = dataset.select(settings.idCol, F.explode_outer(settings.tokensCol).alias("token"))
-        counted = self.tokens.attach(uses, dict(zip(classes, classes)), on=[compact_key(F.col("token"))])
+        counted = self.tokens.attach(uses, dict(zip(classes, classes)), on=[compact_key("token")])
         scores = [
             math.log(prior) + F.coalesce(F.sum(F.log((F.col(name) + settings.smoothing) / mass)), F.lit(0.0))
             for name, prior, mass in zip(classes, self.priors, self.masses)
@@ -90,7 +90,7 @@ class MajorityClassifier(Learner):
         settings = self.settings
         group, label = require_columns(dataset, [settings.groupCol, settings.labelCol])
         votes = (
-            dataset.select(compact_key(F.col(group).cast("string")).alias("key"), F.col(label).alias("label"))
+            dataset.select(compact_key(group).alias("key"), F.col(label).alias("label"))
             .dropna()
             .groupBy("key", "label")
             .count()
@@ -109,6 +109,5 @@ class MajorityModel(Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_absent(dataset, ["prediction"])
-        key = compact_key(F.col(self.settings.groupCol).cast("string"))
-        predicted = self.winners.attach(dataset, {"prediction": "winner"}, on=[key])
+        predicted = self.winners.attach(dataset, {"prediction": "winner"}, on=[compact_key(self.settings.groupCol)])
         return predicted.fillna({"prediction": self.settings.fallback})

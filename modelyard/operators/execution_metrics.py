@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from modelyard.operators.lookup import Lookup
 from modelyard.sources.event_log import JOB_START, MEASURES, STAGE_COMPLETED, TASK_END, parse_events
 
 LEVELS = ("task", "stage")
@@ -79,12 +80,18 @@ def level_table(events: DataFrame, level: str) -> DataFrame:
 
 def in_phases(events: DataFrame, phases: Sequence[str], run_id: str | None = None) -> DataFrame:
     """The task and stage events of every stage that a job of one of `phases` lists, optionally of one run only."""
-    jobs = events.where(_IS_JOB).where(F.col("phase").isin(*phases))
+    wanted = F.expr(_IS_JOB) & F.col("phase").isin(*phases)
     if run_id is not None:
-        jobs = jobs.where(F.col("run_id") == run_id)
-    # Not made distinct: with a plain shuffle on both sides, adaptive execution can split a stage with very many tasks.
-    listed = jobs.select("app_id", F.explode("stage_ids").alias("stage_id"))
-    return events.where(f"NOT {_IS_JOB}").join(listed, ["app_id", "stage_id"], "left_semi")
+        wanted &= F.col("run_id") == run_id
+    stages = _by_stage(events).agg(F.bool_or(wanted).alias("listed"), F.count("*").alias("lines")).where("listed")
+    scope = Lookup.build(stages, ["app_id", "stage_id"], uses="lines")
+    return scope.attach(events.where(f"NOT {_IS_JOB}"), {"listed": "listed"}).where("listed").drop("listed")
+
+
+def _by_stage(events: DataFrame) -> GroupedData:
+    """Group each stage's own events together with the starts of the jobs that list it, which saves joining them."""
+    stages = F.explode(F.expr(f"if({_IS_JOB}, array_compact(stage_ids), array(stage_id))"))
+    return events.withColumn("stage_id", stages).groupBy("app_id", "stage_id")
 
 
 def phase_costs(log: DataFrame) -> DataFrame:
@@ -97,19 +104,12 @@ def phase_costs(log: DataFrame) -> DataFrame:
         "spill_bytes": "disk_bytes_spilled",
     }
     needed = ["stage_id", "stage_ids", "phase", "end_reason", "launch_time", "finish_time", *costs.values()]
-    stages = F.explode(F.expr(f"if({_IS_JOB}, array_compact(stage_ids), array(stage_id))"))
-    # Jobs and tasks meet in one grouping by stage, so tasks are summed before any shuffle and no join is needed.
-    per_stage = (
-        parse_events(log, [JOB_START, TASK_END], needed)
-        .withColumn("stage", stages)
-        .groupBy("app_id", "stage")
-        .agg(
-            F.expr(f"coalesce(min_by(phase, line_no) FILTER (WHERE {_IS_JOB}), '{NO_PHASE}') AS phase"),
-            F.expr(f"count_if({_IS_TASK}) AS task_attempts"),
-            *(_total(measure, name) for name, measure in costs.items()),
-            F.expr(f"count_if({_IS_LOST}) AS lost_attempts"),
-            _total(f"if({_IS_LOST}, finish_time - launch_time, 0)", "lost_ms"),
-        )
+    per_stage = _by_stage(parse_events(log, [JOB_START, TASK_END], needed)).agg(
+        F.expr(f"coalesce(min_by(phase, line_no) FILTER (WHERE {_IS_JOB}), '{NO_PHASE}') AS phase"),
+        F.expr(f"count_if({_IS_TASK}) AS task_attempts"),
+        *(_total(measure, name) for name, measure in costs.items()),
+        F.expr(f"count_if({_IS_LOST}) AS lost_attempts"),
+        _total(f"if({_IS_LOST}, finish_time - launch_time, 0)", "lost_ms"),
     )
     summed = ["task_attempts", *costs, "lost_attempts", "lost_ms"]
     return per_stage.where("task_attempts > 0").groupBy("app_id", "phase").agg(*map(_total, summed))

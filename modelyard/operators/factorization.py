@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import matrix_rows
-from modelyard.functions.expressions import quoted
 from modelyard.functions.text import compact_key
 from modelyard.operators.lookup import Lookup
 from modelyard.params import DEFAULT_SEED, Learner, Setting, integer, number, positive_integer, text
@@ -27,10 +26,6 @@ from modelyard.runtime.frames import require_absent, require_columns
 from modelyard.runtime.scratch import store
 
 
-def _key(name: str) -> Column:
-    return compact_key(F.col(quoted(name)).cast("string"))
-
-
 class RatingFactorizer(Learner):
     """Learns factors per user and per item whose dot product is the `prediction`. It is null for unseen ones."""
 
@@ -49,7 +44,7 @@ class RatingFactorizer(Learner):
     def _fit(self, dataset: DataFrame) -> RatingFactorizerModel:
         settings = self.settings
         user, item, rating = require_columns(dataset, [settings.userCol, settings.itemCol, settings.ratingCol])
-        ratings = dataset.select(_key(user).alias("user"), _key(item).alias("item"), F.col(rating).alias("rating"))
+        ratings = dataset.select(compact_key(user), compact_key(item), rating).toDF("user", "item", "rating")
         merged = ratings.dropna().groupBy("user", "item").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total"))
         # Items start nearly alike, so the first step gives each user its mean rating and later steps refine that.
         noise = f"xxhash64({settings.seed}L, slot, item) / 9.2e19"
@@ -101,7 +96,7 @@ class RatingFactorizerModel(Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_absent(dataset, ["prediction"])
-        rows = self.users.attach(dataset, {"_user": "factors"}, on=[_key(self.settings.userCol)])
-        rows = self.items.attach(rows, {"_item": "factors"}, on=[_key(self.settings.itemCol)])
+        rows = self.users.attach(dataset, {"_user": "factors"}, on=[compact_key(self.settings.userCol)])
+        rows = self.items.attach(rows, {"_item": "factors"}, on=[compact_key(self.settings.itemCol)])
         product = " + ".join(f"_user[{slot}] * _item[{slot}]" for slot in range(self.settings.rank))
         return rows.selectExpr("* EXCEPT (_user, _item)", f"{product} AS prediction")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from modelyard.functions.expressions import quoted
+from modelyard.functions.text import compact_key
 from modelyard.functions.vectors import sparse_vector, width_metadata
 from modelyard.operators.categories import Categories
 from modelyard.params import Learner, Setting, text
@@ -54,7 +55,7 @@ class FormulaModel(Model):
         require_absent(dataset.drop(target), ["label", "features"])
         rows = dataset
         for name, categories in self.categories.items():
-            rows = categories.encode(rows, F.col(quoted(name)), f"_number_{name}")
+            rows = categories.encode(rows, compact_key(name), f"_number_{name}")
 
         width, entries = 0, []
         for term in self.terms:

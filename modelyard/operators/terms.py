@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import quoted
+from modelyard.functions.text import compact_key
 from modelyard.functions.vectors import sparse_vector, width_metadata
 from modelyard.operators.categories import Categories
 from modelyard.operators.lookup import Lookup
@@ -124,7 +125,7 @@ class BagVectorizerModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         settings, width = self.settings, self.terms.size
         bags = Bags(dataset, settings.documentCol, settings.termCol, settings.countCol)
-        slotted = self.terms.encode(bags.listed(), F.col(bags.term), "slot").where("slot IS NOT NULL")
+        slotted = self.terms.encode(bags.listed(), compact_key(bags.term), "slot").where("slot IS NOT NULL")
         entry = F.struct(F.col("slot").cast("int").alias("slot"), F.col(bags.count).alias("count"))
         vector = sparse_vector(width, F.col("entries.slot"), F.col("entries.count"))
         return (

@@ -20,6 +20,7 @@ from modelyard.plans.recorder import record_events
 from modelyard.plans.reports import report_table
 from modelyard.plans.spec import Spec, SpecSource, load_spec
 from modelyard.runtime.caching import cached
+from modelyard.runtime.frames import compute
 from modelyard.runtime.session import job_property, scoped_settings
 from modelyard.sources.event_log import PHASE_PROPERTY
 
@@ -109,22 +110,24 @@ def train_and_report(spec: Spec, sides: Sides) -> Outcome:
     reading and preparing the training rows, and `transformTime` covers only planning.
     """
     spark = sides.test.sparkSession
-    if sides.test.isEmpty() if spec.lazily else not sides.count_rows()[1]:
+    nothing_to_test = sides.test.isEmpty() if spec.lazily else sides.count_rows()[1] == 0
+    if nothing_to_test:
         raise ExperimentError("the test side has no rows")
 
+    recorder = record_events(spark) if spec.profile_writer else nullcontext()
     with ExitStack() as caches:
-        with record_events(spark) if spec.profile_writer else nullcontext() as recording:
+        with recorder as recording:
             with _phase(spark, FIT) as fitting:
                 model = fit_stages(spec.estimators, sides.train)
             with _phase(spark, SCORE) as scoring:
                 scored = model.transform(sides.test)
                 if spec.estimators and not spec.lazily:
-                    # A bare count would let Catalyst prune the predictions, and the time would measure nothing.
-                    caches.enter_context(cached(scored, spec.storage)).write.format("noop").mode("append").save()
+                    compute(caches.enter_context(cached(scored, spec.storage)))
 
         with _phase(spark, EVALUATE):
             _, results = fit_and_apply(spec.postprocessors, scored)
-            if len(spec.evaluators) + bool(spec.results_writer) > 1:
+            readers = len(spec.evaluators) + (spec.results_writer is not None)
+            if readers > 1:
                 caches.enter_context(cached(results, spec.storage))
             train_count, test_count = sides.count_rows()
             metrics = evaluate_named(results, spec.evaluators) | {

@@ -38,6 +38,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute every column of every row and discard them. A count would let Catalyst skip the columns."""
+    rows.write.format("noop").mode("append").save()
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few computed values. Going through Arrow keeps Python workers out of its plan."""
     fields = StructType.fromDDL(schema)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.runtime import files
+from modelyard.runtime.frames import compute
 from modelyard.streaming.queries import catch_up
 from modelyard.streaming.tables import KeyedTable
 
@@ -24,7 +25,7 @@ def maintain_aggregate(totals: DataFrame, keys: Sequence[str], folder: str) -> D
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # Spark commits a batch's state only as its rows are read, so even a replayed batch must be read to its end.
         if not table.upsert(stamped(changed, batch_id), batch_id):
-            changed.write.format("noop").mode("append").save()
+            compute(changed)
 
     spark = totals.sparkSession
     table = KeyedTable(files.join(folder, "table"), stamped(totals, 0).schema, keys, version=["batch_id"])

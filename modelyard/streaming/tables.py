@@ -61,11 +61,10 @@ class KeyedTable:
         live = self._live(spark)
         if batch_id in live:
             return False
-        if 0 < len(live) <= self.max_changes:
-            _write_batch(self._current(rows), self.folder, batch_id, _CHANGES)
-        else:
-            earlier = spark.read.schema(self.schema).parquet(*live.values())
-            _write_batch(self._current(rows.unionByName(earlier)), self.folder, batch_id, _SNAPSHOT)
+        kind = _CHANGES if 0 < len(live) <= self.max_changes else _SNAPSHOT
+        if live and kind == _SNAPSHOT:
+            rows = rows.unionByName(spark.read.schema(self.schema).parquet(*live.values()))
+        _write_batch(self._current(rows), self.folder, batch_id, kind)
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:

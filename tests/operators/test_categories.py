@@ -7,6 +7,7 @@ from pyspark.ml.feature import RFormula, StringIndexer, VectorAssembler
 from modelyard.operators.categories import FrequencyIndexer, IndexDecoder, IndicatorEncoder
 from modelyard.operators.formula import FormulaEncoder
 from modelyard.runtime.frames import literal_table
+from modelyard.runtime.scratch import store
 from tests.support import assert_rows, tuples
 
 
@@ -38,6 +39,14 @@ def test_ties_follow_code_points_over_whole_texts_and_decode_again(spark, tiny_b
     assert_rows(decoded, [(value, float(number), value) for number, value in enumerate([*values, None])])
 
 
+def test_a_text_that_is_not_kept_enters_no_shuffle(spark, tiny_broadcasts):
+    rows = store(spark.range(200).selectExpr("id", "repeat(string(id), 50) AS essay"), "essays")
+    numbered = FrequencyIndexer(inputCols=["id", "essay"], outputCols=["a", "b"]).fit(rows).transform(rows)
+    plan = numbered.select("a", "b")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("strategy=merge") == 2
+    assert all("sha2" in line or "Relation" in line for line in plan.splitlines() if "essay#" in line)
+
+
 def test_a_column_without_values_has_no_categories(spark):
     stages = [indexer(), IndicatorEncoder(inputCols=["number"])]
     row = Pipeline(stages=stages).fit(names(spark, None)).transform(names(spark, "a")).first()

@@ -3,6 +3,7 @@ import threading
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import functions as F
 
 from modelyard import ExperimentError, OutputExistsError, Stage, load_spec, prepare_sides, run_experiment
@@ -66,6 +67,17 @@ def test_each_stage_list_is_fitted_on_its_own_rows(spark, slot, fitted_on):
     assert outcome.metrics["gap"] == pytest.approx(test_mean * (1 - 1 / mean), rel=1e-12)
 
 
+def test_only_the_built_in_indexer_lets_a_tree_use_a_nearly_unique_column(spark):
+    def run(indexer):
+        assembler = component("pyspark.ml.feature.VectorAssembler", inputCols=["x", "number"], outputCol="features")
+        numbering = component(indexer, inputCols=["id"], outputCols=["number"])
+        return run_experiment(spark, tree_spec(transformers=[numbering, assembler]))
+
+    assert run("FrequencyIndexer").metrics["right"] > 0.9
+    with pytest.raises(IllegalArgumentException, match="maxBins"):
+        run("org.apache.spark.ml.feature.StringIndexer")
+
+
 def test_lazy_and_eager_runs_agree(spark):
     spec = load_spec(tree_spec())
     assert repeatable(run_experiment(spark, spec)) == repeatable(run_experiment(spark, replace(spec, lazily=True)))
