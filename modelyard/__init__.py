@@ -11,6 +11,7 @@ from modelyard.params import Learner, Setting, Stage
 from modelyard.plans.experiment import Outcome, prepare_sides, run_experiment
 from modelyard.plans.series import Series
 from modelyard.plans.spec import Spec, load_spec
+from modelyard.runtime.scratch import scratch_scope
 from modelyard.sources.base import Reader, Writer
 
 # The few functions that run in Python workers travel with their tasks, so executors need not have this package.
@@ -34,4 +35,5 @@ __all__ = [
     "load_spec",
     "prepare_sides",
     "run_experiment",
+    "scratch_scope",
 ]

@@ -37,13 +37,17 @@ MEASURES = [
 
 URL_FEATURES = 3_231_961
 
-REVIEW_SCHEMA = (
-    "review_id bigint NOT NULL, drug_name string, condition_name string, review string, rating double, "
-    "review_date string, useful_count int"
-)
 SCHEMAS = {
+    "eeg_segments": ", ".join(["segment_id string", *(f"{name} int" for name in [*SAMPLES, "y"])]),
     "collisions": ", ".join(["collision_id bigint", *(f"{name} double" for name in ["label", *MEASURES])]),
+    "drug_reviews": (
+        "review_id bigint NOT NULL, drug_name string, condition_name string, review string, rating double, "
+        "review_date string, useful_count int"
+    ),
     "review_files": "file_id bigint, arrived_at timestamp_ntz, body string",
+    "url_lines": "line_id bigint, day_no int, line string",
+    "abstract_words": "abstract_id bigint, word_id bigint, occurrences int",
+    "vocabulary": "word_id bigint, word string",
     "run_logs": "app_id string, line_no bigint, logged_at timestamp_ntz, line string",
     "scored_examples": (
         "model_id bigint, example_id bigint, problem string, label double, prediction double, score double, "
@@ -58,7 +62,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A whole table. Set `spread` ahead of work that is heavy per row."""
-    return SparkReader(format="parquet", location=table_path(data_dir, name), spread=spread).read(spark)
+    location = table_path(data_dir, name)
+    return SparkReader(format="parquet", location=location, schema=SCHEMAS[name], spread=spread).read(spark)
 
 
 def holdout(key: str) -> KeyedSplitter:

@@ -9,33 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.jobs.datasets import table
 from modelyard.jobs.running import output_folder
 from modelyard.operators import execution_metrics
-from modelyard.operators.execution_metrics import LEVELS, STAGE_ATTEMPT, check_level, in_phases, level_table
+from modelyard.operators.execution_metrics import LEVELS, STAGE_ATTEMPT, check_level, level_table, level_table_of_log
 from modelyard.plans.experiment import MEASURED_PHASES
 from modelyard.runtime import files
 from modelyard.runtime.frames import stack
 from modelyard.runtime.scratch import store
 from modelyard.sources.delimited import write_delimited
-from modelyard.sources.event_log import STAGE_COMPLETED, TASK_END, parse_events, read_event_logs
+from modelyard.sources.event_log import parse_events, read_event_logs
 
 
 def _run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "run_logs", spread=True)
 
 
-def _export(events: DataFrame, level: str, output_dir: str | None) -> DataFrame:
+def _export(metrics: DataFrame, level: str, output_dir: str | None) -> DataFrame:
     """Write one level's table as CSV to `<output_dir>/<level>_metrics` and return a scan of it."""
-    location = files.join(output_folder(events.sparkSession, output_dir), f"{level}_metrics")
-    return write_delimited(level_table(events, level), location)
+    return write_delimited(metrics, files.join(output_folder(metrics.sparkSession, output_dir), f"{level}_metrics"))
 
 
 def task_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export one row per task attempt, with its time, memory, input, output and shuffle measures."""
-    return _export(parse_events(_run_logs(spark, data_dir), [TASK_END]), "task", output_dir)
+    return _export(level_table_of_log(_run_logs(spark, data_dir), "task"), "task", output_dir)
 
 
 def stage_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export one row per completed stage attempt, with its tasks' measures totalled."""
-    return _export(parse_events(_run_logs(spark, data_dir), [STAGE_COMPLETED, TASK_END]), "stage", output_dir)
+    return _export(level_table_of_log(_run_logs(spark, data_dir), "stage"), "stage", output_dir)
 
 
 def log_folder_metrics(
@@ -43,7 +42,7 @@ def log_folder_metrics(
 ) -> DataFrame:
     """Like `task_metrics` or `stage_metrics`, straight from a folder of log files such as `spark.eventLog.dir`."""
     check_level(level)
-    return _export(parse_events(read_event_logs(spark, log_dir), [STAGE_COMPLETED, TASK_END]), level, output_dir)
+    return _export(level_table_of_log(read_event_logs(spark, log_dir), level), level, output_dir)
 
 
 def scoped_metrics(
@@ -51,8 +50,9 @@ def scoped_metrics(
 ) -> DataFrame:
     """Export the tables of `levels` for fitting and scoring only, and list the time behind each of their log lines."""
     levels = [check_level(level) for level in levels]
-    events = in_phases(store(parse_events(_run_logs(spark, data_dir)), "events"), MEASURED_PHASES)
-    return stack(_times_by_line(events, level, _export(events, level, output_dir)) for level in levels)
+    events = execution_metrics.in_phases(store(parse_events(_run_logs(spark, data_dir)), "events"), MEASURED_PHASES)
+    exported = {level: _export(level_table(events, level), level, output_dir) for level in levels}
+    return stack(_times_by_line(events, level, metrics) for level, metrics in exported.items())
 
 
 def _times_by_line(events: DataFrame, level: str, exported: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.functions.numeric import is_finite
-from modelyard.jobs.datasets import REVIEW_SCHEMA, SCHEMAS, holdout, table, table_path
+from modelyard.jobs.datasets import SCHEMAS, holdout, table, table_path
 from modelyard.jobs.evaluation import classified
 from modelyard.jobs.running import output_folder
 from modelyard.operators.execution_metrics import STAGE_ATTEMPT, stage_progress
@@ -59,7 +59,7 @@ def stream_evaluation(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def stream_review_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the latest version of each review while review files arrive. Bad records go to `quarantine`."""
-    schema = StructType.fromDDL(REVIEW_SCHEMA)
+    schema = StructType.fromDDL(SCHEMAS["drug_reviews"])
     records = parse_records(_stream(spark, data_dir, "review_files"), "body", schema)
     version = ["arrived_at", "file_id", "record_no"]
     reviews, _ = maintain_latest(records, ["review_id"], version, output_folder(spark, work_dir))

@@ -22,6 +22,24 @@ _IS_TASK = f"event = '{TASK_END}'"
 _IS_STAGE = f"event = '{STAGE_COMPLETED}'"
 _IS_JOB = f"event = '{JOB_START}'"
 _IS_LOST = f"{_IS_TASK} AND NOT end_reason <=> 'Success'"
+_TASK_DURATION = "finish_time - launch_time"
+_LOST_TIME = f"if({_IS_LOST}, {_TASK_DURATION}, 0)"
+
+_TASK_FIELDS = (
+    "stage_id",
+    "stage_attempt_id",
+    "task_id",
+    "task_index",
+    "attempt",
+    "executor_id",
+    "host",
+    "locality",
+    "speculative",
+    "end_reason",
+    "launch_time",
+    "finish_time",
+)
+_STAGE_FIELDS = ("stage_name", "number_of_tasks", "submission_time", "completion_time")
 
 
 def _total(measure: str, name: str | None = None) -> Column:
@@ -31,12 +49,8 @@ def _total(measure: str, name: str | None = None) -> Column:
 
 def task_table(events: DataFrame) -> DataFrame:
     """One row per task attempt, failed ones included, with all its measures in Spark's own units."""
-    return events.where(_IS_TASK).selectExpr(
-        *("app_id", "line_no", "stage_id", "stage_attempt_id", "task_id", "task_index", "attempt"),
-        *("executor_id", "host", "locality", "speculative", "end_reason", "launch_time", "finish_time"),
-        "finish_time - launch_time AS duration_ms",
-        *MEASURES,
-    )
+    duration = f"{_TASK_DURATION} AS duration_ms"
+    return events.where(_IS_TASK).selectExpr("app_id", "line_no", *_TASK_FIELDS, duration, *MEASURES)
 
 
 def stage_completions(events: DataFrame) -> DataFrame:
@@ -47,7 +61,7 @@ def stage_completions(events: DataFrame) -> DataFrame:
 
 def stage_table(events: DataFrame) -> DataFrame:
     """One row per completed stage attempt, with its tasks' measures summed; peak memory is their maximum."""
-    description = "struct(stage_name, number_of_tasks, submission_time, completion_time, failure_reason)"
+    description = f"struct({', '.join(_STAGE_FIELDS)}, failure_reason)"
     return (
         events.dropna(subset=list(STAGE_ATTEMPT))
         .groupBy(*STAGE_ATTEMPT)
@@ -59,7 +73,7 @@ def stage_table(events: DataFrame) -> DataFrame:
         .where("stage IS NOT NULL")
         .selectExpr(
             *STAGE_ATTEMPT,
-            *("stage.stage_name", "stage.number_of_tasks", "stage.submission_time", "stage.completion_time"),
+            *(f"stage.{name}" for name in _STAGE_FIELDS),
             "stage.completion_time - stage.submission_time AS duration_ms",
             "stage.failure_reason IS NOT NULL AS failed",
             "task_attempts",
@@ -78,6 +92,14 @@ def level_table(events: DataFrame, level: str) -> DataFrame:
     return task_table(events) if check_level(level) == "task" else stage_table(events)
 
 
+def level_table_of_log(log: DataFrame, level: str) -> DataFrame:
+    """Like `level_table`, decoding only the events and fields that the level needs."""
+    if check_level(level) == "task":
+        return task_table(parse_events(log, [TASK_END], [*_TASK_FIELDS, *MEASURES]))
+    needed = ["stage_id", "stage_attempt_id", *_STAGE_FIELDS, "failure_reason", *MEASURES]
+    return stage_table(parse_events(log, [STAGE_COMPLETED, TASK_END], needed))
+
+
 def in_phases(events: DataFrame, phases: Sequence[str], run_id: str | None = None) -> DataFrame:
     """The task and stage events of every stage that a job of one of `phases` lists, optionally of one run only."""
     wanted = F.expr(_IS_JOB) & F.col("phase").isin(*phases)
@@ -109,7 +131,7 @@ def phase_costs(log: DataFrame) -> DataFrame:
         F.expr(f"count_if({_IS_TASK}) AS task_attempts"),
         *(_total(measure, name) for name, measure in costs.items()),
         F.expr(f"count_if({_IS_LOST}) AS lost_attempts"),
-        _total(f"if({_IS_LOST}, finish_time - launch_time, 0)", "lost_ms"),
+        _total(_LOST_TIME, "lost_ms"),
     )
     summed = ["task_attempts", *costs, "lost_attempts", "lost_ms"]
     return per_stage.where("task_attempts > 0").groupBy("app_id", "phase").agg(*map(_total, summed))
@@ -120,7 +142,7 @@ def duration_quantiles(log: DataFrame, quantiles: Mapping[str, float], rank_erro
     tasks = parse_events(log, [TASK_END], ["end_reason", "launch_time", "finish_time"]).where("end_reason = 'Success'")
     sketch = F.percentile_approx("duration_ms", list(quantiles.values()), int(1 / rank_error))
     return (
-        tasks.selectExpr("app_id", "finish_time - launch_time AS duration_ms")
+        tasks.selectExpr("app_id", f"{_TASK_DURATION} AS duration_ms")
         .dropna()
         .groupBy("app_id")
         .agg(
@@ -138,8 +160,8 @@ def executor_usage(log: DataFrame) -> DataFrame:
     return tasks.groupBy("app_id", "executor_id", "host").agg(
         F.expr("count(*) AS task_attempts"),
         F.expr(f"count_if({_IS_LOST}) AS lost_attempts"),
-        _total("finish_time - launch_time", "busy_ms"),
-        _total(f"if({_IS_LOST}, finish_time - launch_time, 0)", "lost_ms"),
+        _total(_TASK_DURATION, "busy_ms"),
+        _total(_LOST_TIME, "lost_ms"),
         F.expr("try_divide(sum(executor_cpu_time / 1e6), sum(executor_run_time)) AS cpu_share"),
         F.expr("try_divide(sum(jvm_gc_time), sum(executor_run_time)) AS gc_share"),
     )

@@ -13,7 +13,7 @@ REPORT_SCHEMA = "name string, value double"
 
 
 def report_table(spark: SparkSession, metrics: Mapping[str, float | None]) -> DataFrame:
-    return literal_table(spark, metrics.items(), REPORT_SCHEMA)
+    return literal_table(spark, metrics.items(), REPORT_SCHEMA).coalesce(1)
 
 
 def report_writer(location: str) -> SparkWriter:

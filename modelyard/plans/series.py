@@ -16,6 +16,7 @@ from modelyard.plans.reports import REPORT_SCHEMA, read_report, report_writer
 from modelyard.plans.spec import Spec, SpecSource, load_spec
 from modelyard.runtime import files
 from modelyard.runtime.frames import literal_table, stack
+from modelyard.runtime.scratch import scratch_scope
 from modelyard.runtime.session import map_concurrently
 
 _REPORT = "report"
@@ -57,7 +58,7 @@ class Series:
             for writer in run.spec.writers:
                 writer.check_target(spark)
         for sharing in by_preparation.values():
-            with prepare_sides(spark, sharing[0].spec) as sides:
+            with scratch_scope(spark), prepare_sides(spark, sharing[0].spec) as sides:
                 map_concurrently(spark, partial(_complete, spark, sides), sharing, parallelism)
         return [run.name for run in pending]
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -52,6 +53,17 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name under `parent`, and remove that folder when the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, hadoop_path = _locate(spark, folder)
+        file_system.delete(hadoop_path, True)
+
+
 def new_attempt(folder: str) -> str:
     """An unused path for one try at producing the content of `folder`."""
     return join(folder, f"attempt-{uuid.uuid4().hex}")

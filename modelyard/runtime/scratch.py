@@ -5,14 +5,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.runtime import files
+from modelyard.runtime.session import job_property
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE_PROPERTY = "modelyard.scratch"
 
 _folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _lock = threading.Lock()
@@ -29,13 +33,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own part of the shared folder, which goes when the application ends."""
+    """An unused path in the shared folder. It lasts as long as the enclosing `scratch_scope` or the application."""
+    folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _application_folder(spark)
+    return files.join(folder, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     with _lock:
         made = _folders.setdefault(spark.sparkContext, {})
         if parent not in made:
             made[parent] = files.make_temporary_folder(spark, parent)
-    return files.join(made[parent], f"{label}-{uuid.uuid4().hex[:12]}")
+    return made[parent]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the block's scratch tables when it ends. DataFrames and models made in it must not be used afterwards."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder, job_property(spark, _SCOPE_PROPERTY, folder):
+        yield
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:

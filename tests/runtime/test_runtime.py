@@ -6,7 +6,7 @@ import pytest
 from modelyard.runtime import files
 from modelyard.runtime.caching import STORAGE_LEVELS, cached
 from modelyard.runtime.frames import literal_table, spread
-from modelyard.runtime.scratch import shared_folder, store
+from modelyard.runtime.scratch import scratch_scope, shared_folder, store
 from modelyard.runtime.session import job_property, map_concurrently, scoped_settings
 from tests.support import assert_rows, tuples
 
@@ -22,6 +22,15 @@ def test_stored_tables_live_in_the_clusters_shared_folder(spark):
     assert_rows(stored, tuples(stored))
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    before = store(spark.range(3), "before")
+    with scratch_scope(spark):
+        inside = map_concurrently(spark, lambda label: store(spark.range(3), label), ["a", "b"], 2)
+    after = store(spark.range(3), "after")
+    assert not any(files.exists(spark, name) for table in inside for name in table.inputFiles())
+    assert before.count() == after.count() == 3
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     assert shared_folder(session_stub("yarn", **{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     assert shared_folder(session_stub("local[2]"))
