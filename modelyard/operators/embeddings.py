@@ -30,10 +30,7 @@ _OWN_WEIGHT = 1e-3
 
 
 class ContextEmbedder(Learner):
-    """Learns a unit vector per word and gives each row the mean vector of its known words, or zeros if it has none.
-
-    The result depends on the seed but not on the order or partitioning of the rows.
-    """
+    """Learns a unit vector per word and gives each row the mean vector of its known words, or zeros if it has none."""
 
     idCol = Setting("a column that is unique and never null", text)
     inputCol = Setting("the token lists", text, "tokens")
@@ -51,25 +48,10 @@ class ContextEmbedder(Learner):
             F.sum("uses").alias("occurrences"), F.sum("meetings").alias("company"), F.count("*").alias("partners")
         )
         words = Lookup.build(margins.where(F.col("occurrences") >= settings.minCount), ["word"], "partners")
-        (all_meetings,) = words.table.agg(F.sum("company")).first()
-
-        described = words.attach(spread(pairs, task_bytes=64 * 1024), {"company": "company"})
-        described = words.attach(described, {"neighbour_company": "company"}, on=[F.col("neighbour")]).dropna()
-        pmi = f"ln(try_divide(meetings * {all_meetings or 0}D, double(company) * neighbour_company))"
-        # PMI overrates pairs that met only a few times, so it is weighted by the evidence for it.
-        weight = f"greatest({pmi}, 0) * sqrt(meetings) + if(word = neighbour, {_OWN_WEIGHT}D, 0)"
-        draws = ", ".join(f"xxhash64({settings.seed}L, {draw}, neighbour)" for draw in range(_SLOTS_PER_NEIGHBOUR))
-        entries = (
-            described.selectExpr("word", f"{weight} AS weight", f"explode(array({draws})) AS draw")
-            .where("weight > 0")
-            .selectExpr("word", f"int(pmod(draw, {settings.vectorSize})) AS slot", "sign(draw) * weight AS value")
-        )
-        vectors = (
-            _sum_by_slot(entries, "word", settings.vectorSize)
-            .selectExpr("word", "transform(sums, value -> float(value / length)) AS embedding")
-            .join(words.table.select("word", "occurrences"), "word")
-        )
-        return ContextEmbedderModel(settings, Lookup.build(vectors, ["word"], "occurrences"))
+        affinities = _affinities(spread(pairs, task_bytes=64 * 1024), words)
+        vectors = _project(affinities, settings.vectorSize, settings.seed)
+        counted = vectors.join(words.table.select("word", "occurrences"), "word")
+        return ContextEmbedderModel(settings, Lookup.build(counted, ["word"], "occurrences"))
 
 
 def _count_neighbours(rows: DataFrame, tokens: str, window: int) -> DataFrame:
@@ -92,6 +74,27 @@ def _count_neighbours(rows: DataFrame, tokens: str, window: int) -> DataFrame:
     )
 
 
+def _affinities(pairs: DataFrame, words: Lookup) -> DataFrame:
+    """A positive `weight` for each pair of listed words that meet more often than their `company` would suggest."""
+    (all_meetings,) = words.table.agg(F.sum("company")).first()
+    pairs = words.attach(pairs, {"company": "company"})
+    pairs = words.attach(pairs, {"neighbour_company": "company"}, on=[F.col("neighbour")]).dropna()
+    pmi = f"ln(try_divide(meetings * {all_meetings or 0}D, double(company) * neighbour_company))"
+    # PMI overrates pairs that met only a few times, so it is weighted by the evidence for it.
+    weight = f"greatest({pmi}, 0) * sqrt(meetings) + if(word = neighbour, {_OWN_WEIGHT}D, 0)"
+    return pairs.selectExpr("word", "neighbour", f"{weight} AS weight").where("weight > 0")
+
+
+def _project(affinities: DataFrame, size: int, seed: int) -> DataFrame:
+    """Each word's unit `embedding`. A neighbour adds its weight, with hashed signs, to a few hashed slots."""
+    draws = ", ".join(f"xxhash64({seed}L, {draw}, neighbour)" for draw in range(_SLOTS_PER_NEIGHBOUR))
+    entries = affinities.selectExpr("word", "weight", f"explode(array({draws})) AS draw").selectExpr(
+        "word", f"int(pmod(draw, {size})) AS slot", "sign(draw) * weight AS value"
+    )
+    vectors = _sum_by_slot(entries, "word", size)
+    return vectors.selectExpr("word", "transform(sums, value -> float(value / length)) AS embedding")
+
+
 def _sum_by_slot(entries: DataFrame, key: str, size: int) -> DataFrame:
     """Rows of `key`, `slot` and `value` as one array of `sums` per key, with its Euclidean `length`."""
     return (

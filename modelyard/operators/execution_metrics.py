@@ -105,7 +105,7 @@ def in_phases(events: DataFrame, phases: Sequence[str], run_id: str | None = Non
     wanted = F.expr(_IS_JOB) & F.col("phase").isin(*phases)
     if run_id is not None:
         wanted &= F.col("run_id") == run_id
-    stages = _by_stage(events).agg(F.bool_or(wanted).alias("listed"), F.count("*").alias("lines")).where("listed")
+    stages = _by_stage(events).agg(F.bool_or(wanted).alias("listed"), F.count("*").alias("lines"))
     scope = Lookup.build(stages, ["app_id", "stage_id"], uses="lines")
     return scope.attach(events.where(f"NOT {_IS_JOB}"), {"listed": "listed"}).where("listed").drop("listed")
 

@@ -61,9 +61,11 @@ def describe_terms(bags: Bags, vocabulary: DataFrame) -> tuple[DataFrame, DataFr
     """
     counts = store(bags.summed(), "counts")
     usage = counts.groupBy(bags.term).agg(F.count("*").alias("documents"), F.sum(bags.count).alias("total"))
-    known = Lookup.build(usage.join(vocabulary, bags.term), [bags.term], "documents")
-    details = {name: name for name in known.table.columns if name != bags.term}
-    return known.attach(counts, details).where("documents IS NOT NULL"), known.table
+    # Unknown terms stay in the lookup, which could not otherwise tell that one of them is busy.
+    described = usage.join(vocabulary.withColumn("_known", F.lit(True)), bags.term, "left")
+    terms = Lookup.build(described, [bags.term], "documents")
+    details = {name: name for name in described.columns if name != bags.term}
+    return terms.attach(counts, details).where("_known").drop("_known"), terms.table.where("_known").drop("_known")
 
 
 def weigh_terms(bags: Bags, vocabulary: DataFrame, vocabulary_size: int, min_documents: int = 1) -> DataFrame:
@@ -73,15 +75,12 @@ def weigh_terms(bags: Bags, vocabulary: DataFrame, vocabulary_size: int, min_doc
     stay, ties going to the lower term. N counts the documents with any vocabulary term, kept or not.
     """
     counts, terms = describe_terms(bags, vocabulary)
-    common = F.col("documents") >= min_documents
-    rank = F.struct((-F.col("total")).alias("rarity"), F.col(bags.term).alias("term"))
-    # Every row already carries its term's rank, so knowing the last rank that stays replaces a second join.
-    last = terms.where(common).select(rank.alias("rank")).orderBy("rank").limit(vocabulary_size).agg(F.max("rank"))
-    rarity, term = last.first()[0] or (None, None)
-    stays = (rank["rarity"] < F.lit(rarity)) | ((rank["rarity"] == F.lit(rarity)) & (rank["term"] <= F.lit(term)))
+    ranked = terms.where(F.col("documents") >= min_documents).orderBy(F.desc("total"), bags.term)
     document_count = counts.select(bags.document).distinct().count()
-    weight = F.col(bags.count) * F.log((document_count + 1) / (F.col("documents") + 1))
-    return counts.where(common & stays).withColumn("weight", weight).drop("documents", "total")
+    rarity = F.log((document_count + 1) / (F.col("documents") + 1)).alias("rarity")
+    kept = Lookup.build(ranked.limit(vocabulary_size).select(bags.term, "documents", rarity), [bags.term], "documents")
+    weighted = kept.attach(counts, {"rarity": "rarity"}).where("rarity IS NOT NULL")
+    return weighted.withColumn("weight", F.col(bags.count) * F.col("rarity")).drop("documents", "total", "rarity")
 
 
 def minhash(bags: Bags, length: int, seed: int = DEFAULT_SEED) -> DataFrame:

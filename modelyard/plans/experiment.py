@@ -41,10 +41,16 @@ class Sides:
     def count_rows(self) -> tuple[int, int]:
         """The number of training rows and of test rows, computed on the first call."""
         if self._counts is None:
-            train_count = self.train.count()
-            self._counts = train_count, train_count if self.test is self.train else self.test.count()
+            self._counts = self._count()
         return self._counts
 
+    def _count(self) -> tuple[int, int]:
+        if self.test is self.train:
+            return (self.train.count(),) * 2
+        # In one query, so that the two caches fill side by side.
+        marks = self.train.selectExpr("true AS trains").union(self.test.selectExpr("false AS trains"))
+        return tuple(marks.selectExpr("count_if(trains)", "count_if(NOT trains)").first())
+
     def together(self) -> DataFrame:
         """Both sides in one table, with `side` saying which is which."""
         return self.train.withColumn("side", F.lit("train")).unionByName(self.test.withColumn("side", F.lit("test")))

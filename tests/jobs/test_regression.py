@@ -39,7 +39,7 @@ def test_tree_regressors_explain_most_of_the_variance(spark, large_dir):
     assert scored.loc[["tree", "forest"]].prediction.between(seen.min(), seen.max()).all()
 
 
-def test_isotonic_regression_equals_pooling_adjacent_violators(spark, data_dir):
+def test_isotonic_regression_equals_pooling_adjacent_violators(spark, data_dir, many_partitions):
     sql = f"""SELECT m_wbb, count(*) AS n, sum(m_wwbb) AS total
               FROM collisions WHERE {finite("m_wbb", "m_wwbb")} GROUP BY m_wbb"""
     points = fetch(data_dir, sql, "m_wbb")
