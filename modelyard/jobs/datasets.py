@@ -77,6 +77,7 @@ def side(key: str) -> Column:
 
 
 def features(names: Sequence[str]) -> Column:
+    """The named columns as the vector `features`."""
     return dense_vector(names).alias("features", metadata=width_metadata(len(names)))
 
 

@@ -9,7 +9,7 @@ from modelyard import AggregateEvaluator, Learner, Reader, Setting, Splitter, St
 from modelyard.functions.expressions import quoted
 from modelyard.functions.text import parse_long_date
 from modelyard.operators.terms import Bags, describe_terms
-from modelyard.params import number, text, texts
+from modelyard.params import Settings, number, text, texts
 from modelyard.sources.sparse_text import format_sparse_line
 from modelyard.sources.tables import SparkWriter
 
@@ -67,7 +67,7 @@ class DateSplitter(Splitter):
     dateCol = Setting("the date", text)
     share = Setting("training ends with the first day by which this share of the dated rows is reached", number, 0.8)
 
-    def _check(self, settings) -> None:
+    def _check(self, settings: Settings) -> None:
         if not 0 < settings.share <= 1:
             raise ValueError("share must be above 0 and at most 1")
 
@@ -107,6 +107,8 @@ class RelativeToMean(Learner):
 
 
 class Divider(Stage):
+    """Divides a column by a constant."""
+
     inputCol = Setting("the numeric column", text)
     outputCol = Setting("the ratio", text)
     divisor = Setting("what to divide by; 0 gives null", number)

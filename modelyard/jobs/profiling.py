@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.jobs.datasets import table
 from modelyard.jobs.running import output_folder
 from modelyard.operators import execution_metrics
-from modelyard.operators.execution_metrics import LEVELS, STAGE_ATTEMPT, check_level, level_table, level_table_of_log
+from modelyard.operators.execution_metrics import LEVELS, STAGE_ATTEMPT, check_level, level_table, phase_table
 from modelyard.plans.experiment import MEASURED_PHASES
 from modelyard.runtime import files
 from modelyard.runtime.frames import stack
@@ -29,12 +29,12 @@ def _export(metrics: DataFrame, level: str, output_dir: str | None) -> DataFrame
 
 def task_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export one row per task attempt, with its time, memory, input, output and shuffle measures."""
-    return _export(level_table_of_log(_run_logs(spark, data_dir), "task"), "task", output_dir)
+    return _export(level_table(_run_logs(spark, data_dir), "task"), "task", output_dir)
 
 
 def stage_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export one row per completed stage attempt, with its tasks' measures totalled."""
-    return _export(level_table_of_log(_run_logs(spark, data_dir), "stage"), "stage", output_dir)
+    return _export(level_table(_run_logs(spark, data_dir), "stage"), "stage", output_dir)
 
 
 def log_folder_metrics(
@@ -42,7 +42,7 @@ def log_folder_metrics(
 ) -> DataFrame:
     """Like `task_metrics` or `stage_metrics`, straight from a folder of log files such as `spark.eventLog.dir`."""
     check_level(level)
-    return _export(level_table_of_log(read_event_logs(spark, log_dir), level), level, output_dir)
+    return _export(level_table(read_event_logs(spark, log_dir), level), level, output_dir)
 
 
 def scoped_metrics(
@@ -51,7 +51,7 @@ def scoped_metrics(
     """Export the tables of `levels` for fitting and scoring only, and list the time behind each of their log lines."""
     levels = [check_level(level) for level in levels]
     events = execution_metrics.in_phases(store(parse_events(_run_logs(spark, data_dir)), "events"), MEASURED_PHASES)
-    exported = {level: _export(level_table(events, level), level, output_dir) for level in levels}
+    exported = {level: _export(phase_table(events, level), level, output_dir) for level in levels}
     return stack(_times_by_line(events, level, metrics) for level, metrics in exported.items())
 
 

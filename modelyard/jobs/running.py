@@ -21,6 +21,7 @@ COLUMN_LISTS = {"measures": MEASURES, "samples": SAMPLES}
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The caller's folder, or else a new one that ends with the application."""
     return str(output_dir) if output_dir else scratch_path(spark, "output")
 
 

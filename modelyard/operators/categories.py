@@ -18,7 +18,7 @@ from modelyard.functions.text import DIGEST_BYTES, compact_key
 from modelyard.functions.vectors import nominal_metadata, sparse_vector, width_metadata
 from modelyard.operators.lookup import FIELD_BYTES, Lookup
 from modelyard.operators.ordering import Numbering, number_rows
-from modelyard.params import Learner, Setting, Stage, integer, one_of, text, texts
+from modelyard.params import Learner, Setting, Settings, Stage, integer, one_of, text, texts
 from modelyard.runtime.frames import require_absent, require_columns
 
 _METADATA_KEY = "modelyard.categories"
@@ -86,7 +86,7 @@ class FrequencyIndexer(Learner):
     )
     maxNominal = Setting("mark an output with at most this many numbers as categorical for trees", integer, 0)
 
-    def _check(self, settings) -> None:
+    def _check(self, settings: Settings) -> None:
         if not settings.inputCols or len(settings.inputCols) != len(settings.outputCols):
             raise ValueError("inputCols and outputCols must be equally long and not empty")
 
@@ -97,7 +97,9 @@ class FrequencyIndexer(Learner):
 
 
 class FrequencyIndexerModel(Model):
-    def __init__(self, settings, categories: Sequence[Categories]) -> None:
+    """Holds the `categories` of each input column, in order."""
+
+    def __init__(self, settings: Settings, categories: Sequence[Categories]) -> None:
         super().__init__()
         self.settings = settings
         self.categories = categories

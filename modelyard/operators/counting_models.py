@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.text import compact_key
 from modelyard.operators.lookup import Lookup
-from modelyard.params import Learner, Setting, number, positive_integer, text
+from modelyard.params import Learner, Setting, Settings, number, positive_integer, text
 from modelyard.runtime.frames import require_absent, require_columns
 
 
@@ -29,7 +29,7 @@ class TokenNaiveBayes(Learner):
     numClasses = Setting("the number of classes, whether or not all occur", positive_integer, 2)
     smoothing = Setting("what is added to every count", number, 1.0)
 
-    def _check(self, settings) -> None:
+    def _check(self, settings: Settings) -> None:
         if settings.smoothing <= 0:
             raise ValueError("smoothing must be positive")
 
@@ -54,7 +54,9 @@ class TokenNaiveBayes(Learner):
 
 
 class TokenNaiveBayesModel(Model):
-    def __init__(self, settings, tokens: Lookup, priors: Sequence[float], masses: Sequence[float]) -> None:
+    """Holds each token's uses per class, and each class's prior and mass, which is its smoothed total of uses."""
+
+    def __init__(self, settings: Settings, tokens: Lookup, priors: Sequence[float], masses: Sequence[float]) -> None:
         super().__init__()
         self.settings = settings
         self.tokens = tokens
@@ -102,7 +104,9 @@ class MajorityClassifier(Learner):
 
 
 class MajorityModel(Model):
-    def __init__(self, settings, winners: Lookup) -> None:
+    """Holds each group's commonest label."""
+
+    def __init__(self, settings: Settings, winners: Lookup) -> None:
         super().__init__()
         self.settings = settings
         self.winners = winners

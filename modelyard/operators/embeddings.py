@@ -19,7 +19,7 @@ from modelyard.functions.arrow import matrix_rows, owners, regroup
 from modelyard.functions.expressions import quoted
 from modelyard.functions.vectors import width_metadata
 from modelyard.operators.lookup import Lookup
-from modelyard.params import DEFAULT_SEED, Learner, Setting, integer, positive_integer, text
+from modelyard.params import DEFAULT_SEED, Learner, Setting, Settings, integer, positive_integer, text
 from modelyard.runtime.frames import require_absent, require_columns, spread
 from modelyard.runtime.scratch import store
 
@@ -135,7 +135,9 @@ def _sum_vectors(tokens: str, vectors: DataFrame, size: int) -> Column:
 
 
 class ContextEmbedderModel(Model):
-    def __init__(self, settings, vectors: Lookup) -> None:
+    """Holds the table of word vectors."""
+
+    def __init__(self, settings: Settings, vectors: Lookup) -> None:
         super().__init__()
         self.settings = settings
         self.vectors = vectors

@@ -1,7 +1,7 @@
 """What Spark's tasks and stages cost, from the event logs of any number of applications.
 
 Functions that take `events` expect all columns of `parse_events`. Those that take a `log` decode just the few
-fields that they need.
+fields that they need. `labels` are extra columns, equal within a stage, that a table keeps in front.
 """
 
 from __future__ import annotations
@@ -47,10 +47,10 @@ def _total(measure: str, name: str | None = None) -> Column:
     return F.expr(f"coalesce({combine}({measure}), 0) AS {name or measure}")
 
 
-def task_table(events: DataFrame) -> DataFrame:
+def task_table(events: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """One row per task attempt, failed ones included, with all its measures in Spark's own units."""
     duration = f"{_TASK_DURATION} AS duration_ms"
-    return events.where(_IS_TASK).selectExpr("app_id", "line_no", *_TASK_FIELDS, duration, *MEASURES)
+    return events.where(_IS_TASK).selectExpr(*labels, "app_id", "line_no", *_TASK_FIELDS, duration, *MEASURES)
 
 
 def stage_completions(events: DataFrame) -> DataFrame:
@@ -59,12 +59,12 @@ def stage_completions(events: DataFrame) -> DataFrame:
     return events.where(_IS_STAGE).selectExpr(*STAGE_ATTEMPT, "line_no", duration)
 
 
-def stage_table(events: DataFrame) -> DataFrame:
+def stage_table(events: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """One row per completed stage attempt, with its tasks' measures summed; peak memory is their maximum."""
     description = f"struct({', '.join(_STAGE_FIELDS)}, failure_reason)"
     return (
         events.dropna(subset=list(STAGE_ATTEMPT))
-        .groupBy(*STAGE_ATTEMPT)
+        .groupBy(*labels, *STAGE_ATTEMPT)
         .agg(
             F.expr(f"max_by({description}, line_no) FILTER (WHERE {_IS_STAGE}) AS stage"),
             F.expr(f"count_if({_IS_TASK}) AS task_attempts"),
@@ -72,6 +72,7 @@ def stage_table(events: DataFrame) -> DataFrame:
         )
         .where("stage IS NOT NULL")
         .selectExpr(
+            *labels,
             *STAGE_ATTEMPT,
             *(f"stage.{name}" for name in _STAGE_FIELDS),
             "stage.completion_time - stage.submission_time AS duration_ms",
@@ -88,12 +89,8 @@ def check_level(level: str) -> str:
     return level
 
 
-def level_table(events: DataFrame, level: str) -> DataFrame:
-    return task_table(events) if check_level(level) == "task" else stage_table(events)
-
-
-def level_table_of_log(log: DataFrame, level: str) -> DataFrame:
-    """Like `level_table`, decoding only the events and fields that the level needs."""
+def level_table(log: DataFrame, level: str) -> DataFrame:
+    """The task table or the stage table of a whole log."""
     if check_level(level) == "task":
         return task_table(parse_events(log, [TASK_END], [*_TASK_FIELDS, *MEASURES]))
     needed = ["stage_id", "stage_attempt_id", *_STAGE_FIELDS, "failure_reason", *MEASURES]
@@ -101,13 +98,22 @@ def level_table_of_log(log: DataFrame, level: str) -> DataFrame:
 
 
 def in_phases(events: DataFrame, phases: Sequence[str], run_id: str | None = None) -> DataFrame:
-    """The task and stage events of every stage that a job of one of `phases` lists, optionally of one run only."""
+    """The task and stage events of every stage that a job of one of `phases` lists, optionally of one run only.
+
+    Each gets the `phase` of the first such job.
+    """
     wanted = F.expr(_IS_JOB) & F.col("phase").isin(*phases)
     if run_id is not None:
         wanted &= F.col("run_id") == run_id
-    stages = _by_stage(events).agg(F.bool_or(wanted).alias("listed"), F.count("*").alias("lines"))
+    first_phase = F.min_by("phase", F.when(wanted, F.col("line_no")))
+    stages = _by_stage(events).agg(first_phase.alias("phase"), F.count("*").alias("lines"))
     scope = Lookup.build(stages, ["app_id", "stage_id"], uses="lines")
-    return scope.attach(events.where(f"NOT {_IS_JOB}"), {"listed": "listed"}).where("listed").drop("listed")
+    return scope.attach(events.where(f"NOT {_IS_JOB}").drop("phase"), {"phase": "phase"}).where("phase IS NOT NULL")
+
+
+def phase_table(scoped: DataFrame, level: str) -> DataFrame:
+    """The task table or the stage table of events from `in_phases`, with their `phase` in front."""
+    return task_table(scoped, ["phase"]) if check_level(level) == "task" else stage_table(scoped, ["phase"])
 
 
 def _by_stage(events: DataFrame) -> GroupedData:

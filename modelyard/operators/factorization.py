@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrow import matrix_rows
 from modelyard.functions.text import compact_key
 from modelyard.operators.lookup import Lookup
-from modelyard.params import DEFAULT_SEED, Learner, Setting, integer, number, positive_integer, text
+from modelyard.params import DEFAULT_SEED, Learner, Setting, Settings, integer, number, positive_integer, text
 from modelyard.runtime.caching import cached
 from modelyard.runtime.frames import require_absent, require_columns
 from modelyard.runtime.scratch import store
@@ -37,7 +37,7 @@ class RatingFactorizer(Learner):
     maxIter = Setting("how often both sides are solved", positive_integer, 10)
     seed = Setting("decides the starting factors", integer, DEFAULT_SEED)
 
-    def _check(self, settings) -> None:
+    def _check(self, settings: Settings) -> None:
         if settings.regParam <= 0:
             raise ValueError("regParam must be positive")
 
@@ -88,7 +88,9 @@ def _sums(terms: Sequence[str]) -> Column:
 
 
 class RatingFactorizerModel(Model):
-    def __init__(self, settings, users: Lookup, items: Lookup) -> None:
+    """Holds the tables of user factors and item factors."""
+
+    def __init__(self, settings: Settings, users: Lookup, items: Lookup) -> None:
         super().__init__()
         self.settings = settings
         self.users = users

@@ -14,7 +14,7 @@ from modelyard.functions.expressions import quoted
 from modelyard.functions.text import compact_key
 from modelyard.functions.vectors import sparse_vector, width_metadata
 from modelyard.operators.categories import Categories
-from modelyard.params import Learner, Setting, text
+from modelyard.params import Learner, Setting, Settings, text
 from modelyard.runtime.frames import require_absent, require_columns
 
 _FORMULA = re.compile(r"\s*\w+\s*~\s*\w+\s*(?:[+:]\s*\w+\s*)*")
@@ -30,7 +30,7 @@ class FormulaEncoder(Learner):
 
     formula = Setting("target ~ terms joined by +, where a term is columns joined by :", text)
 
-    def _check(self, settings) -> None:
+    def _check(self, settings: Settings) -> None:
         if not _FORMULA.fullmatch(settings.formula):
             raise ValueError(f"{settings.formula!r} is not of the form 'y ~ a + b + a:b'")
 
@@ -44,6 +44,8 @@ class FormulaEncoder(Learner):
 
 
 class FormulaModel(Model):
+    """Holds a formula's terms and the categories of its text columns. An unseen category fills no slot."""
+
     def __init__(self, target: str, terms: Sequence[Sequence[str]], categories: Mapping[str, Categories]) -> None:
         super().__init__()
         self.target = target

@@ -18,6 +18,8 @@ from modelyard.runtime.caching import cached
 
 
 class Component(NamedTuple):
+    """One normal distribution of a mixture."""
+
     weight: float
     mean: np.ndarray
     covariance: np.ndarray

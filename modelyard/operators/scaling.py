@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import quoted
 from modelyard.functions.numeric import finite_or_null
-from modelyard.params import Learner, Setting, Stage, number, one_of, text, texts
+from modelyard.params import Learner, Setting, Settings, Stage, number, one_of, text, texts
 from modelyard.runtime.frames import require_absent, require_columns
 
 
@@ -27,6 +27,8 @@ class Standardizer(Learner):
 
 
 class StandardizerModel(Stage):
+    """Standardises a column with a given mean and deviation."""
+
     inputCol = Setting("the numeric column", text)
     outputCol = Setting("where the standardised value goes", text)
     mean = Setting("what is subtracted", number)
@@ -63,7 +65,7 @@ class GapFiller(Learner):
     strategy = Setting("which statistic of the finite values to use", one_of("mean", "median"), "mean")
     relativeError = Setting("how far the median's rank may be off, as a share of the rows", number, 1e-4)
 
-    def _check(self, settings) -> None:
+    def _check(self, settings: Settings) -> None:
         if len(settings.outputCols or settings.inputCols) != len(settings.inputCols):
             raise ValueError("inputCols and outputCols must be equally long")
 

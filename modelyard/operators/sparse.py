@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import sparse_vectors, vector_entries
 from modelyard.functions.vectors import nonzero_slots, sparse_vector, width_metadata
-from modelyard.params import Learner, Setting, positive_integer, text
+from modelyard.params import Learner, Setting, Settings, positive_integer, text
 from modelyard.runtime.frames import require_absent
 from modelyard.runtime.scratch import store
 
@@ -41,6 +41,8 @@ class SlotCompactor(Learner):
 
 
 class SlotCompactorModel(Model):
+    """New slot `i` takes the value of old slot `slots[i]`."""
+
     def __init__(self, column: str, slots: np.ndarray) -> None:
         super().__init__()
         self.column = column
@@ -102,7 +104,7 @@ class PresenceSelector(Learner):
 class PresenceSelectorModel(Model):
     """`chosen` holds `slot`, `present` and `chi_square` of the kept slots, best first."""
 
-    def __init__(self, settings, chosen: pa.Table) -> None:
+    def __init__(self, settings: Settings, chosen: pa.Table) -> None:
         super().__init__()
         self.settings = settings
         self.chosen = chosen

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.params import DEFAULT_SEED, Configurable, Setting, integer, numbers, texts
+from modelyard.params import DEFAULT_SEED, Configurable, Setting, Settings, integer, numbers, texts
 from modelyard.runtime.scratch import store
 
 _HASH_DIGITS = 8
@@ -51,7 +51,7 @@ class RandomSplitter(Splitter):
     weights = Setting("the parts' relative sizes", numbers)
     seed = Setting("makes the draws repeatable for one order and partitioning of the input", integer, None)
 
-    def _check(self, settings) -> None:
+    def _check(self, settings: Settings) -> None:
         _upper_bounds(settings.weights)
 
     def split(self, rows: DataFrame) -> list[DataFrame]:
@@ -72,7 +72,7 @@ class KeyedSplitter(Splitter):
     keys = Setting("columns or SQL expressions that make up the key, joined by colons", texts)
     seed = Setting("another seed gives an independent split", integer, DEFAULT_SEED)
 
-    def _check(self, settings) -> None:
+    def _check(self, settings: Settings) -> None:
         _upper_bounds(settings.weights)
         if not settings.keys:
             raise ValueError("keys must not be empty")

@@ -17,7 +17,7 @@ from modelyard.functions.text import compact_key
 from modelyard.functions.vectors import sparse_vector, width_metadata
 from modelyard.operators.categories import Categories
 from modelyard.operators.lookup import Lookup
-from modelyard.params import DEFAULT_SEED, Learner, Setting, text
+from modelyard.params import DEFAULT_SEED, Learner, Setting, Settings, text
 from modelyard.runtime.frames import require_columns
 from modelyard.runtime.scratch import store
 
@@ -116,7 +116,9 @@ class BagVectorizer(Learner):
 
 
 class BagVectorizerModel(Model):
-    def __init__(self, settings, terms: Categories) -> None:
+    """Holds the numbering of the `terms`, which gives their slots."""
+
+    def __init__(self, settings: Settings, terms: Categories) -> None:
         super().__init__()
         self.settings = settings
         self.terms = terms

@@ -12,6 +12,9 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 
 DEFAULT_SEED = 42
 
+# A component's parameter values, as attributes.
+Settings = SimpleNamespace
+
 _REQUIRED = object()
 
 text = TypeConverters.toString
@@ -71,19 +74,19 @@ class Configurable(Params):
             self.validate()
 
     @property
-    def settings(self) -> SimpleNamespace:
+    def settings(self) -> Settings:
         """The current value of every parameter, by name."""
         values = {param.name: self.getOrDefault(param) if self.isDefined(param) else None for param in self.params}
         required = [param.name for param in self.params if isinstance(param, Setting) and param.required]
         if missing := [name for name in required if values[name] is None]:
             raise TypeError(f"{type(self).__name__} needs a value for {', '.join(missing)}")
-        return SimpleNamespace(**values)
+        return Settings(**values)
 
     def validate(self) -> None:
         """Raise unless the parameters are complete and agree with each other. Touches no data."""
         self._check(self.settings)
 
-    def _check(self, settings: SimpleNamespace) -> None:
+    def _check(self, settings: Settings) -> None:
         """Override to raise `ValueError` for values that have the right type but make no sense."""
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import ExperimentError
 from modelyard.operators.evaluators import evaluate_named
-from modelyard.operators.execution_metrics import level_table
+from modelyard.operators.execution_metrics import phase_table
 from modelyard.operators.fitting import fit_and_apply, fit_stages
 from modelyard.plans.recorder import record_events
 from modelyard.plans.reports import report_table
@@ -143,7 +143,7 @@ def train_and_report(spec: Spec, sides: Sides) -> Outcome:
                 "testCount": float(test_count),
                 "resultsFirstRowSize": float(len(results.columns)),
             }
-            profile = level_table(recording.events(MEASURED_PHASES), spec.profile_level) if recording else None
+            profile = phase_table(recording.events(MEASURED_PHASES), spec.profile_level) if recording else None
             outcome = Outcome(sides, model, results, metrics, profile)
             _write(spec, outcome)
     return outcome

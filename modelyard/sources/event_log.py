@@ -158,8 +158,8 @@ def _json_schema(fields: Iterable[_Field]) -> str:
 def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder with one log file, or one rolling log folder, per application. Lines count from 1.
 
-    Large files stay split over tasks: a first pass counts the lines of each split, which tells the second pass
-    where each split's numbers begin.
+    Files may be plain or compressed with zstd, gzip or bzip2. Large ones stay split over tasks: a first pass counts
+    the lines of each split, which tells the second pass where each split's numbers begin.
     """
     options = {"recursiveFileLookup": True}
     scan = SparkReader(format="text", location=folder, options=options).read(spark)

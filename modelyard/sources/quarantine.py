@@ -13,6 +13,7 @@ RAW = "raw"
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The good rows, without the two marking columns."""
     return parsed.where(f"{REASON} IS NULL").drop(REASON, RAW)
 
 

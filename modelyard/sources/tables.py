@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.errors import OutputExistsError, SourceError
-from modelyard.params import Setting, flag, one_of, positive_integer, text, text_options, texts
+from modelyard.params import Setting, Settings, flag, one_of, positive_integer, text, text_options, texts
 from modelyard.runtime import files
 from modelyard.runtime.frames import spread
 from modelyard.sources.base import Reader, Writer
@@ -18,13 +18,13 @@ from modelyard.sources.base import Reader, Writer
 _FILE_FORMATS = frozenset({"avro", "binaryfile", "csv", "json", "libsvm", "orc", "parquet", "text", "xml"})
 
 
-def _check_location(settings) -> None:
+def _check_location(settings: Settings) -> None:
     if settings.format.lower() in _FILE_FORMATS and not (settings.location or settings.options.get("path")):
         raise ValueError(f"format {settings.format!r} needs a location")
 
 
 @contextmanager
-def _plain_errors(settings) -> Iterator[None]:
+def _plain_errors(settings: Settings) -> Iterator[None]:
     """Turn the JVM's stack traces for the three commonest mistakes into short errors."""
     target = settings.location or settings.options.get("dbtable") or settings.options.get("path")
     try:
@@ -49,7 +49,7 @@ class SparkReader(Reader):
     schema = Setting("columns and types in DDL, which saves the pass that infers them", text, None)
     spread = Setting("deal a small input of few files out over all cores", flag, False)
 
-    def _check(self, settings) -> None:
+    def _check(self, settings: Settings) -> None:
         _check_location(settings)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -69,7 +69,7 @@ class SparkWriter(Writer):
     columns = Setting("the columns or SQL expressions to write; all by default", texts, None)
     mode = Setting("what to do if the target exists", one_of("error", "append", "ignore"), "error")
 
-    def _check(self, settings) -> None:
+    def _check(self, settings: Settings) -> None:
         _check_location(settings)
 
     def check_target(self, spark: SparkSession) -> None:

@@ -106,10 +106,11 @@ def test_review_text_predicts_the_rating_band(spark, small_dir):
 @pytest.mark.parametrize("level", ["task", "stage"])
 def test_own_profile_covers_fit_and_score_only(spark, odd_dir, level):
     profile = experiments.own_run_profile(spark, odd_dir, level=level).toPandas()
-    assert profile.executor_cpu_time.sum() > 0
+    assert set(profile.phase) == {"fit", "score"}
+    assert profile.groupby("phase").executor_cpu_time.sum().min() > 0
     assert profile.bytes_written.sum() == 0
     if level == "stage":
-        assert profile.stage_name.str.contains("RandomForest").any()
+        assert set(profile.phase[profile.stage_name.str.contains("RandomForest")]) == {"fit"}
 
 
 def test_timing_lists_each_model_under_each_storage(spark, odd_dir):

@@ -88,7 +88,7 @@ def test_survival_regression_maximises_the_censored_likelihood(spark, data_dir):
 
     scored = indexed(regression.survival_regression(spark, data_dir), ["app_id", "line_no"])
     assert scored[["duration_ms", "censored"]].equals(source[["duration_ms", "censored"]])
-    np.testing.assert_allclose(scored.median_ms, np.exp(a + b * source.x) * np.log(2) ** s, rtol=1e-6)
+    np.testing.assert_allclose(scored.median_ms, np.exp(a + b * source.x) * np.log(2) ** s, rtol=1e-7)
 
 
 def test_ratings_are_predicted_for_known_conditions_and_drugs_only(spark, odd_dir, tiny_broadcasts):

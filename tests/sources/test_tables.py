@@ -1,7 +1,7 @@
 import pytest
 
 from modelyard import OutputExistsError, SourceError
-from modelyard.sources.database import embedded_database, parallel_read_options
+from modelyard.sources.database import check_row_count, embedded_database, parallel_read_options
 from modelyard.sources.tables import SparkReader, SparkWriter
 from tests.support import assert_rows, folder_content, tuples
 
@@ -55,5 +55,8 @@ def test_a_database_table_is_read_over_several_connections(spark, rows):
     with pytest.raises(OutputExistsError):
         SparkWriter(format="jdbc", options=options).write(rows)
     read = SparkReader(format="jdbc", options=parallel_read_options(spark, options, '"rest"', 3)).read(spark)
+    check_row_count(spark, options, 60)
+    with pytest.raises(RuntimeError, match="60 rows instead of 59"):
+        check_row_count(spark, options, 59)
     assert read.rdd.getNumPartitions() == 3
     assert_rows(read, tuples(rows))
