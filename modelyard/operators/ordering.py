@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import literal_array
+from modelyard.runtime.frames import estimated_bytes
 from modelyard.runtime.scratch import scratch_path, store
 
 # monotonically_increasing_id() holds the partition in its upper bits and a row counter in the lower 33.
 _COUNTER_BITS = 33
 
+_MIN_BLOCK_BYTES = 512 * 1024
+
 
 @dataclass(frozen=True)
 class Numbering:
@@ -47,8 +50,8 @@ def number_rows(
     The column `series` says which series a row is in, from 0. `order` must have no ties within one.
     """
     spark = rows.sparkSession
-    ordered = rows.withColumnRenamed(series, "_series").orderBy("_series", *order)
-    stamped = ordered.withColumn("_id", F.monotonically_increasing_id())
+    ordered = rows.orderBy(*order) if series_count == 1 else _sort_evenly(rows, [F.col(series), *order])
+    stamped = ordered.withColumnRenamed(series, "_series").withColumn("_id", F.monotonically_increasing_id())
     location, schema = scratch_path(spark, "numbering"), stamped.schema.toDDL()
     stamped.write.parquet(location)
 
@@ -68,6 +71,16 @@ def number_rows(
     ]
 
 
+def _sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort into blocks with equally many rows.
+
+    A plain sort lets Spark merge blocks by their bytes, which next to long texts puts millions of ids into one.
+    """
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(most, 1 + estimated_bytes(rows) // _MIN_BLOCK_BYTES)
+    return rows.repartitionByRange(blocks, *order).sortWithinPartitions(*order)
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], totals: Mapping[str, str]
 ) -> DataFrame:

@@ -50,6 +50,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own guess at a table's size, from the sizes of its files. It starts no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame, task_bytes: int = 512 * 1024) -> DataFrame:
     """Deal a file scan out over the cores if it has too few files to keep them busy.
 
@@ -57,7 +62,7 @@ def spread(scan: DataFrame, task_bytes: int = 512 * 1024) -> DataFrame:
     input with a full split for every core is never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    size = estimated_bytes(scan)
     if size >= cores * _SPLIT_BYTES:
         return scan
     tasks = min(cores, math.ceil(size / task_bytes))

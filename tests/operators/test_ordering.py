@@ -14,7 +14,14 @@ def rows(spark):
     return spark.range(500).selectExpr(team, "hash(id) AS rank", "id % 4 AS amount")
 
 
-def test_numbers_run_through_the_blocks_of_each_series(spark, rows):
+def test_numbers_run_through_the_blocks_of_a_single_series(spark, rows):
+    (numbering,) = number_rows(rows.withColumn("team", F.lit(0)), [F.col("rank")], "team", 1, "amount")
+    assert len(numbering.block_starts) > 4
+    assert_rows(numbering.rows(spark).select("number", "rank"), enumerate(sorted(row.rank for row in rows.collect())))
+
+
+def test_numbers_run_through_the_blocks_of_each_series(spark, rows, monkeypatch):
+    monkeypatch.setattr("modelyard.operators.ordering._MIN_BLOCK_BYTES", 1)
     rows = rows.fillna(3)
     numberings = number_rows(rows, [F.desc("rank")], "team", 4, "amount")
     assert [numbering.size for numbering in numberings] == [300, 0, 150, 50]
