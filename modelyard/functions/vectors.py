@@ -17,13 +17,10 @@ SPARSE = 0
 _VECTOR_HOLDER = StructType([StructField("vector", VectorUDT())])
 
 
-def double_array(names: Sequence[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(quoted, names))}) AS array<double>)")
-
-
 def dense_vector(names: Sequence[str]) -> Column:
     """The named numeric columns, none of them null, as one vector."""
-    return array_to_vector(double_array(names))
+    # Adding zero turns -0.0 into 0.0. With both in a slot, MLlib's `VectorIndexer` loses the category zero.
+    return array_to_vector(F.expr(f"array({', '.join(f'{quoted(name)} + 0D' for name in names)})"))
 
 
 def sparse_vector(width: int, slots: Column, values: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
     DCT,
@@ -30,7 +32,6 @@ from modelyard.jobs.datasets import (
     MEASURES,
     SAMPLES,
     collision_vectors,
-    features,
     holdout,
     segment_vectors,
     side,
@@ -39,7 +40,7 @@ from modelyard.jobs.datasets import (
 )
 from modelyard.jobs.running import output_folder
 from modelyard.operators.columns import WideTableAssembler, keep_finite
-from modelyard.operators.fitting import fit_and_apply, fit_stages
+from modelyard.operators.fitting import PipelineStage, fit_and_apply, fit_stages
 from modelyard.operators.projection import SignedPCA
 from modelyard.operators.scaling import GapFiller
 from modelyard.operators.sparse import PresenceSelector
@@ -106,7 +107,7 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return filler.fit(training).transform(collisions)
 
 
-def bucketize(spark: SparkSession, data_dir: str, edges: tuple[float, ...] = (1, 5, 20, 100)) -> DataFrame:
+def bucketize(spark: SparkSession, data_dir: str, edges: Sequence[float] = (1, 5, 20, 100)) -> DataFrame:
     """Bin each review's rating by a threshold and its votes by rising edges. Missing values stay missing."""
     splits = [-float("inf"), *edges, float("inf")]
     stages = [
@@ -125,18 +126,19 @@ def bucketize_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return binned.select("collision_id", "m_bb", F.col("bucket").cast("int"))
 
 
-def vector_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the measures with few distinct values, recode and mark them as categories, and keep six chosen slots."""
-    chosen = ["lepton_pt", "jet1_btag", "jet2_btag", "jet3_btag", "jet4_btag", "m_bb"]
-    collisions = keep_finite(table(spark, data_dir, "collisions", spread=True), MEASURES)
-    # Adding zero turns -0.0 into 0.0, which MLlib would otherwise count as a category of its own.
-    unsigned = collisions.selectExpr("collision_id", *(f"{name} + 0D AS {name}" for name in MEASURES))
-    stages = [
+def slot_stages(chosen: Sequence[str], max_categories: int = 20) -> list[PipelineStage]:
+    """Check the length of `features`, mark the measures with few values as categories, and slice out `chosen`."""
+    return [
         VectorSizeHint(inputCol="features", size=len(MEASURES), handleInvalid="error"),
-        VectorIndexer(inputCol="features", outputCol="recoded", maxCategories=20),
+        VectorIndexer(inputCol="features", outputCol="recoded", maxCategories=max_categories),
         VectorSlicer(inputCol="recoded", outputCol="chosen", indices=[MEASURES.index(name) for name in chosen]),
     ]
-    model, sliced = fit_and_apply(stages, unsigned.select("collision_id", features(MEASURES)))
+
+
+def vector_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the measures with few distinct values, recode and mark them as categories, and keep six chosen slots."""
+    stages = slot_stages(["lepton_pt", "jet1_btag", "jet2_btag", "jet3_btag", "jet4_btag", "m_bb"])
+    model, sliced = fit_and_apply(stages, collision_vectors(spark, data_dir, MEASURES))
     categorical_slots = len(model.stages[1].categoryMaps)
     return sliced.select("collision_id", _unpacked("chosen"), F.lit(categorical_slots).alias("categorical_slots"))
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import importlib
 from collections.abc import Mapping
+from types import ModuleType
 from typing import Any
 
-from pyspark.ml.param.shared import HasSeed
 from pyspark.ml.wrapper import JavaParams
 
 from modelyard.operators import categories, columns, counting_models, evaluators, scaling, sparse, splitters
@@ -81,7 +81,7 @@ def find_class(classname: str, extra: Mapping[str, type] | None = None) -> type:
     return found
 
 
-def _import(module: str):
+def _import(module: str) -> ModuleType | None:
     """The module, or None if there is none of that name. Errors inside an existing module are not hidden."""
     try:
         return importlib.import_module(module)
@@ -93,13 +93,24 @@ def _import(module: str):
 
 def configure(component_class: type, parameters: Mapping[str, Any]) -> Any:
     """Construct a component and run every check of its parameters that needs no data."""
+    if issubclass(component_class, JavaParams):
+        return _configure_mllib(component_class(), parameters)
     component = component_class(**parameters)
     if isinstance(component, Configurable):
         component.validate()
-    if isinstance(component, HasSeed) and not component.isSet(component.seed):
-        # PySpark's default seed is a string hash, which differs from one process to the next.
-        component.set(component.seed, DEFAULT_SEED)
-    if isinstance(component, JavaParams):
-        # Copying hands the parameters to the JVM, which is where MLlib checks their ranges.
-        component = component.copy()
     return component
+
+
+def _configure_mllib(component: JavaParams, parameters: Mapping[str, Any]) -> JavaParams:
+    # PySpark's default seed is a string hash, which differs from one process to the next.
+    seed = {"seed": DEFAULT_SEED} if component.hasParam("seed") else {}
+    # Set one by one, because PySpark's constructors leave out some parameters, such as a tree's thresholds.
+    for name, value in {**seed, **parameters}.items():
+        if not component.hasParam(name):
+            raise TypeError(f"{type(component).__name__} has no parameter {name!r}")
+        try:
+            component.set(component.getParam(name), value)
+        except TypeError as error:
+            raise TypeError(f"parameter {name!r}: {error}") from error
+    # Copying hands the parameters to the JVM, which is where MLlib checks their ranges.
+    return component.copy()

@@ -95,7 +95,10 @@ def format_sparse_line(label: str, features: str) -> Column:
 
 
 class SparseLineParser(Stage):
-    """Turns a column of sparse text into `label` and `features`, and drops the lines that are not valid."""
+    """Turns a column of sparse text into `label` and `features`, and drops the lines that are not valid.
+
+    With a `quarantine`, applying the stage writes that folder, so it belongs before the split.
+    """
 
     inputCol = Setting("the column of lines, which is consumed", text, "line")
     numFeatures = Setting("the vectors' width, which is the highest valid index", positive_integer)

@@ -94,13 +94,15 @@ def test_abstract_clusters_have_the_silhouette_that_they_report(spark, request,
     assert list(written_report(tmp_path)[["trainCount", "testCount"]]) == [len(counts)] * 2
 
 
-def test_review_text_predicts_the_rating_band(spark, small_dir):
-    found = indexed(experiments.review_text_experiment(spark, small_dir), "review_id")
+@pytest.mark.parametrize(("tables", "floor"), [("odd_dir", 0.5), ("small_dir", 0.75)])
+def test_review_text_predicts_the_rating_band(spark, request, tables, floor):
+    data_dir = request.getfixturevalue(tables)
+    found = indexed(experiments.review_text_experiment(spark, data_dir), "review_id")
     sql = f"FROM {DISTINCT_REVIEWS} WHERE isfinite(rating) AND NOT {trains('review_id')}"
-    bands = pd.cut(fetch(small_dir, sql, "review_id").rating, [-np.inf, 5, 7, np.inf], right=False, labels=False)
+    bands = pd.cut(fetch(data_dir, sql, "review_id").rating, [-np.inf, 5, 7, np.inf], right=False, labels=False)
     assert found.label.to_dict() == bands.to_dict()
     assert found.confidence.between(1 / 3, 1).all()
-    assert (found.label == found.prediction).mean() > 0.75
+    assert (found.label == found.prediction).mean() > floor
 
 
 @pytest.mark.parametrize("level", ["task", "stage"])

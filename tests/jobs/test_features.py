@@ -6,10 +6,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
 
+from modelyard.functions.vectors import dense_vector
 from modelyard.jobs import numeric_features, text_features
+from modelyard.jobs.datasets import MEASURES, collision_vectors
 from modelyard.jobs.datasets_sql import COMPLETE_SEGMENTS, REVIEW_TOKENS, VALID_URL_LINES, WORD_COUNTS, trains
+from modelyard.operators.fitting import fit_and_apply
 from tests.support import assert_near_rank, fetch, indexed, matrix
 
 
@@ -63,6 +67,14 @@ def test_edges_must_rise(spark, odd_dir, edges):
         numeric_features.bucketize(spark, odd_dir, edges)
 
 
+def test_slots_are_marked_as_categories_and_other_lengths_are_rejected(spark, odd_dir):
+    stages = numeric_features.slot_stages(["lepton_pt", "jet1_btag"])
+    model, sliced = fit_and_apply(stages, collision_vectors(spark, odd_dir, MEASURES))
+    assert [slot["idx"] for slot in sliced.schema["chosen"].metadata["ml_attr"]["attrs"]["nominal"]] == [1]
+    with pytest.raises(Py4JJavaError, match="Expecting a vector of size 28"):
+        model.transform(spark.range(1).select(dense_vector(["id"]).alias("features"))).collect()
+
+
 def test_principal_components_equal_numpys(spark, data_dir):
     samples = matrix(fetch(data_dir, f"FROM {COMPLETE_SEGMENTS}", "segment_id").samples)
     axes = np.linalg.eigh(np.cov(samples.T))[1][:, :-6:-1]
@@ -102,17 +114,20 @@ def test_hashed_counts_use_standard_murmur3(spark, odd_dir):
     assert {row.review_id: list(zip(row.slots, row.slot_counts)) for row in found} == expected
 
 
-def test_word_vectors_put_related_words_close_and_average_into_reviews(spark, small_dir, tmp_path):
-    words = indexed(text_features.word_vectors(spark, small_dir, tmp_path), "word")
-    tokens = fetch(small_dir, f"FROM {REVIEW_TOKENS}", "review_id").tokens
-    uses = Counter(token for review in tokens for token in review)
-    assert words.occurrences.to_dict() == {word: count for word, count in uses.items() if count >= 5}
-
+def test_word_vectors_put_related_words_close(spark, small_dir):
+    words = indexed(text_features.word_vectors(spark, small_dir), "word")
     unit = words.embedding.map(lambda vector: vector / np.linalg.norm(vector))
     triples = [("great", "excellent", "doctor"), ("weeks", "months", "nausea"), ("nurse", "doctor", "weeks")]
     for word, near, far in triples:
         assert unit[word] @ unit[near] > unit[word] @ unit[far]
 
+
+def test_word_vectors_cover_the_common_words_and_average_into_reviews(spark, odd_dir, tmp_path):
+    words = indexed(text_features.word_vectors(spark, odd_dir, tmp_path), "word")
+    tokens = fetch(odd_dir, f"FROM {REVIEW_TOKENS}", "review_id").tokens
+    uses = Counter(token for review in tokens for token in review)
+    assert words.occurrences.to_dict() == {word: count for word, count in uses.items() if count >= 5}
+
     embeddings = words.embedding.to_dict()
     means = dict(spark.read.parquet(f"{tmp_path}/reviews").collect())
     assert means.keys() == set(tokens.index)

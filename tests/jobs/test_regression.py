@@ -1,6 +1,7 @@
 """The regression jobs, against the same fits in NumPy or by held-out error."""
 
 import numpy as np
+import pytest
 
 from modelyard.jobs import regression
 from modelyard.jobs.datasets import MEASURES
@@ -28,13 +29,15 @@ def test_linear_regression_is_the_least_squares_fit(spark, data_dir):
     np.testing.assert_allclose(scored.prediction, design[~source.trains] @ weights, rtol=1e-8)
 
 
-def test_tree_regressors_explain_most_of_the_variance(spark, large_dir):
-    source = complete_collisions(large_dir)
+@pytest.mark.parametrize(("tables", "unexplained"), [("odd_dir", 1.0), ("large_dir", 0.35)])
+def test_tree_regressors_explain_the_variance(spark, request, tables, unexplained):
+    data_dir = request.getfixturevalue(tables)
+    source = complete_collisions(data_dir)
     seen, truth = source.m_wwbb[source.trains], source.m_wwbb[~source.trains]
-    scored = indexed(regression.tree_regression(spark, large_dir), ["model", "collision_id"])
+    scored = indexed(regression.tree_regression(spark, data_dir), ["model", "collision_id"])
     for model in ("tree", "forest", "boosted"):
         assert scored.loc[model].m_wwbb.equals(truth)
-        assert ((scored.loc[model].prediction - truth) ** 2).mean() < 0.35 * truth.var(ddof=0)
+        assert ((scored.loc[model].prediction - truth) ** 2).mean() < unexplained * truth.var(ddof=0)
     assert scored.loc["tree"].prediction.nunique() <= 2**5
     assert scored.loc[["tree", "forest"]].prediction.between(seen.min(), seen.max()).all()
 

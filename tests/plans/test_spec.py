@@ -25,7 +25,9 @@ BAD_SPECS = {
     "unknown class 'Tree'": tree_spec(estimators=[component("Tree")]),
     "unknown class 'json.SparkReader'": tree_spec(reader=component("json.SparkReader")),
     "subprocess.Popen is no reader": tree_spec(reader=component("subprocess.Popen", args="true")),
-    "unexpected keyword argument 'depth'": tree_spec(estimators=[component(TREE, depth=1)]),
+    "parameter 'maxDepth': Could not convert": tree_spec(estimators=[component(TREE, maxDepth="deep")]),
+    "has no parameter 'words'": tree_spec(reader=component("modelyard.jobs.plugins.AbstractReader", words="x")),
+    "has no parameter 'depth'": tree_spec(estimators=[component(TREE, depth=1)]),
     "maxDepth given invalid value -1": tree_spec(estimators=[component(TREE, maxDepth=-1)]),
     "parameter 'maxDepth' is null": tree_spec(estimators=[component(TREE, maxDepth=None)]),
     "has no parameter 'old'": tree_spec(postprocessors=[component("ColumnRenamer", old="a")]),
@@ -63,6 +65,11 @@ def test_numbers_take_the_type_of_their_parameter_and_seeds_are_fixed():
     assert (first.getMaxDepth(), first.getMinInfoGain(), first.getSeed(), second.getSeed()) == (3, 1.0, 42, 2**40)
 
 
+def test_a_parameter_that_pysparks_constructor_lacks_can_be_set():
+    (tree,) = load_spec(tree_spec(estimators=[component(TREE, thresholds=[1, 0.5])])).estimators
+    assert tree.getThresholds() == [1.0, 0.5]
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
