@@ -129,18 +129,27 @@ def own_run_profile(
 def fit_score_timing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Time a tree, a support vector machine and k-means, one at a time, under each way of holding their input.
 
-    A lazy run stores nothing, so it needs no storage level. Its `fit_ms` includes reading the rows, and its
-    `score_ms` is only the time to plan.
+    A lazy run stores nothing, so its storage level is `NONE`. Its `fit_ms` includes reading the rows, and its
+    `score_ms` is only the time to plan. Each model first runs once unreported, or the first level would pay for the
+    JVM's warming up.
     """
-    models = {"tree": CLASSIFIERS["tree"], "svm": CLASSIFIERS["svm"], "kmeans": _mllib("clustering.KMeans", k=2)}
+    models = {
+        "tree": _tree(5),
+        "svm": _mllib("classification.LinearSVC", regParam=0.001, maxIter=5),
+        "kmeans": _mllib("clustering.KMeans", k=2, maxIter=5),
+    }
+    holdings = {"warmup": {"storage": "MEMORY_ONLY"}}
+    holdings |= {level: {"storage": level} for level in ("MEMORY_ONLY", "MEMORY_AND_DISK", "DISK_ONLY")}
+    holdings |= {"NONE": {"storage": "NONE", "lazily": True}}
     runs = {
-        f"{model}-{storage}": _collision_run(data_dir, stage, evaluators={}, storage=storage, lazily=storage == "NONE")
-        for storage in ("MEMORY_ONLY", "MEMORY_AND_DISK", "DISK_ONLY", "NONE")
+        f"{model}-{name}": _collision_run(data_dir, stage, evaluators={}, **holding)
+        for name, holding in holdings.items()
         for model, stage in models.items()
     }
     series = Series(spec_text("collision_model"), runs, output_folder(spark, output_dir))
     series.run(spark)
-    return series.summary(spark, ["trainCount", "testCount", "fitTime", "transformTime"]).selectExpr(
+    times = series.summary(spark, ["trainCount", "testCount", "fitTime", "transformTime"])
+    return times.where("NOT endswith(run, '-warmup')").selectExpr(
         "split_part(run, '-', 1) AS model",
         "split_part(run, '-', 2) AS storage",
         "endswith(run, '-NONE') AS lazily",

@@ -150,3 +150,12 @@ class ExampleCount(AggregateEvaluator):
 
     def expression(self) -> Column:
         return F.count("*")
+
+
+class ShareWhere(AggregateEvaluator):
+    """The share of the rows that meet a condition."""
+
+    condition = Setting("an SQL condition", text)
+
+    def expression(self) -> Column:
+        return F.avg(F.when(F.expr(self.settings.condition), 1).otherwise(0))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.vectors import array_total, vector_values
 from modelyard.jobs.datasets import table
-from modelyard.jobs.running import bundled_spec, lazy_results, lazy_sides, run_bundled, score_holdout
+from modelyard.jobs.running import bundled_spec, lazy_results, lazy_sides, output_folder, run_bundled, score_holdout
 from modelyard.operators.columns import keep_finite
 from modelyard.operators.splitters import KeyedSplitter, RandomSplitter
 from modelyard.params import DEFAULT_SEED
@@ -121,7 +121,7 @@ def fit_estimators(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("collision_id", "m_wwbb", "first_guess", "prediction")
 
 
-def postprocess_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise a model's predictions as a postprocessor, which learns from the scored test rows."""
-    outcome = run_bundled(spark, "standardised_predictions", data=data_dir)
+def postprocess_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Standardise predictions as a postprocessor, which learns from the scored test rows, and report the outliers."""
+    outcome = run_bundled(spark, "standardised_predictions", data=data_dir, output=output_folder(spark, output_dir))
     return outcome.results.select("collision_id", "prediction", "scaled")

@@ -6,8 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import IllegalArgumentException
+from pyspark.errors import IllegalArgumentException, SparkRuntimeException
 
 from modelyard.functions.vectors import dense_vector
 from modelyard.jobs import numeric_features, text_features
@@ -71,7 +70,7 @@ def test_slots_are_marked_as_categories_and_other_lengths_are_rejected(spark, od
     stages = numeric_features.slot_stages(["lepton_pt", "jet1_btag"])
     model, sliced = fit_and_apply(stages, collision_vectors(spark, odd_dir, MEASURES))
     assert [slot["idx"] for slot in sliced.schema["chosen"].metadata["ml_attr"]["attrs"]["nominal"]] == [1]
-    with pytest.raises(Py4JJavaError, match="Expecting a vector of size 28"):
+    with pytest.raises(SparkRuntimeException, match="Expecting a vector of size 28"):
         model.transform(spark.range(1).select(dense_vector(["id"]).alias("features"))).collect()
 
 
