@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import quoted
 from modelyard.functions.numeric import finite_or_null
-from modelyard.params import Learner, Setting, Settings, Stage, number, one_of, text, texts
+from modelyard.params import Learner, Setting, Settings, Stage, number, numbers, one_of, positive_integer, text, texts
 from modelyard.runtime.frames import require_absent, require_columns
 
 
@@ -42,18 +40,6 @@ class StandardizerModel(Stage):
         return dataset.withColumn(settings.outputCol, scaled)
 
 
-class GapMarker(Stage):
-    """Copies columns with NaN and infinite values turned into null."""
-
-    inputCols = Setting("the numeric columns", texts)
-    outputCols = Setting("where the copies go; may be the same columns", texts)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        settings = self.settings
-        marked = map(finite_or_null, require_columns(dataset, settings.inputCols))
-        return dataset.withColumns(dict(zip(settings.outputCols, marked, strict=True)))
-
-
 class GapFiller(Learner):
     """Fills null, NaN and infinite values with the column's mean or median. MLlib's `Imputer` keeps infinities.
 
@@ -63,17 +49,33 @@ class GapFiller(Learner):
     inputCols = Setting("the numeric columns", texts)
     outputCols = Setting("where the filled values go; by default they replace the inputs", texts, None)
     strategy = Setting("which statistic of the finite values to use", one_of("mean", "median"), "mean")
-    relativeError = Setting("how far the median's rank may be off, as a share of the rows", number, 1e-4)
+    accuracy = Setting("the median's rank is off by at most one row in this many", positive_integer, 10_000)
 
     def _check(self, settings: Settings) -> None:
         if len(settings.outputCols or settings.inputCols) != len(settings.inputCols):
             raise ValueError("inputCols and outputCols must be equally long")
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
+    def _fit(self, dataset: DataFrame) -> GapFillerModel:
+        settings = self.settings
+        names = require_columns(dataset, settings.inputCols)
+        median = f"percentile_approx({{}}, 0.5, {settings.accuracy})"
+        statistic = "avg({})" if settings.strategy == "mean" else median
+        finite = dataset.select(*map(finite_or_null, names)).toDF(*names)
+        fills = finite.selectExpr(*(statistic.format(quoted(name)) for name in names)).first()
+        if empty := [name for name, fill in zip(names, fills) if fill is None]:
+            raise ValueError(f"no finite value to learn from in {', '.join(empty)}")
+        return GapFillerModel(inputCols=names, outputCols=settings.outputCols or names, fills=list(fills))
+
+
+class GapFillerModel(Stage):
+    """Replaces each column's null, NaN and infinite values by a given number."""
+
+    inputCols = Setting("the numeric columns", texts)
+    outputCols = Setting("where the filled values go, as doubles", texts)
+    fills = Setting("the number for each column", numbers)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
         settings = self.settings
-        outputs = settings.outputCols or settings.inputCols
-        marker = GapMarker(inputCols=settings.inputCols, outputCols=outputs)
-        imputer = Imputer(
-            inputCols=outputs, outputCols=outputs, strategy=settings.strategy, relativeError=settings.relativeError
-        )
-        return Pipeline(stages=[marker, imputer]).fit(dataset)
+        pairs = zip(require_columns(dataset, settings.inputCols), settings.fills, strict=True)
+        filled = [F.coalesce(finite_or_null(name), F.lit(fill)) for name, fill in pairs]
+        return dataset.withColumns(dict(zip(settings.outputCols, filled, strict=True)))

@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer
@@ -143,5 +142,5 @@ def test_standardising_without_a_deviation_gives_zero(spark, seen):
 
 
 def test_gaps_cannot_be_filled_without_any_value(spark):
-    with pytest.raises(Py4JJavaError, match="surrogate cannot be computed"):
+    with pytest.raises(ValueError, match="no finite value to learn from in x"):
         GapFiller(inputCols=["x"]).fit(literal_table(spark, [(None,), (float("inf"),)], "x double"))
