@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from modelyard.llm.corpus import draw, schema_with, settle, texts
 from modelyard.llm.shards import ALPHANUMERIC, ROW_BYTES, as_bytes, run_starts, shards, split_words
 
 # The bytes that a window must save to reach each level of evidence. Calibration decides what each level is worth.
-SAVING_THRESHOLDS = (2, 3, 5, 8, 12)
+SAVING_THRESHOLDS = (12, 20, 27, 34)
 
 _FOLDS = 4
 _STEM_LETTERS = 3
@@ -33,6 +34,7 @@ _STEM_LETTERS = 3
 _MARKER_SHARE, _MARKER_SURPRISE = 0.75, 6.0
 # zstandard leaves a frame raw unless compression saves several bytes. This run saves them in every frame.
 _PADDING = bytes(24)
+_SEAL_BYTES = 32
 
 
 class Dictionaries(NamedTuple):
@@ -48,7 +50,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, window_words: int = 8, sample_bytes: int = 16 << 20, dictionary_bytes: int = 128 << 10
+        cls, examples: DataFrame, window_words: int = 8, sample_bytes: int = 16 << 20, dictionary_bytes: int = 512 << 10
     ) -> ToxicityModel:
         """Learn from rows of `text` and `label` (1 is toxic). Other labels than 0 and 1 are ignored; copies count once.
 
@@ -120,13 +122,14 @@ class _Meter:
         return np.column_stack([*levels, length]).astype(np.int32), best
 
 
-def _framed(word: bytes) -> bytes:
-    return b"<<" + word + b">>"
+def _framed(word: bytes, seal: int = _SEAL_BYTES) -> bytes:
+    """A word with its checksum, which makes a match of the whole word outweigh chance matches of its syllables."""
+    return b" " + word + sha256(word).digest()[:seal]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=5, window_log=20, hash_log=16, chain_log=16
+        strategy=zstandard.STRATEGY_GREEDY, min_match=7, search_log=5, window_log=20, hash_log=16, chain_log=16
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
@@ -160,10 +163,12 @@ def _train(vocabulary: pa.Array, counts: np.ndarray, size: int) -> Dictionaries:
     share = np.clip(toxic / np.maximum(toxic + ordinary, 1), 1e-9, 1 - 1e-9)
     surprise = toxic * np.log(share / chance) + ordinary * np.log((1 - share) / (1 - chance))
     marks = (share >= chance + _MARKER_SHARE * (1 - chance)) & (surprise >= _MARKER_SURPRISE)
+    # The surer a marker is, the more of its checksum the dictionary holds, and so the more a match of it saves.
+    seals = np.where(marks, 2 * surprise, _SEAL_BYTES).astype(int)
 
     def best_words(chosen: np.ndarray, merit: np.ndarray) -> bytes:
-        ranked = vocabulary.take(np.flatnonzero(chosen)[np.argsort(-merit[chosen], kind="stable")[: size // 8]])
-        return b"".join(map(_framed, as_bytes(ranked)))[: size // 2]
+        ranked = np.flatnonzero(chosen)[np.argsort(-merit[chosen], kind="stable")[: size // _SEAL_BYTES]]
+        return b"".join(map(_framed, as_bytes(vocabulary.take(ranked)), seals[ranked]))[: size // 2]
 
     stems = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS)
     looks_alike = pc.is_in(stems, stems.filter(marks)).to_numpy(zero_copy_only=False)
