@@ -118,11 +118,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, whether it is too short or repetitive (`base_failed`), and whether it is `kept`."""
     docs = documents(spark, data_dir)
-    kept = quality.Cascade.fit(docs).rejected_by(whole_text()).isNull()
+    passes = quality.Cascade.fit(docs, quality.CONTENT_RULES).rejected_by(whole_text()).isNull()
     failed = f"n_words < {quality.MIN_WORDS} OR 100 * n_repeat_words > {quality.MAX_REPEATED_PERCENT} * n_words"
-    judged = docs.select("doc_id", quality.measures(whole_text()).alias("measures"), kept.alias("kept"))
-    measured = judged.select("doc_id", "measures.*", "kept")
-    return measured.select(*measured.columns[:-1], F.expr(failed).alias("base_failed"), "kept")
+    measured = docs.select("doc_id", "text", F.inline_outer(F.array(quality.measures(whole_text()))))
+    return measured.withColumns({"base_failed": F.expr(failed), "kept": ~F.expr(failed) & passes}).drop("text")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

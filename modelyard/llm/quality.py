@@ -102,14 +102,15 @@ def _mostly_duplicate_lines(text: Column) -> Column:
     return let(_worded_lines(text), lambda lines: size(F.array_distinct(lines)) < 0.7 * size(lines))
 
 
-RULES: Mapping[str, Rule] = {
-    "too_few_words": _too_few_words,
-    "repeats_itself": _repeats_itself,
+# The verdicts of the word rules also follow from the `measures`.
+WORD_RULES: Mapping[str, Rule] = {"too_few_words": _too_few_words, "repeats_itself": _repeats_itself}
+CONTENT_RULES: Mapping[str, Rule] = {
     "duplicate_lines": _mostly_duplicate_lines,
     "symbols": share_exceeds("[#*$%&|<>]+", 0.04),
     "shouting": share_exceeds(r"\p{Lu}\p{Lu}+", 0.3),
     "few_letters": share_exceeds(r"[\x21-\x40\x5B-\x60\x7B-\x7E]+", 0.4),
 }
+RULES = {**WORD_RULES, **CONTENT_RULES}
 
 
 @dataclass(frozen=True)
