@@ -1,8 +1,8 @@
 """The arithmetic of logistic context mixing, for many positions at once.
 
-A byte is coded as two nibbles of four bits. Each predictor hashes its context to a bucket of 16 cells in one shared
-table. While counting, a cell holds how often that nibble followed. For predicting, cells 1 to 15 hold the log odds at
-the nodes of the nibble's binary tree, and cell 0 says how much the bucket has seen.
+A byte is coded as two nibbles of four bits. Each predictor hashes its context to a bucket in one shared table, with a
+cell for each of the 16 nibbles. While counting, a cell holds how often its nibble followed. For predicting, it holds
+the log odds in favour of each of the nibble's bits, given the bits before it.
 """
 
 from __future__ import annotations
@@ -13,129 +13,147 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from modelyard.llm.calibration import sigmoid
-from modelyard.llm.shards import as_bytes, offsets, ranges
+from modelyard.llm.shards import SPACED, as_bytes, offsets, ranges
 
-# The contexts are the last 1, 3 and 5 bytes, and the word so far.
-ORDERS = (1, 3, 5)
+# The contexts are the last two bytes, the last five, and the word so far.
+ORDERS = (2, 5)
 PREDICTORS = len(ORDERS) + 1
 BUCKET = 16
 
+# The cells' log odds, as four int8 in an int32, and for each bucket a grade of how much it has seen.
+Table = tuple[np.ndarray, np.ndarray]
+
 # A weight set is selected by the nibble's half, the place in the word, and how well known the word so far is.
-_PLACES, _CONFIDENCES = 4, 12
-GATES = 2 * _PLACES * _CONFIDENCES
-_KNOTS = 48
+_PLACES, _GRADES = 4, 10
+_GATES = 2 * _PLACES * _GRADES
+_KNOTS = 16
 
 _ODDS_STEP = 0.1
 _HISTORY = 8
 _END = b"\n"
 # Odd 64-bit multipliers for multiplicative hashing.
 _SCATTER, _RESCATTER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-_SHIFTS = np.array([[3], [2], [1], [0]], np.uint8)
+_SALTS = np.arange(1, PREDICTORS + 1, dtype=np.uint64)[:, None] * _RESCATTER
 _RATE, _DAMPING = 0.1, 200
-_FIRST_BLOCK, _LONGEST_BLOCK = 64, 2048
+_FIRST_BLOCK, _LONGEST_BLOCK = 64, 4096
 
 
 class Stream:
     """Texts as the model reads them: A-Z in lower case, words joined by one space, and an end mark."""
 
     def __init__(self, strings: pa.Array) -> None:
-        contents = [b" ".join(text.lower().split()) + _END for text in as_bytes(strings)]
-        padded = (_END * _HISTORY).join([b"", *contents])
-        self.data = np.frombuffer(padded, np.uint8)[_HISTORY:]
-        self.history = np.ndarray(len(self.data), "<u8", padded, strides=1)
+        contents = [_single_spaced(text.translate(SPACED)) + _END for text in as_bytes(strings)]
+        padded = np.frombuffer((_END * _HISTORY).join([b"", *contents]), np.uint8)
+        self.data = padded[_HISTORY:]
+        self.history = np.ndarray(len(self.data), "<u8", padded, strides=1).copy()
         self.sizes = np.fromiter(map(len, contents), np.int64)
         self.starts = offsets(self.sizes + _HISTORY)[:-1]
-        word_starts = np.flatnonzero((self.data == ord(" ")) | (self.data == ord(_END))) + 1
-        lengths = np.diff(word_starts, prepend=0)
-        self.places = np.minimum(ranges(np.zeros_like(lengths), lengths), _HISTORY).astype(np.uint8)
+        in_word, unbroken = (padded != ord(" ")) & (padded != ord(_END)), np.ones(len(self.data), bool)
+        self.places = np.zeros_like(self.data)
+        for back in range(1, _HISTORY + 1):
+            unbroken &= in_word[_HISTORY - back : -back]
+            self.places += unbroken.view(np.uint8)
 
     def chunks(self, size: int) -> Iterator[np.ndarray]:
         """All positions in order, `size` at a time."""
         positions = ranges(self.starts, self.sizes)
         return (positions[start : start + size] for start in range(0, len(positions), size))
 
-    def locate(self, positions: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-        """The high and then the low nibbles at `positions`, and for each the first cell of every predictor's bucket."""
-        history, places, values = self.history[positions], self.places[positions], self.data[positions]
+    def cells(self, positions: np.ndarray, table_size: int) -> np.ndarray:
+        """For each predictor, the cells of the high nibbles at `positions` and then those of the low ones."""
+        history, places, values = (column.take(positions) for column in (self.history, self.places, self.data))
+        high, low = (values >> 4).astype(np.uint64), (values & 15).astype(np.uint64)
         contexts = np.stack([*(history >> 64 - 8 * order for order in ORDERS), history >> 64 - 8 * places])
-        contexts += np.arange(1, PREDICTORS + 1, dtype=np.uint64)[:, None] * _RESCATTER
+        contexts += _SALTS
         contexts *= _SCATTER
-        contexts ^= contexts >> 32
-        hashes = np.concatenate([contexts, contexts + ((values >> 4) + 1)], axis=1)
-        hashes *= _RESCATTER
-        hashes >>= 65 - cells.bit_length()
-        return np.concatenate([values >> 4, values & 15]), hashes.view(np.int64) & -BUCKET
+        cells = np.concatenate([contexts, contexts + (high + 1) * _RESCATTER], axis=1)
+        cells >>= 65 - (table_size // BUCKET).bit_length()
+        cells <<= 4
+        cells |= np.concatenate([high, low])
+        return cells.view(np.int64)
 
     def count_into(self, counts: np.ndarray) -> None:
-        for positions in self.chunks(8192):
-            nibbles, buckets = self.locate(positions, len(counts))
-            np.add.at(counts, (buckets + nibbles).ravel(), counts.dtype.type(1))
+        for positions in self.chunks(4096):
+            np.add.at(counts, self.cells(positions, len(counts)).ravel(), counts.dtype.type(1))
+
+
+def _single_spaced(text: bytes) -> bytes:
+    while b"  " in text:
+        text = text.replace(b"  ", b" ")
+    return text.strip()
 
 
-def log_odds(counts: np.ndarray) -> np.ndarray:
-    """Turn cells of nibble counts into cells for predicting."""
-    level = counts.reshape(-1, BUCKET).astype(np.float32)
-    table = np.empty(level.shape, np.int8)
-    for first in (8, 4, 2, 1):
+def prediction_table(counts: np.ndarray) -> Table:
+    """Turn cells of nibble counts into cells for predicting, by going up each bucket's binary tree."""
+    level = counts.reshape(-1, BUCKET).astype(np.float32, copy=False)
+    odds = np.empty((len(level), BUCKET, 4), np.int8)
+    for bit in reversed(range(4)):
         zeros, ones = level[:, ::2], level[:, 1::2]
-        table[:, first : 2 * first] = np.rint(np.log((ones + 0.3) / (zeros + 0.3)) / _ODDS_STEP).clip(-127, 127)
+        for_one = np.rint(np.log((ones + 0.3) / (zeros + 0.3)) / _ODDS_STEP).clip(-127, 127).astype(np.int8)
+        odds[:, :, bit] = np.stack([-for_one, for_one], axis=2).reshape(level.shape).repeat(8 >> bit, axis=1)
         level = zeros + ones
-    table[:, 0] = np.minimum(np.ceil(np.log2(1 + level[:, 0]) / 3), _CONFIDENCES - 1)
-    return table.ravel()
+    grades = np.minimum(np.ceil(np.log2(1 + level[:, 0]) / 3), _GRADES - 1)
+    return odds.view(np.int32).ravel(), grades.astype(np.uint8)
+
+
+class Prediction(NamedTuple):
+    """For four bits of each nibble: one over their probability, the mixed log odds, and the knot that refined them."""
+
+    surprise: np.ndarray
+    mixed: np.ndarray
+    knots: np.ndarray
 
 
 class Mixer(NamedTuple):
-    """The gated `weights`, and a `refinement` that corrects the mixed log odds by gate and by their size."""
+    """The gated `weights`, and a `refinement` that stretches or shrinks the mixed log odds by gate and by size."""
 
     weights: np.ndarray
     refinement: np.ndarray
 
     @classmethod
     def untrained(cls) -> Mixer:
-        return cls(np.full((PREDICTORS, GATES), 1 / PREDICTORS, np.float32), np.zeros(GATES * _KNOTS, np.float32))
+        return cls(np.full((PREDICTORS, _GATES), 1 / PREDICTORS, np.float32), np.ones(_GATES * _KNOTS, np.float32))
 
-    def learn(self, stream: Stream, table: np.ndarray) -> None:
-        """Go through the texts in order, adjusting weights and refinement after every few hundred bytes."""
-        for positions in stream.chunks(512):
-            bits, logits, knots = self._mix(stream, table, positions, np.zeros_like(positions), self.weights)
-            _descend(self.refinement[None], knots.ravel(), (bits - sigmoid(logits)).reshape(1, -1), 10 * _RATE)
+    def learn(self, stream: Stream, table: Table) -> None:
+        """Go through the texts in order, adjusting weights and refinement after each kilobyte."""
+        for positions in stream.chunks(1024):
+            surprise, mixed, knots = self.predict(stream, table, positions, np.zeros_like(positions), self.weights)
+            _descend(self.refinement[None], knots.ravel(), (mixed - mixed / surprise).reshape(1, -1), _RATE)
 
-    def code_lengths(self, stream: Stream, table: np.ndarray) -> np.ndarray:
+    def code_lengths(self, stream: Stream, table: Table) -> np.ndarray:
         """The bits that each text takes.
 
         Every text has its own copy of the weights, which learns from each block after that block has been coded. So
         the lengths are those of a code that can be decoded, and no text affects another.
         """
         count = len(stream.sizes)
-        weights, nats, done = np.tile(self.weights, count), np.zeros(count), 0
+        weights, bits, done = np.tile(self.weights, count), np.zeros(count), 0
         while len(unfinished := np.flatnonzero(stream.sizes > done)):
             block = min(max(done, _FIRST_BLOCK), _LONGEST_BLOCK)
             sizes = np.minimum(stream.sizes[unfinished] - done, block)
-            rows = np.repeat(unfinished, sizes)
-            bits, logits, _ = self._mix(stream, table, ranges(stream.starts[unfinished] + done, sizes), rows, weights)
-            losses = np.log(1 + np.exp(np.minimum((1 - 2 * bits) * logits, 80)))
-            nats += np.bincount(rows, losses.reshape(8, -1).sum(axis=0), count)
+            positions, rows = ranges(stream.starts[unfinished] + done, sizes), np.repeat(unfinished, sizes)
+            high, low = np.log2(self.predict(stream, table, positions, rows, weights).surprise.prod(0)).reshape(2, -1)
+            bits[unfinished] += np.add.reduceat(high + low, offsets(sizes)[:-1], dtype=float)
             done += block
-        return nats / np.log(2)
+        return bits
 
-    def _mix(
-        self, stream: Stream, table: np.ndarray, positions: np.ndarray, rows: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def predict(
+        self, stream: Stream, table: Table, positions: np.ndarray, rows: np.ndarray, weights: np.ndarray
+    ) -> Prediction:
         """Predict the bits at `positions` with the weights of their `rows`, and then let those weights learn."""
-        nibbles, buckets = stream.locate(positions, len(table))
-        bits = (nibbles >> _SHIFTS & 1).astype(np.float32)
-        nodes = ((nibbles + BUCKET) >> _SHIFTS + 1).astype(np.int64)
-        inputs = table.take(buckets[:, None] + nodes).astype(np.float32)
-
-        places = np.minimum(stream.places[positions], _PLACES - 1).astype(np.int64)
-        gates = np.concatenate([places, places + _PLACES]) * _CONFIDENCES + table.take(buckets[-1])
-        selected = np.tile(rows * GATES, 2) + gates
-        mixed = np.einsum("kbn,kn->bn", inputs, weights.take(selected, axis=1) * _ODDS_STEP)
-        _descend(weights, selected, np.einsum("kbn,bn->kn", inputs, bits - sigmoid(mixed)), _RATE * _ODDS_STEP)
-
-        knots = (2 * mixed + _KNOTS / 2).clip(0, _KNOTS - 1).astype(np.int64) + gates * _KNOTS
-        return bits, mixed + self.refinement.take(knots), knots
+        odds, grades = table
+        cells = stream.cells(positions, len(odds))
+        inputs = odds.take(cells).view(np.int8).reshape(PREDICTORS, -1, 4).swapaxes(1, 2).astype(np.float32, "C")
+
+        places = np.minimum(stream.places.take(positions), _PLACES - 1)
+        gates = np.concatenate([places, places + _PLACES]) * _GRADES + grades.take(cells[-1] >> 4)
+        selected = (gates.reshape(2, -1) + rows * _GATES).ravel()
+        mixed = np.einsum("kbn,kn->bn", inputs, (weights * _ODDS_STEP).take(selected, axis=1))
+        np.clip(mixed, 1 - _KNOTS, _KNOTS - 1, out=mixed)
+        knots = np.abs(mixed).astype(np.int32) + gates * np.int32(_KNOTS)
+        surprise = 1 + np.exp(-mixed * self.refinement.take(knots)).clip(2.0**-30, 2.0**30)
+        _descend(weights, selected, np.einsum("kbn,bn->kn", inputs, 1 - 1 / surprise), _RATE * _ODDS_STEP)
+        return Prediction(surprise, mixed, knots)
 
 
 def _descend(values: np.ndarray, slots: np.ndarray, gradients: np.ndarray, rate: float) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard.llm.context_mixing import BUCKET, Mixer, Stream, log_odds
+from modelyard.llm.context_mixing import BUCKET, Mixer, Stream, prediction_table
 from modelyard.llm.corpus import draw, settle, text_bytes, texts
 from modelyard.llm.shards import runs, shards, split_words
 from modelyard.llm.word_tables import count_words, sum_over_words
@@ -38,23 +38,23 @@ class ContextMixingModel:
     mixer: Mixer
 
     @classmethod
-    def fit(cls, docs: DataFrame, table_bits: int = 20) -> ContextMixingModel:
-        """Count all documents into a table of `2 ** table_bits` buckets, of 16 bytes each, and train the mixer.
+    def fit(cls, docs: DataFrame, table_bits: int = 19) -> ContextMixingModel:
+        """Count all documents into a table of `2 ** table_bits` buckets, of 65 bytes each, and train the mixer.
 
         The mixer must learn how far to trust the predictors on new text. So it learns on a sixteenth of the
         documents before their counts are added. Without documents every byte costs eight bits.
         """
-        if not 6 <= table_bits <= 26:
-            raise ValueError("table_bits must be between 6 and 26")
+        if not 6 <= table_bits <= 24:
+            raise ValueError("table_bits must be between 6 and 24")
         context, rows, cells = docs.sparkSession.sparkContext, texts(docs), BUCKET << table_bits
         tunes = draw("text") < _TUNING_SHARE
         tuning = settle(rows.where(tunes), "tuning-texts")
         counts = _count(rows.where(~tunes), cells)
-        before = context.broadcast(np.concatenate(list(map(log_odds, counts))))
+        before = context.broadcast(prediction_table(counts))
         mixer = _tune(tuning, before)
         before.destroy()
         counts += _count(tuning, cells)
-        return cls(context.broadcast(np.concatenate(list(map(log_odds, counts)))), mixer)
+        return cls(context.broadcast(prediction_table(counts)), mixer)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: its `text`, the `n_bytes` coded with the end mark, their total `bits`, and `bits_per_byte`."""

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from modelyard.llm import jobs, jobs_sql
-from modelyard.llm.context_mixing import Mixer, Stream, log_odds
+from modelyard.llm.context_mixing import PREDICTORS, Mixer, Stream, prediction_table
 from modelyard.llm.language_models import ContextMixingModel, UnigramModel
 from tests.llm.corpora import ODD_ROWS, corpus, lowered, prose, spaced_words
 from tests.support import assert_matches_sql, assert_rows, indexed
@@ -27,8 +27,8 @@ def code_lengths(model: ContextMixingModel, texts: list[str], mixer: Mixer | Non
 def test_table_holds_the_counts_of_all_documents(model):
     counts = np.zeros(16 << TABLE_BITS, np.uint32)
     Stream(pa.array([text for _, text in TRAINING])).count_into(counts)
-    assert counts.sum() == 8 * sum(len(text) + 1 for _, text in TRAINING)
-    assert np.array_equal(model.table.value, log_odds(counts))
+    assert counts.sum() == 2 * PREDICTORS * sum(len(text) + 1 for _, text in TRAINING)
+    np.testing.assert_equal(model.table.value, prediction_table(counts))
 
 
 def test_probabilities_of_all_next_bytes_add_up_to_one(model):
@@ -36,8 +36,9 @@ def test_probabilities_of_all_next_bytes_add_up_to_one(model):
     for value in range(256):
         stream = Stream(pa.array(["kalo mi"]))
         stream.data = np.where(np.arange(8) == 6, value, stream.data).astype(np.uint8)
-        bits, logits, _ = model.mixer._mix(stream, model.table.value, np.array([6]), np.array([0]), model.mixer.weights.copy())
-        total += np.prod(1 / (1 + np.exp((1 - 2 * bits) * logits.astype(float))))
+        weights = model.mixer.weights.copy()
+        predicted = model.mixer.predict(stream, model.table.value, np.array([6]), np.array([0]), weights)
+        total += 1 / predicted.surprise.prod(dtype=float)
     assert total == pytest.approx(1)
 
 
@@ -59,7 +60,7 @@ def test_no_text_affects_another(spark, model):
 
 def test_fit_does_not_depend_on_the_partitions(spark, model):
     other = ContextMixingModel.fit(corpus(spark, TRAINING, 7), TABLE_BITS)
-    assert np.array_equal(other.table.value, model.table.value)
+    np.testing.assert_equal(other.table.value, model.table.value)
     assert np.allclose(other.mixer.weights, model.mixer.weights)
 
 
