@@ -107,14 +107,17 @@ class _Meter:
         self.saving, self.window_words = saving, window_words
 
     def measure(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's evidence (its windows above each threshold, and in all, on log scales) and largest saving."""
+        """Each text's evidence and largest saving.
+
+        The evidence is how many times over its windows reach each threshold, and their number, on log scales.
+        """
         words = split_words(strings, ALPHANUMERIC)
         by_word = np.fromiter(map(self.saving, as_bytes(words.vocabulary)), np.int64)[words.ids]
         rows = words.rows
         opens_window = np.flatnonzero((np.arange(len(rows)) - words.bounds[rows]) % self.window_words == 0)
         savings, owners = np.add.reduceat(by_word, opens_window), rows[opens_window]
 
-        above = [np.bincount(owners[savings >= least], minlength=len(strings)) for least in SAVING_THRESHOLDS]
+        above = [np.bincount(owners, np.maximum(savings, 0) // least, len(strings)) for least in SAVING_THRESHOLDS]
         levels = [np.minimum(np.rint(2 * np.log2(1 + count)), 10) for count in above]
         length = np.minimum(np.log2(1 + words.counts / self.window_words), 12)
         best = np.zeros(len(strings), np.int64)
@@ -129,10 +132,9 @@ def _framed(word: bytes, seal: int = _SEAL_BYTES) -> bytes:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=7, search_log=5, window_log=20, hash_log=16, chain_log=16
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=5, window_log=20, hash_log=16, chain_log=16
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
