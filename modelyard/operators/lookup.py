@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,8 @@ class Lookup:
 
     If the table fits the broadcast budget, it is broadcast. If not, only its busiest keys are, and the other rows
     meet their entries in a shuffle. At most `n` keys can each hold more than one `n`th of the uses, which bounds
-    both the broadcast and the largest key that is left to shuffle.
+    both the broadcast and the largest key that is left to shuffle. `always_split` is for a table that is about as
+    large as the rows themselves, which it never pays to broadcast whole.
     """
 
     table: DataFrame
@@ -33,6 +35,7 @@ class Lookup:
     entries: int
     total_uses: int
     entry_bytes: int
+    always_split: bool = False
 
     @classmethod
     def build(cls, table: DataFrame, keys: Sequence[str], uses: str) -> Lookup:
@@ -47,13 +50,14 @@ class Lookup:
         return cls(stored, keys, uses, entries, total_uses or 0, entry_bytes or FIELD_BYTES)
 
     def fits_broadcast(self) -> bool:
-        return self.entries <= self._capacity()
+        return not self.always_split and self.entries <= self._capacity()
 
     def broadcast_part(self) -> DataFrame:
         """As much of the table as is sure to fit the broadcast budget: all of it, or else its busiest keys."""
         if self.fits_broadcast():
             return self.table
-        return self.table.where(f"{quoted(self.uses)} > {self.total_uses // self._capacity()}")
+        busiest = min(self._capacity(), math.isqrt(self.total_uses) + 1) if self.always_split else self._capacity()
+        return self.table.where(f"{quoted(self.uses)} > {self.total_uses // busiest}")
 
     def _capacity(self) -> int:
         return max(1, broadcast_budget(self.table.sparkSession) // self.entry_bytes)
