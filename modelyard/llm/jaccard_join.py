@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
@@ -121,7 +122,8 @@ def _rank_shingles(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The nodes with enough `shared` shingles for a link. A shingle's log frequency lies in the bits above its hash."""
     cells = settle(sets, "sets").select("node", "size", "uses", F.explode("shingles").alias("shingle"))
     spread = cells.groupBy("shingle").agg(_uses()).where("uses > 1")
-    counted = settled_lookup(spread, ["shingle"], "shingle-counts").attach(cells, {"nodes": "uses"}).where("nodes > 1")
+    counts = replace(settled_lookup(spread, ["shingle"], "shingle-counts"), always_split=True)
+    counted = counts.attach(cells, {"nodes": "uses"}).where("nodes > 1")
     rank = F.shiftleft(F.ceil(F.log2("nodes")), SHINGLE_BITS) + F.col("shingle")
     ranked = counted.groupBy("node", "size", "uses").agg(F.sort_array(F.collect_list(rank)).alias("shared"))
     return settle(ranked.where(threshold.allows_any(F.size("shared").cast("long"), F.col("size"))), "ranked-sets")
