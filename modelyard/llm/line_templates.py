@@ -91,10 +91,13 @@ def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
     lines = keyed.select("doc_id", *KEY, F.posexplode("lines").alias("line_no", "raw")).where(F.col("raw").rlike(r"\S"))
     raw = F.col("raw")
     masked = F.when(raw.rlike("[0-9]") & raw.rlike(r"\p{L}"), F.regexp_replace(raw, "[0-9]+", "0")).otherwise(raw)
-    leading = F.slice("tokens", 1, leading_tokens)
+    # Most lines need neither masking nor respacing, and are routed without ever being split into tokens.
+    is_untidy = raw.rlike(r"[0-9\x09-\x0D]") | raw.contains("  ")
+    lines = lines.withColumn("line", F.when(is_untidy, F.array_join(words_of(masked), " ")).otherwise(F.trim(raw)))
+    length = 1 + F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    leading = F.split(F.substring_index("line", " ", leading_tokens), " ")
     route = F.transform(leading, lambda token: F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token))
-    parsed = [F.xxhash64(F.size("tokens"), route).alias("leaf"), F.array_join("tokens", " ").alias("line")]
-    return lines.withColumn("tokens", words_of(masked)).select("doc_id", *KEY, "line_no", *parsed)
+    return lines.select("doc_id", *KEY, "line_no", F.xxhash64(length, route).alias("leaf"), "line")
 
 
 def _frequencies() -> list[Column]:
