@@ -60,8 +60,8 @@ def test_suffix_array_finds_every_occurrence_of_every_pattern_suffix(symbols, pa
         for place in index.order[low:high]
     }
     runs = [(start, length) for start in range(len(pattern)) for length in range(1, len(pattern) - start)]
-    places = range(len(symbols))
-    assert found == {(at, n, place) for at, n in runs for place in places if symbols[place : place + n] == pattern[at : at + n]}
+    placed = [(start, length, place) for start, length in runs for place in range(len(symbols))]
+    assert found == {(at, n, place) for at, n, place in placed if symbols[place : place + n] == pattern[at : at + n]}
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 600])
@@ -99,8 +99,10 @@ def test_empty_tables(spark):
 
 
 def test_job_matches_brute_force(spark, small_dir):
-    tables = database(small_dir)
-    results = brute_force(tables.sql("SELECT doc_id, text FROM documents").fetchall(), tables.sql("FROM benchmark").fetchall())
-    expected = [(*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bad) for *counts, ids, bad in results]
+    rows = database(small_dir).sql("SELECT doc_id, text FROM documents").fetchall()
+    expected = [
+        (*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), contaminated)
+        for *counts, ids, contaminated in brute_force(rows, database(small_dir).sql("FROM benchmark").fetchall())
+    ]
     found = jobs.benchmark_contamination(spark, small_dir)
     assert_rows(found.select(found.columns[:6]), expected)

@@ -13,11 +13,14 @@ from tests.llm.corpora import ODD_ROWS, corpus, edited, lowered, prose, spaced_w
 from tests.support import assert_rows, database, tuples
 
 
+def shingles(text: str | None, width: int) -> set[str]:
+    words = spaced_words(lowered(text))
+    return {" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+
+
 def brute_force(rows, width: int, similarity: str) -> list[tuple]:
-    sets = []
-    for words in (spaced_words(lowered(text)) for _, text in rows):
-        sets.append({" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))})
-    groups, links, (part, whole) = [{row} for row in range(len(rows))], Counter(), Fraction(similarity).as_integer_ratio()
+    sets, (part, whole) = [shingles(text, width) for _, text in rows], Fraction(similarity).as_integer_ratio()
+    groups, links = [{row} for row in range(len(rows))], Counter()
     for (left, own), (right, other) in combinations(enumerate(sets), 2):
         if 0 < part * max(len(own), len(other)) <= whole * min(len(own), len(other)):
             shared = len(own & other)
@@ -26,14 +29,14 @@ def brute_force(rows, width: int, similarity: str) -> list[tuple]:
                 merged = groups[left] | groups[right]
                 for member in merged:
                     groups[member] = merged
-    least = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    least = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return [(doc_id, len(sets[row]), least[row], links[row]) for row, (doc_id, _) in enumerate(rows)]
 
 
 def tangled_rows() -> list[tuple]:
     """Near copies on both sides of the threshold, a long chain of edits, exact copies, and texts of few words."""
-    chance = random.Random(0)
-    texts = [edited(prose(group, 20 + 30 * group), copy, chance.randrange(5)) for group in range(5) for copy in range(40)]
+    chance, originals = random.Random(0), [prose(group, 20 + 30 * group) for group in range(5)]
+    texts = [edited(original, copy, chance.randrange(5)) for original in originals for copy in range(40)]
     texts.append(prose("chain", 120))
     for step in range(40):
         texts.append(edited(texts[-1], step, 1))
@@ -50,7 +53,8 @@ def test_groups_match_brute_force(spark, tiny_broadcasts):
 
 @pytest.mark.parametrize("width, similarity", [(5, "0.8"), (2, "0.5")])
 def test_every_link_is_counted_once(spark, width, similarity):
-    found = similar_groups(corpus(spark, tangled_rows()), width, float(similarity), count_links=True, block_shingles=900)
+    docs = corpus(spark, tangled_rows())
+    found = similar_groups(docs, width, float(similarity), count_links=True, block_shingles=900)
     assert_rows(found, brute_force(tangled_rows(), width, similarity))
 
 

@@ -1,4 +1,3 @@
-import math
 from collections import Counter
 
 import numpy as np
@@ -30,13 +29,15 @@ def brute_force(text: str) -> tuple[str, float]:
             counts = [Counter(term for own in words for term in terms(own, size)) for words in by_language]
             floor = 0.1 / max(count.total() for count in counts)
             if known := [term for term in terms(word, size) if any(term in count for count in counts)]:
-                total += np.mean([[math.log10(count[term] / count.total() or floor) for count in counts] for term in known], 0)
+                shares = [[count[term] / count.total() or floor for count in counts] for term in known]
+                total += np.log10(shares).mean(axis=0)
                 break
     return list(SYLLABLES)[total.argmax()], float(1 / (10 ** (total - total.max())).sum())
 
 
 def test_matches_brute_force_through_every_level_of_backoff(spark, tiny_broadcasts):
-    texts = ["kaka", "KAMI", "kakakakakaka", "zzölözz", "zéz", "zzzz", "k", *(prose(9, 3, parts) for parts in SYLLABLES.values())]
+    texts = ["kaka", "KAMI", "kakakakakaka", "zzölözz", "zéz", "zzzz", "k"]
+    texts += [prose(9, 3, parts) for parts in SYLLABLES.values()]
     model = fitted(spark, [*TRAINING, (None, "aa"), ("not learned", None)])
     expected = [(number, *brute_force(text)) for number, text in enumerate(texts)]
     assert_rows(model.predict(corpus(spark, enumerate(texts))), expected)

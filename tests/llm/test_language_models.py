@@ -51,11 +51,11 @@ def test_familiar_text_is_cheaper_and_both_kinds_of_learning_help(model):
 
 
 def test_no_text_affects_another(spark, model):
-    scored = model.score(corpus(spark, ODD_ROWS)).collect()
-    assert len(scored) == len(ODD_ROWS)
-    for row in scored:
-        assert row.n_bytes == len(" ".join(spaced_words(row.text)).encode()) + 1
-        assert 0 < row.bits == pytest.approx(code_lengths(model, [lowered(row.text)])[0], rel=1e-5)
+    docs = corpus(spark, ODD_ROWS, 1)
+    for (doc_id, text, *_), row in zip(docs.collect(), model.score(docs).collect(), strict=True):
+        assert row.doc_id == doc_id
+        assert row.bits / row.bits_per_byte == pytest.approx(len(" ".join(spaced_words(text)).encode()) + 1)
+        assert 0 < row.bits == pytest.approx(code_lengths(model, [lowered(text)])[0], rel=1e-5)
 
 
 def test_fit_does_not_depend_on_the_partitions(spark, model):

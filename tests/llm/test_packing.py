@@ -22,7 +22,7 @@ def expected_pieces(rows, file: str, window: int) -> list[tuple]:
     tokenizer, pieces = Tokenizer.from_file(file), []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], TOKEN)
-        pieces += [(doc_id, start, len(ids), ids[start : start + window].tobytes()) for start in range(0, len(ids), window)]
+        pieces += [(doc_id, at, len(ids), ids[at : at + window].tobytes()) for at in range(0, len(ids), window)]
     return pieces
 
 
@@ -61,9 +61,10 @@ def test_result_does_not_depend_on_the_partitions(spark):
     assert pack(corpus(spark, []), tokenizer_file(), 1).count() == 0
 
 
-@pytest.mark.parametrize("texts, ids", [(["a a", "a"], [320, 320, 1, 320, 1, 0, 0, 0]), (["a a", None], [320, 320, 1, 1])])
-def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, texts, ids):
-    (row,) = sequences(pack(corpus(spark, enumerate(texts)), tokenizer_file(), 1, window=8), pad_id=0, window=8).collect()
+@pytest.mark.parametrize("text, ids", [("a", [320, 320, 1, 320, 1, 0, 0, 0]), (None, [320, 320, 1, 1])])
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, text, ids):
+    pieces = pack(corpus(spark, enumerate(["a a", text])), tokenizer_file(), 1, window=8)
+    (row,) = sequences(pieces, pad_id=0, window=8).collect()
     assert np.frombuffer(row.ids, TOKEN).tolist() == ids
 
 

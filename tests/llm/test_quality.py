@@ -44,20 +44,25 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
 
 
 def test_rules_are_ordered_by_further_rejections_per_cost():
-    shares = {(True, True, False): 0.4, (False, True, False): 0.1, (False, False, True): 0.2, (False, False, False): 0.3}
+    shares = {(1, 1, 0): 0.4, (0, 1, 0): 0.1, (0, 0, 1): 0.2, (0, 0, 0): 0.3}
     cascade = Cascade.ordered(dict.fromkeys(["cheap", "overlapping", "other"]), shares, [1.0, 2.0, 3.0])
-    assert [(step.name, step.selectivity) for step in cascade.steps] == [("cheap", 0.4), ("other", 0.2), ("overlapping", 0.1)]
+    assert [step.name for step in cascade.steps] == ["cheap", "other", "overlapping"]
+    assert [step.selectivity for step in cascade.steps] == [0.4, 0.2, 0.1]
 
 
 def test_measured_cost_puts_the_quicker_of_two_equal_rules_first(spark):
-    rules = {"slow": lambda text: RULES["repeats_itself"](text) | text.startswith("k"), "quick": lambda text: text.startswith("k")}
+    rules = {
+        "slow": lambda text: RULES["repeats_itself"](text) | text.startswith("k"),
+        "quick": lambda text: text.startswith("k"),
+    }
     cascade = Cascade.fit(corpus(spark, [(seed, prose(seed, 5000)) for seed in range(100)]), rules)
     assert [step.name for step in cascade.steps] == ["quick", "slow"]
 
 
 def test_later_rules_never_see_a_rejected_text(spark):
-    steps = [Step("all", lambda text: F.length(text) >= 0, 1, 1), Step("fails", lambda text: F.raise_error(text).isNull(), 0, 1)]
-    assert Cascade(steps).keep(corpus(spark, ODD_ROWS)).count() == 0
+    rejects_all = Step("rejects_all", lambda text: F.length(text) >= 0, 1, 1)
+    fails = Step("fails", lambda text: F.raise_error(text).isNull(), 0, 1)
+    assert Cascade([rejects_all, fails]).keep(corpus(spark, ODD_ROWS)).count() == 0
 
 
 def test_filter_keeps_rows_as_they_are_without_python(spark):

@@ -34,10 +34,12 @@ def pattern_spans(text: str | None) -> list[tuple]:
 @pytest.fixture(scope="module")
 def scanner(spark):
     chance = random.Random(1)
-    rows = [
-        (seed, f'{prose(seed, 9)} token = "{chance.randbytes(20).hex()}" {prose(-seed, 9)} {prose(seed, 4).replace(" ", "")} end')
-        for seed in range(150)
-    ]
+
+    def leaky(seed: int) -> str:
+        long_word = prose(seed, 4).replace(" ", "")
+        return f'{prose(seed, 9)} token = "{chance.randbytes(20).hex()}" {prose(-seed, 9)} {long_word} end'
+
+    rows = [(seed, leaky(seed)) for seed in range(150)]
     return SecretScanner.fit(evident_findings(corpus(spark, rows + ODD_ROWS[:6])))
 
 
@@ -50,7 +52,8 @@ def test_pattern_matches_are_exact_and_all_kept(spark, scanner):
 
 def test_network_adds_keys_of_unknown_formats_and_leaves_harmless_tokens(spark, scanner):
     keys = ["Zq8Xv2LmT4rB9sKd7WnP3hGy", "kp_9fQ2xV7bN1mZ5cR8tY3wL6jD0aS4", "MZ3W6YT2OJ7A4KQ5RB2XH6VD"]
-    harmless = ["internationalisation", "getElementsByTagName", "123e4567-e89b-12d3-a456-426614174000", "my-first-post-2024"]
+    harmless = ["internationalisation", "getElementsByTagName", "my-first-post-2024"]
+    harmless.append("123e4567-e89b-12d3-a456-426614174000")
     rows = [(number, f"{prose(number, 8)} {token} {prose(-number, 8)}") for number, token in enumerate(keys + harmless)]
     found = indexed(scanner.scan(corpus(spark, rows)), "doc_id").spans
     assert [text[span["start"] : span["end"]] for number, text in rows for span in found[number]] == keys

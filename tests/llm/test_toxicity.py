@@ -31,7 +31,8 @@ def model(spark):
 
 
 def test_finds_insults_anywhere_in_a_text(spark, model):
-    rows = [(1, insulting(99, 60)), (2, prose("clean", 3000) + " Grubnix, SNARFLE and dorkwab!"), (3, prose("clean", 3000))]
+    clean = prose("clean", 3000)
+    rows = [(1, insulting(99, 60)), (2, f"{clean} Grubnix, SNARFLE and dorkwab!"), (3, clean)]
     scores = indexed(model.score(corpus(spark, rows)), "doc_id")
     assert list(scores.score >= 0.5) == [True, True, False]
     assert scores.best_saving[2] > scores.best_saving[3]

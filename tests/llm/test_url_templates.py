@@ -10,7 +10,8 @@ from tests.support import assert_matches_sql, assert_rows, final_plan, indexed
 
 
 def pages(spark, rows):
-    table = literal_table(spark, [(number, *row) for number, row in enumerate(rows)], "page_id long, url string, label int")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    table = literal_table(spark, numbered, "page_id long, url string, label int")
     return table.select("*", *(F.lit(0).alias(name) for name in ("host", "path", "template", "name", "uses", "rule")))
 
 
