@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from modelyard.jobs.datasets import table_path
 from modelyard.llm import quality
-from modelyard.llm.corpus import whole_text
+from modelyard.llm.corpus import settled_lookup, whole_text
 from modelyard.llm.decontamination import benchmark_overlap
 from modelyard.llm.jaccard_join import similar_groups
 from modelyard.llm.language_id import LanguageIdentifier
@@ -57,10 +57,11 @@ def held_out(parts: int, remainder: int) -> Column:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, learned from the labelled ones."""
-    labels = read_table(spark, data_dir, "labels").where(~held_out(5, 0)).selectExpr("doc_id", "toxic AS label")
-    model = ToxicityModel.fit(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    docs, labels = documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out(5, 0))
+    known = settled_lookup(labels.selectExpr("doc_id", "toxic", "1 AS uses"), ["doc_id"], "labels")
+    model = ToxicityModel.fit(known.attach(docs.select("doc_id", "text"), {"label": "toxic"}))
     predicted = F.expr("int(score >= 0.5) AS predicted")
-    return model.score(documents(spark, data_dir)).select("doc_id", held_out(5, 0), "score", predicted, "best_saving")
+    return model.score(docs).select("doc_id", held_out(5, 0), "score", predicted, "best_saving")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,4 +163,5 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def visible_text(html: Column) -> Column:
     """A page without its head, scripts, navigation, comments, tags and entities."""
     body = F.regexp_replace(html, r"(?is)<(head|script|style|nav|footer)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)", "")
-    return F.regexp_replace(F.regexp_replace(body, r"(?i)<(?:p|br|div|li|h\d)\b[^<>]*>", "\n"), r"<[^<>]*>|&#?\w+;", " ")
+    lines = F.regexp_replace(body, r"(?i)<(?:p|br|div|li|h\d)\b[^<>]*>", "\n")
+    return F.regexp_replace(lines, r"<[^<>]*>|&#?\w+;", " ")

@@ -149,14 +149,18 @@ def _sample(labelled: DataFrame, limit: int) -> pa.Table:
 
 def _document_counts(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:
     """The sample's words, and in how many documents each stands, by fold and label."""
-    words = split_words(sample["text"].combine_chunks(), ALPHANUMERIC)
-    pairs = np.sort(words.rows << 32 | words.ids)
-    pairs = pairs[run_starts(pairs)]
-    rows, ids = pairs >> 32, pairs & 0xFFFFFFFF
-    counts = np.zeros((_FOLDS, 2, len(words.vocabulary)), np.int32)
-    np.add.at(counts, (sample["fold"].to_numpy()[rows], sample["label"].to_numpy()[rows], ids), 1)
-    alphabetical = pc.sort_indices(words.vocabulary).to_numpy()
-    return words.vocabulary.take(alphabetical), counts[:, :, alphabetical]
+    vocabularies, spreads = [], []
+    for fold, label in np.ndindex(_FOLDS, 2):
+        part = sample.filter((pc.field("fold") == fold) & (pc.field("label") == label))
+        words = split_words(part["text"].combine_chunks(), ALPHANUMERIC)
+        pairs = np.sort(words.rows << 32 | words.ids)
+        vocabularies.append(words.vocabulary)
+        spreads.append(np.bincount(pairs[run_starts(pairs)] & 0xFFFFFFFF))
+    vocabulary = pa.concat_arrays(vocabularies).unique().sort()
+    counts = np.zeros((2 * _FOLDS, len(vocabulary)), np.int32)
+    for row, own, spread in zip(counts, vocabularies, spreads):
+        row[pc.index_in(own, vocabulary).to_numpy()] = spread
+    return vocabulary, counts.reshape(_FOLDS, 2, len(vocabulary))
 
 
 def _train(vocabulary: pa.Array, counts: np.ndarray, size: int) -> Dictionaries:
