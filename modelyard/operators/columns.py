@@ -11,8 +11,8 @@ from pyspark.sql.types import IntegralType
 from modelyard.functions.expressions import quoted
 from modelyard.functions.numeric import is_finite
 from modelyard.functions.vectors import largest_element
-from modelyard.params import Setting, Stage, one_of, positive_integer, text, texts
-from modelyard.runtime.frames import require_absent, require_columns, spread
+from modelyard.params import Setting, Stage, one_of, positive_integer, sql_expression, sql_expressions, text, texts
+from modelyard.runtime.frames import partition_by_key, require_absent, require_columns
 from modelyard.runtime.scratch import store
 
 
@@ -41,7 +41,7 @@ class ColumnRenamer(Stage):
 class ColumnSelector(Stage):
     """Keeps the listed columns or SQL expressions. Early in a spec, it keeps unused columns out of the caches."""
 
-    columns = Setting("column names, or expressions such as 'm_wwbb AS label'", texts)
+    columns = Setting("column names, or expressions such as 'm_wwbb AS label'", sql_expressions)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.selectExpr(*self.settings.columns)
@@ -50,7 +50,7 @@ class ColumnSelector(Stage):
 class RowFilter(Stage):
     """Keeps the rows that meet a condition and have finite numbers in the listed columns."""
 
-    condition = Setting("an SQL condition", text, "true")
+    condition = Setting("an SQL condition", sql_expression, "true")
     finiteCols = Setting("columns that must not be null, NaN or infinite", texts, [])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -62,7 +62,19 @@ class Materializer(Stage):
     """Writes the table to the shared folder, so that later passes do not repeat a costly read or join."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return spread(store(dataset, "stage"))
+        return store(dataset, "stage")
+
+
+class KeyPartitioner(Stage):
+    """Partitions and orders the rows by a key, so that a seeded model does not depend on how its input is filed."""
+
+    keys = Setting("the columns that identify a row", texts)
+    partitions = Setting("how many to make; by default spark.sql.shuffle.partitions", positive_integer, None)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        settings = self.settings
+        keys = [quoted(key) for key in require_columns(dataset, settings.keys)]
+        return partition_by_key(dataset, keys, settings.partitions)
 
 
 class Confidence(Stage):

@@ -20,7 +20,7 @@ from modelyard.functions.expressions import quoted
 from modelyard.functions.vectors import width_metadata
 from modelyard.operators.lookup import Lookup
 from modelyard.params import DEFAULT_SEED, Learner, Setting, Settings, integer, positive_integer, text
-from modelyard.runtime.frames import require_absent, require_columns, spread
+from modelyard.runtime.frames import partition_by_key, require_absent, require_columns
 from modelyard.runtime.scratch import store
 
 # A neighbour adds to this many slots. The number is odd, so its signs cannot cancel out.
@@ -48,7 +48,7 @@ class ContextEmbedder(Learner):
             F.sum("uses").alias("occurrences"), F.sum("meetings").alias("company"), F.count("*").alias("partners")
         )
         words = Lookup.build(margins.where(F.col("occurrences") >= settings.minCount), ["word"], "partners")
-        affinities = _affinities(spread(pairs, task_bytes=64 * 1024), words)
+        affinities = _affinities(partition_by_key(pairs, ["word", "neighbour"]), words)
         vectors = _project(affinities, settings.vectorSize, settings.seed)
         counted = vectors.join(words.table.select("word", "occurrences"), "word")
         return ContextEmbedderModel(settings, Lookup.build(counted, ["word"], "occurrences"))

@@ -23,7 +23,7 @@ from modelyard.operators.lookup import Lookup
 from modelyard.params import DEFAULT_SEED, Learner, Setting, Settings, integer, number, positive_integer, text
 from modelyard.runtime.caching import cached
 from modelyard.runtime.frames import require_absent, require_columns
-from modelyard.runtime.scratch import store
+from modelyard.runtime.scratch import ScratchTable
 
 
 class RatingFactorizer(Learner):
@@ -49,13 +49,20 @@ class RatingFactorizer(Learner):
         # Items start nearly alike, so the first step gives each user its mean rating and later steps refine that.
         noise = f"xxhash64({settings.seed}L, slot, item) / 9.2e19"
         start = F.expr(f"transform(sequence(1, {settings.rank}), slot -> if(slot = 1, 1D, {noise}))")
-        users = items = None
+        factors: dict[str, Lookup] = {}
+        tables: dict[str, ScratchTable] = {}
         with cached(merged) as cells:
-            for _ in range(settings.maxIter):
-                with_items = items.attach(cells, {"known": "factors"}) if items else cells.withColumn("known", start)
-                users = _stored(self._solve(with_items, "user"), "user", like=users)
-                items = _stored(self._solve(users.attach(cells, {"known": "factors"}), "item"), "item", like=items)
-        return RatingFactorizerModel(settings, users, items)
+            known = cells.withColumn("known", start)
+            for side in ("user", "item") * settings.maxIter:
+                # Storing cuts the lineage. A side's size never changes, so it is measured only once.
+                solved = ScratchTable(self._solve(known, side))
+                if side in tables:
+                    tables[side].free()
+                    factors[side] = replace(factors[side], table=solved.rows)
+                else:
+                    factors[side] = Lookup.measure(solved.rows, [side], "ratings")
+                tables[side], known = solved, factors[side].attach(cells, {"known": "factors"})
+        return RatingFactorizerModel(settings, factors["user"], factors["item"])
 
     def _solve(self, cells: DataFrame, side: str) -> DataFrame:
         """The best `factors` for one side, given the other side's in the column `known`."""
@@ -78,11 +85,6 @@ class RatingFactorizer(Learner):
         return equations.select(side, "ratings", solve("products", "targets", "ratings").alias("factors"))
 
 
-def _stored(factors: DataFrame, side: str, like: Lookup | None) -> Lookup:
-    """Store a step's factors, which cuts the lineage. Their size never changes, so it is measured only once."""
-    return replace(like, table=store(factors, "factors")) if like else Lookup.build(factors, [side], "ratings")
-
-
 def _sums(terms: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
 

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.params import DEFAULT_SEED, Configurable, Setting, Settings, integer, numbers, texts
+from modelyard.params import DEFAULT_SEED, Configurable, Setting, Settings, integer, numbers, sql_expressions
 from modelyard.runtime.scratch import store
 
 _HASH_DIGITS = 8
@@ -69,7 +69,7 @@ class KeyedSplitter(Splitter):
     """
 
     weights = Setting("the parts' relative sizes", numbers)
-    keys = Setting("columns or SQL expressions that make up the key, joined by colons", texts)
+    keys = Setting("columns or SQL expressions that make up the key, joined by colons", sql_expressions)
     seed = Setting("another seed gives an independent split", integer, DEFAULT_SEED)
 
     def _check(self, settings: Settings) -> None:

@@ -31,6 +31,15 @@ def positive_integer(value: Any) -> int:
     return integer(value)
 
 
+def sql_expression(value: Any) -> str:
+    """Text whose syntax is checked when a spec is loaded."""
+    return text(value)
+
+
+def sql_expressions(value: Any) -> list[str]:
+    return texts(value)
+
+
 def one_of(*choices: str) -> Callable[[Any], str]:
     def convert(value: Any) -> str:
         if value not in choices:

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, so that two spellings of one place are equal."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without markers and checksums. A missing folder is empty."""
     file_system, hadoop_path = _locate(spark, folder)
@@ -53,15 +59,21 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def removable_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], object]]:
+    """Create a folder with a new name under `parent`. Returns it with a function that removes that folder."""
+    folder = make_temporary_folder(spark, parent)
+    file_system, hadoop_path = _locate(spark, folder)
+    return folder, lambda: file_system.delete(hadoop_path, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a new name under `parent`, and remove that folder when the block ends."""
-    folder = make_temporary_folder(spark, parent)
+    folder, remove = removable_folder(spark, parent)
     try:
         yield folder
     finally:
-        file_system, hadoop_path = _locate(spark, folder)
-        file_system.delete(hadoop_path, True)
+        remove()
 
 
 def new_attempt(folder: str) -> str:

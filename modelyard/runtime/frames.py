@@ -59,7 +59,8 @@ def spread(scan: DataFrame, task_bytes: int = 512 * 1024) -> DataFrame:
     """Deal a file scan out over the cores if it has too few files to keep them busy.
 
     Use it ahead of work that is heavy per row; `task_bytes` is how much of the files is worth a task of its own. An
-    input with a full split for every core is never shuffled.
+    input with a full split for every core is never shuffled. Nothing whose result depends on the partitions may
+    follow it directly; see `partition_by_key`.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(scan)
@@ -67,3 +68,14 @@ def spread(scan: DataFrame, task_bytes: int = 512 * 1024) -> DataFrame:
         return scan
     tasks = min(cores, math.ceil(size / task_bytes))
     return scan.repartition(tasks) if tasks >= 2 * max(1, len(scan.inputFiles())) else scan
+
+
+def partition_by_key(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Give each row a partition and a place in it that depend only on its `keys`, and not on the input's files.
+
+    MLlib samples by partition and position, so only then does a seed repeat a model. The number of partitions is
+    `spark.sql.shuffle.partitions` at every size, or one per core where that is not set.
+    """
+    spark = rows.sparkSession
+    count = partitions or spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return rows.repartition(int(count), *keys).sortWithinPartitions(*keys)

@@ -34,8 +34,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. It lasts as long as the enclosing `scratch_scope` or the application."""
-    folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _application_folder(spark)
-    return files.join(folder, f"{label}-{uuid.uuid4().hex[:12]}")
+    return files.join(_scratch_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _application_folder(spark)
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -63,3 +66,13 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     location = scratch_path(rows.sparkSession, label)
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+class ScratchTable:
+    """Like `store`, for the steps of an iteration: `rows` can be read until `free` is called."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        folder, self.free = files.removable_folder(spark, _scratch_folder(spark))
+        rows.write.parquet(files.join(folder, "rows"))
+        self.rows = spark.read.schema(rows.schema).parquet(files.join(folder, "rows"))
