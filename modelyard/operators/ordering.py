@@ -7,14 +7,19 @@ partitioning, each block is handled on its own, and one number per block carries
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from modelyard.functions.expressions import literal_array
+from modelyard.operators.lookup import Lookup
 from modelyard.runtime.frames import estimated_bytes
 from modelyard.runtime.scratch import scratch_path, store
 
@@ -86,11 +91,24 @@ def running_totals(
 ) -> DataFrame:
     """Add sums up to and including each row, within each group of `keys`. `order` must have no ties in a group.
 
-    `totals` maps each new column to the column that it sums.
+    `totals` maps each new column to the bigint column, without nulls, that it sums.
     """
-    grouped = rows.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
-    blocks = store(grouped.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()), "blocks")
-
+    group = F.to_json(F.struct(*keys)) if keys else F.lit("")
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order).withColumn("_group", group)
+    schema = StructType([*ordered.schema, *(StructField(name, LongType()) for name in totals)])
+    amounts = list(totals.values())
+
+    def sum_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_group, reached = None, 0
+        for batch in batches:
+            ends = pc.run_end_encode(batch["_group"]).run_ends.to_numpy()
+            sums = np.cumsum([batch[amount].to_numpy() for amount in amounts], axis=1, dtype=np.int64)
+            bases = np.insert(sums[:, ends[:-1] - 1], 0, -reached if batch["_group"][0] == open_group else 0, axis=1)
+            sums -= bases.repeat(np.diff(ends, prepend=0), axis=1)
+            open_group, reached = batch["_group"][-1], sums[:, -1]
+            yield pa.record_batch([*batch.columns, *sums], schema.names)
+
+    blocks = store(ordered.mapInArrow(sum_block, schema).withColumn("_block", F.spark_partition_id()), "blocks")
     earlier_blocks = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     # Only a block's first group can have begun in an earlier block, so there are fewer carries than blocks.
     carries = (
@@ -99,9 +117,14 @@ def running_totals(
         .select("_group", "_block", *(F.sum(name).over(earlier_blocks).alias(f"_before_{name}") for name in totals))
         .dropna(how="all", subset=[f"_before_{name}" for name in totals])
     )
-    so_far = Window.partitionBy("_block", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = [
-        (F.sum(amount).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name)
-        for name, amount in totals.items()
-    ]
+    sums = [(F.col(name) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name) for name in totals]
     return blocks.join(F.broadcast(carries), ["_group", "_block"], "left").select(*rows.columns, *sums)
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact `median` of `value`, without its nulls, for each group of `keys`. The keys must not be null."""
+    counts = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    ranked = running_totals(counts, keys, [F.col(value)], {"_rank": "_rows"})
+    sizes = Lookup.build(ranked.groupBy(*keys).agg(F.sum("_rows").alias("_size")), keys, "_size")
+    middle = sizes.attach(ranked, {"_size": "_size"}).where("_size BETWEEN 2 * (_rank - _rows) AND 2 * _rank")
+    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

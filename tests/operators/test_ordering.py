@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from modelyard.operators.ordering import number_rows, running_totals
+from modelyard.operators.ordering import medians, number_rows, running_totals
+from modelyard.runtime.session import scoped_settings
 from tests.support import assert_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -36,4 +37,11 @@ def test_numbers_run_through_the_blocks_of_each_series(spark, rows, monkeypatch)
 def test_running_totals_equal_a_window(rows, keys):
     window = Window.partitionBy(*keys).orderBy(F.desc("rank"))
     expected = tuples(rows.withColumn("total", F.sum("amount").over(window)))
-    assert_rows(running_totals(rows, keys, [F.desc("rank")], {"total": "amount"}), expected)
+    with scoped_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        assert_rows(running_totals(rows, keys, [F.desc("rank")], {"total": "amount"}), expected)
+
+
+@pytest.mark.parametrize("value", ["amount", "nullif(rank % 100, 7)"])
+def test_medians_equal_sparks(rows, value):
+    values = rows.fillna(3).selectExpr("team", f"{value} AS value")
+    assert_rows(medians(values, ["team"], "value"), tuples(values.groupBy("team").agg(F.median("value"))))
