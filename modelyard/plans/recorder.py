@@ -10,13 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.errors import ExperimentError
 from modelyard.operators.execution_metrics import in_phases
 from modelyard.runtime import files
 from modelyard.runtime.scratch import scratch_path, store
 from modelyard.runtime.session import job_property
-from modelyard.sources.event_log import RUN_PROPERTY, parse_events
+from modelyard.sources.event_log import PHASE_PROPERTY, RUN_PROPERTY, STAGE_COMPLETED, parse_events
 
 _DRAIN_TIMEOUT_MS = 300_000
+_ADVICE = "raise spark.scheduler.listenerbus.eventqueue.capacity"
 
 
 @dataclass(frozen=True)
@@ -28,13 +30,29 @@ class Recording:
     run_id: str
 
     def events(self, phases: Sequence[str]) -> DataFrame:
-        """The recording thread's task and stage events in `phases`, without the session's other work."""
+        """The recording thread's task and stage events in `phases`, without the session's other work.
+
+        Raises `ExperimentError` if some of them are missing from the log.
+        """
         log = self.spark.read.text(self.folder).select(
             F.lit(self.spark.sparkContext.applicationId).alias("app_id"),
             (F.monotonically_increasing_id() + 1).alias("line_no"),
             F.col("value").alias("line"),
         )
-        return in_phases(store(parse_events(log), "events"), phases, self.run_id)
+        events = in_phases(store(parse_events(log, phase_property=PHASE_PROPERTY), "events"), phases, self.run_id)
+        _require_whole(events)
+        return events
+
+
+def _require_whole(events: DataFrame) -> None:
+    """Every stage with tasks must have ended, and one that succeeded must have a success for each of its tasks."""
+    stages = events.groupBy("stage_id").agg(
+        F.expr(f"bool_or(event = '{STAGE_COMPLETED}') AS ended"),
+        F.expr("max(if(failure_reason IS NULL, number_of_tasks, 0)) AS tasks"),
+        F.expr("count_if(end_reason = 'Success') AS successes"),
+    )
+    if gap := stages.where("NOT ended OR successes < tasks").first():
+        raise ExperimentError(f"the profile lacks events of stage {gap.stage_id}; {_ADVICE}")
 
 
 @contextmanager
@@ -43,6 +61,7 @@ def record_events(spark: SparkSession) -> Iterator[Recording]:
 
     `spark.eventLog.enabled` cannot be turned on in a running session, and where it is on, its log covers the whole
     application. So this attaches one more of Spark's own log writers, which needs no setting and no web UI.
+    If Spark drops events on the way to it, the block ends in an `ExperimentError`.
     """
     context = spark.sparkContext
     jvm, core = context._jvm, context._jsc.sc()
@@ -55,6 +74,8 @@ def record_events(spark: SparkSession) -> Iterator[Recording]:
         plain_text,
         core.hadoopConfiguration(),
     )
+    dropped = core.listenerBus().metrics().metricRegistry().counter("queue.shared.numDroppedEvents")
+    dropped_before = dropped.getCount()
     writer.start()
     core.addSparkListener(writer)
     try:
@@ -62,6 +83,8 @@ def record_events(spark: SparkSession) -> Iterator[Recording]:
             yield recording
         # Events reach listeners after the job that caused them has returned.
         core.listenerBus().waitUntilEmpty(_DRAIN_TIMEOUT_MS)
+        if lost := dropped.getCount() - dropped_before:
+            raise ExperimentError(f"the profile lacks {lost} events that overflowed their queue; {_ADVICE}")
     finally:
         core.removeSparkListener(writer)
         writer.stop()

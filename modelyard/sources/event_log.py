@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 from modelyard.functions.expressions import evaluated_once, quoted
 from modelyard.operators.lookup import Lookup
 from modelyard.sources.tables import SparkReader
+from modelyard.streaming.copies import drop_numbered_copies
 
+APP_START = "SparkListenerApplicationStart"
+APP_END = "SparkListenerApplicationEnd"
+ENVIRONMENT = "SparkListenerEnvironmentUpdate"
 JOB_START = "SparkListenerJobStart"
 STAGE_COMPLETED = "SparkListenerStageCompleted"
 TASK_END = "SparkListenerTaskEnd"
 
-# Job properties with which an experiment labels its work. A job without a phase goes by its job group.
+JOB_GROUP_PROPERTY = "spark.jobGroup.id"
+# Job properties with which an experiment labels its work, so that it can leave the caller's job group alone.
 PHASE_PROPERTY = "modelyard.phase"
 RUN_PROPERTY = "modelyard.run"
 
@@ -60,7 +65,7 @@ MEASURES = tuple(MEASURE_PATHS)
 
 
 class _Field(NamedTuple):
-    """A column's type and the places in an event where its value may stand; the first one present counts.
+    """A column's type and the place in an event where its value stands. Of two, the first is for completed stages.
 
     Without a type, the column says whether the object at that place is there, and a field inside must be read too.
     """
@@ -74,7 +79,7 @@ _FIELDS = {
     "stage_id": _Field("bigint", [("Stage Info", "Stage ID"), ("Stage ID",)]),
     "stage_attempt_id": _Field("int", [("Stage Info", "Stage Attempt ID"), ("Stage Attempt ID",)]),
     "stage_ids": _Field("array<bigint>", [("Stage IDs",)]),
-    "phase": _Field("string", [("Properties", PHASE_PROPERTY), ("Properties", "spark.jobGroup.id")]),
+    "phase": _Field("string", [("Properties", JOB_GROUP_PROPERTY)]),
     "run_id": _Field("string", [("Properties", RUN_PROPERTY)]),
     "stage_name": _Field("string", [("Stage Info", "Stage Name")]),
     "number_of_tasks": _Field("int", [("Stage Info", "Number of Tasks")]),
@@ -94,6 +99,12 @@ _FIELDS = {
     "has_metrics": _Field(None, [("Task Metrics",)]),
     **{name: _Field("bigint", [path]) for name, path in MEASURE_PATHS.items()},
 }
+# Decoded only on request.
+_APPLICATION_FIELDS = {
+    "app_name": _Field("string", [("App Name",)]),
+    "timestamp": _Field("bigint", [("Timestamp",)]),
+    "executor_instances": _Field("string", [("Spark Properties", "spark.executor.instances")]),
+}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -105,13 +116,16 @@ def parse_events(
     log: DataFrame,
     kinds: Sequence[str] = (JOB_START, STAGE_COMPLETED, TASK_END),
     columns: Iterable[str] = tuple(_FIELDS),
+    phase_property: str = JOB_GROUP_PROPERTY,
 ) -> DataFrame:
     """The events of the given kinds, once each: `app_id`, `line_no`, `event` and `columns`.
 
     Absent fields are null, and lines that are not one whole JSON object are skipped. Only the asked-for fields
     are decoded, and copies are dropped after that, so the raw text is never shuffled. Works on streams too.
+    A job's `phase` is its value of `phase_property`.
     """
-    fields = {name: _FIELDS[name] for name in ("event", *columns)}
+    known = {**_FIELDS, **_APPLICATION_FIELDS, "phase": _Field("string", [("Properties", phase_property)])}
+    fields = {name: known[name] for name in ("event", *columns)}
     # Spark overlooks whatever follows a JSON value. Parsed as the first of two list items, the line must end with it.
     listed = F.expr("concat('[', line, ',null]')")
     objects = F.from_json(listed, f"array<{_json_schema(fields.values())}>", _STRICT_JSON)
@@ -127,13 +141,14 @@ def parse_events(
 
 
 def _drop_copies(events: DataFrame) -> DataFrame:
-    # Copies are equal in every column. A stream keeps less state by key; a batch stays a hash aggregate without one.
-    return events.dropDuplicates(["app_id", "line_no"]) if events.isStreaming else events.distinct()
+    # Copies are equal in every column, so a batch needs no key and stays a hash aggregate.
+    return drop_numbered_copies(events, ["app_id"], "line_no") if events.isStreaming else events.distinct()
 
 
 def _value(field: _Field) -> str:
-    places = (".".join(["get(objects, 0)", *map(quoted, path)]) for path in field.paths)
-    value = f"coalesce({', '.join(places)})"
+    value, *otherwise = (".".join(["get(objects, 0)", *map(quoted, path)]) for path in field.paths)
+    if otherwise:
+        value = f"if(get(objects, 0).Event = '{STAGE_COMPLETED}', {value}, {otherwise[0]})"
     return value if field.data_type else f"{value} IS NOT NULL"
 
 

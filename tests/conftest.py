@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pytest
@@ -9,7 +8,7 @@ from pyspark.sql import SparkSession
 from modelyard.operators.lookup import BROADCAST_BYTES_SETTING
 from modelyard.runtime.session import scoped_settings
 from tests.odd_tables import write_odd_tables
-from tests.support import start_test_session
+from tests.support import start_test_session, tables_dir
 
 
 @pytest.fixture(scope="session")
@@ -19,19 +18,19 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Enough rows for the models that need many to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return tables_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Small tables of several files each, with odd rows and with one key that holds a third of the rows."""
-    return write_odd_tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), tmp_path_factory.mktemp("odd"))
+    return write_odd_tables(tables_dir("sf0.001"), tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture
@@ -48,6 +47,13 @@ def many_partitions(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def few_partitions(spark) -> Iterator[None]:
+    """For models that take hundreds of passes over a few thousand rows."""
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture(params=["usual", "odd"])
 def data_dir(request) -> str:
     if request.param == "usual":

@@ -5,6 +5,15 @@ from __future__ import annotations
 import json
 
 
+def application(moment: str, timestamp: int, name: str | None = None) -> str:
+    return json.dumps({"Event": f"SparkListenerApplication{moment}", "Timestamp": timestamp, "App Name": name})
+
+
+def environment(executors: str) -> str:
+    properties = {"spark.executor.instances": executors}
+    return json.dumps({"Event": "SparkListenerEnvironmentUpdate", "Spark Properties": properties})
+
+
 def job_start(stage_ids: list[int], group: str | None = None) -> str:
     properties = {"spark.jobGroup.id": group} if group else {}
     return json.dumps({"Event": "SparkListenerJobStart", "Stage IDs": stage_ids, "Properties": properties})

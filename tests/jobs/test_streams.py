@@ -69,3 +69,12 @@ def test_scoring_keeps_its_first_model_and_scores_every_row_once(spark, odd_dir,
     expected = design.where(np.isfinite(design)) @ weights
     np.testing.assert_allclose(indexed(scored, "collision_id").prediction, expected)
     assert scored.where("prediction IS NULL").count() == expected.isna().sum() > 0
+
+
+def test_copies_are_remembered_in_far_fewer_state_rows_than_lines(spark, small_dir, tmp_path):
+    streams.stream_stage_metrics(spark, small_dir, tmp_path)
+    checkpoint = f"{tmp_path}/checkpoint"
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    (operator,) = operators.where("operatorName = 'applyInPandasWithState'").select("operatorId").first()
+    state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+    assert 0 < 20 * state.count() < spark.read.parquet(f"{small_dir}/run_logs.parquet").count()

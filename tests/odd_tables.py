@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import datetime
 from math import inf, nan
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from modelyard.jobs.datasets import MEASURES, SAMPLES
-from tests.event_lines import job_start, stage_completed, task_end
+from tests.event_lines import application, environment, job_start, stage_completed, task_end
 
 ODD_TEXTS = [
     *(None, "", " ", "null", "NULL", "\\N", "NaN", '"', '""', "\\", '\\"', "a\tb", "a\nb", "a\r\nb", "\r", "#x"),
@@ -90,6 +91,11 @@ def _run_logs(rows: list[dict]) -> list[dict]:
         *(stage_completed(4), stage_completed(None)),
         *(whole[:-1], whole[:70], whole + whole, whole + " x", f"[{whole}]", "", "null", "{}", whole.replace('"', "'")),
         *(task_end(2, 100 + number, number * number % 977) for number in range(120)),
+        # Fields that belong to other events, or to this library's own runs.
+        json.dumps({**json.loads(task_end(3, 8, 4)), "Stage Info": {"Stage ID": 6, "Stage Attempt ID": 2}}),
+        json.dumps({**json.loads(job_start([6])), "Properties": {"modelyard.phase": "fit"}}),
+        *(application("Start", 5, "first"), application("Start", 7), application("End", 50), application("End", 40)),
+        *(environment("4"), environment("8\n")),
     ]
     odd = [{"app_id": "odd", "line_no": at, "logged_at": _SKIPPED_TIME, "line": line} for at, line in enumerate(lines)]
     return odd + odd[:15]

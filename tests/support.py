@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+import os
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -11,12 +13,20 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from modelyard.plans.recorder import record_events
 from modelyard.runtime.session import job_property, start_session
 
 
+def tables_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def start_test_session(shared: Path) -> SparkSession:
     spark = start_session(
         {
@@ -107,6 +117,16 @@ def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
     jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every query that ran in it."""
+    plans = []
+    with record_events(spark) as recording:
+        yield plans
+    starts = spark.read.text(recording.folder).where("contains(value, 'SparkListenerSQLExecutionStart')")
+    plans += [json.loads(line)["physicalPlanDescription"] for (line,) in starts.collect()]
+
+
 def assert_near_rank(values: pd.Series, found: float, quantile: float, error: float) -> None:
     """`found` is one of the values, at a position within `error` of the quantile's. Ties may take any of theirs."""
     first, last = (values < found).sum() + 1, (values <= found).sum()
