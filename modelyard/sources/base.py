@@ -20,6 +20,9 @@ class Reader(Configurable):
 class Writer(Configurable):
     """Puts a report or a result table somewhere."""
 
+    def target(self, spark: SparkSession) -> str | None:
+        """The full name of the folder or table that this writer needs for itself, if there is one."""
+
     def check_target(self, spark: SparkSession) -> None:
         """Raise if `write` is bound to be refused. An experiment asks this before it spends time on training."""
 

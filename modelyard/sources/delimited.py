@@ -57,13 +57,12 @@ def read_records(spark: SparkSession, location: str, schema: StructType, separat
 
     Fields are named by position, so a blank or misspelt header does no harm. The result has `file_name`, the
     typed fields, and for a bad record a `reason` and its `raw` text; see `modelyard.sources.quarantine`.
+
+    Spark's CSV parser gives up on a whole file over one record with too many fields, so this uses `parse_records`.
+    A task holds one file at a time in memory.
     """
-    options = {**read_options(separator), "nullValue": "", "columnNameOfCorruptRecord": _MISSHAPEN}
-    as_text = ", ".join(f"{quoted(name)} string" for name in [*schema.names, _MISSHAPEN])
-    scan = SparkReader(format="csv", location=location, options=options, schema=as_text).read(spark)
-    # Spark counts a record's fields only if it is asked for all of them, so they travel as one struct.
-    records = scan.select("_metadata.file_name", F.struct(*map(quoted, scan.columns)).alias("_fields"))
-    return _typed(records, schema, separator)
+    scan = SparkReader(format="text", location=location, options={"wholetext": True}).read(spark)
+    return parse_records(scan.select("_metadata.file_name", "value"), "value", schema, separator).drop("record_no")
 
 
 def parse_records(bodies: DataFrame, body: str, schema: StructType, separator: str = "\t") -> DataFrame:

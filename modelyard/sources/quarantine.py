@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from modelyard.runtime.scratch import store
 from modelyard.sources.tables import SparkWriter
 
 REASON = "reason"
@@ -23,6 +24,9 @@ def rejected(parsed: DataFrame, origin: Sequence[str]) -> DataFrame:
 
 
 def quarantine(parsed: DataFrame, origin: Sequence[str], location: str) -> DataFrame:
-    """Write the bad rows to a new Parquet folder and return the good ones."""
-    SparkWriter(format="parquet", location=location).write(rejected(parsed, origin))
-    return accepted(parsed)
+    """Write the bad rows to a new Parquet folder and return the good ones. The input is parsed only once."""
+    writer = SparkWriter(format="parquet", location=location)
+    writer.check_target(parsed.sparkSession)
+    stored = store(parsed, "parsed")
+    writer.write(rejected(stored, origin))
+    return accepted(stored)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.errors import OutputExistsError, SourceError
-from modelyard.params import Setting, Settings, flag, one_of, positive_integer, text, text_options, texts
+from modelyard.params import Setting, Settings, flag, one_of, positive_integer, sql_expressions, text, text_options
 from modelyard.runtime import files
 from modelyard.runtime.frames import spread
+from modelyard.runtime.scratch import store
 from modelyard.sources.base import Reader, Writer
 
 _FILE_FORMATS = frozenset({"avro", "binaryfile", "csv", "json", "libsvm", "orc", "parquet", "text", "xml"})
@@ -47,7 +48,8 @@ class SparkReader(Reader):
     location = Setting("file, folder or glob; left out when the options say where the data is", text, None)
     options = Setting("the format's own options", text_options, {})
     schema = Setting("columns and types in DDL, which saves the pass that infers them", text, None)
-    spread = Setting("deal a small input of few files out over all cores", flag, False)
+    spread = Setting("deal a small input of few files out over all cores, for work that is heavy per row", flag, False)
+    materialize = Setting("parse the input once, into a scratch table that all later passes read", flag, False)
 
     def _check(self, settings: Settings) -> None:
         _check_location(settings)
@@ -56,6 +58,7 @@ class SparkReader(Reader):
         settings = self.settings
         with _plain_errors(settings):
             rows = spark.read.options(**settings.options).load(settings.location, settings.format, settings.schema)
+        rows = store(rows, "source") if settings.materialize else rows
         return spread(rows) if settings.spread else rows
 
 
@@ -66,16 +69,33 @@ class SparkWriter(Writer):
     location = Setting("the folder to create; left out when the options say where the data goes", text, None)
     options = Setting("the format's own options", text_options, {})
     coalesce = Setting("the most part files to write; the last stage runs as many tasks", positive_integer, None)
-    columns = Setting("the columns or SQL expressions to write; all by default", texts, None)
+    columns = Setting("the columns or SQL expressions to write; all by default", sql_expressions, None)
     mode = Setting("what to do if the target exists", one_of("error", "append", "ignore"), "error")
 
     def _check(self, settings: Settings) -> None:
         _check_location(settings)
 
+    def target(self, spark: SparkSession) -> str | None:
+        settings = self.settings
+        if settings.mode == "append":
+            return None
+        if folder := settings.location or settings.options.get("path"):
+            return files.qualified(spark, folder)
+        table = settings.options.get("dbtable")
+        return table and f"{table} in {settings.options.get('url', '').partition(';')[0].partition('?')[0]}"
+
     def check_target(self, spark: SparkSession) -> None:
         settings = self.settings
-        if settings.mode == "error" and settings.location and files.exists(spark, settings.location):
-            raise OutputExistsError(f"{settings.location} already exists")
+        folder, table = settings.location or settings.options.get("path"), settings.options.get("dbtable")
+        is_table = settings.format.lower() == "jdbc"
+        # Planning a read starts no job. It resolves the format, and from a database it fetches the table's columns.
+        probe = spark.read.options(**settings.options) if is_table else spark.read.schema("value string")
+        taken = bool(folder) and files.exists(spark, folder)
+        with suppress(PySparkException, Py4JJavaError), _plain_errors(settings):
+            probe.load(format=settings.format)
+            taken |= is_table
+        if taken and settings.mode == "error":
+            raise OutputExistsError(f"{folder or table} already exists")
 
     def write(self, rows: DataFrame) -> None:
         settings = self.settings

@@ -11,7 +11,7 @@ from tests.support import assert_matches_sql, assert_rows, database, fetch, inde
 
 def test_csv_profile_counts_no_header_as_data(spark, tmp_path):
     (tmp_path / "a.csv").write_text("name,n,share,gap\nx,1,0.5,\n,3000000000,1,\n")
-    (tmp_path / "b.csv").write_text("name,n,share,gap\ny,,2,\n")
+    (tmp_path / "b.csv").write_text('name,n,share,gap\n"two\nlines",,2,\n')
     (tmp_path / "c.csv").write_text("name,n,share,gap\n")
     expected = [
         ("name", 1, False, 2, 1, None),

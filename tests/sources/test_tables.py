@@ -51,7 +51,10 @@ def test_mistakes_in_a_source_get_short_errors(spark, tmp_path):
 
 def test_a_database_table_is_read_over_several_connections(spark, rows):
     options = {**embedded_database(spark), "dbtable": "numbers"}
+    SparkWriter(format="jdbc", options=options).check_target(spark)
     SparkWriter(format="jdbc", options=options).write(rows)
+    with pytest.raises(OutputExistsError):
+        SparkWriter(format="jdbc", options=options).check_target(spark)
     with pytest.raises(OutputExistsError):
         SparkWriter(format="jdbc", options=options).write(rows)
     read = SparkReader(format="jdbc", options=parallel_read_options(spark, options, '"rest"', 3)).read(spark)
@@ -60,3 +63,8 @@ def test_a_database_table_is_read_over_several_connections(spark, rows):
         check_row_count(spark, options, 59)
     assert read.rdd.getNumPartitions() == 3
     assert_rows(read, tuples(rows))
+
+
+def test_a_folder_among_the_options_is_checked_too(spark, tmp_path):
+    with pytest.raises(OutputExistsError):
+        SparkWriter(format="csv", options={"path": str(tmp_path)}).check_target(spark)
