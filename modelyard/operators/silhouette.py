@@ -1,23 +1,31 @@
-"""The mean silhouette of a clustering in two passes, without forming pairs.
+"""The mean silhouette of a clustering, without forming pairs.
 
 The mean squared distance from x to a cluster's members is |x|^2 - 2 x.mean + mean(|member|^2), so a few figures per
 cluster are enough. Cosine distance is half the squared distance between unit vectors and gives the same scores.
+
+The means are a table of their non-zero entries. They are broadcast in blocks of clusters, each of which exceeds the
+broadcast budget by at most one mean, so neither the width nor the number of clusters is limited.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Normalizer
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import vector_entries
-from modelyard.functions.vectors import column_width, is_nonzero
+from modelyard.functions.vectors import is_nonzero, vector_slots, vector_values
+from modelyard.operators.lookup import broadcast_budget
+from modelyard.runtime.frames import stack
+from modelyard.runtime.scratch import store
 
-# The clusters' means are broadcast. They are as large as a k-means model, and no larger than this many numbers.
-MAX_MEAN_ENTRIES = 2**26
+# A slot in which every vector has a one, so that its total is the cluster's size.
+_EVERYWHERE = -1
+_ENTRY_BYTES = 12
 
 # A distance below this share of the terms that it came from is floating-point noise and counts as 0.
 _NOISE = 1e-13
@@ -35,38 +43,53 @@ def silhouette(
         unit = Normalizer(inputCol="point", outputCol="unit").transform(points.where(is_nonzero("point")))
         points = unit.selectExpr("cluster", "unit AS point")
 
-    most = MAX_MEAN_ENTRIES // max(1, column_width(rows, features))
-    figures = Summarizer.metrics("count", "mean", "normL2").summary(F.col("point"))
-    clusters = dict(points.groupBy("cluster").agg(figures).limit(most + 1).collect())
-    if len(clusters) > most:
-        raise ValueError(f"more than {most} clusters of this width cannot be compared")
-    sizes = [size for size, _, _ in clusters.values()]
-    if len(clusters) < 2:
-        return sum(sizes), None
-    described = {name: (size, mean.toArray(), norm.dot(norm) / size) for name, (size, mean, norm) in clusters.items()}
-    shared = rows.sparkSession.sparkContext.broadcast(described)
-
-    @F.arrow_udf("double")
-    def score(vectors: pa.Array, memberships: pa.Array) -> pa.Array:
-        return pa.array(_scores(vectors, memberships.to_numpy(zero_copy_only=False), shared.value))
+    slots, values = F.array_prepend(vector_slots("point"), _EVERYWHERE), F.array_prepend(vector_values("point"), 1.0)
+    entries = points.select("cluster", F.inline(F.arrays_zip(slots, values)).alias("slot", "value"))
+    totals = [F.expr("sum(value) AS total"), F.expr(f"sum(if(slot = {_EVERYWHERE}, 0, value * value)) AS squares")]
+    sums = store(entries.groupBy("cluster", "slot").agg(*totals), "cluster-sums")
+    clusters = sums.groupBy("cluster").agg(F.count("*"), F.expr(f"max(total) FILTER (WHERE slot = {_EVERYWHERE})"))
+    blocks, filled, used = defaultdict(list), 0, 0
+    for name, stored_slots, size in clusters.collect():
+        blocks[filled // broadcast_budget(rows.sparkSession)].append(name)
+        filled, used = filled + _ENTRY_BYTES * stored_slots, used + int(size)
+    if sum(map(len, blocks.values())) < 2:
+        return used, None
+
+    # With several blocks the points need ids, under which each block's distances meet.
+    points = points.withColumn("id", F.monotonically_increasing_id())
+    points = store(points, "points") if len(blocks) > 1 else points
+    distances = stack(_distances(points, sums.where(F.col("cluster").isin(names))) for names in blocks.values())
+    if len(blocks) > 1:
+        distances = distances.groupBy("id").agg(F.max("own").alias("own"), F.min("nearest").alias("nearest"))
+    return used, distances.selectExpr("avg(coalesce(try_divide(nearest - own, greatest(own, nearest)), 0))").first()[0]
+
+
+def _distances(points: DataFrame, sums: DataFrame) -> DataFrame:
+    """Each point's mean distance to the others in its `own` cluster and to the `nearest` other one among `sums`."""
+    described = {}
+    for name, entries in sums.toArrow().to_pandas().sort_values("slot").groupby("cluster"):
+        size = entries["total"].iloc[0]
+        described[name] = size, entries["slot"].to_numpy(), entries["total"].to_numpy() / size, entries["squares"].sum()
+    shared = points.sparkSession.sparkContext.broadcast(described)
+
+    @F.arrow_udf("own double, nearest double")
+    def measure(vectors: pa.Array, memberships: pa.Array) -> pa.Array:
+        slots, values, rows = vector_entries(vectors)
+        count, names = len(vectors), memberships.to_numpy(zero_copy_only=False)
+        squares = np.bincount(rows, values * values, count)
+        own, nearest = np.full(count, np.nan), np.full(count, np.inf)
+        for name, (size, filled, mean, all_squares) in shared.value.items():
+            places = np.searchsorted(filled, slots, "right") - 1
+            products = np.bincount(rows, values * mean[places] * (filled[places] == slots), count)
+            distance = squares + all_squares / size - 2 * products
+            distance[distance < _NOISE * (squares + all_squares / size)] = 0
+            inside = names == name
+            own[inside] = distance[inside] * size / (size - 1) if size > 1 else np.nan
+            nearest[~inside] = np.minimum(nearest, distance)[~inside]
+        return pa.StructArray.from_arrays([pa.array(own, from_pandas=True), nearest], ["own", "nearest"])
 
     try:
-        return sum(sizes), points.select(score(F.unwrap_udt("point"), "cluster").alias("s")).agg(F.avg("s")).first()[0]
+        measured = points.select("id", measure(F.unwrap_udt("point"), "cluster").alias("distances"))
+        return store(measured.select("id", "distances.*"), "distances")
     finally:
         shared.destroy()
-
-
-def _scores(vectors: pa.Array, memberships: np.ndarray, clusters: dict[str, tuple]) -> np.ndarray:
-    slots, values, rows = vector_entries(vectors)
-    count = len(vectors)
-    squares = np.bincount(rows, values * values, count)
-    own, nearest, alone = np.zeros(count), np.full(count, np.inf), np.zeros(count, bool)
-    for name, (size, mean, mean_square) in clusters.items():
-        distance = squares + mean_square - 2 * np.bincount(rows, values * mean[slots], count)
-        distance[distance < _NOISE * (squares + mean_square)] = 0
-        inside = memberships == name
-        own[inside] = distance[inside] * size / max(size - 1, 1)
-        alone[inside] = size == 1
-        nearest[~inside] = np.minimum(nearest, distance)[~inside]
-    larger = np.maximum(own, nearest)
-    return np.divide(nearest - own, larger, out=np.zeros(count), where=(larger > 0) & ~alone)

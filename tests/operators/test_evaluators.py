@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.linalg import Vectors
@@ -10,8 +11,10 @@ from modelyard.operators.evaluators import (
     evaluate_groups,
     evaluate_named,
 )
+from modelyard.operators.lookup import BROADCAST_BYTES_SETTING
 from modelyard.operators.metrics import approximate_roc_area, curve_areas, regression_metrics
-from tests.support import assert_rows, jobs_started, tuples
+from modelyard.runtime.session import scoped_settings
+from tests.support import assert_rows, jobs_started, pairwise_silhouette, tuples
 
 
 @pytest.fixture
@@ -83,3 +86,13 @@ def test_silhouette_of_single_clusters_single_members_and_equal_points(spark, po
     vectors = [(cluster, Vectors.dense(x, 0.7)) for cluster, x in points]
     rows = spark.createDataFrame(vectors, ["prediction", "features"])
     assert Silhouette().evaluate(rows) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("budget", ["16000000", "3000"])
+def test_silhouette_of_many_clusters_of_very_wide_vectors(spark, budget):
+    draw, width = np.random.default_rng(0), 3_231_961
+    dense, clusters = draw.random((120, 30)) * (draw.random((120, 30)) < 0.2), np.minimum(np.arange(1, 121) // 2, 49)
+    vectors = [Vectors.sparse(width, 100_000 * np.flatnonzero(row), row[row > 0]) for row in dense]
+    rows = spark.createDataFrame(zip(clusters.tolist(), vectors), ["prediction", "features"]).coalesce(2)
+    with scoped_settings(spark, {BROADCAST_BYTES_SETTING: budget}):
+        assert Silhouette().evaluate(rows) == pytest.approx(pairwise_silhouette(dense @ dense.T, clusters))
