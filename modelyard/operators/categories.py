@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from modelyard.functions.expressions import quoted
 from modelyard.functions.text import DIGEST_BYTES, compact_key
 from modelyard.functions.vectors import nominal_metadata, sparse_vector, width_metadata
+from modelyard.operators.fitting import PipelineStage
 from modelyard.operators.lookup import FIELD_BYTES, Lookup
 from modelyard.operators.ordering import Numbering, number_rows
-from modelyard.params import Learner, Setting, Settings, Stage, integer, one_of, text, texts
+from modelyard.params import Learner, Setting, Settings, Stage, one_of, text, texts
 from modelyard.runtime.frames import require_absent, require_columns
 
 _METADATA_KEY = "modelyard.categories"
@@ -77,18 +78,30 @@ class Categories:
 class FrequencyIndexer(Learner):
     """Numbers the K values of each column from 0 to K-1 by falling frequency, comparing them as exact text."""
 
-    inputCols = Setting("the columns to number", texts)
-    outputCols = Setting("where their numbers go, as doubles", texts)
+    inputCols = Setting("the columns to number", texts, [])
+    outputCols = Setting("where their numbers go, as doubles", texts, [])
+    inputCol = Setting("a single column to number", text, None)
+    outputCol = Setting("where its numbers go", text, None)
     handleInvalid = Setting(
         "null and unseen values get the number K (keep), lose their row (skip) or fail (error)",
         one_of("keep", "skip", "error"),
         "keep",
     )
-    maxNominal = Setting("mark an output with at most this many numbers as categorical for trees", integer, 0)
+    nominalCols = Setting("the outputs that trees are to treat as unordered categories", texts, [])
+
+    @property
+    def settings(self) -> Settings:
+        """With a single column among the plural ones."""
+        values = vars(super().settings)
+        for single in ("inputCol", "outputCol"):
+            values[f"{single}s"] = [*values[f"{single}s"], *filter(None, [values.pop(single)])]
+        return Settings(**values)
 
     def _check(self, settings: Settings) -> None:
         if not settings.inputCols or len(settings.inputCols) != len(settings.outputCols):
-            raise ValueError("inputCols and outputCols must be equally long and not empty")
+            raise ValueError("there must be as many output columns as input columns, and at least one")
+        if not set(settings.nominalCols) <= set(settings.outputCols):
+            raise ValueError("nominalCols must be among the output columns")
 
     def _fit(self, dataset: DataFrame) -> FrequencyIndexerModel:
         settings = self.settings
@@ -96,6 +109,21 @@ class FrequencyIndexer(Learner):
         return FrequencyIndexerModel(settings, Categories.learn(dataset, settings.inputCols))
 
 
+def merge_indexers(stages: Sequence[PipelineStage]) -> list[PipelineStage]:
+    """The same chain with neighbouring, independent `FrequencyIndexer`s as one, so that they share their scan."""
+    merged: list[PipelineStage] = []
+    for stage in stages:
+        if merged and type(stage) is type(merged[-1]) is FrequencyIndexer:
+            first, second = vars(merged[-1].settings), vars(stage.settings)
+            made, needed = ({name.lower() for name in names} for names in (first["outputCols"], second["inputCols"]))
+            if first["handleInvalid"] == second["handleInvalid"] and not made & needed:
+                joined = {name: first[name] + second[name] for name in ("inputCols", "outputCols", "nominalCols")}
+                merged[-1] = FrequencyIndexer(**first | joined)
+                continue
+        merged.append(stage)
+    return merged
+
+
 class FrequencyIndexerModel(Model):
     """Holds the `categories` of each input column, in order."""
 
@@ -115,14 +143,14 @@ class FrequencyIndexerModel(Model):
             fails = settings.handleInvalid == "error"
             otherwise = F.raise_error(f"null or unseen value in column {source}") if fails else F.lit(categories.size)
             number = F.coalesce(quoted(output), otherwise).cast("double")
-            numbers.append(number.alias(output, metadata=self._metadata(categories)))
+            numbers.append(number.alias(output, metadata=self._metadata(categories, output)))
         if settings.handleInvalid == "skip":
             rows = rows.dropna(subset=[quoted(output) for output in settings.outputCols])
         return rows.select(*map(quoted, dataset.columns), *numbers)
 
-    def _metadata(self, categories: Categories) -> dict:
+    def _metadata(self, categories: Categories, output: str) -> dict:
         numbers = categories.size + (self.settings.handleInvalid == "keep")
-        nominal = nominal_metadata(numbers) if numbers <= self.settings.maxNominal else {}
+        nominal = nominal_metadata(numbers) if output in self.settings.nominalCols else {}
         return {**categories.metadata, **nominal}
 
 

@@ -4,7 +4,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import RFormula, StringIndexer, VectorAssembler
 
-from modelyard.operators.categories import FrequencyIndexer, IndexDecoder, IndicatorEncoder
+from modelyard.operators.categories import FrequencyIndexer, IndexDecoder, IndicatorEncoder, merge_indexers
 from modelyard.operators.formula import FormulaEncoder
 from modelyard.runtime.frames import literal_table
 from modelyard.runtime.scratch import store
@@ -53,10 +53,10 @@ def test_a_column_without_values_has_no_categories(spark):
     assert (row.number, row.features.size) == (0, 0)
 
 
-@pytest.mark.parametrize(("limit", "as_categories"), [(0, False), (32, True)])
-def test_trees_see_categories_only_on_request(spark, limit, as_categories):
+@pytest.mark.parametrize(("nominal", "as_categories"), [([], False), (["number"], True)])
+def test_trees_see_categories_only_on_request(spark, nominal, as_categories):
     rows = names(spark, *"aaabbc").selectExpr("name", "int(name = 'b') AS label")
-    stages = [indexer(maxNominal=limit), VectorAssembler(inputCols=["number"], outputCol="features")]
+    stages = [indexer(nominalCols=nominal), VectorAssembler(inputCols=["number"], outputCol="features")]
     tree = Pipeline(stages=[*stages, DecisionTreeClassifier()]).fit(rows).stages[-1]
     assert (" in {" in tree.toDebugString) == as_categories
 
@@ -74,3 +74,12 @@ def test_formula_features_equal_mllibs(spark, formula):
 def test_unsupported_formulas_are_rejected(formula):
     with pytest.raises(ValueError, match="not of the form"):
         FormulaEncoder(formula=formula)
+
+
+def test_indexers_of_one_column_each_are_merged_unless_one_needs_the_other(spark):
+    rows = spark.range(20).selectExpr("id % 3 AS a", "id % 7 AS b")
+    stages = [FrequencyIndexer(inputCol=name, outputCol=f"{name}_number") for name in ("a", "b", "a_number")]
+    merged = merge_indexers(stages)
+    assert [stage.settings.inputCols for stage in merged] == [["a", "b"], ["a_number"]]
+    separate, together = (Pipeline(stages=chain).fit(rows).transform(rows) for chain in (stages, merged))
+    assert_rows(together, tuples(separate))
