@@ -11,15 +11,27 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.errors import ExperimentError
 from modelyard.functions.expressions import literal_array
 from modelyard.functions.vectors import array_total, column_width, is_nonzero, sparse_vector
 from modelyard.operators.columns import ColumnSelector
 from modelyard.operators.fitting import Unfitted
 from modelyard.params import DEFAULT_SEED, Learner, Setting, Stage, integer, positive_integer, text
 
+MODEL_BYTES_SETTING = "spark.modelyard.modelBytes"
+DEFAULT_MODEL_BYTES = 1024 * 1024 * 1024
+
 _DIRECTION = "_direction"
 
 
+def check_dense_model(rows: DataFrame, features: str, k: int) -> None:
+    """Refuse, before any training, a model of `k` dense vectors that is too large to gather and to broadcast."""
+    size = 8 * k * column_width(rows, features)
+    limit = int(rows.sparkSession.conf.get(MODEL_BYTES_SETTING, str(DEFAULT_MODEL_BYTES)))
+    if size > limit:
+        raise ExperimentError(f"the model would take {size} bytes; hash the features or raise {MODEL_BYTES_SETTING}")
+
+
 class SphericalKMeans(Learner):
     """K-means with centres of unit length. For unit vectors, the nearest by angle is also the nearest by distance.
 
@@ -36,6 +48,7 @@ class SphericalKMeans(Learner):
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         settings = self.settings
+        check_dense_model(dataset, settings.featuresCol, settings.k)
         directed = DirectionFiller(inputCol=settings.featuresCol, size=column_width(dataset, settings.featuresCol))
         kmeans = KMeans(**vars(settings) | {"featuresCol": _DIRECTION, "distanceMeasure": "cosine", "solver": "row"})
         nonzero = dataset.where(is_nonzero(settings.featuresCol))

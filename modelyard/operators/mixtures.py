@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +16,8 @@ from modelyard.functions.expressions import quoted
 from modelyard.params import DEFAULT_SEED
 from modelyard.runtime.caching import cached
 
+_DRAWS_PER_START = 5
+
 
 class Component(NamedTuple):
     """One normal distribution of a mixture."""
@@ -26,23 +28,65 @@ class Component(NamedTuple):
 
 
 def fit_mixture(
-    rows: DataFrame, k: int, key: str, min_deviation: float = 1e-3, tolerance: float = 3e-4, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    k: int,
+    key: str,
+    variance_floor: float = 1e-6,
+    tolerance: float = 3e-4,
+    max_rounds: int = 100,
+    seed: int = DEFAULT_SEED,
 ) -> list[Component]:
     """Fit `k` normal distributions to `features`, until the mean log-likelihood gains less than `tolerance`.
 
-    A component that settles on a much-repeated vector would shrink until its covariance is singular. Blurring each
-    row by noise drawn from its unique `key` keeps every component about `min_deviation` wide or wider.
+    A component that settles on a much-repeated vector would shrink until its covariance is singular. So the share
+    `variance_floor` of each feature's overall variance is added to every component's, which MLlib cannot do. The fit
+    starts from rows drawn by their unique `key`, and is the same in whatever units the features are.
     """
-    noise = f"xxhash64({seed}L, slot, {quoted(key)}) * {math.sqrt(3) * min_deviation / 2**63}D"
-    blurred = rows.select(key, vector_to_array(F.col("features")).alias("_x")).select(
-        array_to_vector(F.expr(f"transform(_x, (value, slot) -> value + {noise})")).alias("features")
-    )
-    with cached(blurred):
-        if not (count := blurred.count()):
+    with cached(rows.select(key, vector_to_array(F.col("features")).alias("_x"))) as points:
+        drawn = points.orderBy(F.xxhash64(F.lit(seed), quoted(key))).limit(_DRAWS_PER_START * k).collect()
+        if not drawn:
             return []
-        model = GaussianMixture(k=k, tol=tolerance * count, seed=seed).fit(blurred)
-    pairs = zip(model.weights, model.gaussians)
-    return [Component(weight, gaussian.mean.toArray(), gaussian.cov.toArray()) for weight, gaussian in pairs]
+        width = len(drawn[0]["_x"])
+        starts = np.resize([row["_x"] for row in drawn], (k, _DRAWS_PER_START, width)).mean(axis=1)
+        (overall,), _ = _improve(points, [Component(1.0, starts[0], np.eye(width))], np.zeros(width))
+        variances = overall.covariance.diagonal()
+        floor = variance_floor * np.where(variances > (1e-12 * overall.mean) ** 2, variances, 1.0)
+        components, reached = [Component(1 / k, start, np.diag(variances + floor)) for start in starts], -math.inf
+        for _ in range(max_rounds):
+            components, likelihood = _improve(points, components, floor)
+            if likelihood - reached < tolerance:
+                break
+            reached = likelihood
+    return components
+
+
+def _improve(points: DataFrame, components: Sequence[Component], floor: np.ndarray) -> tuple[list[Component], float]:
+    """One step of expectation maximisation, and the mean log-likelihood before it."""
+    weights, means, covariances = map(np.array, zip(*components))
+    whitening = np.linalg.inv(np.linalg.cholesky(covariances)).swapaxes(1, 2)
+    constants = np.log(weights) - 0.5 * np.linalg.slogdet(2 * math.pi * covariances)[1]
+    k, width = means.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + k * (width + 1) ** 2)
+        for batch in batches:
+            offsets = batch["_x"].flatten().to_numpy().reshape(1, -1, width) - means[:, None]
+            logs = constants[:, None] - 0.5 * np.square(offsets @ whitening).sum(axis=2)
+            densities = np.logaddexp.reduce(logs)
+            # With a one in front of each offset, a single product holds the mass and both moments.
+            terms = np.insert(offsets, 0, 1, axis=2)
+            sums += np.append(densities.sum(), (terms * np.exp(logs - densities)[:, :, None]).swapaxes(1, 2) @ terms)
+        yield pa.record_batch({"slot": np.arange(len(sums)), "value": sums})
+
+    partial = points.select("_x").mapInArrow(add_up, "slot long, value double")
+    likelihood, *sums = (total for _, total in sorted(partial.groupBy("slot").sum("value").collect()))
+    moments = np.reshape(sums, (k, width + 1, width + 1))
+    masses, improved = np.maximum(moments[:, 0, 0], 1e-100), []
+    for mass, mean, own in zip(masses, means, moments):
+        shift = own[0, 1:] / mass
+        covariance = own[1:, 1:] / mass - np.outer(shift, shift) + np.diag(floor)
+        improved.append(Component(mass / masses.sum(), mean + shift, covariance))
+    return improved, likelihood / masses.sum()
 
 
 def with_mixture_posterior(rows: DataFrame, components: Sequence[Component]) -> DataFrame:
@@ -66,11 +110,9 @@ def with_mixture_posterior(rows: DataFrame, components: Sequence[Component]) ->
 
 
 def _weighted_log_density(weight: float, mean: np.ndarray, covariance: np.ndarray) -> str:
-    """SQL for the log of one component's weighted density at `_x`. Directions without variance are left out."""
-    variances, directions = np.linalg.eigh(covariance)
-    spanned = variances > np.finfo(float).eps * len(mean) * max(variances.max(), 0.0)
-    whitening = (directions[:, spanned] / np.sqrt(variances[spanned])).T
-    constant = math.log(weight) - 0.5 * np.log(2 * math.pi * variances[spanned]).sum()
+    """SQL for the log of one component's weighted density at `_x`."""
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+    constant = math.log(weight) - 0.5 * np.linalg.slogdet(2 * math.pi * covariance)[1]
     offsets = [f"(_x[{slot}] - {centre}D)" for slot, centre in enumerate(mean)]
     squares = [f"pow({' + '.join(f'{w}D * {offset}' for w, offset in zip(axis, offsets))}, 2)" for axis in whitening]
     return f"{constant}D - 0.5D * ({' + '.join(squares) or '0D'})"

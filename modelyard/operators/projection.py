@@ -22,7 +22,9 @@ class SignedPCA(Learner):
 
     def _fit(self, dataset: DataFrame) -> Transformer:
         settings = self.settings
-        projection = fit_stage(PCA(**vars(settings)), dataset)
+        # MLlib needs two rows. A single one has no variance, taken twice or not, so any orthonormal axes are right.
+        rows = dataset.union(dataset) if len(dataset.select().take(2)) == 1 else dataset
+        projection = fit_stage(PCA(**vars(settings)), rows)
         if isinstance(projection, Unfitted):
             return projection
         axes = projection.setOutputCol("_unsigned").pc.toArray()

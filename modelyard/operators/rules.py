@@ -1,54 +1,84 @@
-"""Association rules among the terms of documents, and the suggestions that follow from them."""
+"""Association rules among the terms of documents, and the suggestions that follow from them.
+
+Frequent sets are grown one item per round, rarest item first. An item that all baskets of a set have is never added
+to it, since with or without that item the set has the same baskets and the same rules. So one set with `n` such free
+items stands for `2 ** n`, and a much-copied basket does not make the search list all its subsets.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.expressions import literal_array
-from modelyard.operators.lookup import broadcast_budget, row_bytes
+from modelyard.operators.lookup import Lookup
+from modelyard.operators.ordering import number_rows
 from modelyard.operators.terms import Bags
-from modelyard.runtime.scratch import store
+from modelyard.runtime.frames import stack
+from modelyard.runtime.scratch import ScratchTable, store
+
+# An item that every basket has, and that sorts before all others. The search starts from it.
+_ROOT = -1
 
 
 def suggest_terms(bags: Bags, min_support: float, min_confidence: float) -> DataFrame:
-    """Mine rules from the documents' sets of integer terms and apply them to the same documents.
+    """Mine rules from the documents' sets of terms and apply them to the same documents.
 
     A rule applies to a document that has all of its antecedent and lacks its consequent. The result has one row per
-    document and suggested term, with `rule_count` and the highest `confidence` of the rules that lead there.
+    document and suggested term, with `rule_count` and the highest `confidence` of the rules that lead there. A count
+    that does not fit a bigint raises an error.
     """
-    baskets = store(bags.listed().groupBy(bags.document).agg(F.collect_set(bags.term).alias("items")), "baskets")
-    partitions = max(baskets.rdd.getNumPartitions(), baskets.sparkSession.sparkContext.defaultParallelism)
-    miner = FPGrowth(minSupport=min_support, minConfidence=min_confidence, numPartitions=partitions)
-    mined = miner.fit(baskets).associationRules
-    rules = store(mined.selectExpr("antecedent", "consequent[0] AS consequent", "confidence"), "rules")
-    return (
-        applying_rules(baskets, rules)
-        .groupBy(bags.document, F.col("consequent").alias(bags.term))
-        .agg(F.count("*").alias("rule_count"), F.max("confidence").alias("confidence"))
+    listed = store(bags.listed().select(bags.document, bags.term).distinct(), "listed")
+    least = math.ceil(Fraction(str(min_support)) * listed.select(bags.document).distinct().count())
+    frequent = listed.groupBy(bags.term).agg(F.count("*").alias("uses")).where(F.col("uses") >= least)
+    (ranks,) = number_rows(frequent.withColumn("all", F.lit(0)), [F.col("uses"), F.col(bags.term)], "all", 1, "uses")
+    items = ranks.rows(listed.sparkSession).withColumn("item", F.col("number").cast("int"))
+
+    ranked = Lookup.measure(items, [bags.term], "uses").attach(listed, {"item": "item"})
+    baskets = ranked.groupBy(bags.document).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    baskets = store(baskets.withColumn("basket", F.unhex(F.md5(F.col("items").cast("string")))), "baskets")
+    merged = baskets.groupBy("basket", "items").agg(F.count("*").alias("weight"))
+
+    too_many = F.raise_error(F.lit("more rules lead to one term than a bigint can count"))
+    suggestions = _applying_rules(merged, least, min_confidence).groupBy("basket", "weight", "item").agg(
+        F.coalesce(F.sum("rules").try_cast("bigint"), too_many).alias("rule_count"),
+        F.max("confidence").alias("confidence"),
     )
+    named = Lookup.measure(items, ["item"], "uses").attach(suggestions, {bags.term: bags.term})
+    gathered = F.collect_list(F.struct(bags.term, "rule_count", "confidence")).alias("suggestions")
+    by_basket = Lookup.build(named.groupBy("basket", "weight").agg(gathered), ["basket"], "weight")
+    return by_basket.attach(baskets, {"suggestions": "suggestions"}).select(bags.document, F.inline("suggestions"))
 
 
-def applying_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair baskets (`items`) with the rules (`antecedent`, `consequent`) that apply to them.
+def _applying_rules(baskets: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """Rows of a basket, an `item` that it lacks, a number of `rules` that lead there, and their `confidence`."""
+    # A row pairs a set (its `path`) with a basket that holds it, and lists the basket's items that still matter.
+    start = [f"array_prepend(items, {_ROOT}) AS items", f"array({_ROOT}) AS path", "0 AS free"]
+    pairs, found = ScratchTable(baskets.selectExpr("basket", "weight", *start)), []
+    while True:
+        counts = pairs.rows.select("path", "weight", F.explode("items").alias("item")).groupBy("path", "item")
+        counts = counts.agg(F.sum("weight").alias("held"), F.count("*").alias("uses")).where(F.col("held") >= least)
+        figures = ["collect_list(struct(item, held)) AS frequent", "max(held) AS support", "max(uses) AS uses"]
+        sets = Lookup.build(counts.groupBy("path").agg(*map(F.expr, figures)), ["path"], "uses")
 
-    Each rule is filed under one item of its antecedent, so a basket only meets rules that share an item with it.
-    """
-    mentioned = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item"))
-    # Items of rules are frequent, so there are no more of them than the mean basket length over the support.
-    items = sorted(item for (item,) in mentioned.distinct().collect())
-    relevant = F.array_intersect("items", literal_array(items, mentioned.schema["item"].dataType.simpleString()))
-    candidates = baskets.withColumn("items", relevant).withColumn("_anchor", F.explode_outer("items"))
-    filed = rules.withColumn("_anchor", F.col("antecedent")[0])
-
-    if (filed.agg(F.sum(row_bytes(filed))).first()[0] or 0) <= broadcast_budget(rules.sparkSession):
-        met = candidates.join(F.broadcast(filed), "_anchor")
-    else:
-        # Every anchor is a hot key. Baskets keep to a lane by input partition, and each lane gets all the rules.
-        lanes = baskets.sparkSession.sparkContext.defaultParallelism
-        in_every_lane = filed.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        in_one_lane = candidates.withColumn("_lane", F.spark_partition_id() % lanes)
-        met = in_one_lane.join(in_every_lane.hint("merge"), ["_anchor", "_lane"])
-    applies = "NOT array_contains(items, consequent) AND forall(antecedent, item -> array_contains(items, item))"
-    return met.where(applies).drop("_anchor", "_lane")
+        is_later = "element_at(path, -1) <"
+        met = sets.attach(pairs.rows, {"frequent": "frequent", "support": "support"}).withColumn(
+            "free", F.expr(f"free + size(filter(frequent, own -> own.held = support AND {is_later} own.item))")
+        )
+        follows = f"own.held / support >= {min_confidence}D AND NOT array_contains(items, own.item)"
+        antecedents = "CAST(shiftleft(1L, least(free, 62)) AS decimal(28)) * if(free > 62, 4, 1) - int(size(path) = 1)"
+        applying = met.selectExpr("*", f"inline(filter(frequent, own -> {follows}))").selectExpr(
+            "basket", "weight", "item", f"{antecedents} AS rules", "held / support AS confidence"
+        )
+        found.append(store(applying.where("rules > 0"), "rules"))
+
+        open_items = F.expr("array_intersect(items, filter(frequent, own -> own.held < support).item)")
+        added = F.explode(F.expr(f"filter(items, item -> {is_later} item)"))
+        grown = met.withColumn("items", open_items).withColumn("added", added)
+        former = pairs
+        pairs = ScratchTable(grown.selectExpr("basket", "weight", "items", "array_append(path, added) AS path", "free"))
+        former.free()
+        if pairs.rows.isEmpty():
+            return stack(found)

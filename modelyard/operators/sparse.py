@@ -21,21 +21,17 @@ class SlotCompactor(Learner):
     """Drops the slots that are zero in every training row and closes the gaps.
 
     MLlib's linear models ship a dense weight and gradient vector on every pass, so their cost follows the declared
-    width. An unused slot gets weight 0 anyway, which makes the model on the narrow vectors the same model.
+    width. An unused slot gets weight 0 anyway, which makes the model on the narrow vectors the same model. The list of
+    used slots is broadcast; at four bytes each it is at most half as large as one such dense vector.
     """
 
     featuresCol = Setting("the vector column, which is replaced", text, "features")
-    maxSlots = Setting(
-        "the most slots to broadcast, at four bytes each; if more are in use the vectors stay as they are",
-        positive_integer,
-        2**23,
-    )
 
     def _fit(self, dataset: DataFrame) -> Transformer:
         settings = self.settings
         slots = dataset.select(F.explode(nonzero_slots(settings.featuresCol)).alias("slot"))
-        used = slots.distinct().limit(settings.maxSlots + 1).toArrow()
-        if not 0 < len(used) <= settings.maxSlots:
+        used = slots.distinct().toArrow()
+        if not len(used):
             return PipelineModel([])
         return SlotCompactorModel(settings.featuresCol, np.sort(used["slot"].to_numpy()))
 

@@ -1,13 +1,15 @@
-"""Splitting free text into words."""
+"""Splitting free text into words, and counting them."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import RegexTokenizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, StopWordsRemover, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import quoted
-from modelyard.params import Setting, Stage, text
+from modelyard.operators.columns import ColumnSelector
+from modelyard.params import Learner, Setting, Stage, positive_integer, text
 from modelyard.runtime.frames import require_columns
 
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
@@ -24,3 +26,22 @@ class WordTokenizer(Stage):
         (source,) = require_columns(dataset, [settings.inputCol])
         tokenizer = RegexTokenizer(inputCol="_text", outputCol=settings.outputCol, pattern=WORD_PATTERN, gaps=False)
         return tokenizer.transform(dataset.withColumn("_text", F.coalesce(quoted(source), F.lit("")))).drop("_text")
+
+
+class TermCounter(Learner):
+    """Counts every term in a vector of bounded width: the commonest in slots of their own, the rest in shared ones."""
+
+    inputCol = Setting("the list of terms", text, "tokens")
+    outputCol = Setting("their counts", text, "features")
+    ownSlots = Setting("how many of the commonest training terms get a slot each", positive_integer, 2**18)
+    sharedSlots = Setting("how many slots all other terms are hashed to", positive_integer, 2**12)
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        settings = self.settings
+        own = CountVectorizer(inputCol=settings.inputCol, outputCol="_own", vocabSize=settings.ownSlots).fit(dataset)
+        others = StopWordsRemover(inputCol=settings.inputCol, outputCol="_others", caseSensitive=True)
+        # Handed over inside the JVM, since Python would fetch and send the vocabulary one word at a time.
+        others._java_obj.setStopWords(own._java_obj.vocabulary())
+        shared = HashingTF(inputCol="_others", outputCol="_shared", numFeatures=settings.sharedSlots)
+        both = VectorAssembler(inputCols=["_own", "_shared"], outputCol=settings.outputCol)
+        return PipelineModel([own, others, shared, both, ColumnSelector(columns=["* EXCEPT (_own, _others, _shared)"])])

@@ -1,6 +1,7 @@
 """The library's own estimators, against MLlib or NumPy on small rows."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,15 +10,23 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.linalg import Vectors
 
+from modelyard import ExperimentError
 from modelyard.functions.vectors import dense_vector
-from modelyard.operators.clusters import SphericalKMeans
+from modelyard.operators.clusters import MODEL_BYTES_SETTING, SphericalKMeans
 from modelyard.operators.counting_models import MajorityClassifier, TokenNaiveBayes
 from modelyard.operators.embeddings import ContextEmbedder
 from modelyard.operators.factorization import RatingFactorizer
+from modelyard.operators.isotonic import isotonic_curve
 from modelyard.operators.mixtures import fit_mixture, with_mixture_posterior
+from modelyard.operators.projection import SignedPCA
+from modelyard.operators.rules import suggest_terms
 from modelyard.operators.scaling import GapFiller, Standardizer
 from modelyard.operators.sparse import PresenceSelector, SlotCompactor
+from modelyard.operators.terms import Bags
+from modelyard.operators.text import TermCounter
 from modelyard.runtime.frames import literal_table
+from modelyard.runtime.scratch import scratch_path, scratch_scope
+from modelyard.runtime.session import scoped_settings
 from tests.support import assert_rows
 
 
@@ -66,8 +75,47 @@ def test_compacting_slots_changes_no_prediction(wide):
     np.testing.assert_allclose(vectors_by_id(compact, "probability"), vectors_by_id(plain, "probability"))
 
 
-def test_too_many_slots_to_broadcast_leave_the_vectors_alone(wide):
-    assert SlotCompactor(maxSlots=10).fit(wide).transform(wide) is wide
+def test_every_term_is_counted_however_few_get_a_slot_of_their_own(texts):
+    counts = vectors_by_id(TermCounter(ownSlots=2, sharedSlots=3).fit(texts).transform(texts), "features")
+    tokens = [row.tokens for row in texts.orderBy("id").collect()]
+    assert counts.shape[1] == 5 and list(counts.sum(axis=1)) == list(map(len, tokens))
+    assert list(counts[:, 0]) == [own.count("a") for own in tokens]
+
+
+def test_a_model_too_large_to_gather_is_refused_before_training(spark, wide):
+    with scoped_settings(spark, {MODEL_BYTES_SETTING: "7999"}), pytest.raises(ExperimentError, match="8000 bytes"):
+        SphericalKMeans(k=2).fit(wide)
+
+
+def test_a_single_row_is_projected_on_orthonormal_axes(spark):
+    row = spark.createDataFrame([(Vectors.dense(1, 2, 2),)], ["features"])
+    assert SignedPCA(k=3).fit(row).transform(row).first().components.norm(2) == pytest.approx(3)
+
+
+@pytest.mark.parametrize("label", ["id", "-id", "if(id = 0, 1e4, id)", "id + 80 * sin(id / 25) + hash(id) % 40"])
+def test_isotonic_fit_is_exact_across_block_borders(spark, many_partitions, label):
+    rows = spark.range(400).selectExpr("id AS x", f"double({label}) AS y")
+    totals = np.append(0, np.cumsum([row.y for row in rows.collect()]))
+    lengths = np.subtract.outer(np.arange(401), np.arange(401))
+    means = np.subtract.outer(totals, totals) / np.where(lengths, lengths, 1)
+    expected = [(x, 1, float(means[: x + 1, x + 1 :].min(axis=1).max())) for x in range(400)]
+    assert_rows(isotonic_curve(rows, "x", "y"), expected)
+
+
+def suggestions_for_copies(spark, words):
+    baskets = [range(words)] * 10 + [range(1, words), range(2, 12), *([1000 + other] for other in range(68))]
+    rows = [(basket, word, 1) for basket, own in enumerate(baskets) for word in own]
+    return suggest_terms(Bags(literal_table(spark, rows, "id int, word int, n int"), "id", "word", "n"), 0.125, 0.75)
+
+
+def test_rules_from_a_much_copied_basket_are_counted_without_being_listed(spark):
+    lacking = [(11, word, 2**10 - 1, 11 / 12) for word in (1, *range(12, 40))]
+    assert_rows(suggestions_for_copies(spark, 40), [(10, 0, 2**39 - 1, 10 / 11), (11, 0, 2**10 - 1, 10 / 12), *lacking])
+
+
+def test_more_rules_than_can_be_counted_give_a_clear_error(spark):
+    with pytest.raises(Exception, match="than a bigint can count"):
+        suggestions_for_copies(spark, 70)
 
 
 def test_the_svm_refuses_other_labels(wide):
@@ -122,7 +170,7 @@ def test_a_mixture_gives_a_repeated_vector_a_narrow_component_and_true_densities
     components = fit_mixture(rows, 2, "id")
     narrow = min(components, key=lambda component: component.weight)
     assert narrow.weight == pytest.approx(1 / 3)
-    np.testing.assert_allclose(narrow.covariance.diagonal(), 1e-6, rtol=0.3)
+    np.testing.assert_allclose(narrow.covariance.diagonal(), 1e-6 * rows.select("x", "y").toPandas().var(ddof=0))
 
     found = with_mixture_posterior(rows, components).toPandas()
     densities = []
@@ -135,6 +183,22 @@ def test_a_mixture_gives_a_repeated_vector_a_narrow_component_and_true_densities
     assert list(found.component) == list(np.argmax(densities, axis=0))
 
 
+def test_a_mixture_is_the_same_in_any_unit(spark):
+    def fit(unit):
+        rows = spark.range(0, 300, 1, 1).selectExpr("id", f"{unit} * (6 * (id % 2) + randn(1)) AS x")
+        return fit_mixture(rows.select("id", dense_vector(["x"]).alias("features")), 2, "id", max_rounds=5)
+
+    for whole, small in zip(fit(1), fit(0.001), strict=True):
+        np.testing.assert_allclose([small.weight, *small.mean], [whole.weight, *whole.mean / 1000])
+        np.testing.assert_allclose(small.covariance, whole.covariance / 1e6)
+
+
+def test_superseded_factors_are_freed(spark):
+    with scratch_scope(spark):
+        RatingFactorizer(rank=2, maxIter=2).fit(spark.sql("SELECT 1 AS user, 1 AS item, 3D AS rating"))
+        assert len(list(Path(scratch_path(spark, "probe")).parent.iterdir())) == 2
+
+
 @pytest.mark.parametrize("seen", [[], [3.0], [0.1] * 7])
 def test_standardising_without_a_deviation_gives_zero(spark, seen):
     model = Standardizer(inputCol="x", outputCol="z").fit(literal_table(spark, zip(seen), "x double"))
