@@ -8,6 +8,7 @@ from modelyard.errors import ExperimentError, OutputExistsError, SourceError, Sp
 from modelyard.operators.evaluators import AggregateEvaluator
 from modelyard.operators.splitters import Splitter
 from modelyard.params import Learner, Setting, Stage
+from modelyard.plans.components import package_aliases
 from modelyard.plans.experiment import Outcome, prepare_sides, run_experiment
 from modelyard.plans.series import Series
 from modelyard.plans.spec import Spec, load_spec
@@ -33,6 +34,7 @@ __all__ = [
     "Stage",
     "Writer",
     "load_spec",
+    "package_aliases",
     "prepare_sides",
     "run_experiment",
     "scratch_scope",

@@ -7,6 +7,7 @@ import json
 from collections.abc import Sequence
 
 from modelyard.errors import ExperimentError, OutputExistsError, SourceError, SpecError
+from modelyard.plans.components import package_aliases
 from modelyard.plans.experiment import run_experiment
 from modelyard.plans.spec import read_document, session_settings
 from modelyard.runtime.session import start_session
@@ -33,11 +34,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         metavar="NAME=VALUE",
         help="fills ${NAME} in the spec; a value that is valid JSON is read as JSON",
     )
+    parser.add_argument(
+        "--alias",
+        action="append",
+        default=[],
+        metavar="PACKAGE",
+        help="lets the spec name the built-in classes as members of this package",
+    )
     arguments = parser.parse_args(argv)
     variables = dict(arguments.set)
     try:
         spark = start_session(session_settings(read_document(arguments.config, variables)))
-        outcome = run_experiment(spark, arguments.config, variables)
+        outcome = run_experiment(spark, arguments.config, variables, package_aliases(*arguments.alias))
     except (SpecError, SourceError, OutputExistsError, ExperimentError) as error:
         parser.exit(1, f"modelyard: {error}\n")
     print(json.dumps(outcome.metrics))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import importlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from types import ModuleType
 from typing import Any
 
+from py4j.java_gateway import JavaObject
+from pyspark.errors import ParseException
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.wrapper import JavaParams
+from pyspark.sql import SparkSession
 
 from modelyard.operators import categories, columns, counting_models, evaluators, scaling, sparse, splitters
 from modelyard.operators.clusters import SphericalKMeans
@@ -16,8 +20,8 @@ from modelyard.operators.factorization import RatingFactorizer
 from modelyard.operators.formula import FormulaEncoder
 from modelyard.operators.projection import SignedPCA
 from modelyard.operators.terms import BagVectorizer
-from modelyard.operators.text import WordTokenizer
-from modelyard.params import DEFAULT_SEED, Configurable
+from modelyard.operators.text import TermCounter, WordTokenizer
+from modelyard.params import DEFAULT_SEED, Configurable, sql_expression, sql_expressions
 from modelyard.sources.sparse_text import SparseLineParser, SparseTextReader
 from modelyard.sources.tables import SparkReader, SparkWriter
 
@@ -32,6 +36,7 @@ _BUILT_IN_CLASSES = (
     columns.ColumnSelector,
     columns.RowFilter,
     columns.Materializer,
+    columns.KeyPartitioner,
     columns.Confidence,
     columns.WideTableAssembler,
     categories.FrequencyIndexer,
@@ -43,6 +48,7 @@ _BUILT_IN_CLASSES = (
     SignedPCA,
     SphericalKMeans,
     WordTokenizer,
+    TermCounter,
     BagVectorizer,
     ContextEmbedder,
     RatingFactorizer,
@@ -63,19 +69,32 @@ _FORMER_NAMES = {
     "EpilepticSeizureRecognitionTransformer": "WideTableAssembler",
 }
 
+# MLlib parameters that have no default. A class that has any of a group needs a value for one of them.
+_REQUIRED_GROUPS = [
+    ("inputCol", "inputCols"),
+    ("splits", "splitsArray"),
+    *((name,) for name in ("bucketLength", "formula", "k", "layers", "scalingVec", "size", "statement")),
+]
+
+
+def package_aliases(*packages: str) -> dict[str, type]:
+    """`components` under which specs written for JVM classes of the built-in names, in these packages, run unedited."""
+    names = {**BUILT_IN, **{former: BUILT_IN[name] for former, name in _FORMER_NAMES.items() if name in BUILT_IN}}
+    return {f"{package}.{name}": found for package in packages for name, found in names.items()}
+
 
 def find_class(classname: str, extra: Mapping[str, type] | None = None) -> type:
     """Look a name up among the caller's classes, then as an import path, then among the built-in classes.
 
-    MLlib's JVM names stand for their `pyspark.ml` twins. A built-in class answers to its name under any package, so
-    specs that were written for JVM classes of the same names need no edits.
+    MLlib's JVM names stand for their `pyspark.ml` twins. A built-in class answers to its bare name only, so that it
+    never stands in for a class that is missing from the path; but see `package_aliases`.
     """
     if extra and classname in extra:
         return extra[classname]
     package, _, name = classname.rpartition(".")
     name = _FORMER_NAMES.get(name, name)
     module = _import(package.replace("org.apache.spark.ml", "pyspark.ml", 1)) if package else None
-    found = BUILT_IN.get(name) if module is None else getattr(module, name, None)
+    found = getattr(module, name, None) if package else BUILT_IN.get(name)
     if not isinstance(found, type):
         raise LookupError(f"unknown class {classname!r}")
     return found
@@ -98,9 +117,24 @@ def configure(component_class: type, parameters: Mapping[str, Any]) -> Any:
     component = component_class(**parameters)
     if isinstance(component, Configurable):
         component.validate()
+        for param, value in component.extractParamMap().items():
+            if value and param.typeConverter in (sql_expression, sql_expressions):
+                for expression in [value] if isinstance(value, str) else value:
+                    _check_syntax(param.name, _sql_parser().parseExpression, expression)
     return component
 
 
+def _sql_parser() -> JavaObject:
+    return SparkSession.active()._jsparkSession.sessionState().sqlParser()
+
+
+def _check_syntax(parameter: str, parse: Callable[[str], object], sql: str) -> None:
+    try:
+        parse(sql)
+    except ParseException as error:
+        raise ValueError(f"parameter {parameter!r} is not valid SQL: {error}") from error
+
+
 def _configure_mllib(component: JavaParams, parameters: Mapping[str, Any]) -> JavaParams:
     # PySpark's default seed is a string hash, which differs from one process to the next.
     seed = {"seed": DEFAULT_SEED} if component.hasParam("seed") else {}
@@ -112,5 +146,11 @@ def _configure_mllib(component: JavaParams, parameters: Mapping[str, Any]) -> Ja
             component.set(component.getParam(name), value)
         except TypeError as error:
             raise TypeError(f"parameter {name!r}: {error}") from error
+    for group in _REQUIRED_GROUPS:
+        names = list(filter(component.hasParam, group))
+        if names and not any(map(component.isDefined, names)):
+            raise TypeError(f"{type(component).__name__} needs a value for {' or '.join(names)}")
+    if isinstance(component, SQLTransformer):
+        _check_syntax("statement", _sql_parser().parsePlan, component.getStatement())
     # Copying hands the parameters to the JVM, which is where MLlib checks their ranges.
     return component.copy()

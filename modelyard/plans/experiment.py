@@ -8,11 +8,12 @@ from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.errors import ExperimentError
+from modelyard.operators.categories import merge_indexers
 from modelyard.operators.evaluators import evaluate_named
 from modelyard.operators.execution_metrics import phase_table
 from modelyard.operators.fitting import fit_and_apply, fit_stages
@@ -85,8 +86,7 @@ def run_experiment(
     """
     if not isinstance(spec, Spec):
         spec = load_spec(spec, variables, components)
-    for writer in spec.writers:
-        writer.check_target(spark)
+    spec.check_outputs(spark)
     with prepare_sides(spark, spec) as sides:
         return train_and_report(spec, sides)
 
@@ -95,11 +95,16 @@ def run_experiment(
 def prepare_sides(spark: SparkSession, spec: Spec) -> Iterator[Sides]:
     """The first half of a run. In the block the spec's settings apply and, unless it is lazy, the sides are cached."""
     with scoped_settings(spark, spec.settings), ExitStack() as caches:
-        with _phase(spark, PREPARE):
+        with _phase(spark, PREPARE), ExitStack() as while_preparing:
             source = spec.reader.read(spark)
-            before_split, rows = fit_and_apply(spec.transformers, source)
+            before_split, rows = fit_and_apply(merge_indexers(spec.transformers), source)
             train, test = _split(spec, rows)
-            after_split, prepared_train = fit_and_apply(spec.preprocessors, train)
+            if not spec.lazily and any(isinstance(stage, Estimator) for stage in spec.preprocessors):
+                # Both their fit and the training side's cache read these rows.
+                while_preparing.enter_context(cached(train, spec.storage))
+            after_split, prepared_train = fit_and_apply(merge_indexers(spec.preprocessors), train)
+            if prepared_train.sameSemantics(train):
+                caches.enter_context(while_preparing.pop_all())
             prepared_test = prepared_train if test is train else after_split.transform(test)
             sides = Sides(source, prepared_train, prepared_test, PipelineModel([before_split, after_split]))
             if not spec.lazily:

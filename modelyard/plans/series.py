@@ -55,8 +55,7 @@ class Series:
         by_preparation = defaultdict(list)
         for run in pending:
             by_preparation[run.spec.preparation_key].append(run)
-            for writer in run.spec.writers:
-                writer.check_target(spark)
+            run.spec.check_outputs(spark)
         for sharing in by_preparation.values():
             with scratch_scope(spark), prepare_sides(spark, sharing[0].spec) as sides:
                 map_concurrently(spark, partial(_complete, spark, sides), sharing, parallelism)

@@ -10,12 +10,14 @@ import os
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import combinations
 from pathlib import Path
 from typing import Any
 
 from pyspark import StorageLevel
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml.evaluation import Evaluator
+from pyspark.sql import SparkSession
 
 from modelyard.errors import SpecError
 from modelyard.operators.execution_metrics import LEVELS
@@ -69,6 +71,15 @@ class Spec:
     def writers(self) -> list[Writer]:
         return [writer for writer in (self.results_writer, self.profile_writer, self.report_writer) if writer]
 
+    def check_outputs(self, spark: SparkSession) -> None:
+        """Raise if a writer's format is unknown, or if its target exists or an earlier writer would create it."""
+        for writer in self.writers:
+            writer.check_target(spark)
+        targets = filter(None, (writer.target(spark) for writer in self.writers))
+        for earlier, later in combinations(targets, 2):
+            if f"{earlier}/".startswith(f"{later}/"):
+                raise SpecError(f"two writers need {later}")
+
 
 def read_document(source: SpecSource, variables: Mapping[str, Any] | None = None) -> dict[str, Any]:
     """A spec as plain data, from a mapping, inline JSON or the path of a JSON file, with `${name}` filled in."""
@@ -91,7 +102,7 @@ def session_settings(document: Mapping[str, Any]) -> dict[str, str]:
 def load_spec(
     source: SpecSource, variables: Mapping[str, Any] | None = None, components: Mapping[str, type] | None = None
 ) -> Spec:
-    """Check a spec and build its components. MLlib's classes need a running session for this, but no job starts.
+    """Check a spec and build its components. This needs a running session, but no job starts.
 
     `variables` fill the spec's `${name}` placeholders. `components` gives short names to the caller's own classes.
     """

@@ -1,6 +1,7 @@
 import json
 import threading
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import IllegalArgumentException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from modelyard import ExperimentError, OutputExistsError, Stage, load_spec, prepare_sides, run_experiment
 from modelyard.__main__ import main
 from modelyard.operators.execution_metrics import stage_table
+from modelyard.plans.components import package_aliases
 from modelyard.plans.recorder import record_events
 from modelyard.runtime.caching import STORAGE_LEVELS
 from modelyard.runtime.session import job_property
@@ -40,7 +42,8 @@ def test_a_spec_of_jvm_classes_runs_from_csv_to_both_reports(spark, tmp_path):
         "applicative": {"writer": csv_writer(tmp_path / "report")},
         "spark": {"level": "task", "writer": csv_writer(tmp_path / "tasks")},
     }
-    outcome = run_experiment(spark, json.dumps(spec))
+    aliases = package_aliases("org.example")
+    outcome = run_experiment(spark, json.dumps(spec), components=aliases)
 
     report = dict(read_single_csv(tmp_path / "report").values)
     assert report == outcome.metrics
@@ -50,7 +53,7 @@ def test_a_spec_of_jvm_classes_runs_from_csv_to_both_reports(spark, tmp_path):
 
     before = folder_content(tmp_path)
     with jobs_started(spark) as jobs, pytest.raises(OutputExistsError):
-        run_experiment(spark, spec)
+        run_experiment(spark, spec, components=aliases)
     assert not jobs and folder_content(tmp_path) == before
 
 
@@ -139,6 +142,36 @@ def test_a_recording_holds_only_its_own_threads_work_in_the_chosen_phases(spark)
     assert sorted((stage.task_attempts, stage.records_read) for stage in stages) == [(4, 50), (6, 50)]
 
 
+@pytest.mark.parametrize("kind", ["SparkListenerTaskEnd", "SparkListenerStageCompleted"])
+def test_a_recording_with_a_gap_is_refused(spark, tmp_path, kind):
+    with record_events(spark) as recording, job_property(spark, PHASE_PROPERTY, "fit"):
+        spark.range(0, 50, numPartitions=3).collect()
+    (log,) = Path(recording.folder).glob("[!.]*")
+    lines = log.read_text().splitlines()
+    lines.remove(next(line for line in lines if kind in line))
+    (tmp_path / "log").write_text("\n".join(lines))
+    with pytest.raises(ExperimentError, match="lacks events of stage"):
+        replace(recording, folder=str(tmp_path)).events(["fit"])
+
+
+def test_a_fitted_preprocessor_does_not_make_rows_be_prepared_twice(spark):
+    prepared = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("double")
+    def costly(values):
+        prepared.add(len(values))
+        return values
+
+    class Costly(Stage):
+        def _transform(self, dataset):
+            return dataset.withColumn("x", costly("x"))
+
+    scaler = component("Standardizer", inputCol="x", outputCol="z")
+    spec = tree_spec(transformers=[component("costly")], preprocessors=[scaler], estimators=[], evaluators={})
+    run_experiment(spark, spec, components={"costly": Costly})
+    assert prepared.value == 100
+
+
 def test_the_command_line_prints_metrics_or_a_short_error(capsys):
     spec = json.dumps(tree_spec(splitter=component("KeyedSplitter", weights="${weights}", keys=["${key}"])))
     main(["--config", spec, "--set", "weights=[1, 1]", "--set", "key=id"])

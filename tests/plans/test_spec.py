@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.ml.feature import OneHotEncoder
 
-from modelyard import SpecError, load_spec, run_experiment
+from modelyard import SourceError, SpecError, load_spec, package_aliases, run_experiment
 from modelyard.operators.columns import WideTableAssembler
 from modelyard.plans.components import find_class
 from modelyard.sources.tables import SparkReader
@@ -11,6 +11,7 @@ from tests.plans.specs import NumberReader, component, csv_writer, tree_spec
 from tests.support import jobs_started
 
 TREE = "org.apache.spark.ml.classification.DecisionTreeClassifier"
+SQL = "org.apache.spark.ml.feature.SQLTransformer"
 
 BAD_SPECS = {
     "spec: missing execution": {**tree_spec(), "execution": None},
@@ -24,6 +25,12 @@ BAD_SPECS = {
     "workflow.estimators: expected list": tree_spec(estimators={}),
     "unknown class 'Tree'": tree_spec(estimators=[component("Tree")]),
     "unknown class 'json.SparkReader'": tree_spec(reader=component("json.SparkReader")),
+    "unknown class 'no.such.RandomSplitter'": tree_spec(splitter=component("no.such.RandomSplitter", weights=[1, 1])),
+    "'statement' is not valid SQL": tree_spec(postprocessors=[component(SQL, statement="SELEC * FROM __THIS__")]),
+    "'columns' is not valid SQL": tree_spec(postprocessors=[component("ColumnSelector", columns=["id", "x +"])]),
+    "needs a value for statement": tree_spec(postprocessors=[component(SQL)]),
+    "needs a value for inputCol": tree_spec(postprocessors=[component("pyspark.ml.feature.IndexToString")]),
+    "two writers": tree_spec(writer=csv_writer("/x/y")) | {"metrics": {"applicative": {"writer": csv_writer("/x/")}}},
     "subprocess.Popen is no reader": tree_spec(reader=component("subprocess.Popen", args="true")),
     "parameter 'maxDepth': Could not convert": tree_spec(estimators=[component(TREE, maxDepth="deep")]),
     "has no parameter 'words'": tree_spec(reader=component("modelyard.jobs.plugins.AbstractReader", words="x")),
@@ -80,4 +87,12 @@ def test_a_parameter_that_pysparks_constructor_lacks_can_be_set():
     ],
 )
 def test_class_names(name, expected):
-    assert find_class(name, {"numbers": NumberReader}) is expected
+    extra = {"numbers": NumberReader, **package_aliases("org.example", "org.example.reader")}
+    assert find_class(name, extra) is expected
+
+
+def test_an_unknown_output_format_is_rejected_before_any_job(spark, tmp_path):
+    spec = tree_spec(writer=component("SparkWriter", format="cvs", location=f"{tmp_path}/out"))
+    with jobs_started(spark) as jobs, pytest.raises(SourceError, match="unknown format 'cvs'"):
+        run_experiment(spark, spec)
+    assert not jobs
