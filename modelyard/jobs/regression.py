@@ -9,7 +9,6 @@ from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
     GeneralizedLinearRegression,
-    IsotonicRegression,
     LinearRegression,
     RandomForestRegressor,
 )
@@ -22,8 +21,10 @@ from modelyard.jobs.datasets import MEASURES, collision_vectors, distinct_review
 from modelyard.jobs.running import score_holdout, train
 from modelyard.operators.factorization import RatingFactorizer
 from modelyard.operators.fitting import fit_stage
+from modelyard.operators.isotonic import isotonic_curve
 from modelyard.params import DEFAULT_SEED
 from modelyard.runtime.caching import cached
+from modelyard.runtime.frames import partition_by_key
 from modelyard.runtime.scratch import store
 from modelyard.runtime.session import map_concurrently
 from modelyard.sources.event_log import TASK_END, parse_events
@@ -55,8 +56,8 @@ def tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         GBTRegressor(predictionCol="boosted", maxIter=20, **common),
     ]
     training, scored = holdout("collision_id").split(_total_mass_examples(spark, data_dir))
-    with cached(training):
-        for model in map_concurrently(spark, partial(fit_stage, rows=training), learners, len(learners)):
+    with cached(partition_by_key(training, ["collision_id"])) as held:
+        for model in map_concurrently(spark, partial(fit_stage, rows=held), learners, len(learners)):
             scored = model.transform(scored)
     names = [learner.getPredictionCol() for learner in learners]
     predictions = scored.unpivot(["collision_id", "m_wwbb"], names, "model", "prediction")
@@ -66,10 +67,7 @@ def tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def isotonic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the never-falling curve of the total mass against `m_wbb`, and give its value at each distinct `m_wbb`."""
     collisions = table(spark, data_dir, "collisions").where(is_finite("m_wbb", "m_wwbb"))
-    # A weighted mean per value gives the same fit, and keeps a much-repeated value from filling one task.
-    points = collisions.groupBy("m_wbb").agg(F.count("*").alias("row_count"), F.avg("m_wwbb").alias("label"))
-    curve = IsotonicRegression(featuresCol="m_wbb", weightCol="row_count", predictionCol="fitted")
-    return train([curve], points).transform(points).select("m_wbb", "row_count", "fitted")
+    return isotonic_curve(collisions, "m_wbb", "m_wwbb")
 
 
 def poisson_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +86,7 @@ def poisson_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     glm = GeneralizedLinearRegression(
         family="poisson", labelCol="useful_count", weightCol="reviews", predictionCol="expected_votes", tol=1e-9
     )
-    model = train([glm], cells.select("*", features(["rating", "year"])))
+    model = train([glm], cells.select("*", features(["rating", "year"])), "rating", "year")
     scored = model.transform(test.select("*", features(["rating", "year"])))
     return scored.select("review_id", "useful_count", "expected_votes")
 
@@ -125,5 +123,5 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict how a drug is rated for a condition from ten learned factors of each. Unseen ones are left out."""
     reviews = distinct_reviews(spark, data_dir, "condition_name", "drug_name", "rating").where(is_finite("rating"))
     training, test = holdout("review_id").split(reviews)
-    factorizer = RatingFactorizer(userCol="condition_name", itemCol="drug_name", rank=10, regParam=0.3, maxIter=3)
+    factorizer = RatingFactorizer(userCol="condition_name", itemCol="drug_name", rank=10, regParam=0.3)
     return factorizer.fit(training).transform(test).select("review_id", "rating", "prediction").dropna()

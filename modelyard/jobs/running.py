@@ -14,6 +14,7 @@ from modelyard.operators.fitting import PipelineStage, fit_and_apply, fit_stages
 from modelyard.plans.experiment import Outcome, Sides, prepare_sides, run_experiment
 from modelyard.plans.spec import Spec, load_spec
 from modelyard.runtime.caching import cached
+from modelyard.runtime.frames import partition_by_key
 from modelyard.runtime.scratch import scratch_path
 
 # Column lists that the bundled specs use as `${measures}` and `${samples}`.
@@ -52,13 +53,13 @@ def lazy_results(spark: SparkSession, spec: Spec) -> DataFrame:
         return results
 
 
-def train(stages: Sequence[PipelineStage], rows: DataFrame) -> PipelineModel:
-    """Fit stages that read their input many times."""
-    with cached(rows):
-        return fit_stages(stages, rows)
+def train(stages: Sequence[PipelineStage], rows: DataFrame, *keys: str) -> PipelineModel:
+    """Fit stages that read their input many times, on rows that are laid out by the `keys` that identify them."""
+    with cached(partition_by_key(rows, keys)) as held:
+        return fit_stages(stages, held)
 
 
 def score_holdout(stages: Sequence[PipelineStage], rows: DataFrame, key: str) -> DataFrame:
     """Fit on the training side of the standard split and return the scored test side."""
     training, test = holdout(key).split(rows)
-    return train(stages, training).transform(test)
+    return train(stages, training, key).transform(test)

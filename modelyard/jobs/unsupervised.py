@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from modelyard.functions.vectors import array_total, vector_values
 from modelyard.jobs.datasets import MASSES, abstract_bags, collision_vectors, table
 from modelyard.jobs.running import train
-from modelyard.operators.clusters import with_centre_distance, with_cluster_spread
+from modelyard.operators.clusters import check_dense_model, with_centre_distance, with_cluster_spread
 from modelyard.operators.fitting import fit_and_apply
 from modelyard.operators.mixtures import fit_mixture, with_mixture_posterior
 from modelyard.operators.rules import suggest_terms
 from modelyard.operators.terms import BagVectorizer
 from modelyard.params import DEFAULT_SEED
 from modelyard.runtime.caching import cached
-from modelyard.runtime.frames import spread
+from modelyard.runtime.frames import partition_by_key
 from modelyard.runtime.scratch import store
 
 
@@ -25,14 +25,15 @@ def kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Group collisions by their masses around `k` centres, and give each its distance from its own."""
     collisions = collision_vectors(spark, data_dir, MASSES)
     # MLlib's other solver fails if there are fewer than `k` distinct vectors.
-    (model,) = train([KMeans(k=k, solver="row", predictionCol="cluster", seed=DEFAULT_SEED)], collisions).stages
+    centres = KMeans(k=k, solver="row", predictionCol="cluster", seed=DEFAULT_SEED)
+    (model,) = train([centres], collisions, "collision_id").stages
     return with_centre_distance(model.transform(collisions), model, "features", "cluster").drop("features")
 
 
 def bisecting_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Group collisions by their masses from the top down, halving clusters until there are `k`."""
-    with cached(collision_vectors(spark, data_dir, MASSES)) as collisions:
-        halving = BisectingKMeans(k=k, maxIter=10, predictionCol="cluster", seed=DEFAULT_SEED)
+    with cached(partition_by_key(collision_vectors(spark, data_dir, MASSES), ["collision_id"])) as collisions:
+        halving = BisectingKMeans(k=k, predictionCol="cluster", seed=DEFAULT_SEED)
         _, assigned = fit_and_apply([halving], collisions)
         return with_cluster_spread(assigned, k, "features", "cluster").drop("features")
 
@@ -47,9 +48,10 @@ def topic_model(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Learn `k` topics from the abstracts' word counts, and give each abstract its mix of them."""
     vectorizer = BagVectorizer(documentCol="abstract_id", termCol="word_id", countCol="occurrences")
     _, counts = fit_and_apply([vectorizer], table(spark, data_dir, "abstract_words"))
-    abstracts = spread(store(counts, "abstracts"), task_bytes=64 * 1024)
-    lda = LDA(k=k, maxIter=6, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[1.0], seed=DEFAULT_SEED)
-    mixes = train([lda], abstracts).transform(abstracts).select(
+    abstracts = store(counts, "abstracts")
+    check_dense_model(abstracts, "features", k)
+    lda = LDA(k=k, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[1.0], seed=DEFAULT_SEED)
+    mixes = train([lda], abstracts, "abstract_id").transform(abstracts).select(
         "abstract_id",
         array_total(vector_values("features")).cast("bigint").alias("tokens"),
         vector_to_array(F.col("topicDistribution")).alias("topic_mix"),
