@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import statistics
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.jobs.running import COLUMN_LISTS, bundled_spec, output_folder, run_bundled, spec_text
-from modelyard.plans.experiment import Outcome, run_experiment
-from modelyard.plans.reports import read_report, report_writer
+from modelyard.plans.experiment import Outcome, prepare_sides, run_experiment, train_and_report
+from modelyard.plans.reports import read_report
 from modelyard.plans.series import Series
+from modelyard.plans.spec import Spec
 from modelyard.runtime import files
 from modelyard.runtime.frames import literal_table
+from modelyard.runtime.scratch import scratch_scope
+from modelyard.sources.tables import SparkWriter
 
 
 def _mllib(classname: str, **parameters: object) -> dict:
@@ -25,8 +31,8 @@ def _tree(depth: int) -> dict:
 
 CLASSIFIERS = {
     "tree": _tree(10),
-    "svm": _mllib("classification.LinearSVC", regParam=0.001, maxIter=15),
-    "logistic": _mllib("classification.LogisticRegression", regParam=0.001, tol=1e-4),
+    "svm": _mllib("classification.LinearSVC", regParam=0.001),
+    "logistic": _mllib("classification.LogisticRegression", regParam=0.001),
     "forest": _mllib("classification.RandomForestClassifier", numTrees=20, maxDepth=5),
 }
 _QUALITY = {
@@ -121,7 +127,7 @@ def own_run_profile(
     spec = replace(
         bundled_spec("collision_model", **_collision_run(data_dir, CLASSIFIERS["tree"]), output=folder),
         profile_level=level,
-        profile_writer=report_writer(files.join(folder, "profile")),
+        profile_writer=SparkWriter(format="csv", location=files.join(folder, "profile"), options={"header": True}),
     )
     return run_experiment(spark, spec).profile
 
@@ -135,8 +141,8 @@ def fit_score_timing(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     models = {
         "tree": _tree(5),
-        "svm": _mllib("classification.LinearSVC", regParam=0.001, maxIter=5),
-        "kmeans": _mllib("clustering.KMeans", k=2, maxIter=5),
+        "svm": _mllib("classification.LinearSVC", regParam=0.001),
+        "kmeans": _mllib("clustering.KMeans", k=2),
     }
     holdings = {"warmup": {"storage": "MEMORY_ONLY"}}
     holdings |= {level: {"storage": level} for level in ("MEMORY_ONLY", "MEMORY_AND_DISK", "DISK_ONLY")}
@@ -179,3 +185,66 @@ def tree_depth_sweep(
     series.run(spark, max_runs=stop_after, parallelism=len(runs))
     series.run(spark, parallelism=len(runs))
     return _series_quality(spark, series, "int(split_part(run, '-', 2)) AS max_depth")
+
+
+def repeated_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 3) -> DataFrame:
+    """Predict ratings with a tree on several fresh random splits, to show how much its quality owes to the split.
+
+    There is one row per run and rating, with the counts behind the run's `accuracy` and `f1`. `f1_deviation` is the
+    sample standard deviation over all runs, so at least two are needed.
+    """
+    folder, rows, scores = output_folder(spark, output_dir), [], []
+    for run_no in range(1, runs + 1):
+        with scratch_scope(spark):
+            outcome = run_bundled(spark, "rating_holdout", data=data_dir, output=files.join(folder, f"run-{run_no}"))
+            trained = Counter(dict(outcome.sides.train.groupBy("label").count().collect()))
+            tested, predicted, correct = Counter(), Counter(), Counter()
+            for label, prediction, count in outcome.results.groupBy("label", "prediction").count().collect():
+                tested[label] += count
+                predicted[prediction] += count
+                correct[label] += count * (label == prediction)
+        scores.append(outcome.metrics["f1"])
+        for label in range(1, 11):
+            counts = trained[label] + tested[label], tested[label], predicted[label], correct[label]
+            rows.append((run_no, label, *counts, outcome.metrics["accuracy"], scores[-1]))
+    counted = ", ".join(f"{name}_rows bigint" for name in ("label", "test", "predicted", "correct"))
+    table = literal_table(spark, rows, f"run_no int, label int, {counted}, accuracy double, f1 double")
+    return table.withColumn("f1_deviation", F.lit(statistics.stdev(scores)))
+
+
+def fit_time_by_size(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layouts: Sequence[tuple[int, int]] = ((100, 4), (100, 8), (100, 16), (25, 8), (50, 8)),
+) -> DataFrame:
+    """Time a tree, a support vector machine and k-means, one at a time, on more or fewer rows and partitions.
+
+    Each layout is a percentage of the collisions, drawn by hash, and the number of partitions that hold them. The
+    `quality` is the accuracy on the test rows, or for k-means their silhouette.
+    """
+    accuracy, silhouette = _QUALITY["accuracy"], {"classname": "Silhouette"}
+    models = {
+        "tree": (_tree(10), accuracy, lambda model: None),
+        "svm": (_mllib("classification.LinearSVC"), accuracy, lambda model: model.summary().totalIterations),
+        "kmeans": (_mllib("clustering.KMeans", k=8, solver="row"), silhouette, lambda model: model.summary.numIter),
+    }
+    folder = output_folder(spark, output_dir)
+
+    def checked_spec(name: str, percent: int, partitions: int) -> Spec:
+        estimator, evaluator, _ = models[name]
+        output = files.join(folder, f"{name}-{percent}-{partitions}")
+        choices = {"percent": percent, "partitions": partitions, "estimator": estimator, "evaluator": evaluator}
+        spec = bundled_spec("collision_share", data=data_dir, output=output, **choices)
+        spec.check_outputs(spark)
+        return spec
+
+    specs, rows = {layout: {name: checked_spec(name, *layout) for name in models} for layout in layouts}, []
+    for layout, by_model in specs.items():
+        with scratch_scope(spark), prepare_sides(spark, by_model["tree"]) as sides:
+            for name, spec in by_model.items():
+                outcome, rounds = train_and_report(spec, sides), models[name][-1]
+                measured = map(outcome.metrics.get, ("fitTime", "transformTime", "quality"))
+                rows.append((name, *layout, *sides.count_rows(), rounds(outcome.model.stages[-1]), *measured))
+    runs = "model string, size_percent int, partitions int, train_count bigint, test_count bigint, rounds int"
+    return literal_table(spark, rows, f"{runs}, fit_ms double, transform_ms double, quality double")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.jobs.datasets import table
 from modelyard.jobs.running import output_folder
-from modelyard.operators import execution_metrics
+from modelyard.operators import execution_metrics, run_costs
 from modelyard.operators.execution_metrics import LEVELS, STAGE_ATTEMPT, check_level, level_table, phase_table
-from modelyard.plans.experiment import MEASURED_PHASES
+from modelyard.plans.experiment import FIT, MEASURED_PHASES
 from modelyard.runtime import files
 from modelyard.runtime.frames import stack
 from modelyard.runtime.scratch import store
@@ -86,3 +86,13 @@ def executor_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly each stage's work fell on its tasks, which shows where more executors would not help."""
     return execution_metrics.stage_skew(_run_logs(spark, data_dir))
+
+
+def configuration_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relate the runs' total time, fit time and work to their names and their numbers of executors."""
+    return run_costs.configuration_costs(_run_logs(spark, data_dir), FIT)
+
+
+def task_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how long each run had no task, one task or many at once while it was fitting and scoring."""
+    return run_costs.task_concurrency(_run_logs(spark, data_dir), MEASURED_PHASES)

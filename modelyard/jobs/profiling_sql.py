@@ -100,3 +100,50 @@ SELECT app_id, stage_id, stage_attempt_id, count(*) AS tasks, max(executor_run_t
 FROM (SELECT *, coalesce(records_read, 0) + coalesce(total_records_read, 0) AS records FROM ({TASK_ATTEMPTS}))
 WHERE end_reason = 'Success' AND stage_id IS NOT NULL AND stage_attempt_id IS NOT NULL GROUP BY ALL
 """
+
+
+def _tasks_of_groups(groups: str) -> str:
+    return f"""(
+        FROM ({TASK_ATTEMPTS}) SEMI JOIN (
+            SELECT app_id, unnest({_field("Stage IDs", data_type="BIGINT[]")}) AS stage_id
+            FROM {_events("SparkListenerJobStart")} WHERE {_text("Properties", "spark.jobGroup.id")} IN ({groups})
+        ) USING (app_id, stage_id)
+    )"""
+
+
+def _latest(kind: str, columns: str) -> str:
+    return f"(SELECT app_id, {columns} FROM {_events(kind)} QUALIFY line_no = max(line_no) OVER (PARTITION BY app_id))"
+
+
+_INSTANCES = _text("Spark Properties", "spark.executor.instances")
+
+CONFIGURATION_COSTS = f"""
+WITH runs AS (
+    SELECT coalesce(app_name, '(none)') AS app_name, ended - began AS wall, fit, coalesce(busy, 0) AS busy,
+           CASE WHEN regexp_full_match(instances, '[0-9]{{1,9}}') THEN instances::INTEGER ELSE 0 END AS executors
+    FROM {_latest("SparkListenerApplicationStart", f"{_text('App Name')} AS app_name, {_field('Timestamp')} AS began")}
+    LEFT JOIN {_latest("SparkListenerApplicationEnd", f"{_field('Timestamp')} AS ended")} USING (app_id)
+    LEFT JOIN {_latest("SparkListenerEnvironmentUpdate", f"{_INSTANCES} AS instances")} USING (app_id)
+    LEFT JOIN (SELECT app_id, sum(executor_run_time) AS busy FROM ({TASK_ATTEMPTS}) GROUP BY app_id) USING (app_id)
+    LEFT JOIN (
+        SELECT app_id, max(finish_time) - min(launch_time) AS fit FROM {_tasks_of_groups("'fit'")} GROUP BY app_id
+    ) USING (app_id)
+)
+SELECT app_name, executors, count(*) AS runs, count(wall) AS finished_runs, median(wall)::DOUBLE AS median_wall_ms,
+       (median(fit) FILTER (wall IS NOT NULL))::DOUBLE AS median_fit_ms,
+       avg(busy) FILTER (wall IS NOT NULL) AS mean_work_ms
+FROM runs GROUP BY app_name, executors
+"""
+
+TASK_CONCURRENCY = f"""
+WITH changes AS (
+    SELECT app_id, unnest([launch_time, finish_time]) AS moment, unnest([1, -1]) AS step
+    FROM {_tasks_of_groups("'fit', 'score'")} WHERE finish_time > launch_time
+), levels AS (
+    SELECT app_id, (sum(sum(step)) OVER so_far)::BIGINT AS running_tasks, lead(moment) OVER so_far - moment AS lasted
+    FROM changes GROUP BY app_id, moment WINDOW so_far AS (PARTITION BY app_id ORDER BY moment)
+)
+SELECT app_id, running_tasks, sum(lasted)::BIGINT AS duration_ms,
+       sum(lasted) / sum(sum(lasted)) OVER (PARTITION BY app_id) AS share
+FROM levels WHERE lasted > 0 GROUP BY app_id, running_tasks
+"""

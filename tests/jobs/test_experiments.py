@@ -14,8 +14,11 @@ from modelyard.jobs.datasets_sql import (
     WORD_COUNTS,
     trains,
 )
+from modelyard.jobs.running import run_bundled
 from modelyard.plans.spec import BUILT_IN_METRICS
-from tests.support import database, fetch, folder_content, indexed, pairwise_silhouette, read_single_csv
+from tests.support import database, fetch, folder_content, indexed, pairwise_silhouette, plans_run, read_single_csv
+
+pytestmark = pytest.mark.usefixtures("few_partitions")
 
 
 def expected_counts(data_dir, table, usable, key):
@@ -34,10 +37,13 @@ def written_report(folder):
 
 def test_seizure_tree_reads_csv_and_protects_its_reports(spark, small_dir, tmp_path):
     source, output = tmp_path / "segments.csv", tmp_path / "output"
-    database(small_dir).sql("FROM eeg_segments").write_csv(str(source))
-    row = experiments.seizure_tree_experiment(spark, str(source), output).first()
+    segments = "(FROM eeg_segments UNION ALL BY NAME SELECT 'two' || chr(10) || 'lines' AS segment_id)"
+    database(small_dir).sql(f"FROM {segments}").write_csv(str(source))
+    with plans_run(spark) as plans:
+        row = experiments.seizure_tree_experiment(spark, str(source), output).first()
+    assert sum("Scan csv" in plan for plan in plans) == 1
     usable = f"{COMPLETE_SEGMENTS} WHERE y BETWEEN 1 AND 5"
-    assert row[:3] == expected_counts(small_dir, "eeg_segments", usable, "segment_id")
+    assert row[:3] == expected_counts(small_dir, segments, usable, "segment_id")
     assert row.accuracy > 0.55 and row.f1 > 0.55
 
     report = written_report(output)
@@ -54,7 +60,9 @@ def test_seizure_tree_reads_csv_and_protects_its_reports(spark, small_dir, tmp_p
 def test_drug_rating_copes_with_tens_of_thousands_of_categories(spark, large_dir, tmp_path):
     source = str(tmp_path / "reviews.tsv")
     database(large_dir).sql("FROM drug_reviews").write_csv(source, sep="\t")
-    row = experiments.drug_rating_experiment(spark, source).first()
+    with plans_run(spark) as plans:
+        row = experiments.drug_rating_experiment(spark, source).first()
+    assert sum("Scan csv" in plan for plan in plans) == 1
     usable = "drug_reviews WHERE useful_count IS NOT NULL AND rating IN (FROM range(1, 11))"
     assert row[:3] == expected_counts(large_dir, "drug_reviews", usable, "review_id")
     assert row.accuracy > 0.27 and row.f1 > 0.18
@@ -138,3 +146,37 @@ def test_sweep_runs_each_depth_once(spark, large_dir, tmp_path):
     before = folder_content(tmp_path)
     assert indexed(experiments.tree_depth_sweep(spark, large_dir, tmp_path), "max_depth").equals(depths)
     assert folder_content(tmp_path) == before
+
+
+@pytest.mark.parametrize("spec", ["collision_svm", "url_svm", "review_text"])
+def test_solvers_stop_only_on_their_tolerance_or_after_a_hundred_rounds(spark, odd_dir, tmp_path, spec):
+    model = run_bundled(spark, spec, data=odd_dir, output=tmp_path).model.stages[-1]
+    *_, before, last = history = (model.summary() if callable(model.summary) else model.summary).objectiveHistory
+    assert model.getMaxIter() == 100
+    assert len(history) > 100 or before - last < 1e-6
+
+
+def test_repeated_holdout_counts_agree_with_each_runs_report(spark, odd_dir, tmp_path):
+    rows = indexed(experiments.repeated_holdout(spark, odd_dir, tmp_path, runs=2), ["run_no", "label"])
+    ratings = fetch(odd_dir, "FROM drug_reviews WHERE useful_count IS NOT NULL", "review_id").rating.value_counts()
+    for run_no, run in rows.groupby("run_no"):
+        report, tested = written_report(tmp_path / f"run-{run_no}"), run.test_rows.sum()
+        assert list(run.label_rows) == [ratings.get(label, 0) for label in range(1, 11)]
+        assert tested == run.predicted_rows.sum() == report.testCount
+        f1 = (2 * run.correct_rows / (run.test_rows + run.predicted_rows) * run.test_rows).sum() / tested
+        assert [report.accuracy, report.f1] == pytest.approx([run.correct_rows.sum() / tested, f1])
+        assert set(zip(run.accuracy, run.f1)) == {(report.accuracy, report.f1)}
+    assert rows.f1_deviation.unique() == pytest.approx([rows.f1.groupby("run_no").first().std()])
+
+
+def test_fit_times_cover_each_model_on_the_chosen_share_of_the_rows(spark, small_dir, tmp_path):
+    timed = experiments.fit_time_by_size(spark, small_dir, tmp_path, layouts=[(100, 2), (25, 1)])
+    runs = indexed(timed, ["size_percent", "model"])
+    quarter = f"(FROM {LABELLED_COLLISIONS}) WHERE md5('42:' || collision_id)[-1] < '4'"
+    for percent, usable in [(100, LABELLED_COLLISIONS), (25, quarter)]:
+        counts = expected_counts(small_dir, "collisions", usable, "collision_id")[:2]
+        assert set(zip(runs.train_count[percent], runs.test_count[percent])) == {counts}
+    whole = runs.loc[100]
+    assert np.isnan(whole.rounds.tree) and 1 <= whole.rounds.kmeans <= 20 < whole.rounds.svm <= 100
+    assert min(whole.quality.tree, whole.quality.svm) > 0.68 and whole.quality.kmeans > 0.03
+    assert (runs[["fit_ms", "transform_ms"]] > 0).all().all() and len(list(tmp_path.glob("*/report/*.csv"))) == 6
