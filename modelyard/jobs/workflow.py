@@ -23,7 +23,7 @@ from modelyard.runtime.frames import literal_table, stack
 # a salt, the windows run over aggregates per salt, and the joins back are spread over the salts.
 REVIEW_CONTEXT_STATEMENT = """
 WITH reviews AS (
-    SELECT DISTINCT review_id, drug_name, condition_name, rating, useful_count, pmod(hash(review_id), 32) AS salt
+    SELECT DISTINCT review_id, drug_name, condition_name, rating, useful_count, pmod(hash(review_id), {salts}) AS salt
     FROM __THIS__
 ), drugs AS (
     SELECT drug_name, salt, sum(count(*)) OVER drug AS drug_total, sum(sum(rating)) OVER drug AS rating_total
@@ -69,8 +69,9 @@ def custom_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([sides.together(), undated]).select("review_id", "reviewed_on", "side")
 
 
-def sql_stage(spark: SparkSession, data_dir: str, statement: str = REVIEW_CONTEXT_STATEMENT) -> DataFrame:
+def sql_stage(spark: SparkSession, data_dir: str, statement: str | None = None) -> DataFrame:
     """Give each review its drug's totals and its rank by votes within its condition, by SQL in a spec."""
+    statement = statement or REVIEW_CONTEXT_STATEMENT.format(salts=spark.conf.get("spark.sql.shuffle.partitions"))
     return lazy_sides(spark, bundled_spec("review_context", data=data_dir, statement=statement)).test
 
 
