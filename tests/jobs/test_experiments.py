@@ -123,10 +123,10 @@ def test_own_profile_covers_fit_and_score_only(spark, odd_dir, level):
         assert set(profile.phase[profile.stage_name.str.contains("RandomForest")]) == {"fit"}
 
 
-def test_timing_lists_each_model_under_each_storage(spark, odd_dir):
-    timings = indexed(experiments.fit_score_timing(spark, odd_dir), ["model", "storage"])
+def test_timing_lists_each_model_under_each_storage(spark, small_dir):
+    timings = indexed(experiments.fit_score_timing(spark, small_dir), ["model", "storage"])
     assert len(timings) == 12 and timings.lazily.sum() == 3
-    assert set(zip(timings.train_count, timings.test_count)) == {collision_counts(odd_dir)[:2]}
+    assert set(zip(timings.train_count, timings.test_count)) == {collision_counts(small_dir)[:2]}
     assert (timings[["fit_ms", "score_ms"]] > 0).all().all()
 
 
@@ -149,8 +149,8 @@ def test_sweep_runs_each_depth_once(spark, large_dir, tmp_path):
 
 
 @pytest.mark.parametrize("spec", ["collision_svm", "url_svm", "review_text"])
-def test_solvers_stop_only_on_their_tolerance_or_after_a_hundred_rounds(spark, odd_dir, tmp_path, spec):
-    model = run_bundled(spark, spec, data=odd_dir, output=tmp_path).model.stages[-1]
+def test_solvers_stop_only_on_their_tolerance_or_after_a_hundred_rounds(spark, small_dir, tmp_path, spec):
+    model = run_bundled(spark, spec, data=small_dir, output=tmp_path).model.stages[-1]
     *_, before, last = history = (model.summary() if callable(model.summary) else model.summary).objectiveHistory
     assert model.getMaxIter() == 100
     assert len(history) > 100 or before - last < 1e-6
