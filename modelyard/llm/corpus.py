@@ -14,7 +14,11 @@ from modelyard.runtime.session import scoped_settings
 
 KEY = ["id_hash", "text_hash"]
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_LEAN_STEP = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers hold each batch several times over, outside the heap, and work in smaller shards anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 def whole_text() -> Column:
@@ -64,7 +68,7 @@ def draw(*columns: str | Column) -> Column:
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` into the shared folder and free its shuffle files, so that only one step's are on disk."""
-    with scoped_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with scoped_settings(rows.sparkSession, _LEAN_STEP):
         return store(rows, label)
 
 

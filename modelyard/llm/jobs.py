@@ -97,7 +97,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     training = docs.where(~held_out(7, 2))
     baseline = UnigramModel.fit(training)
-    return baseline.score(ContextMixingModel.fit(training).score(docs), "bits", "bits_per_byte").select(
+    return baseline.score(docs, also=ContextMixingModel.fit(training).measure()).select(
         "doc_id",
         held_out(7, 2),
         "n_tokens",

@@ -16,12 +16,11 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from modelyard.llm.context_mixing import BUCKET, Mixer, Stream, prediction_table
-from modelyard.llm.corpus import draw, settle, text_bytes, texts
+from modelyard.llm.corpus import draw, schema_with, settle, text_bytes, texts
 from modelyard.llm.shards import runs, shards, split_words
-from modelyard.llm.word_tables import count_words, sum_over_words
+from modelyard.llm.word_tables import Measure, count_words, sum_over_words
 
 _SHARD_BYTES = 128 << 10
 # A task hands its counts on after this many shards, long before 32 bits could overflow.
@@ -56,19 +55,26 @@ class ContextMixingModel:
         counts += _count(tuning, cells)
         return cls(context.broadcast(prediction_table(counts)), mixer)
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Per document: its `text`, the `n_bytes` coded with the end mark, their total `bits`, and `bits_per_byte`."""
+    def measure(self) -> Measure:
+        """The total `bits` of a text with its end mark, and its `bits_per_byte`."""
         mixer, table = self.mixer, self.table
 
+        def of(strings: pa.Array) -> dict[str, np.ndarray]:
+            streams = (Stream(shard["text"]) for shard in shards([pa.record_batch({"text": strings})], _SHARD_BYTES))
+            bits, sizes = np.hstack([(mixer.code_lengths(stream, table.value), stream.sizes) for stream in streams])
+            return {"bits": bits, "bits_per_byte": bits / sizes}
+
+        return Measure("bits double, bits_per_byte double", of)
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Each document's `measure`."""
+        rows, measure = texts(docs, "doc_id"), self.measure()
+
         def score_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in shards(batches, _SHARD_BYTES):
-                stream = Stream(shard["text"])
-                bits = mixer.code_lengths(stream, table.value)
-                yield pa.record_batch([*shard.columns, stream.sizes, bits], schema.names)
+            for shard in shards(batches):
+                yield pa.record_batch({"doc_id": shard["doc_id"], **measure.of(shard["text"])})
 
-        rows = texts(docs, "doc_id")
-        schema = StructType([*rows.schema, *StructType.fromDDL("n_bytes long, bits double")])
-        return rows.mapInArrow(score_shards, schema).withColumn("bits_per_byte", F.expr("bits / n_bytes"))
+        return rows.mapInArrow(score_shards, schema_with(rows, measure.fields))
 
 
 def _count(rows: DataFrame, cells: int) -> np.ndarray:
@@ -146,15 +152,14 @@ class UnigramModel:
         documents = docs.count()
         return cls(words, documents, (uses or 0) + documents, distinct + min(documents, 1))
 
-    def score(self, docs: DataFrame, *carried: str) -> DataFrame:
-        """Per document: `n_tokens`, the `n_known` among them, their `log10_probability`, and the `carried` columns."""
-        summed = sum_over_words(texts(docs, "doc_id", *carried), self.words, 2, split_words)
+    def score(self, docs: DataFrame, also: Measure | None = None) -> DataFrame:
+        """Per document: the columns of `also`, `n_tokens`, the `n_known` among them, and their `log10_probability`."""
+        summed = sum_over_words(texts(docs, "doc_id"), self.words, 2, split_words, also=also)
         known, log_counts, tokens = F.col("sums")[0], F.col("sums")[1], F.col("n_words") + 1
         end, scale = math.log10(self.documents + 1), math.log10(self.tokens + self.distinct_tokens + 1)
         return summed.select(
-            "doc_id",
+            *summed.drop("n_words", "sums").columns,
             tokens.alias("n_tokens"),
             (known.cast("long") + min(self.documents, 1)).alias("n_known"),
             (log_counts + end - tokens * scale).alias("log10_probability"),
-            *carried,
         )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,13 @@ from modelyard.operators.lookup import broadcast_budget
 Splitter = Callable[[pa.Array], Words]
 
 
+class Measure(NamedTuple):
+    """Columns, declared by `fields`, that a function works out for a shard's texts."""
+
+    fields: str
+    of: Callable[[pa.Array], dict[str, np.ndarray]]
+
+
 def count_words(rows: DataFrame, split: Splitter) -> DataFrame:
     """Partial counts of `word`, `group` and `count` for rows of `text` and an integer `group`, to be summed."""
 
@@ -46,17 +54,21 @@ def sum_over_words(
     width: int,
     split: Splitter,
     guess: Callable[[DataFrame], DataFrame] | None = None,
+    also: Measure | None = None,
 ) -> DataFrame:
     """Replace each row's `text` by `n_words` and by `sums`, the total of its words' vectors.
 
     `table` is a stored table of `word`, its `uses` and a `vector` of `width` doubles. As many of the most used words
     as fit the broadcast budget are summed where the text is read. The other words, all rare, meet the table in a
     join. `guess` gives vectors for a table of words that `table` lacks; a word without a vector adds nothing.
+    `also` adds its columns in the same pass, so that a task needs only one Python worker.
     """
     common = _most_used(table, width).toArrow()
     vectors = common["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     shared = rows.sparkSession.sparkContext.broadcast((common["word"].combine_chunks(), vectors))
     carried = rows.drop("text").columns
+    fields = "n_words long, common array<double>, rare array<string>"
+    schema = schema_with(rows, f"{fields}, {also.fields}" if also else fields)
 
     def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
@@ -69,16 +81,16 @@ def sum_over_words(
             sums = np.column_stack([np.bincount(owners, slot[words.ids], len(shard)) for slot in by_word])
             rare = regroup(words.vocabulary.take(words.ids[is_rare]), owners[is_rare], len(shard))
             results = {"n_words": words.counts, "common": matrix_rows(sums), "rare": rare}
+            results |= also.of(shard["text"]) if also else {}
             yield pa.record_batch({name: shard[name] for name in carried} | results)
 
-    partial = rows.mapInArrow(sum_common, schema_with(rows, "n_words long, common array<double>, rare array<string>"))
-    partial = settle(partial.withColumn("row", F.monotonically_increasing_id()), "word-sums")
+    partial = settle(rows.mapInArrow(sum_common, schema).withColumn("row", F.monotonically_increasing_id()), "sums")
     rare, entries = partial.select("row", F.explode("rare").alias("word")), table.select("word", "vector")
     if guess is not None:
         entries = entries.unionByName(guess(rare.select("word").distinct().join(table, "word", "left_anti")))
     rest = rare.join(entries.hint("merge"), "word").groupBy("row").agg(vector_sum("vector", width).alias("rest"))
     sums = F.coalesce(F.zip_with("common", "rest", lambda left, right: left + right), "common")
-    return partial.join(rest, "row", "left").select(*carried, "n_words", sums.alias("sums"))
+    return partial.join(rest, "row", "left").withColumn("sums", sums).drop("row", "common", "rare", "rest")
 
 
 def _most_used(table: DataFrame, width: int) -> DataFrame:
