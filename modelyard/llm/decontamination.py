@@ -42,6 +42,7 @@ def benchmark_overlap(
     - `contaminated`: whether any words are hit, and at least `min_percent` of them.
 
     The benchmark is broadcast in blocks of about `block_bytes`, with one pass over the documents for each.
+    A null text has no words, in either table. Every row gets its own result, also if it is repeated or has no id.
     """
     return _overlap(docs, benchmark, window, min_percent, block_bytes).drop(*KEY)
 

@@ -66,8 +66,8 @@ class LanguageIdentifier:
     def predict(self, docs: DataFrame) -> DataFrame:
         """Per document: the language `lang_pred` whose scores add up highest, and its posterior probability `score`.
 
-        Ties go to the first language in alphabetical order. A text without a letter is `und` with score 0, as is
-        every text if nothing was learned.
+        Ties go to the first language in alphabetical order. A text that is null or has no letter is `und` with score
+        0, as is every text if nothing was learned. Every row gets its own result, also if it is repeated or has no id.
         """
         rows = texts(docs, "doc_id", whole_text().rlike(r"\p{L}").alias("has_letter"))
         summed = sum_over_words(rows, self.words, len(self.languages), _letter_runs, self._back_off)

@@ -67,7 +67,7 @@ class ContextMixingModel:
         return Measure("bits double, bits_per_byte double", of)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Each document's `measure`."""
+        """The `measure` of every row, also of repeated ones. A null or empty text is just the end mark."""
         rows, measure = texts(docs, "doc_id"), self.measure()
 
         def score_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

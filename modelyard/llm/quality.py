@@ -164,7 +164,7 @@ class Cascade:
         return verdict
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The documents that pass every rule. With the default rules a null or empty text has too few words."""
+        """The rows that pass every rule, repeated ones too. By default a null or empty text has too few words."""
         return docs.where(self.rejected_by(whole_text()).isNull())
 
 

@@ -78,7 +78,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: the probability `score` that it is toxic, and the most bytes that one of its windows saves.
 
-        A text without words has no evidence and scores as a short text without any does.
+        A null, empty or wordless text scores as a short text without evidence does. Every row is scored on its own,
+        also if it is repeated or has no id.
         """
         dictionaries, calibration, window_words = self.dictionaries, self.calibration, self.window_words
 

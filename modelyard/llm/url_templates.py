@@ -89,6 +89,7 @@ class TemplateTree:
 
         The longest rule that fits decides, and the first among equals. Without one, `rule` is null and the page is
         blocked if its purity exceeds `max_purity`. A new template has its host's purity; a new host the base rate.
+        A null `url` has an empty host and path. Every row is judged, also if it is repeated or has no id.
         """
         rows = _at_root(located(pages, "page_id"))
         for level, branches in enumerate(self.levels):
