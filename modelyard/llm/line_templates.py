@@ -118,29 +118,35 @@ def _generalise(forms: DataFrame, similarity: float, min_documents: int) -> Data
     named = forms.withColumn("line_id", F.xxhash64("line"))
     cells = named.select("*", F.posexplode(F.split("line", " ")).alias("place", "token")).drop("line")
     cells = cells.withColumn("cell", F.xxhash64("leaf", "place", "token"))
-    counted = cells.groupBy("cell").agg(F.sum("documents").alias("uses")).where(F.col("uses") >= min_documents)
-    supported = settled_lookup(counted, ["cell"], "field-counts").attach(cells, {"support": "uses"})
+    counted = cells.groupBy("cell").agg(F.sum("documents").alias("support")).where(F.col("support") >= min_documents)
+    # With both sides stored, Spark splits the partition of a field that very many lines share.
+    supported = cells.join(settle(counted, "field-counts").hint("merge"), "cell")
+    fields = supported.groupBy("line_id").agg(F.expr("sort_array(collect_list(struct(place, support))) AS fields"))
+    lines = named.join(fields, "line_id").withColumn("tokens", F.split("line", " "))
+    needed = F.ceil(F.size("tokens") * F.lit(similarity).cast("decimal(7, 6)")).cast("int")
 
-    field = F.struct("place", "token", F.coalesce("support", F.lit(0)).alias("support"))
-    lines = supported.groupBy("line_id", "uses").agg(F.sort_array(F.collect_list(field)).alias("fields"))
-    needed = F.ceil(F.size("fields") * F.lit(similarity).cast("decimal(7, 6)")).cast("int")
+    def masked(is_constant: Column) -> Column:
+        return F.transform("tokens", lambda token, place: F.when(F.get(is_constant, place), token).otherwise(WILDCARD))
 
     def wording(support: Column) -> Column:
-        least = F.greatest(_CONSTANT_SHARE * support, F.lit(min_documents))
-        tokens = F.transform("fields", lambda own: F.when(own["support"] >= least, own["token"]).otherwise(WILDCARD))
-        return F.when(support >= min_documents, F.array(F.array_join(tokens, " ")))
+        constant = F.filter("fields", lambda field: field["support"] >= _CONSTANT_SHARE * support)["place"]
+        return F.when(support.isNotNull(), F.array(F.array_join(let(let(constant, _flags), masked), " ")))
 
-    template = F.explode(let(F.element_at(F.sort_array("fields.support", asc=False), needed), wording))
+    template = F.explode(let(F.get(F.sort_array("fields.support", asc=False), needed - 1), wording))
     return lines.select("line_id", "uses", template.alias("template")).withColumn("template_id", F.xxhash64("template"))
 
 
+def _flags(places: Column) -> Column:
+    """An array that is true at the sorted `places` and ends with the last, so that none has to be searched for."""
+    gaps = F.transform(places, lambda place, at: place - F.coalesce(F.get(places, at - 1), F.lit(-1)) - 1)
+    return F.flatten(F.transform(gaps, lambda gap: F.concat(F.array_repeat(F.lit(False), gap), F.array(F.lit(True)))))
+
+
 def _remaining() -> Column:
-    """The text of `row` without the lines `dropped`, in time that is linear in the number of lines."""
-    dropped = F.col("dropped")
-    gaps = F.transform(dropped, lambda number, at: number - F.coalesce(F.get(dropped, at - 1), F.lit(-1)) - 1)
-    keeps = F.flatten(F.transform(gaps, lambda gap: F.concat(F.array_repeat(F.lit(True), gap), F.array(F.lit(False)))))
+    """The text of `row` without the lines `dropped`."""
 
-    def kept_lines(flags: Column) -> Column:
-        return F.filter(F.split("row.text", "\n"), lambda _, number: F.coalesce(F.get(flags, number), F.lit(True)))
+    def kept_lines(is_dropped: Column) -> Column:
+        return F.filter(F.split("row.text", "\n"), lambda _, number: ~F.get(is_dropped, number).eqNullSafe(True))
 
-    return F.when(dropped.isNull(), F.col("row.text")).otherwise(F.array_join(let(keeps, kept_lines), "\n"))
+    shortened = F.array_join(let(_flags(F.col("dropped")), kept_lines), "\n")
+    return F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(shortened)
