@@ -11,7 +11,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
@@ -27,7 +26,6 @@ from modelyard.llm.corpus import KEY, key_columns, keyed_rows, schema_with, sett
 from modelyard.llm.prefix_index import PrefixIndex, RankedSet, Threshold, ranked_sets
 from modelyard.llm.shards import runs, shards
 from modelyard.llm.shingles import SHINGLE_BITS, census, shingle_sets
-from modelyard.operators.lookup import Lookup
 
 BLOCK_SHINGLES = 1 << 18
 
@@ -49,7 +47,8 @@ def similar_groups(
     then be verified too, so the time grows with the square of a group of near copies that all differ.
     """
     grouped = _grouped(docs, width, similarity, count_links, block_shingles)
-    return grouped.selectExpr("doc_id", "size AS n_shingles", "first.doc_id AS component_id", *["n_links"] * count_links)
+    counted = ["n_links"] if count_links else []
+    return grouped.selectExpr("doc_id", "size AS n_shingles", "first.doc_id AS component_id", *counted)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -97,6 +96,11 @@ def _uses() -> Column:
     return F.count("*").alias("uses")
 
 
+def _by_shingle(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Join a table that has one row per shingle. With both sides stored, Spark splits a hot shingle's partition."""
+    return rows.join(settle(table, "by-shingle").hint("merge"), "shingle")
+
+
 def _members(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """Each document's `size` and a `row` number, and if it may have a link, its `shingles` and their `digest`."""
     rows = texts(docs, "doc_id", *key_columns())
@@ -121,9 +125,7 @@ def _members(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
 def _rank_shingles(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The nodes with enough `shared` shingles for a link. A shingle's log frequency lies in the bits above its hash."""
     cells = settle(sets, "sets").select("node", "size", "uses", F.explode("shingles").alias("shingle"))
-    spread = cells.groupBy("shingle").agg(_uses()).where("uses > 1")
-    counts = replace(settled_lookup(spread, ["shingle"], "shingle-counts"), always_split=True)
-    counted = counts.attach(cells, {"nodes": "uses"}).where("nodes > 1")
+    counted = _by_shingle(cells, cells.groupBy("shingle").agg(F.count("*").alias("nodes")).where("nodes > 1"))
     rank = F.shiftleft(F.ceil(F.log2("nodes")), SHINGLE_BITS) + F.col("shingle")
     ranked = counted.groupBy("node", "size", "uses").agg(F.sort_array(F.collect_list(rank)).alias("shared"))
     return settle(ranked.where(threshold.allows_any(F.size("shared").cast("long"), F.col("size"))), "ranked-sets")
@@ -143,8 +145,8 @@ def _join_hubs(sets: DataFrame, threshold: Threshold) -> DataFrame:
     rarity = F.expr(f"-aggregate(shared, 0L, (total, rank) -> total + shiftright(rank, {SHINGLE_BITS})) / size")
     prefixes = _prefixes(sets.withColumn("rarity", rarity), threshold, "rarity").select("node", "rarity", "shingle")
     leaders = prefixes.groupBy("shingle").agg(F.min(F.struct("rarity", "node")).alias("leader"), _uses())
-    led = settled_lookup(leaders.where("uses > 1"), ["shingle"], "leaders").attach(prefixes, {"leader": "leader"})
-    chosen = settle(led.where("leader IS NOT NULL").groupBy("node").agg(F.min("leader")["node"].alias("hub")), "hubs")
+    led = _by_shingle(prefixes, leaders.where("uses > 1"))
+    chosen = settle(led.groupBy("node").agg(F.min("leader")["node"].alias("hub")), "hubs")
 
     followers = chosen.groupBy("hub").agg(_uses())
     hub_sets = followers.join(sets.selectExpr("node AS hub", "size", "shared", "uses AS copies"), "hub")
@@ -165,7 +167,7 @@ def _join_blocks(nodes: DataFrame, threshold: Threshold, count_links: bool, bloc
     clan = F.when(F.col("joined") & F.lit(not count_links), F.col("hub")).otherwise(-1 - F.col("node"))
     prefixes = settle(_prefixes(housed.withColumn("clan", clan), threshold, "block", "clan"), "prefixes")
     size, rest, stop = F.col("size"), F.col("rest"), F.col("stop")
-    tours = _directory(prefixes, threshold).attach(prefixes, {"stops": "stops"}).withColumn("stop", F.explode("stops"))
+    tours = _by_shingle(prefixes, _directory(prefixes, threshold)).withColumn("stop", F.explode("stops"))
     promising = (stop["size"] <= size) & threshold.allows(F.least(rest, stop["rest"]), size, stop["size"])
     tours = tours.where(~stop["clan"].eqNullSafe(F.col("clan")) & promising)
     visits = settle(tours.select("node", F.explode("stop.blocks").alias("block")).distinct(), "visits")
@@ -184,7 +186,7 @@ def _join_blocks(nodes: DataFrame, threshold: Threshold, count_links: bool, bloc
     return meetings.mapInArrow(join_runs, "a long, b long, links long")
 
 
-def _directory(prefixes: DataFrame, threshold: Threshold) -> Lookup:
+def _directory(prefixes: DataFrame, threshold: Threshold) -> DataFrame:
     """For each shingle, the blocks that index it, by clan, with their least `size` and greatest `rest`.
 
     A node is found by larger ones only, so it is indexed under a shorter prefix than the one that it probes with.
@@ -197,7 +199,7 @@ def _directory(prefixes: DataFrame, threshold: Threshold) -> Lookup:
     indexing, uses = F.when(F.col("size").isNotNull(), F.col("block")), F.sum("uses").alias("uses")
     clans = blocks.groupBy("shingle", "clan").agg(*bounds, F.collect_list(indexing).alias("blocks"), uses)
     stops = F.collect_list(F.struct("clan", "size", "rest", "blocks")).alias("stops")
-    return settled_lookup(clans.groupBy("shingle").agg(stops, uses).where("uses > 1"), ["shingle"], "directory")
+    return clans.groupBy("shingle").agg(stops, uses).where("uses > 1")
 
 
 def _join_block(run: Iterator[pa.RecordBatch], threshold: Threshold, count_links: bool) -> Iterator[list[tuple]]:
