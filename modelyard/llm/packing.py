@@ -7,8 +7,8 @@ packed on its own. It holds thousands of pieces, so packing all pools together w
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from modelyard.llm.corpus import schema_with, texts
-from modelyard.llm.shards import ROW_BYTES, alphabet, as_bytes, cut_bytes, offsets, ranges, runs, shards, split_words
+from modelyard.llm.shards import ROW_BYTES, alphabet, cut_bytes, offsets, ranges, runs, shards, split_words
 
 TOKEN = np.dtype("<u4")
 
 _PIECE_NUMBERS = ["start", "length", "doc_tokens", "sequence_id", "offset"]
 _SEQUENCES_PER_POOL = 1 << 32
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_500_000
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
 _CASED = alphabet(rb"\s", lower=False)
 _SPACING_PROBE = " Two  words,\tit's\n42\x0b\x0c\r(more) "
 
@@ -45,12 +46,14 @@ def pack(
         raise ValueError("the window must hold at least one token")
     spark, rows = docs.sparkSession, texts(docs, "doc_id")
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A Python worker keeps its copy of a broadcast value, so the words that one task adds serve its later tasks too.
+    known_words = spark.sparkContext.broadcast([])
     pools = 1 + (rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0) // pool_bytes
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for pool, members in runs(batches, "pool"):
-            encoder = encoder or _Encoder(definition.value)
+            encoder = encoder or _Encoder(definition.value, known_words.value)
             first_sequence = pool * _SEQUENCES_PER_POOL
             # Only rows that repeat both id and text can swell a pool. It is then packed in several loads.
             for load in _loads(members, 2 * pool_bytes):
@@ -159,33 +162,38 @@ def _loads(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
 class _Encoder:
     """Tokenises texts. If the tokenizer drops white space, each distinct word is tokenised only once."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, known: list[pa.RecordBatch]) -> None:
         # A task has one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._tokenise([_SPACING_PROBE])[0] == b"".join(self._tokenise(_SPACING_PROBE.split()))
-        self.known: dict[bytes, bytes] = {}
+        self.by_word = self._tokenise([_SPACING_PROBE], 1).values == self._tokenise(_SPACING_PROBE.split(), 1).values
+        self.known = known
 
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's among them."""
         if not self.by_word:
-            encoded = [self._tokenise([text])[0] for text in strings.to_pylist()]
-            return np.frombuffer(b"".join(encoded), TOKEN), offsets(list(map(len, encoded))) // TOKEN.itemsize
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
+            encoded = self._tokenise(strings.to_pylist(), 1)
+            return encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
         words = split_words(strings, _CASED)
-        vocabulary = as_bytes(words.vocabulary)
-        new = [word for word in vocabulary if word not in self.known]
-        for start in range(0, len(new), 1024):
-            some = new[start : start + 1024]
-            self.known.update(zip(some, self._tokenise(list(map(bytes.decode, some)))))
-        encoded = list(map(self.known.get, vocabulary))
-        sizes = np.fromiter(map(len, encoded), np.int64) // TOKEN.itemsize
-        ids = np.frombuffer(b"".join(encoded), TOKEN)[ranges(offsets(sizes)[words.ids], sizes[words.ids])]
-        return ids, offsets(sizes[words.ids])[words.bounds]
-
-    def _tokenise(self, strings: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        encoded = self._look_up(words.vocabulary).take(words.ids)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.bounds].astype(np.int64)
+
+    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
+        if sum(map(len, self.known)) > _CACHED_WORDS:
+            self.known.clear()
+        known = pa.Table.from_batches(self.known, _KNOWN)
+        places = pc.index_in(known["word"], vocabulary)
+        found = places.drop_null().to_numpy()
+        missing = np.setdiff1d(np.arange(len(vocabulary)), found, assume_unique=True)
+        new_words = vocabulary.take(missing)
+        new_ids = self._tokenise(new_words.to_numpy(zero_copy_only=False).tolist(), 256)
+        self.known.append(pa.record_batch([new_words, new_ids], _KNOWN))
+        encoded = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
+        return encoded.take(np.argsort(np.concatenate([found, missing])))
+
+    def _tokenise(self, strings: list[str], at_once: int) -> pa.Array:
+        encode = self.tokenizer.encode_batch_fast
+        ids = [one.ids for some in batched(strings, at_once) for one in encode(some, add_special_tokens=False)]
+        return pa.array(ids, _KNOWN.field("ids").type)
