@@ -29,7 +29,7 @@ def prepare_mixed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     categorical = ["review_id", "drug_name", "condition_name", "review", "review_date"]
     numbers = [f"{name}_index" for name in categorical]
     stages = [
-        FrequencyIndexer(inputCols=categorical, outputCols=numbers),
+        FrequencyIndexer(inputCols=categorical, outputCols=numbers, decodable=False),
         RowFilter(finiteCols=["useful_count"]),
         VectorAssembler(inputCols=[*numbers, "useful_count"], outputCol="features"),
         ColumnRenamer(existingName="rating", newName="label"),

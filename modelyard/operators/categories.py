@@ -19,7 +19,7 @@ from modelyard.functions.vectors import nominal_metadata, sparse_vector, width_m
 from modelyard.operators.fitting import PipelineStage
 from modelyard.operators.lookup import FIELD_BYTES, Lookup
 from modelyard.operators.ordering import Numbering, number_rows
-from modelyard.params import Learner, Setting, Settings, Stage, one_of, text, texts
+from modelyard.params import Learner, Setting, Settings, Stage, flag, one_of, text, texts
 from modelyard.runtime.frames import require_absent, require_columns
 
 _METADATA_KEY = "modelyard.categories"
@@ -32,8 +32,11 @@ class Categories:
     numbering: Numbering
 
     @classmethod
-    def learn(cls, rows: DataFrame, columns: Sequence[str]) -> list[Categories]:
-        """Number the values of several columns in one scan. Null is not a value."""
+    def learn(cls, rows: DataFrame, columns: Sequence[str], decodable: bool = True) -> list[Categories]:
+        """Number the values of several columns in one scan. Null is not a value.
+
+        Encoding needs only a short key of each value, so the whole texts are stored only if `decodable`.
+        """
         values = ", ".join(f"string({quoted(column)})" for column in require_columns(rows, columns))
         counts = (
             rows.selectExpr(f"posexplode(array({values})) AS (source, value)")
@@ -43,7 +46,8 @@ class Categories:
             .withColumn("key", compact_key("value"))
         )
         order = [F.desc("frequency"), F.asc("value")]
-        return [cls(numbering) for numbering in number_rows(counts, order, "source", len(columns), "frequency")]
+        dropped = [] if decodable else ["value"]
+        return list(map(cls, number_rows(counts, order, "source", len(columns), "frequency", dropped)))
 
     @classmethod
     def of_column(cls, rows: DataFrame, column: str) -> Categories:
@@ -71,6 +75,8 @@ class Categories:
     def decode(self, rows: DataFrame, number: Column, output: str) -> DataFrame:
         """Add each number's text, or null if it has none."""
         table = self.numbering.rows(rows.sparkSession).drop("key")
+        if "value" not in table.columns:
+            raise ValueError("these categories were numbered with decodable turned off")
         lookup = Lookup.measure(table, ["number"], "frequency")
         return lookup.attach(rows, {output: "value"}, on=[number.try_cast("bigint")])
 
@@ -88,6 +94,7 @@ class FrequencyIndexer(Learner):
         "keep",
     )
     nominalCols = Setting("the outputs that trees are to treat as unordered categories", texts, [])
+    decodable = Setting("store the values' whole texts, which only an IndexDecoder needs", flag, True)
 
     @property
     def settings(self) -> Settings:
@@ -106,7 +113,7 @@ class FrequencyIndexer(Learner):
     def _fit(self, dataset: DataFrame) -> FrequencyIndexerModel:
         settings = self.settings
         require_absent(dataset, settings.outputCols)
-        return FrequencyIndexerModel(settings, Categories.learn(dataset, settings.inputCols))
+        return FrequencyIndexerModel(settings, Categories.learn(dataset, settings.inputCols, settings.decodable))
 
 
 def merge_indexers(stages: Sequence[PipelineStage]) -> list[PipelineStage]:
@@ -116,7 +123,7 @@ def merge_indexers(stages: Sequence[PipelineStage]) -> list[PipelineStage]:
         if merged and type(stage) is type(merged[-1]) is FrequencyIndexer:
             first, second = vars(merged[-1].settings), vars(stage.settings)
             made, needed = ({name.lower() for name in names} for names in (first["outputCols"], second["inputCols"]))
-            if first["handleInvalid"] == second["handleInvalid"] and not made & needed:
+            if all(first[name] == second[name] for name in ("handleInvalid", "decodable")) and not made & needed:
                 joined = {name: first[name] + second[name] for name in ("inputCols", "outputCols", "nominalCols")}
                 merged[-1] = FrequencyIndexer(**first | joined)
                 continue

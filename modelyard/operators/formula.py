@@ -39,7 +39,7 @@ class FormulaEncoder(Learner):
         terms = [tuple(require_columns(dataset, map(str.strip, term.split(":")))) for term in right.split("+")]
         used = dict.fromkeys(name for term in terms for name in term)
         textual = [name for name in used if isinstance(dataset.schema[name].dataType, StringType)]
-        categories = dict(zip(textual, Categories.learn(dataset, textual))) if textual else {}
+        categories = dict(zip(textual, Categories.learn(dataset, textual, decodable=False))) if textual else {}
         return FormulaModel(target.strip(), list(dict.fromkeys(terms)), categories)
 
 

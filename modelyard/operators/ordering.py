@@ -48,15 +48,17 @@ class Numbering:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column], series: str, series_count: int, weight: str
+    rows: DataFrame, order: Sequence[Column], series: str, series_count: int, weight: str, dropped: Sequence[str] = ()
 ) -> list[Numbering]:
     """Number several series of rows in one sort, and total the column `weight` for each.
 
     The column `series` says which series a row is in, from 0. `order` must have no ties within one.
+    The columns in `dropped` serve only the order, and are not stored.
     """
     spark = rows.sparkSession
     ordered = rows.orderBy(*order) if series_count == 1 else _sort_evenly(rows, [F.col(series), *order])
-    stamped = ordered.withColumnRenamed(series, "_series").withColumn("_id", F.monotonically_increasing_id())
+    kept = ordered.drop(*dropped) if dropped else ordered
+    stamped = kept.withColumnRenamed(series, "_series").withColumn("_id", F.monotonically_increasing_id())
     location, schema = scratch_path(spark, "numbering"), stamped.schema.toDDL()
     stamped.write.parquet(location)
 

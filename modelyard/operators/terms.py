@@ -111,7 +111,7 @@ class BagVectorizer(Learner):
     def _fit(self, dataset: DataFrame) -> BagVectorizerModel:
         settings = self.settings
         bags = Bags(dataset, settings.documentCol, settings.termCol, settings.countCol)
-        (terms,) = Categories.learn(bags.listed(), [bags.term])
+        (terms,) = Categories.learn(bags.listed(), [bags.term], decodable=False)
         return BagVectorizerModel(settings, terms)
 
 

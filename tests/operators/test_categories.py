@@ -83,3 +83,13 @@ def test_indexers_of_one_column_each_are_merged_unless_one_needs_the_other(spark
     assert [stage.settings.inputCols for stage in merged] == [["a", "b"], ["a_number"]]
     separate, together = (Pipeline(stages=chain).fit(rows).transform(rows) for chain in (stages, merged))
     assert_rows(together, tuples(separate))
+
+
+def test_texts_are_stored_only_for_decoding(spark):
+    rows = spark.range(9).selectExpr("id", "repeat(string(id % 4), 500) AS review")
+    model = FrequencyIndexer(inputCol="review", outputCol="label", decodable=False).fit(rows)
+    numbered = model.transform(rows)
+    assert_rows(numbered.select("id", "label"), [(row, float(row % 4)) for row in range(9)])
+    assert "value" not in model.categories[0].numbering.rows(spark).columns
+    with pytest.raises(ValueError, match="decodable turned off"):
+        IndexDecoder(inputCol="label", outputCol="text").transform(numbered)
