@@ -88,16 +88,18 @@ def _parcels(shard: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     distinct = run_starts(marks)
     owners = np.where(stands_alone(marks), postings & 0xFFFF, _SEVERAL_OWNERS)[distinct].astype(np.uint16)
     marks = marks[distinct]
-    bounds = np.searchsorted(marks, np.arange(buckets + 1) * -(-(1 << 47) // buckets))
+    homes = marks // -(-(1 << 47) // buckets)
 
     # A shard is named by its documents, so replies cannot reach the wrong ones if a retried task cuts other shards.
     name = xxhash.xxh3_64_intdigest(b"".join(shard[part].to_numpy().tobytes() for part in KEY)) >> 1
+    # The buckets grow with the corpus. Touching only those that get something keeps a shard's work independent of it.
+    addressed = np.union1d(homes[run_starts(homes)], name % buckets)
+    bounds = np.append(np.searchsorted(homes, addressed), len(homes))
     sizes = pa.array(np.bincount(rows, minlength=len(shard)))
     members = pa.StructArray.from_arrays([*(shard[part] for part in KEY), sizes], fields=list(_MEMBER))
-    listed = pa.ListArray.from_arrays((np.arange(buckets + 1) > name % buckets) * len(shard), members)
+    listed = pa.ListArray.from_arrays(np.append(0, addressed >= name % buckets) * len(shard), members)
     packed = [cut_bytes(marks.astype(np.uint32), bounds), cut_bytes(owners, bounds)]
-    parcels = pa.record_batch([np.arange(buckets), np.full(buckets, name), *packed, listed], _PARCEL)
-    return parcels.filter((np.diff(bounds) > 0) | (np.arange(buckets) == name % buckets))
+    return pa.record_batch([addressed, np.full(len(addressed), name), *packed, listed], _PARCEL)
 
 
 def _sole_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,11 +3,13 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from modelyard.llm import jaccard_join, jobs
 from modelyard.llm.components import connected_components
 from modelyard.llm.jaccard_join import drop_near_duplicates, similar_groups
+from modelyard.llm.shingles import _parcels
 from modelyard.runtime.frames import literal_table
 from tests.llm.corpora import ODD_ROWS, corpus, edited, lowered, prose, spaced_words
 from tests.support import assert_rows, database, tuples
@@ -79,6 +81,16 @@ def test_filter_keeps_the_first_of_each_group(spark):
     assert_rows(drop_near_duplicates(docs), {row for row in tuples(docs) if row[:2] not in dropped})
 
 
+@pytest.mark.parametrize("buckets", [1, 7, 2**31 - 1])
+@pytest.mark.parametrize("text", ["", prose("posted", 50)], ids=["empty", "prose"])
+def test_a_shard_posts_each_shingle_and_document_once_however_many_buckets_there_are(text, buckets):
+    shard = pa.record_batch({"id_hash": [1, 2], "text_hash": [3, 3], "text": [text, text]})
+    parcels = _parcels(shard, 3, buckets).to_pylist()
+    assert all(0 <= parcel["bucket"] < buckets and (parcel["marks"] or parcel["members"]) for parcel in parcels)
+    assert sum(len(parcel["marks"]) for parcel in parcels) == 4 * len(shingles(text, 3))
+    assert [member["id_hash"] for parcel in parcels for member in parcel["members"]] == [1, 2]
+
+
 def test_components_of_long_chains_and_stars(spark):
     chain = random.Random(0).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (800, 800), (999, 500)]
