@@ -154,6 +154,14 @@ def test_a_recording_with_a_gap_is_refused(spark, tmp_path, kind):
         replace(recording, folder=str(tmp_path)).events(["fit"])
 
 
+def test_a_recording_fails_if_its_queue_overflowed(spark):
+    metrics = spark.sparkContext._jsc.sc().listenerBus().metrics().metricRegistry()
+    with pytest.raises(ExperimentError, match="lacks 3 events"), record_events(spark):
+        # Spark registers these two itself, so they confirm the names of the queue and of its counter.
+        assert {"queue.shared.size", "queue.appStatus.numDroppedEvents"} <= set(metrics.getNames())
+        metrics.counter("queue.shared.numDroppedEvents").inc(3)
+
+
 def test_a_fitted_preprocessor_does_not_make_rows_be_prepared_twice(spark):
     prepared = spark.sparkContext.accumulator(0)
 
