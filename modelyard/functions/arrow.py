@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from modelyard.functions.vectors import SPARSE
 
@@ -41,3 +44,17 @@ def sparse_vectors(width: int, slots: np.ndarray, values: np.ndarray, rows: np.n
         "values": regroup(values, rows, row_count),
     }
     return pa.StructArray.from_arrays(list(parts.values()), list(parts))
+
+
+def sparse_vector(width: int, slots: Column, values: Column) -> Column:
+    """A sparse vector from ascending zero-based slots and their values.
+
+    Spark has no expression that builds one. Its JSON reader can, but takes about three times as long as this.
+    """
+
+    @F.arrow_udf(VectorUDT())
+    def assemble(listed: pa.Array, amounts: pa.Array) -> pa.Array:
+        flat_slots, flat_values = listed.flatten().to_numpy(), amounts.flatten().to_numpy()
+        return sparse_vectors(width, flat_slots, flat_values, owners(listed), len(listed))
+
+    return assemble(slots.cast("array<int>"), values.cast("array<double>"))

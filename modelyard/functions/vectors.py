@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -23,15 +24,10 @@ def dense_vector(names: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'{quoted(name)} + 0D' for name in names)})"))
 
 
-def sparse_vector(width: int, slots: Column, values: Column) -> Column:
-    """A sparse vector from ascending zero-based slots and their values.
-
-    Spark has no expression that builds one, but its JSON reader does, and that spares a trip through Python.
-    """
-    parts = F.struct(
-        F.lit(SPARSE).alias("type"), F.lit(width).alias("size"), slots.alias("indices"), values.alias("values")
-    )
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), _VECTOR_HOLDER, {"mode": "FAILFAST"})["vector"]
+def literal_vector(width: int, slots: Sequence[int] = (), values: Sequence[float] = ()) -> Column:
+    """A constant sparse vector. Spark has no literal for one, but its JSON reader builds it once, while planning."""
+    parts = {"type": SPARSE, "size": width, "indices": list(slots), "values": list(values)}
+    return F.from_json(F.lit(json.dumps({"vector": parts})), _VECTOR_HOLDER, {"mode": "FAILFAST"})["vector"]
 
 
 def vector_slots(vector: Column | str) -> Column:

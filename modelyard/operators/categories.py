@@ -13,9 +13,10 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.arrow import sparse_vector
 from modelyard.functions.expressions import quoted
 from modelyard.functions.text import DIGEST_BYTES, compact_key
-from modelyard.functions.vectors import nominal_metadata, sparse_vector, width_metadata
+from modelyard.functions.vectors import nominal_metadata, width_metadata
 from modelyard.operators.fitting import PipelineStage
 from modelyard.operators.lookup import FIELD_BYTES, Lookup
 from modelyard.operators.ordering import Numbering, number_rows

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import ExperimentError
 from modelyard.functions.expressions import literal_array
-from modelyard.functions.vectors import array_total, column_width, is_nonzero, sparse_vector
+from modelyard.functions.vectors import array_total, column_width, is_nonzero, literal_vector
 from modelyard.operators.columns import ColumnSelector
 from modelyard.operators.fitting import Unfitted
 from modelyard.params import DEFAULT_SEED, Learner, Setting, Stage, integer, positive_integer, text
@@ -64,7 +64,7 @@ class DirectionFiller(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         settings = self.settings
-        first_axis = sparse_vector(settings.size, F.lit([0]), F.lit([1.0]))
+        first_axis = literal_vector(settings.size, [0], [1.0])
         direction = F.when(is_nonzero(settings.inputCol), F.col(settings.inputCol)).otherwise(first_axis)
         return dataset.withColumn(_DIRECTION, direction)
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from modelyard.functions.arrow import sparse_vector
 from modelyard.functions.expressions import quoted
 from modelyard.functions.text import compact_key
-from modelyard.functions.vectors import sparse_vector, width_metadata
+from modelyard.functions.vectors import width_metadata
 from modelyard.operators.categories import Categories
 from modelyard.params import Learner, Setting, Settings, text
 from modelyard.runtime.frames import require_absent, require_columns

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import sparse_vectors, vector_entries
-from modelyard.functions.vectors import nonzero_slots, sparse_vector, width_metadata
+from modelyard.functions.vectors import literal_vector, nonzero_slots, width_metadata
 from modelyard.params import Learner, Setting, Settings, positive_integer, text
 from modelyard.runtime.frames import require_absent
 from modelyard.runtime.scratch import store
@@ -110,6 +110,6 @@ class PresenceSelectorModel(Model):
         require_absent(dataset, [settings.outputCol])
         slots = sorted(self.chosen["slot"].to_pylist())
         if not slots:
-            return dataset.withColumn(settings.outputCol, sparse_vector(0, F.array(), F.array()))
+            return dataset.withColumn(settings.outputCol, literal_vector(0))
         slicer = VectorSlicer(inputCol=settings.featuresCol, outputCol=settings.outputCol, indices=slots)
         return slicer.transform(dataset)

@@ -12,9 +12,10 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.arrow import sparse_vector
 from modelyard.functions.expressions import quoted
 from modelyard.functions.text import compact_key
-from modelyard.functions.vectors import sparse_vector, width_metadata
+from modelyard.functions.vectors import width_metadata
 from modelyard.operators.categories import Categories
 from modelyard.operators.lookup import Lookup
 from modelyard.params import DEFAULT_SEED, Learner, Setting, Settings, text
