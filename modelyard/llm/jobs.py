@@ -146,9 +146,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines whose template recurs across documents, and which lines those are."""
+    """Each document's text without the lines whose template recurs across documents, and which lines those are.
+
+    A template stays in its first document, so that a shared passage does not leave the corpus.
+    """
     docs = documents(spark, data_dir)
-    return LineTemplates.fit(docs).report(docs)
+    return LineTemplates.fit(docs).report(docs, spare_first=True)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ class LineTemplates:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, leading_tokens: int = 2, similarity: float = 0.7, min_documents: int = 3
+        cls, docs: DataFrame, leading_tokens: int = 2, similarity: float = 0.7, min_documents: int = 2
     ) -> LineTemplates:
         """Find the templates that occur in at least `min_documents` documents. Exact copies count as one document.
 

@@ -4,6 +4,8 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import pytest
+
 from modelyard.llm import jobs
 from modelyard.llm.line_templates import LineTemplates
 from tests.llm.corpora import ODD_ROWS, corpus, prose, spaced_words
@@ -16,19 +18,26 @@ def fields(line: str) -> tuple:
     return tuple((leaf, place, token) for place, token in enumerate(tokens))
 
 
-def brute_force(rows) -> list[tuple]:
+def brute_force(rows, least: int = 2, spare_first: bool = False) -> list[tuple]:
     lines = {(text, fields(line)) for _, text in rows for line in (text or "").split("\n") if fields(line)}
     support = Counter(field for _, line in lines for field in line)
     templates, documents = {}, defaultdict(set)
     for text, line in lines:
         level = sorted(map(support.get, line))[-math.ceil(Fraction("0.7") * len(line))]
-        if level >= 3:
-            templates[line] = tuple(field[2] if support[field] >= max(3, 0.75 * level) else "<*>" for field in line)
+        if level >= least:
+            constant = max(least, 0.75 * level)
+            templates[line] = tuple(field[2] if support[field] >= constant else "<*>" for field in line)
             documents[templates[line]].add(text)
+    least_ids = {text: doc_id for doc_id, text in sorted(rows, reverse=True)} if spare_first else {}
+
+    def goes(text: str, line: str) -> bool:
+        holders = documents[templates.get(fields(line))]
+        return len(holders) >= least and not (spare_first and text == min(holders, key=least_ids.get))
+
     results = []
     for doc_id, text in rows:
         own = [] if text is None else text.split("\n")
-        dropped = [number for number, line in enumerate(own) if len(documents[templates.get(fields(line))]) >= 3]
+        dropped = [number for number, line in enumerate(own) if goes(text, line)]
         left = "\n".join(line for number, line in enumerate(own) if number not in dropped)
         results.append((doc_id, None if text is None else left, len(own), dropped))
     return results
@@ -46,13 +55,14 @@ def test_variable_fields_become_wildcards(spark):
     assert "Python" not in final_plan(report) and "Arrow" not in final_plan(report)
 
 
-def test_matches_brute_force(spark, tiny_broadcasts):
+@pytest.mark.parametrize("least", [2, 3])
+def test_matches_brute_force(spark, tiny_broadcasts, least):
     chance = random.Random(0)
     pieces = ["a ", "a ", "a ", "a\t", "b ", "c7 ", "8 ", "9 ", "\n", "\n"]
     rows = [*ODD_ROWS, *((seed, "".join(chance.choices(pieces, k=60))) for seed in range(300))]
     rows += [(1000 + copy, prose("hot", 30)) for copy in range(150)]
     docs = corpus(spark, rows)
-    assert_rows(LineTemplates.fit(docs).report(docs), brute_force(rows))
+    assert_rows(LineTemplates.fit(docs, min_documents=least).report(docs), brute_force(rows, least))
 
 
 def test_the_first_document_and_its_copies_can_be_spared(spark):
@@ -66,6 +76,15 @@ def test_the_first_document_and_its_copies_can_be_spared(spark):
     assert_rows(cleaned, expected)
 
 
+def test_a_passage_in_two_texts_stays_only_in_the_first(spark, tmp_path):
+    pair, copied = prose("pair", 60), prose("copied", 8)
+    firsts = [(1, f"{prose(1, 20)}\n{pair}"), (3, f"{prose(3, 20)}\n{copied}")]
+    later = [(2, f"{prose(2, 20)}\n{pair}"), *((copy, f"{prose(4, 20)}\n{copied}") for copy in range(4, 40))]
+    corpus(spark, firsts + later).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(*row, 2, []) for row in firsts] + [(doc_id, text.split("\n")[0], 2, [1]) for doc_id, text in later]
+    assert_rows(jobs.texts_without_boilerplate(spark, str(tmp_path)), expected)
+
+
 def test_job_matches_brute_force(spark, small_dir):
     rows = database(small_dir).sql("SELECT doc_id, text FROM documents").fetchall()
-    assert_rows(jobs.texts_without_boilerplate(spark, small_dir), brute_force(rows))
+    assert_rows(jobs.texts_without_boilerplate(spark, small_dir), brute_force(rows, spare_first=True))

@@ -43,6 +43,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir):
     assert pieces.where("start = 0").count() == len(left)
 
 
+def test_a_passage_shared_by_two_documents_is_kept_once(spark, corpus_dir):
+    rows = [(seed, f"{prose(seed, 20)}\n{prose('shared', 60)}") for seed in (1, 2)]
+    left = corpus_pipeline.drop_recurring_lines(spark, corpus(spark, rows), corpus_dir)
+    assert sorted(left.select("doc_id", "text").collect()) == [rows[0], (2, prose(2, 20))]
+
+
 def test_empty_corpus_gives_no_pieces(spark, corpus_dir):
     pieces = corpus_pipeline.run(spark, corpus_dir)
     assert pieces.count() == 0 and "sequence_id" in pieces.columns
