@@ -1,27 +1,26 @@
 """The arithmetic of logistic context mixing, for many positions at once.
 
-A byte is coded as two nibbles of four bits. Each predictor hashes its context to a bucket in one shared table, with a
-cell for each of the 16 nibbles. While counting, a cell holds how often its nibble followed. For predicting, it holds
-the log odds in favour of each of the nibble's bits, given the bits before it.
+A byte is coded as two nibbles of four bits. An event is a predictor's context, as a 56-bit hash, and the byte that
+followed it. Every event has a count of its own. For predicting, it has a cell of five int8 for each nibble: the log
+odds in favour of each of the nibble's bits, given the bits before it, and a grade of how much its context has seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from modelyard.llm.shards import SPACED, as_bytes, offsets, ranges
+from modelyard.llm.shards import SPACED, as_bytes, offsets, ranges, run_starts
 
 # The contexts are the last two bytes, the last five, and the word so far.
 ORDERS = (2, 5)
 PREDICTORS = len(ORDERS) + 1
-BUCKET = 16
-
-# The cells' log odds, as four int8 in an int32, and for each bucket a grade of how much it has seen.
-Table = tuple[np.ndarray, np.ndarray]
+CELL_BYTES = 10
 
 # A weight set is selected by the nibble's half, the place in the word, and how well known the word so far is.
 _PLACES, _GRADES = 4, 10
@@ -59,22 +58,21 @@ class Stream:
         positions = ranges(self.starts, self.sizes)
         return (positions[start : start + size] for start in range(0, len(positions), size))
 
-    def cells(self, positions: np.ndarray, table_size: int) -> np.ndarray:
-        """For each predictor, the cells of the high nibbles at `positions` and then those of the low ones."""
+    def events(self, positions: np.ndarray) -> np.ndarray:
+        """For each predictor, the events at `positions`."""
         history, places, values = (column.take(positions) for column in (self.history, self.places, self.data))
-        high, low = (values >> 4).astype(np.uint64), (values & 15).astype(np.uint64)
-        contexts = np.stack([*(history >> 64 - 8 * order for order in ORDERS), history >> 64 - 8 * places])
-        contexts += _SALTS
-        contexts *= _SCATTER
-        cells = np.concatenate([contexts, contexts + (high + 1) * _RESCATTER], axis=1)
-        cells >>= 65 - (table_size // BUCKET).bit_length()
-        cells <<= 4
-        cells |= np.concatenate([high, low])
-        return cells.view(np.int64)
+        events = np.stack([*(history >> 64 - 8 * order for order in ORDERS), history >> 64 - 8 * places])
+        events += _SALTS
+        events *= _SCATTER
+        events &= ~np.uint64(255)
+        events |= values.astype(np.uint64)
+        return events
 
-    def count_into(self, counts: np.ndarray) -> None:
-        for positions in self.chunks(4096):
-            np.add.at(counts, self.cells(positions, len(counts)).ravel(), counts.dtype.type(1))
+    def counts(self) -> Counts:
+        events = np.concatenate([self.events(positions).ravel() for positions in self.chunks(8192)])
+        events.sort()
+        starts = np.flatnonzero(run_starts(events))
+        return Counts(events[starts], np.diff(starts, append=len(events)))
 
 
 def _single_spaced(text: bytes) -> bytes:
@@ -83,17 +81,85 @@ def _single_spaced(text: bytes) -> bytes:
     return text.strip()
 
 
-def prediction_table(counts: np.ndarray) -> Table:
-    """Turn cells of nibble counts into cells for predicting, by going up each bucket's binary tree."""
-    level = counts.reshape(-1, BUCKET).astype(np.float32, copy=False)
-    odds = np.empty((len(level), BUCKET, 4), np.int8)
-    for bit in reversed(range(4)):
-        zeros, ones = level[:, ::2], level[:, 1::2]
-        for_one = np.rint(np.log((ones + 0.3) / (zeros + 0.3)) / _ODDS_STEP).clip(-127, 127).astype(np.int8)
-        odds[:, :, bit] = np.stack([-for_one, for_one], axis=2).reshape(level.shape).repeat(8 >> bit, axis=1)
-        level = zeros + ones
-    grades = np.minimum(np.ceil(np.log2(1 + level[:, 0]) / 3), _GRADES - 1)
-    return odds.view(np.int32).ravel(), grades.astype(np.uint8)
+@dataclass(frozen=True)
+class Counts:
+    """Distinct events and their `uses`. They are sorted, so those of a context with the same leading bits adjoin."""
+
+    events: np.ndarray
+    uses: np.ndarray
+
+    @classmethod
+    def total(cls, parts: Sequence[Counts]) -> Counts:
+        events = np.concatenate([np.zeros(0, np.uint64), *(part.events for part in parts)])
+        order = events.argsort(kind="stable")
+        events = events.take(order)
+        uses = np.concatenate([np.zeros(0, np.int64), *(part.uses for part in parts)]).take(order)
+        starts = np.flatnonzero(run_starts(events))
+        return cls(events[starts], np.add.reduceat(uses, starts))
+
+    @cached_property
+    def _running(self) -> np.ndarray:
+        return offsets(self.uses)
+
+    def cells(self, wanted: np.ndarray) -> np.ndarray:
+        """The cell of each `wanted` event, also of one never seen, by going down its context's binary tree."""
+
+        def seen(free_bits: int) -> np.ndarray:
+            free = np.uint64((1 << free_bits) - 1)
+            first, end = self.events.searchsorted(wanted & ~free), self.events.searchsorted(wanted | free, "right")
+            return self._running[end] - self._running[first]
+
+        cells, both = np.empty((len(wanted), 2, 5), np.int8), seen(8)
+        for half in range(2):
+            cells[:, half, 4] = np.minimum(np.ceil(np.log2(1 + both) / 3), _GRADES - 1)
+            for bit in range(4):
+                own = seen(7 - 4 * half - bit)
+                cells[:, half, bit] = np.rint(np.log((own + 0.3) / (both - own + 0.3)) / _ODDS_STEP).clip(-127, 127)
+                both = own
+        return cells.reshape(-1, CELL_BYTES)
+
+
+@dataclass(frozen=True)
+class Table:
+    """The `cells` of some sorted `events`. It needs `counts` only if it is asked for other events too."""
+
+    events: np.ndarray
+    cells: np.ndarray
+    counts: Counts | None = None
+
+    @classmethod
+    def of(cls, counts: Counts) -> Table:
+        return cls(counts.events, counts.cells(counts.events), counts)
+
+    @classmethod
+    def joined(cls, parts: Sequence[Table]) -> Table:
+        events = np.concatenate([np.zeros(0, np.uint64), *(part.events for part in parts)])
+        cells = np.concatenate([np.zeros((0, CELL_BYTES), np.int8), *(part.cells for part in parts)])
+        order = events.argsort(kind="stable")
+        return cls(events.take(order), cells.take(order, axis=0))
+
+    def _slots(self, events: np.ndarray) -> np.ndarray:
+        return (events * _RESCATTER >> 63 - len(self.events).bit_length()).view(np.int64)
+
+    @cached_property
+    def _guesses(self) -> np.ndarray:
+        """Where one of the events of each slot is. That spares most events a binary search."""
+        guesses = np.zeros(2 << len(self.events).bit_length(), np.int32)
+        # The last one written stays, so that should be an event whose low nibble's context is often seen.
+        order = self.cells[:, -1].argsort(kind="stable")
+        guesses[self._slots(self.events.take(order))] = order
+        return guesses
+
+    def look_up(self, wanted: np.ndarray) -> np.ndarray:
+        if not len(self.events):
+            return self.counts.cells(wanted)
+        found = self._guesses.take(self._slots(wanted)).astype(np.int64)
+        missed = np.flatnonzero(self.events.take(found) != wanted)
+        found[missed] = np.minimum(self.events.searchsorted(wanted[missed]), len(self.events) - 1)
+        cells = self.cells.take(found, axis=0)
+        if len(unseen := missed[self.events.take(found[missed]) != wanted[missed]]):
+            cells[unseen] = self.counts.cells(wanted[unseen])
+        return cells
 
 
 class Prediction(NamedTuple):
@@ -141,12 +207,11 @@ class Mixer(NamedTuple):
         self, stream: Stream, table: Table, positions: np.ndarray, rows: np.ndarray, weights: np.ndarray
     ) -> Prediction:
         """Predict the bits at `positions` with the weights of their `rows`, and then let those weights learn."""
-        odds, grades = table
-        cells = stream.cells(positions, len(odds))
-        inputs = odds.take(cells).view(np.int8).reshape(PREDICTORS, -1, 4).swapaxes(1, 2).astype(np.float32, "C")
+        cells = table.look_up(stream.events(positions).ravel()).reshape(PREDICTORS, -1, 2, 5).transpose(0, 3, 2, 1)
+        inputs = cells[:, :4].astype(np.float32, "C").reshape(PREDICTORS, 4, -1)
 
         places = np.minimum(stream.places.take(positions), _PLACES - 1)
-        gates = np.concatenate([places, places + _PLACES]) * _GRADES + grades.take(cells[-1] >> 4)
+        gates = np.concatenate([places, places + _PLACES]) * _GRADES + cells[-1, 4].ravel()
         selected = (gates.reshape(2, -1) + rows * _GATES).ravel()
         mixed = np.einsum("kbn,kn->bn", inputs, (weights * _ODDS_STEP).take(selected, axis=1))
         np.clip(mixed, 1 - _KNOTS, _KNOTS - 1, out=mixed)

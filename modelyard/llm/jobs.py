@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from modelyard.jobs.datasets import table_path
 from modelyard.llm import quality
-from modelyard.llm.corpus import settled_lookup, whole_text
+from modelyard.llm.corpus import KEY, key_columns, settled_lookup, whole_text
 from modelyard.llm.decontamination import benchmark_overlap
 from modelyard.llm.jaccard_join import similar_groups
 from modelyard.llm.language_id import LanguageIdentifier
@@ -97,7 +97,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     training = docs.where(~held_out(7, 2))
     baseline = UnigramModel.fit(training)
-    return baseline.score(docs, also=ContextMixingModel.fit(training).measure()).select(
+    mixed = ContextMixingModel.fit(training).score(docs, *key_columns()).drop("doc_id").dropDuplicates(KEY)
+    return baseline.score(docs, *key_columns()).join(mixed.hint("merge"), KEY).select(
         "doc_id",
         held_out(7, 2),
         "n_tokens",

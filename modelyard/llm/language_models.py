@@ -8,24 +8,21 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.context_mixing import BUCKET, Mixer, Stream, prediction_table
+from modelyard.llm.context_mixing import Mixer, Stream, Table
+from modelyard.llm.context_tables import ContextTable, count_contexts
 from modelyard.llm.corpus import draw, schema_with, settle, text_bytes, texts
-from modelyard.llm.shards import runs, shards, split_words
-from modelyard.llm.word_tables import Measure, count_words, sum_over_words
+from modelyard.llm.shards import shards, split_words
+from modelyard.llm.word_tables import count_words, sum_over_words
 
 _SHARD_BYTES = 128 << 10
-# A task hands its counts on after this many shards, long before 32 bits could overflow.
-_SHARDS_PER_TABLE = 2048
-_SLICES, _TASKS_PER_MERGE = 64, 1024
+# So many bytes of text make one more slice of the counts, and one more lane for scoring.
+_SLICE_BYTES, _SCORING_BYTES = 8 << 20, 12 << 20
 _TUNING_SHARE, _LANE_BYTES = 1 / 16, 1 << 20
 
 
@@ -33,100 +30,59 @@ _TUNING_SHARE, _LANE_BYTES = 1 / 16, 1 << 20
 class ContextMixingModel:
     """Bit predictors for several hashed contexts, mixed by gated weights that go on learning inside each text."""
 
-    table: Broadcast
+    table: ContextTable
     mixer: Mixer
 
     @classmethod
-    def fit(cls, docs: DataFrame, table_bits: int = 19) -> ContextMixingModel:
-        """Count all documents into a table of `2 ** table_bits` buckets, of 65 bytes each, and train the mixer.
+    def fit(cls, docs: DataFrame) -> ContextMixingModel:
+        """Count every context of all documents on its own, however many there are, and train the mixer.
 
         The mixer must learn how far to trust the predictors on new text. So it learns on a sixteenth of the
         documents before their counts are added. Without documents every byte costs eight bits.
         """
-        if not 6 <= table_bits <= 24:
-            raise ValueError("table_bits must be between 6 and 24")
-        context, rows, cells = docs.sparkSession.sparkContext, texts(docs), BUCKET << table_bits
-        tunes = draw("text") < _TUNING_SHARE
-        tuning = settle(rows.where(tunes), "tuning-texts")
-        counts = _count(rows.where(~tunes), cells)
-        before = context.broadcast(prediction_table(counts))
+        rows, tunes = texts(docs), draw("text") < _TUNING_SHARE
+        tuning, slices = settle(rows.where(tunes), "tuning-texts"), 1 + text_bytes(docs) // _SLICE_BYTES
+        before = ContextTable.of(count_contexts(rows.where(~tunes), slices), slices)
         mixer = _tune(tuning, before)
-        before.destroy()
-        counts += _count(tuning, cells)
-        return cls(context.broadcast(prediction_table(counts)), mixer)
+        before.common.destroy()
+        return cls(ContextTable.of(count_contexts(tuning, slices, before.stored), slices), mixer)
 
-    def measure(self) -> Measure:
-        """The total `bits` of a text with its end mark, and its `bits_per_byte`."""
-        mixer, table = self.mixer, self.table
+    def score(self, docs: DataFrame, *carried: str | Column) -> DataFrame:
+        """Per row: `doc_id`, the `carried` columns, the `bits` of its text with the end mark, and its `bits_per_byte`.
 
-        def of(strings: pa.Array) -> dict[str, np.ndarray]:
-            streams = (Stream(shard["text"]) for shard in shards([pa.record_batch({"text": strings})], _SHARD_BYTES))
-            bits, sizes = np.hstack([(mixer.code_lengths(stream, table.value), stream.sizes) for stream in streams])
-            return {"bits": bits, "bits_per_byte": bits / sizes}
-
-        return Measure("bits double, bits_per_byte double", of)
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """The `measure` of every row, also of repeated ones. A null or empty text is just the end mark."""
-        rows, measure = texts(docs, "doc_id"), self.measure()
-
-        def score_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in shards(batches):
-                yield pa.record_batch({"doc_id": shard["doc_id"], **measure.of(shard["text"])})
-
-        return rows.mapInArrow(score_shards, schema_with(rows, measure.fields))
-
-
-def _count(rows: DataFrame, cells: int) -> np.ndarray:
-    """The nibble counts of all texts, in slices. The tasks' tables are added up slice by slice, in two levels."""
-
-    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remaining = shards(batches, _SHARD_BYTES)
-        for first in remaining:
-            counts = np.zeros(cells, np.uint32)
-            for shard in chain([first], islice(remaining, _SHARDS_PER_TABLE)):
-                Stream(shard["text"]).count_into(counts)
-            for number, part in enumerate(counts.reshape(_SLICES, -1)):
-                yield _slice_row(number, part)
-
-    def add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, run in runs(batches, "slice"):
-            parts = (_slice_counts(part.as_py()) for batch in run for part in batch["counts"])
-            yield _slice_row(number, sum(parts, np.zeros(cells // _SLICES)))
-
-    schema = "slice int, counts binary"
-    slices = rows.mapInArrow(count_task, schema).withColumn("merge", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-    for keys in (["slice", "merge"], ["slice"]):
-        slices = slices.repartition(*keys).sortWithinPartitions("slice").mapInArrow(add_slices, schema)
-    total = np.zeros((_SLICES, cells // _SLICES), np.float32)
-    for number, part in slices.collect():
-        total[number] = _slice_counts(part)
-    return total
-
-
-def _slice_row(number: int, counts: np.ndarray) -> pa.RecordBatch:
-    packed = zstandard.compress(counts.astype(np.float32).tobytes(), 1)
-    return pa.record_batch({"slice": pa.array([number], pa.int32()), "counts": [packed]})
+        Repeated rows are all scored. A null or empty text is just the end mark.
+        """
+        rows, mixer, common = texts(docs, "doc_id", *carried), self.mixer, self.table.common
+        names, schema = rows.drop("text").columns, schema_with(rows, "bits double, bits_per_byte double")
 
+        def score_shards(batches: Iterator[pa.RecordBatch], table: Table) -> Iterator[pa.RecordBatch]:
+            for shard in shards(batches, _SHARD_BYTES):
+                stream = Stream(shard["text"])
+                bits = mixer.code_lengths(stream, table)
+                results = {"bits": bits, "bits_per_byte": bits / stream.sizes}
+                yield pa.record_batch({name: shard[name] for name in names} | results)
 
-def _slice_counts(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.float32)
+        if self.table.is_whole:
+            return rows.mapInArrow(lambda batches: score_shards(batches, common.value), schema)
+        lanes = max(1 + text_bytes(docs) // _SCORING_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
+        dealt = rows.withColumn("lane", F.pmod(F.xxhash64("doc_id", "text"), F.lit(lanes)))
+        return settle(self.table.map_lanes(dealt, lanes, score_shards, schema), "code-lengths")
 
 
-def _tune(rows: DataFrame, table: Broadcast) -> Mixer:
+def _tune(rows: DataFrame, contexts: ContextTable) -> Mixer:
     """Train one mixer online on each megabyte of texts, in a fixed order, and take the mean of their parameters."""
 
-    def tune_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, run in runs(batches, "lane"):
-            mixer = Mixer.untrained()
-            for text in (batch["text"].slice(row, 1) for batch in run for row in range(len(batch))):
-                mixer.learn(Stream(text), table.value)
-            values = np.concatenate([mixer.weights.ravel(), mixer.refinement])
-            yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
-
-    lane = F.pmod(F.hash("text"), F.lit(1 + text_bytes(rows) // _LANE_BYTES))
-    lanes = rows.distinct().withColumn("lane", lane).repartition("lane").sortWithinPartitions("lane", draw("text"))
-    means = lanes.mapInArrow(tune_lanes, "slot long, value float").groupBy("slot").avg("value").collect()
+    def tune_lane(batches: Iterator[pa.RecordBatch], table: Table) -> Iterator[pa.RecordBatch]:
+        mixer = Mixer.untrained()
+        for text in (batch["text"].slice(row, 1) for batch in batches for row in range(len(batch))):
+            mixer.learn(Stream(text), table)
+        values = np.concatenate([mixer.weights.ravel(), mixer.refinement])
+        yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
+
+    lanes = 1 + text_bytes(rows) // _LANE_BYTES
+    dealt = rows.distinct().withColumn("lane", F.pmod(F.hash("text"), F.lit(lanes)))
+    tuned = contexts.map_lanes(dealt, lanes, tune_lane, "slot long, value float", draw("text"))
+    means = settle(tuned, "mixers").groupBy("slot").avg("value").collect()
     untrained = Mixer.untrained()
     if not means:
         return untrained
@@ -152,9 +108,9 @@ class UnigramModel:
         documents = docs.count()
         return cls(words, documents, (uses or 0) + documents, distinct + min(documents, 1))
 
-    def score(self, docs: DataFrame, also: Measure | None = None) -> DataFrame:
-        """Per document: the columns of `also`, `n_tokens`, the `n_known` among them, and their `log10_probability`."""
-        summed = sum_over_words(texts(docs, "doc_id"), self.words, 2, split_words, also=also)
+    def score(self, docs: DataFrame, *carried: str | Column) -> DataFrame:
+        """Per document: the `carried` columns, `n_tokens`, the `n_known` among them, and their `log10_probability`."""
+        summed = sum_over_words(texts(docs, "doc_id", *carried), self.words, 2, split_words)
         known, log_counts, tokens = F.col("sums")[0], F.col("sums")[1], F.col("n_words") + 1
         end, scale = math.log10(self.documents + 1), math.log10(self.tokens + self.distinct_tokens + 1)
         return summed.select(

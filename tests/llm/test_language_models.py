@@ -6,29 +6,60 @@ import pyarrow as pa
 import pytest
 
 from modelyard.llm import jobs, jobs_sql
-from modelyard.llm.context_mixing import PREDICTORS, Mixer, Stream, prediction_table
+from modelyard.llm.context_mixing import PREDICTORS, Mixer, Stream
 from modelyard.llm.language_models import ContextMixingModel, UnigramModel
 from tests.llm.corpora import ODD_ROWS, corpus, lowered, prose, spaced_words
-from tests.support import assert_matches_sql, assert_rows, indexed
+from tests.support import assert_matches_sql, assert_rows, indexed, tuples
 
 TRAINING = [(seed, prose(seed, 200)) for seed in range(200)]
-TABLE_BITS = 14
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return ContextMixingModel.fit(corpus(spark, TRAINING), TABLE_BITS)
+    return ContextMixingModel.fit(corpus(spark, TRAINING))
 
 
 def code_lengths(model: ContextMixingModel, texts: list[str], mixer: Mixer | None = None) -> np.ndarray:
-    return (mixer or model.mixer).code_lengths(Stream(pa.array(texts)), model.table.value)
+    return (mixer or model.mixer).code_lengths(Stream(pa.array(texts)), model.table.common.value)
 
 
 def test_table_holds_the_counts_of_all_documents(model):
-    counts = np.zeros(16 << TABLE_BITS, np.uint32)
-    Stream(pa.array([text for _, text in TRAINING])).count_into(counts)
-    assert counts.sum() == 2 * PREDICTORS * sum(len(text) + 1 for _, text in TRAINING)
-    np.testing.assert_equal(model.table.value, prediction_table(counts))
+    counts, table = Stream(pa.array([text for _, text in TRAINING])).counts(), model.table.common.value
+    assert counts.uses.sum() == PREDICTORS * sum(len(text) + 1 for _, text in TRAINING)
+    np.testing.assert_equal((table.events, table.counts.uses), (counts.events, counts.uses))
+    np.testing.assert_equal(table.cells, counts.cells(counts.events))
+
+
+def test_cells_match_brute_force(model):
+    followers = Counter(rest[0] for _, text in TRAINING for rest in text.split("a ")[1:])
+    codes = [f"{ord(letter):08b}" for letter in followers.elements()]
+    for letter in "uwé":
+        own = f"{letter.encode()[0]:08b}"
+        seen = [sum(code.startswith(own[:bits]) for code in codes) for bits in range(9)]
+        odds = [round(10 * math.log((seen[bit + 1] + 0.3) / (seen[bit] - seen[bit + 1] + 0.3))) for bit in range(8)]
+        high, low = (math.ceil(math.log2(1 + seen[bits]) / 3) for bits in (0, 4))
+        event = Stream(pa.array([f"a {letter}"])).events(np.array([2]))[0]
+        assert model.table.common.value.look_up(event).tolist() == [[*odds[:4], high, *odds[4:], low]]
+
+
+def test_unrelated_contexts_do_not_share_counts(spark):
+    # The noise is made up for the test: some hundred thousand contexts, none of which has a letter.
+    chance = np.random.default_rng(0)
+    noise = [(number, "".join(chance.choice(list("0123456789+-*/=<>"), 4000))) for number in range(100)]
+    fitted = ContextMixingModel.fit(corpus(spark, noise))
+    word = prose("unseen", 200).replace(" ", "")
+    bits = indexed(fitted.score(corpus(spark, [(0, word[:20]), (1, word)])), "doc_id").bits
+    assert bits[1] - bits[0] == pytest.approx(8 * (len(word) - 20))
+
+
+def test_scores_are_the_same_when_the_contexts_exceed_the_broadcast(spark, model, tiny_broadcasts, monkeypatch):
+    monkeypatch.setattr("modelyard.llm.language_models._SLICE_BYTES", 100_000)
+    joined = ContextMixingModel.fit(corpus(spark, TRAINING))
+    assert model.table.is_whole and not joined.table.is_whole and joined.table.slices > 1
+    assert joined.table.events == model.table.events
+    docs = corpus(spark, ODD_ROWS + TRAINING[:20])
+    assert_rows(joined.score(docs), tuples(model.score(docs)))
+    assert joined.score(corpus(spark, [])).count() == 0
 
 
 def test_probabilities_of_all_next_bytes_add_up_to_one(model):
@@ -37,7 +68,7 @@ def test_probabilities_of_all_next_bytes_add_up_to_one(model):
         stream = Stream(pa.array(["kalo mi"]))
         stream.data = np.where(np.arange(8) == 6, value, stream.data).astype(np.uint8)
         weights = model.mixer.weights.copy()
-        predicted = model.mixer.predict(stream, model.table.value, np.array([6]), np.array([0]), weights)
+        predicted = model.mixer.predict(stream, model.table.common.value, np.array([6]), np.array([0]), weights)
         total += 1 / predicted.surprise.prod(dtype=float)
     assert total == pytest.approx(1)
 
@@ -59,13 +90,14 @@ def test_no_text_affects_another(spark, model):
 
 
 def test_fit_does_not_depend_on_the_partitions(spark, model):
-    other = ContextMixingModel.fit(corpus(spark, TRAINING, 7), TABLE_BITS)
-    np.testing.assert_equal(other.table.value, model.table.value)
+    other = ContextMixingModel.fit(corpus(spark, TRAINING, 7))
+    ours, theirs = model.table.common.value, other.table.common.value
+    np.testing.assert_equal((theirs.events, theirs.cells), (ours.events, ours.cells))
     assert np.allclose(other.mixer.weights, model.mixer.weights)
 
 
 def test_without_training_a_byte_costs_eight_bits(spark):
-    untrained = ContextMixingModel.fit(corpus(spark, []), TABLE_BITS)
+    untrained = ContextMixingModel.fit(corpus(spark, []))
     assert untrained.score(corpus(spark, [(1, "any text")])).first().bits_per_byte == pytest.approx(8)
     assert untrained.score(corpus(spark, [])).count() == 0
 
