@@ -23,7 +23,6 @@ from modelyard.llm.word_tables import count_words, sum_over_words
 _SHARD_BYTES = 128 << 10
 # So many bytes of text make one more slice of the counts, and one more lane for scoring.
 _SLICE_BYTES, _SCORING_BYTES = 8 << 20, 12 << 20
-_TUNING_SHARE, _LANE_BYTES = 1 / 16, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -34,16 +33,19 @@ class ContextMixingModel:
     mixer: Mixer
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> ContextMixingModel:
+    def fit(cls, docs: DataFrame, tuning_share: float = 1 / 16, lane_bytes: int = 1 << 20) -> ContextMixingModel:
         """Count every context of all documents on its own, however many there are, and train the mixer.
 
-        The mixer must learn how far to trust the predictors on new text. So it learns on a sixteenth of the
-        documents before their counts are added. Without documents every byte costs eight bits.
+        The mixer must learn how far to trust the predictors on new text. So it learns on a sample, the share
+        `tuning_share` of the texts, before their counts are added. It is the mean of mixers that each learn from about
+        `lane_bytes` of these. Without documents every byte costs eight bits.
         """
-        rows, tunes = texts(docs), draw("text") < _TUNING_SHARE
+        if not 0 <= tuning_share < 1 or lane_bytes < 1:
+            raise ValueError("tuning_share must be at least 0 and below 1, and lane_bytes at least 1")
+        rows, tunes = texts(docs), draw("text") < tuning_share
         tuning, slices = settle(rows.where(tunes), "tuning-texts"), 1 + text_bytes(docs) // _SLICE_BYTES
         before = ContextTable.of(count_contexts(rows.where(~tunes), slices), slices)
-        mixer = _tune(tuning, before)
+        mixer = _tune(tuning, before, lane_bytes)
         before.common.destroy()
         return cls(ContextTable.of(count_contexts(tuning, slices, before.stored), slices), mixer)
 
@@ -69,8 +71,8 @@ class ContextMixingModel:
         return settle(self.table.map_lanes(dealt, lanes, score_shards, schema), "code-lengths")
 
 
-def _tune(rows: DataFrame, contexts: ContextTable) -> Mixer:
-    """Train one mixer online on each megabyte of texts, in a fixed order, and take the mean of their parameters."""
+def _tune(rows: DataFrame, contexts: ContextTable, lane_bytes: int) -> Mixer:
+    """Train one mixer online on each `lane_bytes` of texts, in a fixed order, and take the mean of their parameters."""
 
     def tune_lane(batches: Iterator[pa.RecordBatch], table: Table) -> Iterator[pa.RecordBatch]:
         mixer = Mixer.untrained()
@@ -79,7 +81,7 @@ def _tune(rows: DataFrame, contexts: ContextTable) -> Mixer:
         values = np.concatenate([mixer.weights.ravel(), mixer.refinement])
         yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
 
-    lanes = 1 + text_bytes(rows) // _LANE_BYTES
+    lanes = 1 + text_bytes(rows) // lane_bytes
     dealt = rows.distinct().withColumn("lane", F.pmod(F.hash("text"), F.lit(lanes)))
     tuned = contexts.map_lanes(dealt, lanes, tune_lane, "slot long, value float", draw("text"))
     means = settle(tuned, "mixers").groupBy("slot").avg("value").collect()

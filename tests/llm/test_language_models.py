@@ -96,6 +96,12 @@ def test_fit_does_not_depend_on_the_partitions(spark, model):
     assert np.allclose(other.mixer.weights, model.mixer.weights)
 
 
+def test_tuning_share_changes_the_mixer_but_not_the_counts(spark, model):
+    other = ContextMixingModel.fit(corpus(spark, TRAINING), tuning_share=0.5)
+    np.testing.assert_equal(other.table.common.value.cells, model.table.common.value.cells)
+    assert not np.allclose(other.mixer.weights, model.mixer.weights)
+
+
 def test_without_training_a_byte_costs_eight_bits(spark):
     untrained = ContextMixingModel.fit(corpus(spark, []))
     assert untrained.score(corpus(spark, [(1, "any text")])).first().bits_per_byte == pytest.approx(8)
