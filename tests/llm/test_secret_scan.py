@@ -59,12 +59,12 @@ def test_network_adds_keys_of_unknown_formats_and_leaves_harmless_tokens(spark,
     assert [text[span["start"] : span["end"]] for number, text in rows for span in found[number]] == keys
 
 
-def test_without_both_classes_only_patterns_count(spark):
+def test_without_both_classes_the_network_still_judges(spark):
     findings = [("a", "value", "b", 1), (None, None, None, 0), (None, "other", None, None)]
-    plain = SecretScanner.fit(literal_table(spark, findings, "before string, value string, after string, label int"))
-    assert plain.network is None
-    (spans,) = plain.scan(corpus(spark, [(1, "Zq8Xv2LmT4rB9sKd7WnP3hGy secret=abcdef")])).select("spans").first()
-    assert [span.kind for span in spans] == ["assign"]
+    fitted = SecretScanner.fit(literal_table(spark, findings, "before string, value string, after string, label int"))
+    docs = corpus(spark, [(1, "Zq8Xv2LmT4rB9sKd7WnP3hGy secret=abcdef in internationalisation, getElementsByTagName")])
+    assert [span.kind for span in fitted.scan(docs).first().spans] == [LEARNED, "assign"]
+    assert [span.kind for span in SecretScanner().scan(docs).first().spans] == ["assign"]
     assert SecretScanner.fit(evident_findings(corpus(spark, []))).scan(corpus(spark, [])).count() == 0
 
 
