@@ -20,6 +20,8 @@ _COUNTS = {"uses": "true", "labelled": "int(label) IN (0, 1)", "bad": "int(label
 _PARENT_COUNTS = {"all_labelled": "labelled", "all_bad": "bad"}
 _NODE = ["host", "template"]
 _BRANCH = [*_NODE, "segment"]
+# Each level is a join, so the rows are stored after this many to keep the plan of a deep tree small.
+_LEVELS_PER_STEP = 6
 
 
 class UrlRule(NamedTuple):
@@ -48,13 +50,19 @@ class TemplateTree:
 
     @classmethod
     def fit(
-        cls, pages: DataFrame, min_pages: int = 5, z_limit: float = 3.0, smoothing: float = 10.0, max_depth: int = 6
+        cls,
+        pages: DataFrame,
+        min_pages: int = 5,
+        z_limit: float = 3.0,
+        smoothing: float = 10.0,
+        max_depth: int | None = None,
     ) -> TemplateTree:
         """Learn from rows of `url` and `label`: 1 for an unwanted page, 0 for a wanted one, anything else unknown.
 
         Numbers and hexadecimal ids become placeholders. Then, from the root down, a branch is merged into its
         parent's wildcard if it has fewer than `min_pages` pages, or if its share of unwanted pages is within
-        `z_limit` standard errors of its siblings'. All that lies below `max_depth` is one more wildcard.
+        `z_limit` standard errors of its siblings'. The tree ends where no node has `min_pages` pages below it, as no
+        deeper branch could keep its name, or at `max_depth` if one is given. All that lies below is one more wildcard.
 
         A template's purity is its share of unwanted pages after adding `smoothing` pages at the rate of the rest of
         its host, which is smoothed likewise towards the rate of all hosts.
@@ -66,10 +74,12 @@ class TemplateTree:
         base_rate = bad / (labelled + 1)
 
         levels = []
-        for level in range(min(depth, max_depth)):
+        for level in range(depth if max_depth is None else min(depth, max_depth)):
             below = paths.withColumn("segment", F.get("segments", level)).where("segment IS NOT NULL")
             branches = settle(below.groupBy(*_BRANCH).agg(*totals), "branches")
             families = settled_lookup(branches.groupBy(*_NODE).agg(*totals), _NODE, "families")
+            if families.table.where(F.col("uses") >= min_pages).isEmpty():
+                break
             compared = families.attach(branches.where(F.col("uses") >= min_pages), _PARENT_COUNTS)
             name = F.when(_stands_out(z_limit), F.col("segment")).otherwise(WILDCARD)
             levels.append(settled_lookup(compared.select(*_BRANCH, "uses", name.alias("name")), _BRANCH, "level"))
@@ -93,6 +103,8 @@ class TemplateTree:
         """
         rows = _at_root(located(pages, "page_id"))
         for level, branches in enumerate(self.levels):
+            if level and level % _LEVELS_PER_STEP == 0:
+                rows = settle(rows, "descended")
             rows = _descend(rows, branches, level)
         rows = self.templates.attach(_at_leaf(rows, len(self.levels)), {"own": "purity"})
         rows = self.hosts.attach(rows, {"inherited": "purity"})

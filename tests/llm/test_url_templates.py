@@ -43,6 +43,17 @@ def test_templates_generalise_and_are_judged_by_purity(spark, tiny_broadcasts):
     assert "Python" not in final_plan(judged) and "Arrow" not in final_plan(judged)
 
 
+def test_a_deep_branch_is_told_from_its_siblings(spark):
+    # No first segment has enough pages of its own; the branches below are large only once those are merged.
+    parts = list(enumerate(["news", "ads"]))
+    rows = [(f"http://a.test/{'x' * page}/b/c/d/e/f/{part}", bad) for bad, part in parts for page in range(1, 61)]
+    table = pages(spark, [*rows, ("http://a.test" + "/z" * 500, 0)])
+    tree = TemplateTree.fit(table)
+    found = indexed(tree.judge(table), "page_id")
+    assert list(found.verdict) == ["allow"] * 60 + ["block"] * 60 + ["allow"]
+    assert found.template[60] == "/*/*/*/*/*/*/ads" and len(tree.levels) == 7
+
+
 def test_longest_rule_decides_for_a_host_and_its_subdomains(spark):
     expected = {
         "HTTP://Blog.Example.NET/en/É?q=/de/#top": ("blog.example.net", "/en/É", "example.net/en/", "allow"),
