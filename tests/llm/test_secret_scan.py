@@ -25,7 +25,7 @@ EDGE_TEXTS = [
 
 def pattern_spans(text: str | None) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assign, text or "", re.I | re.A) if len(match[2]) >= 6]
+    found = [("assign", *match.span()) for match in re.finditer(assign, text or "", re.I | re.A) if len(match[2]) >= 6]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 20]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -50,6 +50,14 @@ def test_pattern_matches_are_exact_and_all_kept(spark, scanner):
     assert_rows(found, [(doc_id, pattern_spans(text)) for doc_id, text in rows])
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark):
+    text = "é Token = '" + "0a" * 12 + "'"
+    spans = SecretScanner().scan(corpus(spark, [(1, text)])).first().spans
+    assert [span[:3] for span in spans] == [("assign", 2, 35), ("hex", 11, 35)]
+    assert {text[span.value_start : span.end] for span in spans} == {"0a" * 12}
+    assert {row.value for row in evident_findings(corpus(spark, [(1, text)])).collect()} == {"0a" * 12}
+
+
 def test_network_adds_keys_of_unknown_formats_and_leaves_harmless_tokens(spark, scanner):
     keys = ["Zq8Xv2LmT4rB9sKd7WnP3hGy", "kp_9fQ2xV7bN1mZ5cR8tY3wL6jD0aS4", "MZ3W6YT2OJ7A4KQ5RB2XH6VD"]
     harmless = ["internationalisation", "getElementsByTagName", "my-first-post-2024"]
