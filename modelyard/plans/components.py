@@ -19,6 +19,7 @@ from modelyard.operators.embeddings import ContextEmbedder
 from modelyard.operators.factorization import RatingFactorizer
 from modelyard.operators.formula import FormulaEncoder
 from modelyard.operators.projection import SignedPCA
+from modelyard.operators.svm import SparseLinearSVC
 from modelyard.operators.terms import BagVectorizer
 from modelyard.operators.text import TermCounter, WordTokenizer
 from modelyard.params import DEFAULT_SEED, Configurable, sql_expression, sql_expressions
@@ -52,6 +53,7 @@ _BUILT_IN_CLASSES = (
     BagVectorizer,
     ContextEmbedder,
     RatingFactorizer,
+    SparseLinearSVC,
     sparse.SlotCompactor,
     sparse.PresenceSelector,
     counting_models.TokenNaiveBayes,

@@ -127,6 +127,21 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     plans += [json.loads(line)["physicalPlanDescription"] for (line,) in starts.collect()]
 
 
+@contextmanager
+def tasks_run(spark: SparkSession) -> Iterator[list[dict]]:
+    """A list that, after the block, holds the logged metrics of every task that ran in it."""
+    tasks = []
+    with record_events(spark) as recording:
+        yield tasks
+    ends = spark.read.text(recording.folder).where("contains(value, 'SparkListenerTaskEnd')")
+    tasks += filter(None, (json.loads(line).get("Task Metrics") for (line,) in ends.collect()))
+
+
+def largest_input(tasks: list[dict]) -> int:
+    """The most bytes that one task read from files and caches."""
+    return max(task["Input Metrics"]["Bytes Read"] for task in tasks)
+
+
 def assert_near_rank(values: pd.Series, found: float, quantile: float, error: float) -> None:
     """`found` is one of the values, at a position within `error` of the quantile's. Ties may take any of theirs."""
     first, last = (values < found).sum() + 1, (values <= found).sum()
