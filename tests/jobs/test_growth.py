@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from modelyard.jobs import experiments
+from modelyard.jobs import classification, experiments
 from tests.support import tasks_run
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
@@ -37,3 +37,10 @@ def test_the_address_experiment_collects_no_gradients(spark, wide_dir):
         row = experiments.url_svm_experiment(spark, wide_dir).first()
     assert row.train_count + row.test_count == LINES
     assert weight_vectors_collected(tasks) < 2
+
+
+def test_scoring_the_later_days_collects_no_gradients(spark, wide_dir):
+    with tasks_run(spark) as tasks:
+        scored = classification.linear_svm(spark, wide_dir).collect()
+    assert len(scored) == 12 and len({row.margin for row in scored}) == 1
+    assert weight_vectors_collected(tasks) < 2
