@@ -222,6 +222,9 @@ def fit_time_by_size(
 
     Each layout is a percentage of the collisions, drawn by hash, and the number of partitions that hold them. The
     `quality` is the accuracy on the test rows, or for k-means their silhouette.
+
+    A layout fixes the partitions however many rows there are, so these are held in memory serialized, which PySpark
+    compresses (`spark.rdd.compress`). The times include unpacking them.
     """
     accuracy, silhouette = _QUALITY["accuracy"], {"classname": "Silhouette"}
     models = {

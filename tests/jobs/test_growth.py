@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from modelyard.jobs import classification, experiments
-from tests.support import tasks_run
+from modelyard.jobs.datasets import MEASURES
+from tests.support import largest_input, tasks_run
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -44,3 +45,12 @@ def test_scoring_the_later_days_collects_no_gradients(spark, wide_dir):
         scored = classification.linear_svm(spark, wide_dir).collect()
     assert len(scored) == 12 and len({row.margin for row in scored}) == 1
     assert weight_vectors_collected(tasks) < 2
+
+
+def test_a_timed_partition_is_read_at_about_the_size_of_its_numbers(spark, tmp_path):
+    values = np.random.default_rng(0).normal(size=(len(MEASURES), 4000)).round(2)
+    columns = {"collision_id": range(4000), "label": np.arange(4000.0) % 2, **dict(zip(MEASURES, values))}
+    data_dir = write_table(tmp_path, "collisions", **columns)
+    with tasks_run(spark) as tasks:
+        run = experiments.fit_time_by_size(spark, data_dir, layouts=[(100, 1)]).first()
+    assert largest_input(tasks) < 1.6 * run.train_count * len(MEASURES) * 8
