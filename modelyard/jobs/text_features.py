@@ -14,7 +14,7 @@ from modelyard.operators.embeddings import ContextEmbedder
 from modelyard.operators.terms import minhash, unit_norms, weigh_terms
 from modelyard.params import DEFAULT_SEED
 from modelyard.runtime import files
-from modelyard.runtime.caching import cached
+from modelyard.runtime.scratch import store
 from modelyard.sources.tables import SparkWriter
 
 STOP_WORDS = ["a", "and", "i", "in", "is", "it", "my", "on", "the", "to", "was", "with"]
@@ -41,9 +41,10 @@ def hash_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn a vector for each word that is used at least five times, and write every review's mean vector."""
     writer = SparkWriter(format="parquet", location=files.join(output_folder(spark, output_dir), "reviews"))
-    with cached(review_tokens(spark, data_dir)) as reviews:
-        model = ContextEmbedder(idCol="review_id", vectorSize=100, minCount=5).fit(reviews)
-        writer.write(model.transform(reviews).drop("tokens"))
+    # Cached token lists take several times their text's size. Stored ones are encoded, and read in bounded splits.
+    reviews = store(review_tokens(spark, data_dir), "tokens")
+    model = ContextEmbedder(idCol="review_id", vectorSize=100, minCount=5).fit(reviews)
+    writer.write(model.transform(reviews).drop("tokens"))
     return model.words()
 
 

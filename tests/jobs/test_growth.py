@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from modelyard.jobs import classification, experiments
+from modelyard.jobs import classification, experiments, text_features
 from modelyard.jobs.datasets import MEASURES
 from tests.support import largest_input, tasks_run
 
@@ -54,3 +54,19 @@ def test_a_timed_partition_is_read_at_about_the_size_of_its_numbers(spark, tmp_p
     with tasks_run(spark) as tasks:
         run = experiments.fit_time_by_size(spark, data_dir, layouts=[(100, 1)]).first()
     assert largest_input(tasks) < 1.6 * run.train_count * len(MEASURES) * 8
+
+
+@pytest.fixture
+def reviews(tmp_path):
+    """A folder with reviews, and the size of their texts."""
+    words = np.random.default_rng(0).choice(["good", "poor", "pill", "week", "pain"], (2000, 100))
+    columns = {"review_id": range(2000), "review": list(map(" ".join, words)), "rating": np.arange(2000.0) % 10}
+    return write_table(tmp_path, "drug_reviews", **columns), sum(map(len, columns["review"]))
+
+
+def test_word_vectors_read_their_tokens_in_less_than_the_texts_size(spark, reviews):
+    data_dir, text_bytes = reviews
+    with tasks_run(spark) as tasks:
+        words = text_features.word_vectors(spark, data_dir).collect()
+    assert sum(word.occurrences for word in words) == 200_000
+    assert largest_input(tasks) < text_bytes
