@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from modelyard.functions.expressions import quoted
 from modelyard.functions.numeric import is_finite
 from modelyard.functions.vectors import largest_element
+from modelyard.operators.lookup import row_bytes
 from modelyard.params import Setting, Stage, one_of, positive_integer, sql_expression, sql_expressions, text, texts
-from modelyard.runtime.frames import partition_by_key, require_absent, require_columns
+from modelyard.runtime.frames import partition_by_key, require_absent, require_columns, usual_partitions
 from modelyard.runtime.scratch import store
 
 
@@ -66,15 +69,23 @@ class Materializer(Stage):
 
 
 class KeyPartitioner(Stage):
-    """Partitions and orders the rows by a key, so that a seeded model does not depend on how its input is filed."""
+    """Partitions and orders the rows by a key, so that a seeded model does not depend on how its input is filed.
+
+    With `partitionBytes` one more pass measures the rows' texts and lists, and the partitions grow in number with them.
+    """
 
     keys = Setting("the columns that identify a row", texts)
     partitions = Setting("how many to make; by default spark.sql.shuffle.partitions", positive_integer, None)
+    partitionBytes = Setting("make more of them if each would exceed roughly this size", positive_integer, None)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         settings = self.settings
         keys = [quoted(key) for key in require_columns(dataset, settings.keys)]
-        return partition_by_key(dataset, keys, settings.partitions)
+        partitions = settings.partitions or usual_partitions(dataset.sparkSession)
+        if settings.partitionBytes:
+            (size,) = dataset.agg(F.sum(row_bytes(dataset))).first()
+            partitions = max(partitions, math.ceil((size or 0) / settings.partitionBytes))
+        return partition_by_key(dataset, keys, partitions)
 
 
 class Confidence(Stage):

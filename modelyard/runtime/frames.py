@@ -76,6 +76,8 @@ def partition_by_key(rows: DataFrame, keys: Sequence[str], partitions: int | Non
     MLlib samples by partition and position, so only then does a seed repeat a model. The number of partitions is
     `spark.sql.shuffle.partitions` at every size, or one per core where that is not set.
     """
-    spark = rows.sparkSession
-    count = partitions or spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
-    return rows.repartition(int(count), *keys).sortWithinPartitions(*keys)
+    return rows.repartition(partitions or usual_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+
+
+def usual_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

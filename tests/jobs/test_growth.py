@@ -7,6 +7,8 @@ import pytest
 
 from modelyard.jobs import classification, experiments, text_features
 from modelyard.jobs.datasets import MEASURES
+from modelyard.jobs.running import bundled_spec
+from modelyard.plans.experiment import prepare_sides
 from tests.support import largest_input, tasks_run
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
@@ -70,3 +72,14 @@ def test_word_vectors_read_their_tokens_in_less_than_the_texts_size(spark, revie
         words = text_features.word_vectors(spark, data_dir).collect()
     assert sum(word.occurrences for word in words) == 200_000
     assert largest_input(tasks) < text_bytes
+
+
+def test_review_partitions_grow_in_number_rather_than_in_size(spark, reviews, tmp_path):
+    data_dir, text_bytes = reviews
+    spec = bundled_spec("review_text", data=data_dir, output=str(tmp_path / "output"))
+    partitioner = spec.transformers[-1]
+    assert partitioner.settings.partitionBytes
+    partitioner.set(partitioner.partitionBytes, text_bytes // 5)
+    with tasks_run(spark) as tasks, prepare_sides(spark, spec) as sides:
+        assert sum(sides.count_rows()) == 2000 and sides.train.rdd.getNumPartitions() >= 5
+    assert largest_input(tasks) < text_bytes / 2
