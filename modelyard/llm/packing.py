@@ -64,7 +64,7 @@ def pack(
                 yield pieces
 
     schema = schema_with(rows, "".join(f"{name} long, " for name in _PIECE_NUMBERS) + "ids binary")
-    tasks = min(pools, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int"))
         .repartitionById(tasks, "pool")
