@@ -33,8 +33,11 @@ _END = b"\n"
 # Odd 64-bit multipliers for multiplicative hashing.
 _SCATTER, _RESCATTER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _SALTS = np.arange(1, PREDICTORS + 1, dtype=np.uint64)[:, None] * _RESCATTER
+# A slot of at least 16 bits and a tag of the last 48 make up a whole scattered event.
+_FEWEST_SLOT_BITS, _TAG = 16, np.uint64((1 << 48) - 1)
 _RATE, _DAMPING = 0.1, 200
 _FIRST_BLOCK, _LONGEST_BLOCK = 64, 4096
+_LOOKUP_EVENTS = 1 << 15
 
 
 class Stream:
@@ -44,7 +47,7 @@ class Stream:
         contents = [_single_spaced(text.translate(SPACED)) + _END for text in as_bytes(strings)]
         padded = np.frombuffer((_END * _HISTORY).join([b"", *contents]), np.uint8)
         self.data = padded[_HISTORY:]
-        self.history = np.ndarray(len(self.data), "<u8", padded, strides=1).copy()
+        self._windows = np.ndarray(len(self.data) + 1, "<u8", padded, strides=1)
         self.sizes = np.fromiter(map(len, contents), np.int64)
         self.starts = offsets(self.sizes + _HISTORY)[:-1]
         in_word, unbroken = (padded != ord(" ")) & (padded != ord(_END)), np.ones(len(self.data), bool)
@@ -53,6 +56,11 @@ class Stream:
             unbroken &= in_word[_HISTORY - back : -back]
             self.places += unbroken.view(np.uint8)
 
+    @cached_property
+    def history(self) -> np.ndarray:
+        """The eight bytes ahead of each position, with the nearest as the highest."""
+        return self._windows[:-1].copy()
+
     def chunks(self, size: int) -> Iterator[np.ndarray]:
         """All positions in order, `size` at a time."""
         positions = ranges(self.starts, self.sizes)
@@ -60,19 +68,65 @@ class Stream:
 
     def events(self, positions: np.ndarray) -> np.ndarray:
         """For each predictor, the events at `positions`."""
-        history, places, values = (column.take(positions) for column in (self.history, self.places, self.data))
-        events = np.stack([*(history >> 64 - 8 * order for order in ORDERS), history >> 64 - 8 * places])
-        events += _SALTS
-        events *= _SCATTER
-        events &= ~np.uint64(255)
-        events |= values.astype(np.uint64)
-        return events
+        return _events(*(column.take(positions) for column in (self.history, self.places, self.data)))
 
     def counts(self) -> Counts:
-        events = np.concatenate([self.events(positions).ravel() for positions in self.chunks(8192)])
-        events.sort()
-        starts = np.flatnonzero(run_starts(events))
-        return Counts(events[starts], np.diff(starts, append=len(events)))
+        events, uses = self._listed()
+        order = events.argsort()
+        return Counts(*_summed(events.take(order), uses.take(order)))
+
+    def union(self, events: np.ndarray) -> np.ndarray:
+        """These `events` and the stream's own, sorted and each once."""
+        return _tally(np.concatenate([events, self._listed()[0]]))[0]
+
+    def _listed(self) -> tuple[np.ndarray, np.ndarray]:
+        """All events with their uses, in no order and with some of them listed in several parts.
+
+        Each byte is counted once, with its longest fixed context. That implies all its events, except far into a word.
+        """
+        far, padding = max(ORDERS) + 1, max(ORDERS) + 2
+        places = np.minimum(self.places, far)
+        places[(self.starts[1:, None] - np.arange(1, _HISTORY + 1)).ravel()] = padding
+        # Of a window that ends with the byte, the two bytes beyond the context make room for its place in the word.
+        keys = self._windows[1:].copy()
+        keys.view("<u2")[::4] = places
+        keys, uses = _tally(keys)
+        real = keys.astype(np.uint8) != padding
+        keys, uses = keys[real], uses[real]
+        *fixed, words = _events(keys << 8, keys.astype(np.uint8), keys >> 56)
+        near, rest = keys.astype(np.uint8) < far, np.flatnonzero(places == far)
+        long_words = _hashed(self._windows[rest] >> 64 - 8 * self.places[rest], _SALTS[-1], self.data[rest])
+        parts = [*(_summed(events, uses) for events in fixed), _summed(words[near], uses[near]), _tally(long_words)]
+        return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _events(history: np.ndarray, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    contexts = np.empty((PREDICTORS, len(history)), np.uint64)
+    for row, length in zip(contexts, (*ORDERS, places)):
+        np.right_shift(history, 64 - 8 * length, out=row)
+    return _hashed(contexts, _SALTS, values)
+
+
+def _hashed(contexts: np.ndarray, salts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Turn `contexts` into events, in place."""
+    contexts += salts
+    contexts *= _SCATTER
+    contexts &= ~np.uint64(255)
+    contexts |= values.astype(np.uint64, copy=False)
+    return contexts
+
+
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `keys` and how often each occurs. They are sorted in place."""
+    keys.sort()
+    starts = np.flatnonzero(run_starts(keys))
+    return keys.take(starts), np.diff(starts, append=len(keys))
+
+
+def _summed(keys: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One key for each run of equal ones, and the run's `uses`."""
+    starts = np.flatnonzero(run_starts(keys))
+    return keys.take(starts), np.diff(offsets(uses).take(np.append(starts, len(keys))))
 
 
 def _single_spaced(text: bytes) -> bytes:
@@ -94,8 +148,7 @@ class Counts:
         order = events.argsort(kind="stable")
         events = events.take(order)
         uses = np.concatenate([np.zeros(0, np.int64), *(part.uses for part in parts)]).take(order)
-        starts = np.flatnonzero(run_starts(events))
-        return cls(events[starts], np.add.reduceat(uses, starts))
+        return cls(*_summed(events, uses))
 
     @cached_property
     def _running(self) -> np.ndarray:
@@ -105,6 +158,9 @@ class Counts:
         """The cell of each `wanted` event, also of one never seen, by going down its context's binary tree."""
 
         def seen(free_bits: int) -> np.ndarray:
+            if wanted is self.events:
+                bounds = np.append(np.flatnonzero(run_starts(wanted >> free_bits)), len(wanted))
+                return np.repeat(np.diff(self._running.take(bounds)), np.diff(bounds))
             free = np.uint64((1 << free_bits) - 1)
             first, end = self.events.searchsorted(wanted & ~free), self.events.searchsorted(wanted | free, "right")
             return self._running[end] - self._running[first]
@@ -138,30 +194,52 @@ class Table:
         order = events.argsort(kind="stable")
         return cls(events.take(order), cells.take(order, axis=0))
 
-    def _slots(self, events: np.ndarray) -> np.ndarray:
-        return (events * _RESCATTER >> 63 - len(self.events).bit_length()).view(np.int64)
-
     @cached_property
-    def _guesses(self) -> np.ndarray:
-        """Where one of the events of each slot is. That spares most events a binary search."""
-        guesses = np.zeros(2 << len(self.events).bit_length(), np.int32)
+    def _layers(self) -> list[np.ndarray]:
+        """Hash tables whose slots hold a tag and a cell in 16 bytes. What finds no room in one goes to the next."""
         # The last one written stays, so that should be an event whose low nibble's context is often seen.
-        order = self.cells[:, -1].argsort(kind="stable")
-        guesses[self._slots(self.events.take(order))] = order
-        return guesses
+        left, layers = self.cells[:, -1].argsort(kind="stable"), []
+        while len(left):
+            layer = np.zeros((1 << max(len(left).bit_length(), _FEWEST_SLOT_BITS), 2), "<u8")
+            parts = np.array_split(left, 1 + len(left) // _LOOKUP_EVENTS)
+            for part in parts:
+                slots, tags = _address(self.events.take(part), len(layers), len(layer))
+                records = np.column_stack([tags, tags])
+                records.view(np.int8)[:, -CELL_BYTES:] = self.cells.take(part, axis=0)
+                layer.view("V16").put(slots, records.view("V16"))
+            lost = [part[_probe(layer, len(layers), self.events.take(part))[1]] for part in parts]
+            left = np.concatenate(lost)
+            layers.append(layer)
+        return layers
 
     def look_up(self, wanted: np.ndarray) -> np.ndarray:
         if not len(self.events):
             return self.counts.cells(wanted)
-        found = self._guesses.take(self._slots(wanted)).astype(np.int64)
-        missed = np.flatnonzero(self.events.take(found) != wanted)
-        found[missed] = np.minimum(self.events.searchsorted(wanted[missed]), len(self.events) - 1)
-        cells = self.cells.take(found, axis=0)
-        if len(unseen := missed[self.events.take(found[missed]) != wanted[missed]]):
-            cells[unseen] = self.counts.cells(wanted[unseen])
+        records, missed = _probe(self._layers[0], 0, wanted)
+        for depth, layer in enumerate(self._layers[1:], 1):
+            if len(missed):
+                found, again = _probe(layer, depth, wanted.take(missed))
+                records.view("V16").put(missed, found.view("V16"))
+                missed = missed.take(again)
+        cells = records.view(np.int8)[:, -CELL_BYTES:]
+        if len(missed):
+            cells[missed] = self.counts.cells(wanted[missed])
         return cells
 
 
+def _address(events: np.ndarray, depth: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each event's slot and tag in a layer. Every layer scatters them in another way."""
+    scattered = events * np.uint64(pow(int(_RESCATTER), depth + 1, 1 << 64))
+    return (scattered >> 65 - slots.bit_length()).view(np.int64), np.bitwise_and(scattered, _TAG, out=scattered)
+
+
+def _probe(layer: np.ndarray, depth: int, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What is in the slot of each event, and the positions of the events for which that is not their own."""
+    slots, tags = _address(events, depth, len(layer))
+    records = layer.take(slots, axis=0, mode="clip")
+    return records, np.flatnonzero(records[:, 0] & _TAG != tags)
+
+
 class Prediction(NamedTuple):
     """For four bits of each nibble: one over their probability, the mixed log odds, and the knot that refined them."""
 
@@ -213,11 +291,17 @@ class Mixer(NamedTuple):
         places = np.minimum(stream.places.take(positions), _PLACES - 1)
         gates = np.concatenate([places, places + _PLACES]) * _GRADES + cells[-1, 4].ravel()
         selected = (gates.reshape(2, -1) + rows * _GATES).ravel()
-        mixed = np.einsum("kbn,kn->bn", inputs, (weights * _ODDS_STEP).take(selected, axis=1))
+        mixed = np.einsum("kbn,kn->bn", inputs, (weights * _ODDS_STEP).take(selected, axis=1, mode="clip"))
         np.clip(mixed, 1 - _KNOTS, _KNOTS - 1, out=mixed)
-        knots = np.abs(mixed).astype(np.int32) + gates * np.int32(_KNOTS)
-        surprise = 1 + np.exp(-mixed * self.refinement.take(knots)).clip(2.0**-30, 2.0**30)
-        _descend(weights, selected, np.einsum("kbn,bn->kn", inputs, 1 - 1 / surprise), _RATE * _ODDS_STEP)
+        knots = np.abs(mixed.astype(np.int16))
+        knots += gates * np.int16(_KNOTS)
+        surprise = (-self.refinement).take(knots, mode="clip")
+        surprise *= mixed
+        np.exp(surprise, out=surprise).clip(2.0**-30, 2.0**30, out=surprise)
+        surprise += 1
+        errors = 1 / surprise
+        np.subtract(1, errors, out=errors)
+        _descend(weights, selected, np.einsum("kbn,bn->kn", inputs, errors), _RATE * _ODDS_STEP)
         return Prediction(surprise, mixed, knots)
 
 

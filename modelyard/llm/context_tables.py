@@ -26,7 +26,7 @@ from modelyard.operators.lookup import broadcast_budget
 
 Batches = Iterator[pa.RecordBatch]
 
-_SHARD_BYTES = 1 << 20
+_SHARD_BYTES = 4 << 20
 # A task hands its counts on when it holds this many events.
 _TASK_EVENTS = 1 << 20
 _EVENT_BYTES = _USES_BYTES = 8
@@ -125,8 +125,10 @@ class ContextTable:
 
         def ask(batches: Batches) -> Batches:
             for lane, run in runs(batches, "lane"):
-                for counts in _totals(_shard_counts(run)):
-                    yield _parcels(lane, slices, np.setdiff1d(counts.events, common.value.events, assume_unique=True))
+                needed = np.zeros(0, np.uint64)
+                for shard in shards(run, _SHARD_BYTES):
+                    needed = Stream(shard["text"]).union(needed)
+                yield _parcels(lane, slices, np.setdiff1d(needed, common.value.events, assume_unique=True))
 
         def answer(batches: Batches) -> Batches:
             for _, run in runs(batches, "slice"):

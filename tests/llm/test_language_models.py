@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from modelyard.llm import jobs, jobs_sql
-from modelyard.llm.context_mixing import PREDICTORS, Mixer, Stream
+from modelyard.llm.context_mixing import PREDICTORS, Counts, Mixer, Stream, Table
 from modelyard.llm.language_models import ContextMixingModel, UnigramModel
 from tests.llm.corpora import ODD_ROWS, corpus, lowered, prose, spaced_words
 from tests.support import assert_matches_sql, assert_rows, indexed, tuples
@@ -30,6 +30,22 @@ def test_table_holds_the_counts_of_all_documents(model):
     np.testing.assert_equal(table.cells, counts.cells(counts.events))
 
 
+def test_counts_are_those_of_the_events_at_every_position():
+    stream = Stream(pa.array(["", "a", "\0\0 é\tword\n", "abcde abcdef abcdefg abcdefgh abcdefghijk", prose(0, 500)]))
+    (positions,) = stream.chunks(10**6)
+    events, uses = np.unique(stream.events(positions), return_counts=True)
+    counts = stream.counts()
+    np.testing.assert_equal((counts.events, counts.uses, stream.union(events[:9])), (events, uses, events))
+
+
+def test_events_that_compete_for_a_slot_keep_their_own_cells():
+    chance = np.random.default_rng(0)
+    contexts = chance.integers(1 << 56, size=(10_000, 1), dtype=np.uint64)
+    events = np.unique(contexts << 8 | chance.integers(256, size=(10_000, 12), dtype=np.uint64))
+    counts = Counts(events[::2].copy(), chance.integers(1, 1000, len(events[::2])))
+    np.testing.assert_equal(Table.of(counts).look_up(events), counts.cells(events))
+
+
 def test_cells_match_brute_force(model):
     followers = Counter(rest[0] for _, text in TRAINING for rest in text.split("a ")[1:])
     codes = [f"{ord(letter):08b}" for letter in followers.elements()]
