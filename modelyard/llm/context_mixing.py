@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,12 @@ _SALTS = np.arange(1, PREDICTORS + 1, dtype=np.uint64)[:, None] * _RESCATTER
 _FEWEST_SLOT_BITS, _TAG = 16, np.uint64((1 << 48) - 1)
 _RATE, _DAMPING = 0.1, 200
 _FIRST_BLOCK, _LONGEST_BLOCK = 64, 4096
+_TUNING_BLOCK = 1024
 _LOOKUP_EVENTS = 1 << 15
+# So many positions at once are worth the overhead of a call, and their arrays still fit in the processor's cache.
+_BATCH = 16 * _TUNING_BLOCK
+# With this bit set and none above it, integers sort like the doubles of the same bits, and those sort faster.
+_AS_DOUBLE = 1 << 61
 
 
 class Stream:
@@ -72,12 +78,15 @@ class Stream:
 
     def counts(self) -> Counts:
         events, uses = self._listed()
-        order = events.argsort()
+        order = _sorting_order(events)
         return Counts(*_summed(events.take(order), uses.take(order)))
 
     def union(self, events: np.ndarray) -> np.ndarray:
         """These `events` and the stream's own, sorted and each once."""
-        return _tally(np.concatenate([events, self._listed()[0]]))[0]
+        both = np.concatenate([events, self._listed()[0]])
+        both[len(events) :].sort()
+        both.sort(kind="stable")
+        return both.compress(run_starts(both))
 
     def _listed(self) -> tuple[np.ndarray, np.ndarray]:
         """All events with their uses, in no order and with some of them listed in several parts.
@@ -87,16 +96,16 @@ class Stream:
         far, padding = max(ORDERS) + 1, max(ORDERS) + 2
         places = np.minimum(self.places, far)
         places[(self.starts[1:, None] - np.arange(1, _HISTORY + 1)).ravel()] = padding
-        # Of a window that ends with the byte, the two bytes beyond the context make room for its place in the word.
-        keys = self._windows[1:].copy()
-        keys.view("<u2")[::4] = places
-        keys, uses = _tally(keys)
-        real = keys.astype(np.uint8) != padding
-        keys, uses = keys[real], uses[real]
-        *fixed, words = _events(keys << 8, keys.astype(np.uint8), keys >> 56)
-        near, rest = keys.astype(np.uint8) < far, np.flatnonzero(places == far)
+        # A key is the place in the word, then the byte, and then its context from the nearest byte on.
+        keys = self._windows[1:] >> 16
+        np.bitwise_or(places, np.uint16(_AS_DOUBLE >> 48), out=keys.view("<u2")[3::4])
+        keys, uses = _tally(keys, float)
+        near, real = keys.searchsorted(np.array([far, padding], np.uint64) << 48 | _AS_DOUBLE)
+        keys, uses = keys[:real], uses[:real]
+        *fixed, words = _events(keys << 24, (keys >> 48).astype(np.uint8), keys >> 40 & 255)
+        rest = np.flatnonzero(places == far)
         long_words = _hashed(self._windows[rest] >> 64 - 8 * self.places[rest], _SALTS[-1], self.data[rest])
-        parts = [*(_summed(events, uses) for events in fixed), _summed(words[near], uses[near]), _tally(long_words)]
+        parts = [*(_summed(events, uses) for events in fixed), _summed(words[:near], uses[:near]), _tally(long_words)]
         return tuple(map(np.concatenate, zip(*parts)))
 
 
@@ -116,9 +125,23 @@ def _hashed(contexts: np.ndarray, salts: np.ndarray, values: np.ndarray) -> np.n
     return contexts
 
 
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct `keys` and how often each occurs. They are sorted in place."""
-    keys.sort()
+def _sorting_order(events: np.ndarray) -> np.ndarray:
+    """An `argsort` by way of the much faster `sort`: each event gives up the last bits of its context for its index.
+
+    That leaves only a few events out of place, which a stable sort mends in about one pass.
+    """
+    bits = len(events).bit_length()
+    keys = (events >> bits + 11 << 8 | events & 255) << bits
+    keys |= np.arange(len(events), dtype=np.uint64)
+    keys |= _AS_DOUBLE
+    keys.view(float).sort()
+    order = keys.view(np.int64) & (1 << bits) - 1
+    return order.take(events.take(order).argsort(kind="stable"))
+
+
+def _tally(keys: np.ndarray, read_as: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `keys` and how often each occurs. They are sorted in place, with their bits `read_as` that type."""
+    keys.view(read_as).sort()
     starts = np.flatnonzero(run_starts(keys))
     return keys.take(starts), np.diff(starts, append=len(keys))
 
@@ -144,6 +167,8 @@ class Counts:
 
     @classmethod
     def total(cls, parts: Sequence[Counts]) -> Counts:
+        if len(parts) == 1:
+            return parts[0]
         events = np.concatenate([np.zeros(0, np.uint64), *(part.events for part in parts)])
         order = events.argsort(kind="stable")
         events = events.take(order)
@@ -177,7 +202,7 @@ class Counts:
 
 @dataclass(frozen=True)
 class Table:
-    """The `cells` of some sorted `events`. It needs `counts` only if it is asked for other events too."""
+    """The `cells` of some distinct `events`. It needs `counts` only if it is asked for other events too."""
 
     events: np.ndarray
     cells: np.ndarray
@@ -191,8 +216,7 @@ class Table:
     def joined(cls, parts: Sequence[Table]) -> Table:
         events = np.concatenate([np.zeros(0, np.uint64), *(part.events for part in parts)])
         cells = np.concatenate([np.zeros((0, CELL_BYTES), np.int8), *(part.cells for part in parts)])
-        order = events.argsort(kind="stable")
-        return cls(events.take(order), cells.take(order, axis=0))
+        return cls(events, cells)
 
     @cached_property
     def _layers(self) -> list[np.ndarray]:
@@ -260,9 +284,12 @@ class Mixer(NamedTuple):
 
     def learn(self, stream: Stream, table: Table) -> None:
         """Go through the texts in order, adjusting weights and refinement after each kilobyte."""
-        for positions in stream.chunks(1024):
-            surprise, mixed, knots = self.predict(stream, table, positions, np.zeros_like(positions), self.weights)
-            _descend(self.refinement[None], knots.ravel(), (mixed - mixed / surprise).reshape(1, -1), _RATE)
+        for positions in stream.chunks(_BATCH):
+            odds, gates = _evidence(stream, table, positions)
+            for start in range(0, len(positions), _TUNING_BLOCK):
+                block = np.s_[..., start : start + _TUNING_BLOCK]
+                surprise, mixed, knots = self._mix(odds[block], gates[block], np.intp(0), self.weights, learns=True)
+                _descend(self.refinement[None], knots.ravel(), (mixed - mixed / surprise).reshape(1, -1), _RATE)
 
     def code_lengths(self, stream: Stream, table: Table) -> np.ndarray:
         """The bits that each text takes.
@@ -270,41 +297,74 @@ class Mixer(NamedTuple):
         Every text has its own copy of the weights, which learns from each block after that block has been coded. So
         the lengths are those of a code that can be decoded, and no text affects another.
         """
-        count = len(stream.sizes)
-        weights, bits, done = np.tile(self.weights, count), np.zeros(count), 0
-        while len(unfinished := np.flatnonzero(stream.sizes > done)):
-            block = min(max(done, _FIRST_BLOCK), _LONGEST_BLOCK)
-            sizes = np.minimum(stream.sizes[unfinished] - done, block)
-            positions, rows = ranges(stream.starts[unfinished] + done, sizes), np.repeat(unfinished, sizes)
-            high, low = np.log2(self.predict(stream, table, positions, rows, weights).surprise.prod(0)).reshape(2, -1)
-            bits[unfinished] += np.add.reduceat(high + low, offsets(sizes)[:-1], dtype=float)
-            done += block
+        order = np.argsort(-stream.sizes)
+        starts, bits = stream.starts[order], np.zeros(len(order))
+        weights = np.tile(self.weights, len(order))
+        for first, done, sizes, goes_on in _blocks(stream.sizes[order]):
+            end = first + len(sizes)
+            positions, rows = ranges(starts[first:end] + done, sizes), np.repeat(np.arange(len(sizes)), sizes)
+            own = weights[:, first * _GATES : end * _GATES]
+            surprise = self.predict(stream, table, positions, rows, own, learns=goes_on).surprise
+            high, low = np.log2(surprise.prod(0)).reshape(2, -1)
+            bits[order[first:end]] += np.add.reduceat(high + low, offsets(sizes)[:-1], dtype=float)
         return bits
 
     def predict(
-        self, stream: Stream, table: Table, positions: np.ndarray, rows: np.ndarray, weights: np.ndarray
+        self,
+        stream: Stream,
+        table: Table,
+        positions: np.ndarray,
+        rows: np.ndarray,
+        weights: np.ndarray,
+        learns: bool = True,
     ) -> Prediction:
-        """Predict the bits at `positions` with the weights of their `rows`, and then let those weights learn."""
-        cells = table.look_up(stream.events(positions).ravel()).reshape(PREDICTORS, -1, 2, 5).transpose(0, 3, 2, 1)
-        inputs = cells[:, :4].astype(np.float32, "C").reshape(PREDICTORS, 4, -1)
+        """Predict the bits at `positions` with the weights of their `rows`. If it `learns`, those weights then move."""
+        return self._mix(*_evidence(stream, table, positions), rows, weights, learns)
 
-        places = np.minimum(stream.places.take(positions), _PLACES - 1)
-        gates = np.concatenate([places, places + _PLACES]) * _GRADES + cells[-1, 4].ravel()
-        selected = (gates.reshape(2, -1) + rows * _GATES).ravel()
+    def _mix(
+        self, odds: np.ndarray, gates: np.ndarray, rows: np.ndarray | np.intp, weights: np.ndarray, learns: bool
+    ) -> Prediction:
+        inputs = odds.astype(np.float32, "C").reshape(PREDICTORS, 4, -1)
+        selected = (gates + rows * _GATES).ravel()
         mixed = np.einsum("kbn,kn->bn", inputs, (weights * _ODDS_STEP).take(selected, axis=1, mode="clip"))
-        np.clip(mixed, 1 - _KNOTS, _KNOTS - 1, out=mixed)
+        mixed.clip(1 - _KNOTS, _KNOTS - 1, out=mixed)
         knots = np.abs(mixed.astype(np.int16))
-        knots += gates * np.int16(_KNOTS)
+        knots += gates.ravel() * np.int16(_KNOTS)
+        knots = knots.astype(np.intp)
         surprise = (-self.refinement).take(knots, mode="clip")
         surprise *= mixed
         np.exp(surprise, out=surprise).clip(2.0**-30, 2.0**30, out=surprise)
         surprise += 1
-        errors = 1 / surprise
-        np.subtract(1, errors, out=errors)
-        _descend(weights, selected, np.einsum("kbn,bn->kn", inputs, errors), _RATE * _ODDS_STEP)
+        if learns:
+            errors = 1 / surprise
+            np.subtract(1, errors, out=errors)
+            _descend(weights, selected, np.einsum("kbn,bn->kn", inputs, errors), _RATE * _ODDS_STEP)
         return Prediction(surprise, mixed, knots)
 
 
+def _evidence(stream: Stream, table: Table, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log odds by predictor, bit, half and position, and the gates by half and position."""
+    cells = table.look_up(stream.events(positions).ravel()).reshape(PREDICTORS, -1, 2, 5).transpose(0, 3, 2, 1)
+    places = np.minimum(stream.places.take(positions), _PLACES - 1)
+    return cells[:, :4].copy(), np.stack([places, places + _PLACES]) * _GRADES + cells[-1, 4].copy()
+
+
+def _blocks(lengths: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, bool]]:
+    """Batches of one block each from adjoining texts, whose `lengths` descend.
+
+    A batch is its first text, the bytes of each text that are done, the blocks' sizes, and whether the texts go on.
+    """
+    done, unfinished = 0, len(lengths)
+    while unfinished:
+        block = min(max(done, _FIRST_BLOCK), _LONGEST_BLOCK)
+        left = lengths[:unfinished] - done
+        sizes, goes_on = np.minimum(left, block), left > block
+        firsts = np.flatnonzero(run_starts(offsets(sizes)[:-1] // _BATCH) | run_starts(goes_on))
+        for first, end in pairwise([*firsts, unfinished]):
+            yield first, done, sizes[first:end], goes_on[first]
+        done, unfinished = done + block, np.count_nonzero(goes_on)
+
+
 def _descend(values: np.ndarray, slots: np.ndarray, gradients: np.ndarray, rate: float) -> None:
     """Move each column of `values` along its mean gradient, and less far if it was seldom used."""
     step = rate / (np.bincount(slots, minlength=values.shape[1]) + _DAMPING)

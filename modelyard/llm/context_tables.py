@@ -42,12 +42,12 @@ def count_contexts(rows: DataFrame, slices: int, earlier: DataFrame | None = Non
 
     def count_task(batches: Batches) -> Batches:
         for counts in _totals(_shard_counts(batches), _TASK_EVENTS):
-            yield _parcels(_NO_LANE, slices, counts.events, counts.uses)
+            yield _count_parcels(slices, counts)
 
     def add_slices(batches: Batches) -> Batches:
         for _, run in runs(batches, "slice"):
             for counts in _totals(map(_counts, _rows(run))):
-                yield _parcels(_NO_LANE, slices, counts.events, counts.uses)
+                yield _count_parcels(slices, counts)
 
     parts = rows.mapInArrow(count_task, _PARCEL)
     parts = parts if earlier is None else parts.unionByName(earlier)
@@ -87,7 +87,8 @@ class ContextTable:
                 chosen = counts.events[_levels(counts) >= least]
                 yield _parcels(_NO_LANE, slices, chosen, counts.cells(chosen))
 
-        common = Table.joined([_table(row) for row in stored.mapInArrow(most_used, _PARCEL).collect()])
+        in_order = sorted(stored.mapInArrow(most_used, _PARCEL).collect(), key=lambda row: row["slice"])
+        common = Table.joined([_table(row) for row in in_order])
         return cls(stored, slices, events, spark.sparkContext.broadcast(common), False)
 
     def map_lanes(
@@ -182,13 +183,24 @@ def _parcels(lane: int, slices: int, events: np.ndarray, payload: np.ndarray | N
     return pa.RecordBatch.from_pylist(rows, _PARCEL_SCHEMA)
 
 
+def _count_parcels(slices: int, counts: Counts) -> pa.RecordBatch:
+    """Parcels in which a count takes no more bytes than the largest one needs."""
+    return _parcels(_NO_LANE, slices, counts.events, counts.uses.astype(np.min_scalar_type(counts.uses.max(initial=0))))
+
+
 def _pack(values: np.ndarray) -> bytes:
     """The first bytes of all values, then the second ones, and so on, which compresses better than value by value."""
-    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+    # `tobytes` alone would walk the transposed view byte by byte, at about ten times the cost of the copy.
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.copy().tobytes(), 1)
 
 
-def _unpack(packed: bytes, width: int) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.int8).reshape(width, -1).T.flatten()
+def _unpack(packed: bytes, width: int = -1, count: int = -1) -> np.ndarray:
+    """`count` rows of `width` bytes. One of the two is enough."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.int8).reshape(width, count)
+    values = np.empty(planes.shape[::-1], np.int8)
+    for column, plane in zip(values.T, planes):
+        column[:] = plane
+    return values
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
@@ -200,8 +212,10 @@ def _events(row: dict) -> np.ndarray:
 
 
 def _counts(row: dict) -> Counts:
-    return Counts(_events(row), _unpack(row["payload"], _USES_BYTES).view(np.int64))
+    events = _events(row)
+    uses = _unpack(row["payload"], count=len(events))
+    return Counts(events, uses.view(f"u{uses.shape[1]}").ravel().astype(np.int64))
 
 
 def _table(row: dict) -> Table:
-    return Table(_events(row), _unpack(row["payload"], CELL_BYTES).reshape(-1, CELL_BYTES))
+    return Table(_events(row), _unpack(row["payload"], CELL_BYTES))

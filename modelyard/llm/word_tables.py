@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,9 @@ from modelyard.operators.lookup import broadcast_budget
 
 Splitter = Callable[[pa.Array], Words]
 
+# Arrow hashes all known words anew for each search, which takes longer than splitting a shard.
+_SHARDS_PER_SEARCH = 4
+
 
 class Measure(NamedTuple):
     """Columns, declared by `fields`, that a function works out for a shard's texts."""
@@ -71,10 +74,8 @@ def sum_over_words(
     schema = schema_with(rows, f"{fields}, {also.fields}" if also else fields)
 
     def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches):
-            known, values = shared.value
-            words = split(shard["text"])
-            entries = pc.index_in(words.vocabulary, known).fill_null(-1).to_numpy()
+        known, values = shared.value
+        for shard, words, entries in _searched(shards(batches), split, known):
             by_word = np.zeros((width, len(entries)))
             by_word[:, entries >= 0] = values[entries[entries >= 0]].T
             owners, is_rare = words.rows, (entries < 0)[words.ids]
@@ -93,6 +94,16 @@ def sum_over_words(
     return partial.join(rest, "row", "left").withColumn("sums", sums).drop("row", "common", "rare", "rest")
 
 
+def _searched(
+    pieces: Iterator[pa.RecordBatch], split: Splitter, known: pa.Array
+) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
+    """Each shard with its words, and for its vocabulary the places among the `known` words, or -1."""
+    for group in batched(pieces, _SHARDS_PER_SEARCH):
+        parts = [split(shard["text"]) for shard in group]
+        entries = pc.index_in(pa.chunked_array([words.vocabulary for words in parts]), known).fill_null(-1).to_numpy()
+        yield from zip(group, parts, np.split(entries, np.cumsum([len(words.vocabulary) for words in parts])))
+
+
 def _most_used(table: DataFrame, width: int) -> DataFrame:
     """The most used words, down to where their measured size would exceed the broadcast budget."""
     level = F.floor(8 * F.log2("uses"))

@@ -1,13 +1,16 @@
 import math
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
-from modelyard.llm import jobs, jobs_sql
+from modelyard.llm import context_mixing, context_tables, jobs, jobs_sql, word_tables
 from modelyard.llm.context_mixing import PREDICTORS, Counts, Mixer, Stream, Table
 from modelyard.llm.language_models import ContextMixingModel, UnigramModel
+from modelyard.llm.shards import split_words
 from tests.llm.corpora import ODD_ROWS, corpus, lowered, prose, spaced_words
 from tests.support import assert_matches_sql, assert_rows, indexed, tuples
 
@@ -46,6 +49,57 @@ def test_events_that_compete_for_a_slot_keep_their_own_cells():
     np.testing.assert_equal(Table.of(counts).look_up(events), counts.cells(events))
 
 
+def test_a_text_learns_only_from_blocks_that_another_follows(monkeypatch):
+    stream = Stream(pa.array(["a" * (size - 1) for size in (1, 64, 65, 300)]))
+    descend = Mock(wraps=context_mixing._descend)
+    monkeypatch.setattr(context_mixing, "_descend", descend)
+    Mixer.untrained().code_lengths(stream, Table.of(stream.counts()))
+    assert sum(len(call.args[1]) for call in descend.call_args_list) == 2 * (64 + 256)
+
+
+def test_texts_in_batches_take_the_bits_that_they_take_block_by_block():
+    stream = Stream(pa.array([prose(seed, words) for seed, words in enumerate([0, 3000, 5, 40, 900] * 8)]))
+    mixer, table = Mixer.untrained(), Table.of(Stream(pa.array([prose("other", 2000)])).counts())
+    expected = np.zeros(len(stream.sizes))
+    for row, (start, size) in enumerate(zip(stream.starts, stream.sizes)):
+        weights, ends = mixer.weights.copy(), [64, 128, 256, 512, 1024, 2048, *range(4096, size, 4096)]
+        for block in filter(len, np.split(np.arange(start, start + size), ends)):
+            surprise = mixer.predict(stream, table, block, np.zeros_like(block), weights).surprise
+            expected[row] += np.log2(surprise, dtype=float).sum()
+    np.testing.assert_allclose(mixer.code_lengths(stream, table), expected, rtol=1e-6)
+
+
+def test_tuning_looks_up_many_kilobytes_at_once():
+    stream = Stream(pa.array([prose(0, 3000)[:10_000]]))
+    table = Mock(wraps=Table.of(stream.counts()))
+    Mixer.untrained().learn(stream, table)
+    assert table.look_up.call_count == 1
+
+
+def test_events_are_sorted_also_by_the_last_bits_of_their_context():
+    chance = np.random.default_rng(0)
+    leading = np.array([0, 1 << 40, 1 << 63, (1 << 64) - (1 << 20)], np.uint64)
+    events = chance.choice(leading, 5000) | chance.integers(1 << 20, size=5000, dtype=np.uint64)
+    np.testing.assert_equal(events[context_mixing._sorting_order(events)], np.sort(events))
+
+
+@pytest.mark.parametrize(("largest", "width"), [(255, 1), (256, 2), (1 << 16, 4), (1 << 32, 8)])
+def test_counts_travel_whole_in_the_bytes_that_they_need(largest, width):
+    counts = Counts(np.array([0, 7, (1 << 64) - 1], np.uint64), np.array([1, largest, 200]))
+    (row,) = context_tables._count_parcels(1, counts).to_pylist()
+    assert len(zstandard.decompress(row["payload"])) == 3 * width
+    np.testing.assert_equal(vars(context_tables._counts(row)), vars(counts))
+
+
+def test_shards_share_a_search_of_the_known_words(monkeypatch):
+    search = Mock(wraps=word_tables.pc.index_in)
+    monkeypatch.setattr(word_tables.pc, "index_in", search)
+    pieces = (pa.record_batch({"text": [text]}) for text in ["b x a b", "", "c", "x c", ""])
+    found = word_tables._searched(pieces, split_words, pa.array(["a", "b", "c"]))
+    assert [entries[words.ids].tolist() for _, words, entries in found] == [[1, -1, 0, 1], [], [2], [-1, 2], []]
+    assert search.call_count == 2
+
+
 def test_cells_match_brute_force(model):
     followers = Counter(rest[0] for _, text in TRAINING for rest in text.split("a ")[1:])
     codes = [f"{ord(letter):08b}" for letter in followers.elements()]
