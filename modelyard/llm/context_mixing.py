@@ -3,6 +3,7 @@
 A byte is coded as two nibbles of four bits. An event is a predictor's context, as a 56-bit hash, and the byte that
 followed it. Every event has a count of its own. For predicting, it has a cell of five int8 for each nibble: the log
 odds in favour of each of the nibble's bits, given the bits before it, and a grade of how much its context has seen.
+A situation is a byte with the longest of its contexts, which implies its events for all predictors.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,14 +35,16 @@ _END = b"\n"
 # Odd 64-bit multipliers for multiplicative hashing.
 _SCATTER, _RESCATTER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _SALTS = np.arange(1, PREDICTORS + 1, dtype=np.uint64)[:, None] * _RESCATTER
-# A slot of at least 16 bits and a tag of the last 48 make up a whole scattered event.
-_FEWEST_SLOT_BITS, _TAG = 16, np.uint64((1 << 48) - 1)
+_SITUATION_BITS, _IN_USE = 21, 1 << 16
 _RATE, _DAMPING = 0.1, 200
 _FIRST_BLOCK, _LONGEST_BLOCK = 64, 4096
 _TUNING_BLOCK = 1024
-_LOOKUP_EVENTS = 1 << 15
 # So many positions at once are worth the overhead of a call, and their arrays still fit in the processor's cache.
-_BATCH = 16 * _TUNING_BLOCK
+# Mixing a position takes several times the memory that looking it up does.
+_BATCH, _LOOKUP_BATCH = 1 << 14, 1 << 16
+# Evidence is pairs of bytes, one for each nibble: the log odds by predictor and bit, then the gate, then padding up to
+# a size that NumPy copies quickly.
+_ODDS_PAIRS, _EVIDENCE_PAIRS = 4 * PREDICTORS, 16
 # With this bit set and none above it, integers sort like the doubles of the same bits, and those sort faster.
 _AS_DOUBLE = 1 << 61
 
@@ -50,11 +53,9 @@ class Stream:
     """Texts as the model reads them: A-Z in lower case, words joined by one space, and an end mark."""
 
     def __init__(self, strings: pa.Array) -> None:
-        contents = [_single_spaced(text.translate(SPACED)) + _END for text in as_bytes(strings)]
-        padded = np.frombuffer((_END * _HISTORY).join([b"", *contents]), np.uint8)
+        padded, self.sizes = _laid_out(strings)
         self.data = padded[_HISTORY:]
         self._windows = np.ndarray(len(self.data) + 1, "<u8", padded, strides=1)
-        self.sizes = np.fromiter(map(len, contents), np.int64)
         self.starts = offsets(self.sizes + _HISTORY)[:-1]
         in_word, unbroken = (padded != ord(" ")) & (padded != ord(_END)), np.ones(len(self.data), bool)
         self.places = np.zeros_like(self.data)
@@ -63,9 +64,18 @@ class Stream:
             self.places += unbroken.view(np.uint8)
 
     @cached_property
-    def history(self) -> np.ndarray:
-        """The eight bytes ahead of each position, with the nearest as the highest."""
-        return self._windows[:-1].copy()
+    def situations(self) -> np.ndarray:
+        """A 64-bit hash of the situation at each position."""
+        hashes, windows = np.empty(len(self.data), np.uint64), self._windows[:-1]
+        for start in range(0, len(hashes), _LOOKUP_BATCH):
+            span = slice(start, start + _LOOKUP_BATCH)
+            part, places = hashes[span], self.places[span]
+            part[:] = windows[span]
+            part >>= 64 - 8 * places.clip(np.uint8(max(ORDERS)), np.uint8(_HISTORY))
+            part *= _SCATTER
+            part += places * np.uint16(256) + self.data[span]
+            part *= _RESCATTER
+        return hashes
 
     def chunks(self, size: int) -> Iterator[np.ndarray]:
         """All positions in order, `size` at a time."""
@@ -74,39 +84,73 @@ class Stream:
 
     def events(self, positions: np.ndarray) -> np.ndarray:
         """For each predictor, the events at `positions`."""
-        return _events(*(column.take(positions) for column in (self.history, self.places, self.data)))
+        return _events(self._windows[positions], self.places.take(positions), self.data.take(positions))
 
     def counts(self) -> Counts:
-        events, uses = self._listed()
-        order = _sorting_order(events)
-        return Counts(*_summed(events.take(order), uses.take(order)))
+        return self.tally().counts()
 
     def union(self, events: np.ndarray) -> np.ndarray:
         """These `events` and the stream's own, sorted and each once."""
-        both = np.concatenate([events, self._listed()[0]])
+        keys, long_words = self._sorted_keys()
+        implied = (part for _, part in _implied_events(_distinct(keys)))
+        both = np.concatenate([events, _distinct(long_words), *map(_distinct, implied)])
         both[len(events) :].sort()
         both.sort(kind="stable")
-        return both.compress(run_starts(both))
+        return _distinct(both)
 
-    def _listed(self) -> tuple[np.ndarray, np.ndarray]:
-        """All events with their uses, in no order and with some of them listed in several parts.
+    def tally(self) -> Tally:
+        return Tally(*map(_counted, self._sorted_keys()))
 
-        Each byte is counted once, with its longest fixed context. That implies all its events, except far into a word.
-        """
+    def _sorted_keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """A key for each byte, which implies all its events except far into a word, and the word's events there."""
         far, padding = max(ORDERS) + 1, max(ORDERS) + 2
-        places = np.minimum(self.places, far)
+        places = self.places.clip(np.uint8(0), np.uint8(far))
         places[(self.starts[1:, None] - np.arange(1, _HISTORY + 1)).ravel()] = padding
-        # A key is the place in the word, then the byte, and then its context from the nearest byte on.
-        keys = self._windows[1:] >> 16
-        np.bitwise_or(places, np.uint16(_AS_DOUBLE >> 48), out=keys.view("<u2")[3::4])
-        keys, uses = _tally(keys, float)
-        near, real = keys.searchsorted(np.array([far, padding], np.uint64) << 48 | _AS_DOUBLE)
-        keys, uses = keys[:real], uses[:real]
-        *fixed, words = _events(keys << 24, (keys >> 48).astype(np.uint8), keys >> 40 & 255)
-        rest = np.flatnonzero(places == far)
-        long_words = _hashed(self._windows[rest] >> 64 - 8 * self.places[rest], _SALTS[-1], self.data[rest])
-        parts = [*(_summed(events, uses) for events in fixed), _summed(words[:near], uses[:near]), _tally(long_words)]
-        return tuple(map(np.concatenate, zip(*parts)))
+        keys, long_words = np.empty(len(places), np.uint64), []
+        for start in range(0, len(keys), _LOOKUP_BATCH):
+            span = slice(start, start + _LOOKUP_BATCH)
+            windows, rest = self._windows[start : span.stop + 1].copy(), np.flatnonzero(places[span] == far)
+            # A key is the place in the word, then the byte, and then its context from the nearest byte on.
+            np.right_shift(windows[1:], 16, out=keys[span])
+            keys[span].view("<u2")[3::4] = places[span] | np.uint16(_AS_DOUBLE >> 48)
+            contexts = windows.take(rest) >> 64 - 8 * self.places[span].take(rest)
+            long_words.append(_hashed(contexts, _SALTS[-1], self.data[span].take(rest)))
+        long_words = np.concatenate([keys[:0], *long_words])
+        long_words.sort()
+        keys.view(float).sort()
+        return keys[: self.sizes.sum()], long_words
+
+
+class Tally(NamedTuple):
+    """The uses of a stream's keys. Tallies are cheaper to add up than counts, as keys are fewer than events."""
+
+    fixed: Counts
+    long_words: Counts
+
+    @classmethod
+    def total(cls, parts: Sequence[Tally]) -> Tally:
+        return cls(*map(Counts.total, zip(*parts)))
+
+    @property
+    def entries(self) -> int:
+        return len(self.fixed.events) + len(self.long_words.events)
+
+    def counts(self) -> Counts:
+        parts = (_summed(events, self.fixed.uses[span]) for span, events in _implied_events(self.fixed.events))
+        events, uses = map(np.concatenate, zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *parts))
+        order = _sorting_order(events)
+        events, uses = _summed(events.take(order), uses.take(order))
+        return Counts.total([Counts(events, uses), self.long_words])
+
+
+def _implied_events(keys: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Spans of the sorted `keys`, each with its events for one predictor."""
+    for start in range(0, len(keys), _LOOKUP_BATCH):
+        part = keys[start : start + _LOOKUP_BATCH]
+        places = (part >> 48).astype(np.uint8)
+        *fixed, words = _events(part << 24, places, part >> 40 & 255)
+        for events in (*fixed, words[: np.count_nonzero(places <= max(ORDERS))]):
+            yield slice(start, start + len(events)), events
 
 
 def _events(history: np.ndarray, places: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -139,23 +183,35 @@ def _sorting_order(events: np.ndarray) -> np.ndarray:
     return order.take(events.take(order).argsort(kind="stable"))
 
 
-def _tally(keys: np.ndarray, read_as: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct `keys` and how often each occurs. They are sorted in place, with their bits `read_as` that type."""
-    keys.view(read_as).sort()
-    starts = np.flatnonzero(run_starts(keys))
-    return keys.take(starts), np.diff(starts, append=len(keys))
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """One key for each run of equal ones."""
+    return keys.compress(run_starts(keys))
+
+
+def _counted(keys: np.ndarray) -> Counts:
+    """How often each of the sorted `keys` occurs."""
+    bounds = _run_bounds(keys)
+    return Counts(keys.take(bounds[:-1]), np.diff(bounds))
 
 
 def _summed(keys: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One key for each run of equal ones, and the run's `uses`."""
-    starts = np.flatnonzero(run_starts(keys))
-    return keys.take(starts), np.diff(offsets(uses).take(np.append(starts, len(keys))))
+    bounds = _run_bounds(keys)
+    return keys.take(bounds[:-1]), np.diff(offsets(uses).take(bounds))
+
 
+def _run_bounds(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins, and where the last one ends."""
+    return np.flatnonzero(np.append(run_starts(keys), True))
 
-def _single_spaced(text: bytes) -> bytes:
-    while b"  " in text:
-        text = text.replace(b"  ", b" ")
-    return text.strip()
+
+def _laid_out(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as the model reads them, each after a history of end marks, and their sizes."""
+    contents = [text.translate(SPACED).strip() + _END for text in as_bytes(strings)]
+    padded = np.frombuffer((_END * _HISTORY).join([b"", *contents]), np.uint8)
+    sizes, spaces = np.fromiter(map(len, contents), np.int64), padded == ord(" ")
+    extra = np.flatnonzero(spaces[:-1] & spaces[1:])
+    return np.delete(padded, extra), sizes - np.diff(extra.searchsorted(offsets(sizes + _HISTORY)))
 
 
 @dataclass(frozen=True)
@@ -184,7 +240,7 @@ class Counts:
 
         def seen(free_bits: int) -> np.ndarray:
             if wanted is self.events:
-                bounds = np.append(np.flatnonzero(run_starts(wanted >> free_bits)), len(wanted))
+                bounds = _run_bounds(wanted >> free_bits)
                 return np.repeat(np.diff(self._running.take(bounds)), np.diff(bounds))
             free = np.uint64((1 << free_bits) - 1)
             first, end = self.events.searchsorted(wanted & ~free), self.events.searchsorted(wanted | free, "right")
@@ -220,48 +276,71 @@ class Table:
 
     @cached_property
     def _layers(self) -> list[np.ndarray]:
-        """Hash tables whose slots hold a tag and a cell in 16 bytes. What finds no room in one goes to the next."""
-        # The last one written stays, so that should be an event whose low nibble's context is often seen.
-        left, layers = self.cells[:, -1].argsort(kind="stable"), []
-        while len(left):
-            layer = np.zeros((1 << max(len(left).bit_length(), _FEWEST_SLOT_BITS), 2), "<u8")
-            parts = np.array_split(left, 1 + len(left) // _LOOKUP_EVENTS)
-            for part in parts:
-                slots, tags = _address(self.events.take(part), len(layers), len(layer))
-                records = np.column_stack([tags, tags])
-                records.view(np.int8)[:, -CELL_BYTES:] = self.cells.take(part, axis=0)
-                layer.view("V16").put(slots, records.view("V16"))
-            lost = [part[_probe(layer, len(layers), self.events.take(part))[1]] for part in parts]
-            left = np.concatenate(lost)
+        """Hash tables whose slots hold the row of an event. What finds no room in one goes to the next."""
+        rows, events, layers = np.arange(len(self.events), dtype=np.int32), self.events, []
+        while len(rows):
+            layer = np.zeros(2 << len(rows).bit_length(), np.int32)
+            slots = _slots(events, len(layers), len(layer))
+            layer[slots] = rows
+            lost = np.flatnonzero(layer.take(slots, mode="wrap") != rows)
+            rows, events = rows.take(lost), events.take(lost)
             layers.append(layer)
         return layers
 
+    @cached_property
+    def _padded_cells(self) -> np.ndarray:
+        """NumPy gathers rows of 16 bytes twice as fast as rows of ten."""
+        return np.ascontiguousarray(self.cells).view(f"V{CELL_BYTES}").astype("V16").view(np.int8)
+
     def look_up(self, wanted: np.ndarray) -> np.ndarray:
         if not len(self.events):
             return self.counts.cells(wanted)
-        records, missed = _probe(self._layers[0], 0, wanted)
-        for depth, layer in enumerate(self._layers[1:], 1):
+        rows, missed = self._probe(0, wanted)
+        for depth in range(1, len(self._layers)):
             if len(missed):
-                found, again = _probe(layer, depth, wanted.take(missed))
-                records.view("V16").put(missed, found.view("V16"))
+                rows[missed], again = self._probe(depth, wanted.take(missed))
                 missed = missed.take(again)
-        cells = records.view(np.int8)[:, -CELL_BYTES:]
+        cells = self._padded_cells.take(rows, axis=0, mode="wrap")[:, :CELL_BYTES]
         if len(missed):
             cells[missed] = self.counts.cells(wanted[missed])
         return cells
 
+    def _probe(self, depth: int, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row in the slot of each event, and the positions of the events for which that is not their own."""
+        layer = self._layers[depth]
+        rows = layer.take(_slots(events, depth, len(layer)), mode="wrap").astype(np.intp)
+        return rows, np.flatnonzero(self.events.take(rows, mode="wrap") != events)
+
 
-def _address(events: np.ndarray, depth: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each event's slot and tag in a layer. Every layer scatters them in another way."""
+def _slots(events: np.ndarray, depth: int, slots: int) -> np.ndarray:
+    """Each event's slot in a layer. Every layer scatters them in another way."""
     scattered = events * np.uint64(pow(int(_RESCATTER), depth + 1, 1 << 64))
-    return (scattered >> 65 - slots.bit_length()).view(np.int64), np.bitwise_and(scattered, _TAG, out=scattered)
+    scattered >>= 65 - slots.bit_length()
+    return scattered.view(np.int64)
 
 
-def _probe(layer: np.ndarray, depth: int, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What is in the slot of each event, and the positions of the events for which that is not their own."""
-    slots, tags = _address(events, depth, len(layer))
-    records = layer.take(slots, axis=0, mode="clip")
-    return records, np.flatnonzero(records[:, 0] & _TAG != tags)
+class RecentEvidence:
+    """Remembers the evidence of the latest situations, as most recur. All its tables must stem from the same counts."""
+
+    @cached_property
+    def _known(self) -> np.ndarray:
+        return np.zeros(1 << _SITUATION_BITS, f"V{2 * _EVIDENCE_PAIRS}")
+
+    def at(self, stream: Stream, table: Table, positions: np.ndarray) -> np.ndarray:
+        """A row of evidence for each position. The table is asked only about situations that are not remembered."""
+        # The leading bits of a hash pick a slot. Its other bits and a set one fill the padding of the row kept there.
+        tags = stream.situations.take(positions, mode="wrap")
+        slots = (tags >> 64 - _SITUATION_BITS).view(np.int64)
+        tags <<= _SITUATION_BITS
+        tags |= _IN_USE
+        rows = self._known.take(slots, mode="wrap")
+        new = np.flatnonzero(rows[:, None].view("<u8")[:, -1] ^ tags >= _IN_USE)
+        if len(new):
+            found = _evidence(stream, table, positions.take(new))
+            found.view("<u8")[:, -1] |= tags.take(new)
+            rows.put(new, found.view(rows.dtype))
+            self._known.put(slots.take(new), found.view(rows.dtype))
+        return rows[:, None].view(np.uint16)
 
 
 class Prediction(NamedTuple):
@@ -282,31 +361,39 @@ class Mixer(NamedTuple):
     def untrained(cls) -> Mixer:
         return cls(np.full((PREDICTORS, _GATES), 1 / PREDICTORS, np.float32), np.ones(_GATES * _KNOTS, np.float32))
 
-    def learn(self, stream: Stream, table: Table) -> None:
-        """Go through the texts in order, adjusting weights and refinement after each kilobyte."""
-        for positions in stream.chunks(_BATCH):
-            odds, gates = _evidence(stream, table, positions)
-            for start in range(0, len(positions), _TUNING_BLOCK):
-                block = np.s_[..., start : start + _TUNING_BLOCK]
-                surprise, mixed, knots = self._mix(odds[block], gates[block], np.intp(0), self.weights, learns=True)
+    def learn(self, stream: Stream, table: Table, recent: RecentEvidence | None = None) -> None:
+        """Go through the texts in order, adjusting weights and refinement after each kilobyte of a text."""
+        recent = recent or RecentEvidence()
+        blocks = (
+            np.arange(first, min(first + _TUNING_BLOCK, end))
+            for start, end in zip(stream.starts, stream.starts + stream.sizes)
+            for first in range(start, end, _TUNING_BLOCK)
+        )
+        for group in batched(blocks, _LOOKUP_BATCH // _TUNING_BLOCK):
+            evidence = recent.at(stream, table, np.concatenate(group))
+            for start, end in pairwise(offsets(list(map(len, group)))):
+                surprise, mixed, knots = self._mix(evidence[start:end], np.intp(0), self.weights, learns=True)
                 _descend(self.refinement[None], knots.ravel(), (mixed - mixed / surprise).reshape(1, -1), _RATE)
 
-    def code_lengths(self, stream: Stream, table: Table) -> np.ndarray:
-        """The bits that each text takes.
+    def code_lengths(self, stream: Stream, table: Table, recent: RecentEvidence | None = None) -> np.ndarray:
+        """The bits that each text takes. Several streams take less time if they share their `recent` evidence.
 
         Every text has its own copy of the weights, which learns from each block after that block has been coded. So
         the lengths are those of a code that can be decoded, and no text affects another.
         """
-        order = np.argsort(-stream.sizes)
+        order, recent = np.argsort(-stream.sizes), recent or RecentEvidence()
         starts, bits = stream.starts[order], np.zeros(len(order))
         weights = np.tile(self.weights, len(order))
-        for first, done, sizes, goes_on in _blocks(stream.sizes[order]):
-            end = first + len(sizes)
-            positions, rows = ranges(starts[first:end] + done, sizes), np.repeat(np.arange(len(sizes)), sizes)
-            own = weights[:, first * _GATES : end * _GATES]
-            surprise = self.predict(stream, table, positions, rows, own, learns=goes_on).surprise
-            high, low = np.log2(surprise.prod(0)).reshape(2, -1)
-            bits[order[first:end]] += np.add.reduceat(high + low, offsets(sizes)[:-1], dtype=float)
+        for group in batched(_blocks(stream.sizes[order]), _LOOKUP_BATCH // _BATCH):
+            spans = [(starts[first : first + len(sizes)] + done, sizes) for first, done, sizes, _ in group]
+            evidence = recent.at(stream, table, ranges(*map(np.concatenate, zip(*spans))))
+            for first, _, sizes, goes_on in group:
+                end, ends = first + len(sizes), sizes.cumsum()
+                columns = np.arange(0, len(sizes) * _GATES, _GATES).repeat(2 * sizes)
+                own = weights[:, first * _GATES : end * _GATES]
+                nibbles = np.log2(self._mix(evidence[: ends[-1]], columns, own, goes_on).surprise.prod(0))
+                bits[order[first:end]] += np.add.reduceat((nibbles[::2] + nibbles[1::2]).astype(float), ends - sizes)
+                evidence = evidence[ends[-1] :]
         return bits
 
     def predict(
@@ -319,21 +406,25 @@ class Mixer(NamedTuple):
         learns: bool = True,
     ) -> Prediction:
         """Predict the bits at `positions` with the weights of their `rows`. If it `learns`, those weights then move."""
-        return self._mix(*_evidence(stream, table, positions), rows, weights, learns)
+        return self._mix(_evidence(stream, table, positions), np.repeat(rows * _GATES, 2), weights, learns)
 
     def _mix(
-        self, odds: np.ndarray, gates: np.ndarray, rows: np.ndarray | np.intp, weights: np.ndarray, learns: bool
+        self, evidence: np.ndarray, columns: np.ndarray | np.intp, weights: np.ndarray, learns: bool
     ) -> Prediction:
-        inputs = odds.astype(np.float32, "C").reshape(PREDICTORS, 4, -1)
-        selected = (gates + rows * _GATES).ravel()
-        mixed = np.einsum("kbn,kn->bn", inputs, (weights * _ODDS_STEP).take(selected, axis=1, mode="clip"))
+        """`columns` says for each nibble where the weights of its text begin."""
+        planes = evidence[:, : _ODDS_PAIRS + 1].T.copy().view(np.int8)
+        inputs, gates = planes[:-1].astype(np.float32).reshape(PREDICTORS, 4, -1), planes[-1]
+        selected = gates.astype(np.intp)
+        selected += columns
+        mixed = np.einsum("kbn,kn->bn", inputs, (weights * _ODDS_STEP).take(selected, axis=1, mode="wrap"))
         mixed.clip(1 - _KNOTS, _KNOTS - 1, out=mixed)
         knots = np.abs(mixed.astype(np.int16))
-        knots += gates.ravel() * np.int16(_KNOTS)
+        knots += gates * np.int16(_KNOTS)
         knots = knots.astype(np.intp)
-        surprise = (-self.refinement).take(knots, mode="clip")
+        surprise = (-self.refinement).take(knots, mode="wrap")
         surprise *= mixed
-        np.exp(surprise, out=surprise).clip(2.0**-30, 2.0**30, out=surprise)
+        if np.exp(surprise, out=surprise).max() > 2.0**30:
+            surprise.clip(max=2.0**30, out=surprise)
         surprise += 1
         if learns:
             errors = 1 / surprise
@@ -342,11 +433,16 @@ class Mixer(NamedTuple):
         return Prediction(surprise, mixed, knots)
 
 
-def _evidence(stream: Stream, table: Table, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log odds by predictor, bit, half and position, and the gates by half and position."""
-    cells = table.look_up(stream.events(positions).ravel()).reshape(PREDICTORS, -1, 2, 5).transpose(0, 3, 2, 1)
-    places = np.minimum(stream.places.take(positions), _PLACES - 1)
-    return cells[:, :4].copy(), np.stack([places, places + _PLACES]) * _GRADES + cells[-1, 4].copy()
+def _evidence(stream: Stream, table: Table, positions: np.ndarray) -> np.ndarray:
+    """A row of evidence for each position."""
+    cells = table.look_up(stream.events(positions).ravel()).reshape(PREDICTORS, -1, 2, 5)
+    places = np.minimum(stream.places.take(positions), _PLACES - 1).view(np.int8)
+    pairs = np.zeros((len(positions), _EVIDENCE_PAIRS, 2), np.int8)
+    for half in range(2):
+        for pair in range(_ODDS_PAIRS):
+            pairs[:, pair, half] = cells[pair // 4, :, half, pair % 4]
+        pairs[:, _ODDS_PAIRS, half] = (places + half * _PLACES) * _GRADES + cells[-1, :, half, 4]
+    return pairs.view(np.uint16)[..., 0]
 
 
 def _blocks(lengths: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, bool]]:

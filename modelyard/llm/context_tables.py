@@ -19,16 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard.llm.context_mixing import CELL_BYTES, Counts, Stream, Table
+from modelyard.llm.context_mixing import CELL_BYTES, Counts, Stream, Table, Tally
 from modelyard.llm.corpus import settle
-from modelyard.llm.shards import run_starts, runs, shards
+from modelyard.llm.shards import offsets, run_starts, runs, shards, stands_alone
 from modelyard.operators.lookup import broadcast_budget
 
 Batches = Iterator[pa.RecordBatch]
 
 _SHARD_BYTES = 4 << 20
-# A task hands its counts on when it holds this many events.
-_TASK_EVENTS = 1 << 20
+# A task hands its counts on when its tallies have this many entries.
+_TASK_ENTRIES = 3 << 19
+# The parts of a slice are added up whenever this many events are waiting.
+_WAITING_EVENTS = 1 << 19
+# A task takes several slices or lanes in turn, as starting it can cost as much as the work on one of them.
+_GROUPS_PER_TASK = 3
 _EVENT_BYTES = _USES_BYTES = 8
 
 _PARCEL = "slice long, lane long, events binary, payload binary"
@@ -41,13 +45,12 @@ def count_contexts(rows: DataFrame, slices: int, earlier: DataFrame | None = Non
     """The stored counts of all texts, added to `earlier` ones with as many `slices`. Each slice is one row."""
 
     def count_task(batches: Batches) -> Batches:
-        for counts in _totals(_shard_counts(batches), _TASK_EVENTS):
-            yield _count_parcels(slices, counts)
+        for tally in _tallies(batches):
+            yield _count_parcels(slices, tally.counts())
 
     def add_slices(batches: Batches) -> Batches:
         for _, run in runs(batches, "slice"):
-            for counts in _totals(map(_counts, _rows(run))):
-                yield _count_parcels(slices, counts)
+            yield _count_parcels(slices, _total(map(_counts, _rows(run))))
 
     parts = rows.mapInArrow(count_task, _PARCEL)
     parts = parts if earlier is None else parts.unionByName(earlier)
@@ -129,17 +132,17 @@ class ContextTable:
                 needed = np.zeros(0, np.uint64)
                 for shard in shards(run, _SHARD_BYTES):
                     needed = Stream(shard["text"]).union(needed)
-                yield _parcels(lane, slices, np.setdiff1d(needed, common.value.events, assume_unique=True))
+                yield _parcels(lane, slices, _lacking(needed, common.value.events))
 
         def answer(batches: Batches) -> Batches:
             for _, run in runs(batches, "slice"):
                 table = Table.of(Counts.total([]))
-                for row in _rows(run):
-                    if row["lane"] == _NO_LANE:
-                        table = Table.of(_counts(row))
-                    else:
-                        row["payload"] = _pack(table.look_up(_events(row)))
-                        yield pa.RecordBatch.from_pylist([row], _PARCEL_SCHEMA)
+                for batch in run:
+                    asked = batch.to_pylist()
+                    if asked[0]["lane"] == _NO_LANE:
+                        table = Table.of(_counts(asked.pop(0)))
+                    if asked:
+                        yield _answered(asked, table)
 
         questions = _dealt(rows.select("lane", "text"), lanes, "lane").mapInArrow(ask, _PARCEL)
         met = _dealt(self.stored.unionByName(questions), slices, "slice", "lane")
@@ -147,26 +150,49 @@ class ContextTable:
 
 
 def _dealt(rows: DataFrame, groups: int, key: str, *order: str | Column) -> DataFrame:
-    """Sorted partitions, with more of them than `groups` so that few values of `key` share one."""
-    return rows.repartition(2 * groups, key).sortWithinPartitions(key, *order)
-
-
-def _shard_counts(batches: Batches) -> Iterator[Counts]:
-    return (Stream(shard["text"]).counts() for shard in shards(batches, _SHARD_BYTES))
+    """Sorted partitions with even shares of the `groups` that `key` numbers, and enough of them for all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(groups / _GROUPS_PER_TASK), min(groups, cores), 2)
+    return rows.repartitionById(tasks, F.col(key).cast("int")).sortWithinPartitions(key, *order)
+
+
+def _tallies(batches: Batches) -> Iterator[Tally]:
+    """The tallies of all shards, added up as far as a task may hold them."""
+    held = []
+    for shard in shards(batches, _SHARD_BYTES):
+        held.append(Stream(shard["text"]).tally())
+        if sum(tally.entries for tally in held) >= _TASK_ENTRIES:
+            held = [Tally.total(held)]
+            yield held.pop()
+    if held:
+        held = [Tally.total(held)]
+        yield held.pop()
 
 
-def _totals(parts: Iterable[Counts], enough: float = math.inf) -> Iterator[Counts]:
-    """Add up `parts` a few at a time, and start a new total whenever one has `enough` events."""
+def _total(parts: Iterable[Counts]) -> Counts:
+    """Add up `parts` a few at a time."""
     held, waiting = [], 0
     for part in parts:
         held.append(part)
         waiting += len(part.events)
-        if waiting >= _TASK_EVENTS // 2:
+        if waiting >= _WAITING_EVENTS:
             held, waiting = [Counts.total(held)], 0
-            if len(held[0].events) >= enough:
-                yield held.pop()
-    if held:
-        yield Counts.total(held)
+    return Counts.total(held)
+
+
+def _lacking(needed: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """The `needed` events that are not `present`. Both are sorted and distinct, so a stable sort only merges them."""
+    both = np.concatenate([needed, present.repeat(2)])
+    both.sort(kind="stable")
+    return both.compress(stands_alone(both))
+
+
+def _answered(asked: list[dict], table: Table) -> pa.RecordBatch:
+    """These parcels with the cells of their events, which are looked up together."""
+    events = list(map(_events, asked))
+    cells = np.split(table.look_up(np.concatenate(events)), offsets(list(map(len, events)))[1:-1])
+    rows = [row | {"payload": _pack(own)} for row, own in zip(asked, cells)]
+    return pa.RecordBatch.from_pylist(rows, _PARCEL_SCHEMA)
 
 
 def _levels(counts: Counts) -> np.ndarray:

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.context_mixing import Mixer, Stream, Table
+from modelyard.llm.context_mixing import Mixer, RecentEvidence, Stream, Table
 from modelyard.llm.context_tables import ContextTable, count_contexts
 from modelyard.llm.corpus import draw, schema_with, settle, text_bytes, texts
-from modelyard.llm.shards import shards, split_words
+from modelyard.llm.shards import shards, split_short_words
 from modelyard.llm.word_tables import count_words, sum_over_words
 
 _SHARD_BYTES = 1 << 20
@@ -56,11 +56,13 @@ class ContextMixingModel:
         """
         rows, mixer, common = texts(docs, "doc_id", *carried), self.mixer, self.table.common
         names, schema = rows.drop("text").columns, schema_with(rows, "bits double, bits_per_byte double")
+        # Each task gets an empty copy, which its lanes share.
+        recent = RecentEvidence()
 
         def score_shards(batches: Iterator[pa.RecordBatch], table: Table) -> Iterator[pa.RecordBatch]:
             for shard in shards(batches, _SHARD_BYTES):
                 stream = Stream(shard["text"])
-                bits = mixer.code_lengths(stream, table)
+                bits = mixer.code_lengths(stream, table, recent)
                 results = {"bits": bits, "bits_per_byte": bits / stream.sizes}
                 yield pa.record_batch({name: shard[name] for name in names} | results)
 
@@ -73,11 +75,12 @@ class ContextMixingModel:
 
 def _tune(rows: DataFrame, contexts: ContextTable, lane_bytes: int) -> Mixer:
     """Train one mixer online on each `lane_bytes` of texts, in a fixed order, and take the mean of their parameters."""
+    recent = RecentEvidence()
 
     def tune_lane(batches: Iterator[pa.RecordBatch], table: Table) -> Iterator[pa.RecordBatch]:
         mixer = Mixer.untrained()
-        for text in (batch["text"].slice(row, 1) for batch in batches for row in range(len(batch))):
-            mixer.learn(Stream(text), table)
+        for shard in shards(batches, _SHARD_BYTES):
+            mixer.learn(Stream(shard["text"]), table, recent)
         values = np.concatenate([mixer.weights.ravel(), mixer.refinement])
         yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
 
@@ -103,8 +106,9 @@ class UnigramModel:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> UnigramModel:
-        counts = count_words(texts(docs, F.lit(0).alias("group")), split_words)
-        totals = counts.groupBy("word").agg(F.sum("count").alias("uses"))
+        counts = count_words(texts(docs, F.lit(0).alias("group")), split_short_words)
+        # Each task has summed its own counts, so summing them again ahead of the shuffle would only cost time.
+        totals = counts.repartition("word").groupBy("word").agg(F.sum("count").alias("uses"))
         words = settle(totals, "word-counts").withColumn("vector", F.array(F.lit(1.0), F.log10(F.col("uses") + 1)))
         distinct, uses = words.agg(F.count("*"), F.sum("uses")).first()
         documents = docs.count()
@@ -112,7 +116,7 @@ class UnigramModel:
 
     def score(self, docs: DataFrame, *carried: str | Column) -> DataFrame:
         """Per document: the `carried` columns, `n_tokens`, the `n_known` among them, and their `log10_probability`."""
-        summed = sum_over_words(texts(docs, "doc_id", *carried), self.words, 2, split_words)
+        summed = sum_over_words(texts(docs, "doc_id", *carried), self.words, 2, split_short_words)
         known, log_counts, tokens = F.col("sums")[0], F.col("sums")[1], F.col("n_words") + 1
         end, scale = math.log10(self.documents + 1), math.log10(self.tokens + self.distinct_tokens + 1)
         return summed.select(

@@ -16,6 +16,12 @@ SHARD_BYTES = 4 * 1024 * 1024
 # What a row counts for besides its text. It keeps a shard of the default size under 2**15 rows.
 ROW_BYTES = 129
 
+_SHORT_BYTES = 16
+# For each size of a short word, the two 64-bit masks that keep so many bytes.
+_SHORT_MASKS = (np.tri(_SHORT_BYTES + 1, _SHORT_BYTES, -1, np.uint8) * 255).view(np.uint64)
+# An odd 64-bit multiplier for multiplicative hashing.
+_SCATTER = 0x9E3779B97F4A7C15
+
 
 def alphabet(separators: bytes, lower: bool = True) -> bytes:
     """A table for `bytes.translate` that turns the bytes of a regex class into spaces, and A-Z into a-z."""
@@ -105,3 +111,37 @@ def split_words(strings: pa.Array, table: bytes = SPACED) -> Words:
     words = cut_bytes(letters, offsets(ends - starts)).view(pa.string()).dictionary_encode()
     bounds = np.searchsorted(starts, offsets(pc.binary_length(strings).to_numpy() + 1))
     return Words(words.dictionary, words.indices.to_numpy(), bounds)
+
+
+def split_short_words(strings: pa.Array) -> Words:
+    """The same as `split_words` at white space, but faster where most words have at most 16 bytes."""
+    data = np.frombuffer(b" ".join([b"", *as_bytes(strings), b" " * _SHORT_BYTES]).translate(SPACED), np.uint8)
+    edges = np.flatnonzero(np.diff(data != ord(" "), prepend=False, append=True))
+    starts, sizes = edges[:-1:2], edges[1::2] - edges[:-1:2]
+    words_and_gaps = cut_bytes(data, edges).view(pa.string())
+    # A key is a short word, recoded to have no zero byte and padded with zeros, or a zero and a long word's number.
+    windows = np.ndarray(len(data) - _SHORT_BYTES, f"V{_SHORT_BYTES}", data ^ ord(" "), strides=1)
+    keys, long = windows[starts].view(np.uint64).reshape(-1, 2), np.flatnonzero(sizes > _SHORT_BYTES)
+    keys &= _SHORT_MASKS.take(sizes, axis=0, mode="clip")
+    keys[long, 0], keys[long, 1] = 0, words_and_gaps.take(2 * long).dictionary_encode().indices.to_numpy()
+    firsts, ids = _first_equal(keys), np.arange(len(keys), dtype=np.int32)
+    distinct = np.flatnonzero(firsts == ids)
+    ids[distinct] = np.arange(len(distinct))
+    bounds = np.searchsorted(starts, offsets(pc.binary_length(strings).to_numpy() + 1))
+    return Words(words_and_gaps.take(2 * distinct), ids.take(firsts), bounds)
+
+
+def _first_equal(keys: np.ndarray, depth: int = 0) -> np.ndarray:
+    """For each pair of integers, the first row with the same pair. Pairs that lose their slot are hashed anew."""
+    bits, rows = len(keys).bit_length(), np.arange(len(keys), dtype=np.int32)
+    slots = keys[:, 0] * np.uint64(pow(_SCATTER, depth + 2, 1 << 64))
+    slots += keys[:, 1]
+    slots *= np.uint64(_SCATTER)
+    slots >>= 64 - bits
+    table, slots = np.empty(1 << bits, np.int32), slots.view(np.int64)
+    table.put(slots[::-1], rows[::-1])
+    firsts = table.take(slots, mode="wrap")
+    lost = np.flatnonzero((keys.take(firsts, axis=0, mode="wrap") != keys).view(np.uint16) != 0)
+    if len(lost):
+        firsts[lost] = lost.take(_first_equal(keys.take(lost, axis=0), depth + 1))
+    return firsts

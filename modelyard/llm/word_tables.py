@@ -21,6 +21,8 @@ Splitter = Callable[[pa.Array], Words]
 
 # Arrow hashes all known words anew for each search, which takes longer than splitting a shard.
 _SHARDS_PER_SEARCH = 4
+# A task sums the counts of its shards and hands them on when it holds this many.
+_TASK_COUNTS = 1 << 20
 
 
 class Measure(NamedTuple):
@@ -43,7 +45,18 @@ def count_words(rows: DataFrame, split: Splitter) -> DataFrame:
                     yield pa.record_batch({"word": words.vocabulary, "group": groups, "count": counts})
 
     grouped = rows.select("text", F.col("group").cast("int"))
-    return grouped.mapInArrow(count_shards, "word string, group int, count long")
+    return grouped.mapInArrow(lambda batches: _summed(count_shards(batches)), "word string, group int, count long")
+
+
+def _summed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer partial counts with the same totals. Arrow adds a row in less time than it takes to pass it to Spark."""
+    for first in parts:
+        held, rows = [first], len(first)
+        while rows < _TASK_COUNTS and (part := next(parts, None)) is not None:
+            held.append(part)
+            rows += len(part)
+        by_word = pa.Table.from_batches(held).group_by(["word", "group"], use_threads=False)
+        yield from by_word.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
 
 
 def vector_sum(column: str, width: int) -> Column:

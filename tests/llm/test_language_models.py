@@ -8,9 +8,9 @@ import pytest
 import zstandard
 
 from modelyard.llm import context_mixing, context_tables, jobs, jobs_sql, word_tables
-from modelyard.llm.context_mixing import PREDICTORS, Counts, Mixer, Stream, Table
+from modelyard.llm.context_mixing import PREDICTORS, Counts, Mixer, RecentEvidence, Stream, Table
 from modelyard.llm.language_models import ContextMixingModel, UnigramModel
-from modelyard.llm.shards import split_words
+from modelyard.llm.shards import split_short_words, split_words
 from tests.llm.corpora import ODD_ROWS, corpus, lowered, prose, spaced_words
 from tests.support import assert_matches_sql, assert_rows, indexed, tuples
 
@@ -100,6 +100,76 @@ def test_shards_share_a_search_of_the_known_words(monkeypatch):
     assert search.call_count == 2
 
 
+def test_any_run_of_white_space_reads_as_one_space():
+    stream = Stream(pa.array(["  A \t\n b  c ", " \r ", "", "d   e"]))
+    read = [stream.data[start : start + size].tobytes() for start, size in zip(stream.starts, stream.sizes)]
+    assert read == [b"a b c\n", b"\n", b"\n", b"d e\n"]
+
+
+def test_a_situation_that_recurs_is_not_looked_up_again():
+    stream = Stream(pa.array([prose(seed, 2000) for seed in range(50)]))
+    table = Mock(wraps=Table.of(stream.counts()))
+    Mixer.untrained().code_lengths(stream, table)
+    assert sum(len(call.args[0]) for call in table.look_up.call_args_list) < PREDICTORS * stream.sizes.sum() / 2
+
+
+def test_remembered_evidence_is_that_of_the_table(monkeypatch):
+    # The noise is made up for the test: more situations than slots, and zero bytes that look like shorter contexts.
+    monkeypatch.setattr(context_mixing, "_SITUATION_BITS", 17)
+    noise = np.random.default_rng(0).choice(np.frombuffer(b"\0\0\0abcd ", np.uint8), (100, 5000))
+    stream = Stream(pa.array([row.tobytes().decode() for row in noise]))
+    table, recent, used = Table.of(stream.counts()), RecentEvidence(), np.s_[:, : 4 * PREDICTORS + 1]
+    for positions in stream.chunks(10_000):
+        expected = context_mixing._evidence(stream, table, positions)
+        np.testing.assert_equal(recent.at(stream, table, positions)[used], expected[used])
+
+
+def test_tuning_on_many_texts_at_once_is_tuning_on_one_after_another():
+    texts = [prose(seed, words) for seed, words in enumerate([0, 700, 5, 40, 300])]
+    table, together, apart = Table.of(Stream(pa.array(texts[:2])).counts()), Mixer.untrained(), Mixer.untrained()
+    together.learn(Stream(pa.array(texts)), table)
+    for text in texts:
+        apart.learn(Stream(pa.array([text])), table)
+    np.testing.assert_equal(tuple(together), tuple(apart))
+
+
+def test_tallies_of_many_shards_add_up_to_the_events_at_every_position(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_LOOKUP_BATCH", 700)
+    monkeypatch.setattr(context_tables, "_TASK_ENTRIES", 5000)
+    texts = [text for _, text in TRAINING[:30]]
+    tallies = list(context_tables._tallies(pa.record_batch({"text": [text]}) for text in texts))
+    assert 1 < len(tallies) < len(texts)
+    stream, counts = Stream(pa.array(texts)), Counts.total([tally.counts() for tally in tallies])
+    (positions,) = stream.chunks(10**6)
+    np.testing.assert_equal((counts.events, counts.uses), np.unique(stream.events(positions), return_counts=True))
+
+
+def test_lanes_are_dealt_evenly_and_leave_no_task_empty(spark):
+    cores = max(spark.sparkContext.defaultParallelism, 2)
+    dealt = context_tables._dealt(spark.range(6 * cores), 6 * cores, "id")
+    tasks = Counter(task for (task,) in dealt.selectExpr("spark_partition_id()").collect())
+    assert tasks == dict.fromkeys(range(2 * cores), 3)
+
+
+@pytest.mark.parametrize("size", [0, 1, 3000])
+def test_short_words_are_split_like_any_others(size):
+    # The noise is made up for the test: words on both sides of 16 bytes, many of which differ only in zero bytes.
+    chance, letters = np.random.default_rng(0), [*"\0" * 20, *"aAé \t"]
+    texts = ["".join(letters[pick] for pick in chance.integers(len(letters), size=size)) for _ in range(50)]
+    strings = pa.array(["", *texts, " "])
+    found, expected = split_short_words(strings), split_words(strings)
+    assert found.vocabulary == expected.vocabulary
+    np.testing.assert_equal(found[1:], expected[1:])
+
+
+def test_a_task_sums_as_many_word_counts_as_it_may_hold(monkeypatch):
+    monkeypatch.setattr(word_tables, "_TASK_COUNTS", 6)
+    part = pa.record_batch({"word": ["a", "a", "b"], "group": [0, 1, 0], "count": [1, 10, 100]})
+    summed = pa.Table.from_batches(word_tables._summed(iter([part, part.slice(0, 0), part, part])))
+    rows = sorted(tuple(row.values()) for row in summed.to_pylist())
+    assert rows == [("a", 0, 1), ("a", 0, 2), ("a", 1, 10), ("a", 1, 20), ("b", 0, 100), ("b", 0, 200)]
+
+
 def test_cells_match_brute_force(model):
     followers = Counter(rest[0] for _, text in TRAINING for rest in text.split("a ")[1:])
     codes = [f"{ord(letter):08b}" for letter in followers.elements()]
